@@ -1,0 +1,86 @@
+"""NumPy and Arrow routines for the batches that Spark hands to Python tasks.
+
+This module imports nothing else from the library and is shipped along with the tasks that use it, so the
+library need not be installed on the executors.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Equally long Arrow lists as the rows of a matrix."""
+    values = np.asarray(pc.list_flatten(vectors))
+    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
+
+
+def to_lists(matrix: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def row_dots(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Row-wise dot products, summed left to right so that they equal Spark's own to the last bit."""
+    total = np.zeros(len(a))
+    for products in (a * b).T:
+        total += products
+    return total
+
+
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """Scale each row to length 1; a zero row stays zero."""
+    lengths = np.sqrt(row_dots(matrix, matrix))
+    return matrix / np.where(lengths > 0, lengths, 1.0)[:, None]
+
+
+def known_words(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each word of the normalized texts that the vocabulary has: the text's index and the word's."""
+    words = pc.split_pattern(texts.fill_null(""), " ")
+    found = pc.index_in(pc.list_flatten(words), value_set=vocabulary)
+    return np.asarray(pc.list_parent_indices(words).filter(found.is_valid())), np.asarray(found.drop_null())
+
+
+def sum_word_vectors(texts: pa.Array, vocabulary: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's unit-length sum of word vectors, and the number of words summed.
+
+    ``weights`` has a row per dimension. Summing one dimension at a time needs memory only for the words.
+    """
+    rows, words = known_words(texts, vocabulary)
+    sums = np.array([np.bincount(rows, dimension[words], len(texts)) for dimension in weights], dtype=np.float64)
+    return unit_rows(sums.T), np.bincount(rows, minlength=len(texts)).astype(np.int32)
+
+
+def top_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column indexes of each row's ``k`` highest scores, or of all if there are fewer."""
+    k = min(k, scores.shape[1])
+    return np.repeat(np.arange(len(scores)), k), np.argpartition(scores, -k, axis=1)[:, -k:].ravel()
+
+
+def minhash_bands(sets: pa.Array, multipliers: np.ndarray) -> pa.ListArray:
+    """For each non-empty set of 64-bit hashes, one hash per row of ``multipliers`` of its minimums under that row."""
+    members = np.asarray(pc.list_flatten(sets)).view(np.uint64)
+    sizes = np.asarray(pc.list_value_length(sets))
+    starts = np.cumsum(sizes) - sizes
+    bands = np.zeros((len(multipliers), len(sets)), dtype=np.uint64)
+    for band, row in zip(bands, multipliers):
+        for multiplier in row:
+            band ^= np.minimum.reduceat(members * multiplier, starts)
+    return to_lists(bands.T.view(np.int64))
+
+
+def lowest_connected(u: np.ndarray, v: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0 and edges (u, v), the lowest node that each one is connected to."""
+    root = np.arange(nodes)
+    while (root[u] != root[v]).any():
+        np.minimum.at(root, np.maximum(root[u], root[v]), np.minimum(root[u], root[v]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root

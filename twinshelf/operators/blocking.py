@@ -1,0 +1,192 @@
+"""Candidate pairs from two whole catalogs, without comparing every record with every other."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from twinshelf.datasets import SIDES, Dataset, text_fields, title_field
+from twinshelf.functions.kernels import minhash_bands
+from twinshelf.functions.similarity import exact_match
+from twinshelf.functions.text import normalize, text_key, words
+from twinshelf.operators.cleaning import drop_orphans, first_records
+from twinshelf.operators.frames import complete, named, stack
+from twinshelf.operators.joins import ROWS_PER_TILE, tiled_join
+from twinshelf.operators.sampling import SEED
+from twinshelf.sources.workspace import materialize
+
+MIN_OVERLAP = Fraction(3, 5)
+PAIR_IDS = ["a_id", "b_id"]
+
+# Up to this many words a title is indexed by pairs of its words; their number grows with its square.
+_MAX_WORDS_FOR_PAIRS = 32
+
+
+def record_titles(a: DataFrame, b: DataFrame) -> DataFrame:
+    """``side``, ``id`` and ``title_norm`` of the first record per id of both catalogs."""
+    titles = {
+        side: first_records(catalog).select("id", normalize(title_field(catalog.columns)).alias("title_norm"))
+        for side, catalog in zip(SIDES, (a, b))
+    }
+    return stack(titles, "side")
+
+
+def one_side(rows: DataFrame, side: str, *columns: str, shared: tuple[str, ...] = ()) -> DataFrame:
+    """The rows of one ``side``, with ``columns`` renamed to ``<side>_<column>`` and ``shared`` ones as they are."""
+    return rows.where(F.col("side") == side).selectExpr(*shared, *[f"{name} AS {side}_{name}" for name in columns])
+
+
+def model_number_candidates(a: DataFrame, b: DataFrame, rows_per_tile: int = ROWS_PER_TILE) -> DataFrame:
+    """The pairs with the same normalized model number. One without a digit is a filler and pairs nothing."""
+
+    def numbered(catalog: DataFrame, side: str) -> DataFrame:
+        columns = {"modelno_norm": normalize("modelno"), f"{side}_id": "id", f"{side}_brand": normalize("brand")}
+        return first_records(catalog).select(*named(**columns)).where("modelno_norm RLIKE '[0-9]'")
+
+    joined = tiled_join(numbered(a, "a"), numbered(b, "b"), "modelno_norm", PAIR_IDS, rows_per_tile)
+    return joined.select(*PAIR_IDS, "modelno_norm", exact_match("a_brand", "b_brand").alias("brand_match"))
+
+
+def title_overlap_candidates(
+    a: DataFrame, b: DataFrame, min_overlap: Fraction = MIN_OVERLAP, rows_per_tile: int = ROWS_PER_TILE
+) -> DataFrame:
+    """Exactly the pairs whose titles' word overlap reaches ``min_overlap``, with ``shared_words``.
+
+    With each title's words ordered from rare to common, two similar titles must agree on two words that still
+    leave enough later words to share. Titles meet only under such signatures, so common words rarely bring
+    them together, and those that meet are compared on all their words.
+    """
+    records, sets = _word_sets(a, b)
+    signatures = _rare_word_signatures(materialize(_shareable_words_by_rarity(sets)), min_overlap)
+    return _similar_records(records, sets, signatures, min_overlap, rows_per_tile)
+
+
+def approximate_title_candidates(
+    a: DataFrame, b: DataFrame, min_overlap: Fraction = MIN_OVERLAP, bands: int = 36, band_rows: int = 4
+) -> DataFrame:
+    """Nearly all pairs of :func:`title_overlap_candidates` and no others, found through MinHash.
+
+    It needs no word statistics and a fixed number of signatures per title. A pair with overlap s is missed with
+    probability (1 - s^band_rows)^bands: by default under 1% at 0.6, and never at 1.
+    """
+    multipliers = np.random.default_rng(SEED).integers(0, 2**64, (bands, band_rows), dtype=np.uint64) | np.uint64(1)
+
+    @F.arrow_udf("array<bigint>")
+    def band_hashes(word_hashes: pa.Array) -> pa.Array:
+        return minhash_bands(word_hashes, multipliers)
+
+    records, sets = _word_sets(a, b)
+    signatures = materialize(sets.select("side", "key", "size", band_hashes("words").alias("bands"))).selectExpr(
+        "side", "key", "size", "size AS reach", "explode(bands) AS signature"
+    )
+    return _similar_records(records, sets, signatures, min_overlap, ROWS_PER_TILE)
+
+
+def attach_records(candidates: DataFrame, a: DataFrame, b: DataFrame) -> DataFrame:
+    """Turn id pairs into raw pairs, with the stored fields of each id's first record."""
+    for side, catalog in zip(SIDES, (a, b)):
+        columns = [f"`{name}` AS `{side}_{name}`" for name in ("id", *text_fields(catalog.columns), "price")]
+        candidates = candidates.join(materialize(first_records(catalog).selectExpr(*columns)), f"{side}_id")
+    return candidates
+
+
+def blocking_recall(strategies: Mapping[str, DataFrame], dataset: Dataset) -> DataFrame:
+    """For each named set of candidates, and for 'either', their union: the known matches kept and the work left."""
+    known = materialize(drop_orphans(dataset).where("label = 1").select(*PAIR_IDS).distinct())
+    sources = stack({name: rows.select(*PAIR_IDS) for name, rows in strategies.items()}, "strategy")
+    counts = (
+        sources.unionByName(known, allowMissingColumns=True)
+        .groupBy(*PAIR_IDS)
+        .agg(F.collect_set("strategy").alias("strategies"), F.expr("any(strategy IS NULL) AS is_known"))
+        .where("size(strategies) > 0")
+        .selectExpr("explode(array_append(strategies, 'either')) AS strategy", "is_known")
+        .groupBy("strategy")
+        .agg(*named(candidates=F.count("*"), found_matches=F.count_if("is_known")))
+    )
+    a_ids, b_ids = (catalog.agg(F.count_distinct("id").cast("double")).scalar() for catalog in (dataset.a, dataset.b))
+    known_matches = known.agg(F.count("*")).scalar()
+    return complete(counts, ["strategy"], [*strategies, "either"], ["candidates", "found_matches"]).select(
+        "strategy",
+        "candidates",
+        known_matches.alias("known_matches"),
+        "found_matches",
+        F.try_divide("found_matches", known_matches).alias("recall"),
+        F.try_divide("candidates", a_ids * b_ids).alias("candidate_share"),
+    )
+
+
+def _word_sets(a: DataFrame, b: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records with the ``key`` of their set of title words, and each side's distinct sets.
+
+    Only distinct sets are searched, so any number of copies of one title costs as much as one.
+    """
+    records = materialize(
+        record_titles(a, b)
+        .select("side", "id", F.sort_array(F.array_distinct(words("title_norm"))).alias("words"))
+        .withColumn("key", text_key(F.array_join("words", " ")))
+    ).where("key IS NOT NULL")
+    sets = records.dropDuplicates(["side", "key"]).selectExpr(
+        "side", "key", "size(words) AS size", "transform(words, word -> xxhash64(word)) AS words"
+    )
+    return records, materialize(sets)
+
+
+def _shareable_words_by_rarity(sets: DataFrame) -> DataFrame:
+    """Keep the words that both catalogs use, ordered by how many pairs of titles they would bring together."""
+    members = sets.selectExpr("side", "key", "size", "explode(words) AS word")
+    meetings = members.groupBy("word").agg(F.expr("double(count_if(side = 'a')) * count_if(side = 'b') AS meetings"))
+    return (
+        members.join(materialize(meetings.where("meetings > 0")), "word")
+        .groupBy("side", "key", "size")
+        .agg(F.expr("sort_array(collect_list(struct(meetings, word))).word AS words"))
+    )
+
+
+def _rare_word_signatures(sets: DataFrame, min_overlap: Fraction) -> DataFrame:
+    """A row per word, or pair of words, that can be the rarest that a set shares with a similar one.
+
+    ``reach`` is the most words that the two sets can then have in common. Single words are used only for sets
+    that may need them: those with a long partner, and those for which one shared word can be enough.
+    """
+    share, whole = min_overlap.as_integer_ratio()
+    placed = sets.selectExpr("*", "posexplode(words) AS (place, word)")
+    doubles = (
+        placed.where(f"size <= {_MAX_WORDS_FOR_PAIRS}")
+        .selectExpr("*", "size(words) - place + 1 AS reach", "explode(slice(words, 1, place)) AS rarer")
+        .selectExpr("side", "key", "size", "reach", "xxhash64(rarer, word) AS signature")
+    )
+    singles = placed.where(f"size * {whole} > {_MAX_WORDS_FOR_PAIRS * share} OR size * {share} <= {whole}").selectExpr(
+        "side", "key", "size", "size(words) - place AS reach", "word AS signature"
+    )
+    return doubles.union(singles).where(f"reach * {whole} >= size * {share}")
+
+
+def _similar_records(
+    records: DataFrame, sets: DataFrame, signatures: DataFrame, min_overlap: Fraction, rows_per_tile: int
+) -> DataFrame:
+    """Compare the sets that share a signature, and list the records of those that are similar enough."""
+    share, whole = min_overlap.as_integer_ratio()
+
+    def suffices(shared: str) -> str:
+        return f"{shared} * {share + whole} >= (a_size + b_size) * {share}"
+
+    left, right = (one_side(signatures, side, "key", "size", "reach", shared=("signature",)) for side in SIDES)
+    similar = materialize(
+        tiled_join(left, right, "signature", ["a_key", "b_key"], rows_per_tile)
+        .where(suffices("least(a_reach, b_reach)"))
+        .select("a_key", "b_key")
+        .distinct()
+        .join(one_side(sets, "a", "key", "size", "words"), "a_key")
+        .join(one_side(sets, "b", "key", "size", "words"), "b_key")
+        .withColumn("shared_words", F.size(F.array_intersect("a_words", "b_words")))
+        .where(suffices("shared_words"))
+        .join(one_side(records, "a", "key", "id"), "a_key")
+        .selectExpr("a_id", "b_key", "shared_words", "shared_words / (a_size + b_size - shared_words) AS word_overlap")
+    )
+    pairs = tiled_join(similar, one_side(records, "b", "key", "id"), "b_key", PAIR_IDS, rows_per_tile)
+    return pairs.select(*PAIR_IDS, "shared_words", "word_overlap")

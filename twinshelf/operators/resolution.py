@@ -1,0 +1,130 @@
+"""From pairwise decisions to products: clusters of matching records, and one-to-one links."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from twinshelf.functions.kernels import lowest_connected
+from twinshelf.operators.frames import union_all
+from twinshelf.operators.ordering import top_per_key
+from twinshelf.operators.sampling import shuffled
+from twinshelf.sources.workspace import materialize, materialize_counted
+
+EDGES_PER_TASK = 500_000
+
+_NODES = ("'a' || a_id AS u", "'b' || b_id AS v")
+# A parallel step that leaves more than this share of the candidates has run into long chains.
+_STALLED_SHARE = 0.8
+
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK, level: int = 0) -> DataFrame:
+    """Each ``node`` of a stored table of edges (``u``, ``v``; strings) with a label of its ``component``.
+
+    Every node merges into the neighbour, or itself, that hashes lowest. That shrinks any graph by a constant
+    factor on average, chains and stars alike, so the number of levels grows with the logarithm of its size.
+    A remainder of at most ``edges_per_task`` edges is finished in one task.
+    """
+    choice = F.when(shuffled(["u"], level) < shuffled(["v"], level), F.col("u")).otherwise(F.col("v"))
+    leaders = materialize(
+        edges.select(F.explode(F.array("u", "v")).alias("node"), choice.alias("choice"))
+        .groupBy("node")
+        .agg(F.min_by("choice", shuffled(["choice"], level)).alias("leader"))
+    )
+    merged, remaining = materialize_counted(
+        edges.join(leaders.toDF("u", "u_leader"), "u")
+        .join(leaders.toDF("v", "v_leader"), "v")
+        .where("u_leader != v_leader")
+        .selectExpr("least(u_leader, v_leader) AS u", "greatest(u_leader, v_leader) AS v")
+        .distinct()
+    )
+    above = _label_in_one_task(merged) if remaining <= edges_per_task else connected_components(merged, edges_per_task, level + 1)
+    labelled = leaders.join(above.toDF("leader", "component"), "leader", "left")
+    return materialize(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
+
+
+def match_clusters(matches: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Each linked record (``side``, ``id``) with its cluster's smallest ``a_id`` and its size on both sides."""
+    links = materialize(matches.select("a_id", "b_id").dropna().distinct())
+    components = connected_components(links.selectExpr(*_NODES), edges_per_task)
+    id_type = matches.schema["a_id"].dataType.simpleString()
+    records = components.selectExpr("left(node, 1) AS side", f"CAST(substr(node, 2) AS {id_type}) AS id", "component")
+    clusters = records.groupBy("component").agg(
+        F.expr("min(id) FILTER (WHERE side = 'a') AS cluster_id"),
+        F.expr("count_if(side = 'a') AS records_a"),
+        F.expr("count_if(side = 'b') AS records_b"),
+    )
+    return records.join(materialize(clusters), "component").drop("component")
+
+
+def one_to_one_links(
+    candidates: DataFrame, score: str, min_score: float, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
+    """What comes of taking the candidates by falling score, then rising ids, whenever both records are free.
+
+    A repeated pair counts with its highest score, and one below ``min_score`` not at all.
+
+    A candidate that is the best of both its records is taken whatever happens elsewhere, so all of those are
+    taken at once and their rivals dropped. Along a chain that settles only one link per step; when progress
+    stalls, the connected groups of candidates are instead walked in order, side by side.
+    """
+    best_scores = candidates.groupBy("a_id", "b_id").agg(F.max(score).alias("score")).dropna()
+    open_pairs, remaining = materialize_counted(best_scores.where(F.col("score") >= min_score))
+    taken, walk = [open_pairs.limit(0)], False
+    while remaining:
+        winners = materialize(_walk_groups(open_pairs, remaining, edges_per_task) if walk else _mutual_best(open_pairs))
+        taken.append(winners)
+        if walk and remaining <= edges_per_task:
+            break
+        before = remaining
+        free = open_pairs.join(winners, "a_id", "left_anti").join(winners, "b_id", "left_anti")
+        open_pairs, remaining = materialize_counted(free)
+        walk = remaining <= edges_per_task or remaining > _STALLED_SHARE * before
+    return union_all(taken).withColumnRenamed("score", score)
+
+
+def _label_in_one_task(edges: DataFrame) -> DataFrame:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            ends = pa.concat_arrays([part[end] for end in ("u", "v") for part in parts]).dictionary_encode()
+            roots = lowest_connected(*np.asarray(ends.indices).reshape(2, -1), len(ends.dictionary))
+            yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(roots)})
+
+    return edges.coalesce(1).mapInArrow(label, "node string, component string")
+
+
+def _mutual_best(pairs: DataFrame) -> DataFrame:
+    best = F.expr("min(struct(-score AS rank, a_id, b_id, score)) AS best")
+    choices = pairs.groupBy("a_id").agg(best).select("best").union(pairs.groupBy("b_id").agg(best).select("best"))
+    return choices.groupBy("best.a_id", "best.b_id", "best.score").count().where("count = 2").drop("count")
+
+
+def _walk_groups(pairs: DataFrame, count: int, edges_per_task: int) -> DataFrame:
+    """Take each connected group's first ``edges_per_task`` candidates in order; its others wait for the next step."""
+    order = [F.desc("score"), "a_id", "b_id"]
+    if count <= edges_per_task:
+        grouped = pairs.withColumn("component", F.lit(""))
+    else:
+        edges = pairs.selectExpr("*", *_NODES)
+        components = connected_components(edges.select("u", "v"), edges_per_task).toDF("u", "component")
+        grouped = top_per_key(edges.join(components, "u"), ["component"], order, edges_per_task, "place")
+    ordered = grouped.select("component", "a_id", "b_id", "score").repartition("component")
+
+    def take_free(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, a_taken, b_taken = None, set(), set()
+        for batch in batches:
+            free = []
+            for component, a_id, b_id in zip(*(column.to_pylist() for column in batch.columns[:3])):
+                if component != group:
+                    group, a_taken, b_taken = component, set(), set()
+                free.append(a_id not in a_taken and b_id not in b_taken)
+                if free[-1]:
+                    a_taken.add(a_id)
+                    b_taken.add(b_id)
+            yield batch.filter(pa.array(free, pa.bool_()))
+
+    return ordered.sortWithinPartitions("component", *order).mapInArrow(take_free, ordered.schema).drop("component")
