@@ -39,12 +39,15 @@ def words(normalized: Column | str) -> Column:
     return F.split(normalized, " ")
 
 
-def terms(normalized: Column | str) -> Column:
-    """Words of two or more characters, followed by each two neighbouring ones; empty for null."""
-    kept = F.regexp_replace(or_empty(normalized), "(?<![^ ])[^ ](?: |$)", "")
-    single = F.regexp_extract_all(kept, F.lit("[^ ]++"), 0)
-    neighbours = F.regexp_extract_all(kept, F.lit("(?<![^ ])(?=([^ ]++ [^ ]++))[^ ]++"), 1)
-    return F.concat(single, neighbours)
+def long_words(normalized: Column | str) -> Column:
+    """The words of two or more characters of a normalized text; null for null."""
+    return F.regexp_extract_all(normalized, F.lit(r"\p{Alnum}\p{Alnum}+"), 0)
+
+
+def with_neighbour_pairs(word_array: str) -> Column:
+    """The words of an array column, followed by each two neighbouring ones joined by a space."""
+    later_words = F.slice(word_array, 2, F.array_size(word_array))
+    return F.concat(word_array, F.transform(later_words, lambda word, at: F.concat_ws(" ", F.get(word_array, at), word)))
 
 
 def word_count(text: Column | str) -> Column:

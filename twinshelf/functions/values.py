@@ -24,14 +24,14 @@ def as_column(value: Column | str) -> Column:
 
 
 @cache
-def _marker_literals() -> list[Column]:
-    return [F.lit(marker) for marker in MISSING_MARKERS]
+def _markers() -> Column:
+    return F.lit(list(MISSING_MARKERS))
 
 
 def null_if_missing(text: Column | str) -> Column:
     """The text as stored, or null if it is empty or a missing-value marker."""
     text = as_column(text)
-    return F.when(~text.isin(_marker_literals()), text)
+    return F.when(F.array_contains(_markers(), text), None).otherwise(text)
 
 
 def finite(number: Column) -> Column:

@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +25,11 @@ from pyspark.sql import functions as F
 from twinshelf.functions.kernels import row_dots, sum_word_vectors, to_lists, to_matrix, unit_rows
 from twinshelf.functions.similarity import clamp_cosine, dot
 from twinshelf.functions.text import or_empty, text_key, words
+from twinshelf.operators.joins import MAX_BROADCAST_BYTES, fetch_if_small
 from twinshelf.operators.tfidf import texts_of
 from twinshelf.sources.workspace import materialize
 
 VECTOR_SCHEMA = "title_norm string, known_words int, vector array<double>"
-MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 SENTENCES_PER_CALL = 256
 
 SentenceModel = Callable[[list[str]], np.ndarray]
@@ -52,6 +53,8 @@ class TitleEncoder(ABC):
     """Subclass this to bring an encoder of your own; only :meth:`encode` is required."""
 
     id: str
+    # Whether add_cosine reads the pairs only once and shuffles nothing.
+    works_in_place = False
 
     @abstractmethod
     def encode(self, titles: DataFrame) -> DataFrame:
@@ -65,8 +68,9 @@ class TitleEncoder(ABC):
 class JoinedWordVectors(TitleEncoder):
     """Sums word vectors through a join, for a table of any size."""
 
-    def __init__(self, encoder_id: str, vectors: DataFrame, dimensions: int) -> None:
-        self.id, self._vectors, self._dimensions = encoder_id, vectors, dimensions
+    def __init__(self, encoder_id: str, vectors: DataFrame) -> None:
+        self.id, self._vectors = encoder_id, vectors
+        self._dimensions = max((len(row.vec) for row in vectors.take(1)), default=1)
 
     def encode(self, titles: DataFrame) -> DataFrame:
         keyed = titles.withColumn("key", text_key("title_norm"))
@@ -85,11 +89,12 @@ class JoinedWordVectors(TitleEncoder):
 class BroadcastWordVectors(TitleEncoder):
     """Sums word vectors that every executor holds in memory, so that nothing is shuffled."""
 
-    def __init__(self, encoder_id: str, vectors: DataFrame) -> None:
-        table = vectors.toArrow()
+    works_in_place = True
+
+    def __init__(self, encoder_id: str, spark: SparkSession, table: pa.Table) -> None:
         by_dimension = np.ascontiguousarray(to_matrix(table["vec"]).T)
         self.id = encoder_id
-        self._weights = vectors.sparkSession.sparkContext.broadcast((table["word"].combine_chunks(), by_dimension))
+        self._weights = spark.sparkContext.broadcast((pd.Index(table["word"].to_numpy()), by_dimension))
 
     def encode(self, titles: DataFrame) -> DataFrame:
         weights = self._weights
@@ -138,10 +143,9 @@ class SentenceEncoder(TitleEncoder):
 def word_vector_encoder(spark: SparkSession, path: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> TitleEncoder:
     """An encoder over a word-vector table, which is broadcast only if it measures no more than the limit."""
     vectors = spark.read.schema("word string, vec array<float>").parquet(path)
-    size, dimensions = vectors.selectExpr("sum(octet_length(word) + 4 * size(vec))", "max(size(vec))").first()
-    if size is not None and size <= max_broadcast_bytes:
-        return BroadcastWordVectors(f"word-vectors:{path}", vectors)
-    return JoinedWordVectors(f"word-vectors:{path}", vectors, dimensions or 1)
+    small = fetch_if_small(vectors, F.expr("octet_length(word) + 4 * size(vec)"), max_broadcast_bytes)
+    encoder_id = f"word-vectors:{path}"
+    return JoinedWordVectors(encoder_id, vectors) if small is None else BroadcastWordVectors(encoder_id, spark, small)
 
 
 def onnx_encoder(spark: SparkSession, folder: str, window: int = 256) -> TitleEncoder:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from twinshelf.datasets import TRAIN, in_split, title_columns
 from twinshelf.models.encoders import TitleEncoder
 from twinshelf.models.imputation import Imputation
-from twinshelf.operators import tfidf
+from twinshelf.models.vocabulary import Vocabulary
 from twinshelf.operators.features import STRUCTURAL_FEATURES
 from twinshelf.session import run_together
 from twinshelf.sources.workspace import materialize
@@ -37,7 +37,7 @@ class Featurizer:
     """What is learned from training pairs before any classifier is. Without an encoder, ``emb_cos`` is left out."""
 
     imputation: Imputation
-    vocabulary: DataFrame
+    vocabulary: Vocabulary
     encoder: TitleEncoder | None
 
     @property
@@ -47,21 +47,22 @@ class Featurizer:
     @classmethod
     def fit_transform(cls, pairs: DataFrame, encoder: TitleEncoder | None) -> tuple[Featurizer, DataFrame]:
         """Fit on the train split of pairs with structural features; return the feature matrix of all splits too."""
-        inputs = _inputs(pairs, LABELLED)
+        inputs = materialize(_inputs(pairs, LABELLED))
         train = in_split(inputs, TRAIN)
         imputation, vocabulary = run_together(
-            pairs.sparkSession,
-            [lambda: Imputation.fit(train), lambda: materialize(tfidf.fit_vocabulary(train, _TITLES))],
+            pairs.sparkSession, [lambda: Imputation.fit(train), lambda: Vocabulary.fit(train, _TITLES)]
         )
         featurizer = cls(imputation, vocabulary, encoder)
         return featurizer, featurizer._matrix(inputs, LABELLED)
 
     def transform(self, pairs: DataFrame, keep: tuple[str, ...]) -> DataFrame:
         """The ``keep`` columns and the model inputs, all doubles and none null, of pairs with structural features."""
-        return self._matrix(_inputs(pairs, keep), keep)
+        inputs = _inputs(pairs, keep)
+        one_pass = self.vocabulary.works_in_place and (self.encoder is None or self.encoder.works_in_place)
+        return self._matrix(inputs if one_pass else materialize(inputs), keep)
 
     def _matrix(self, inputs: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-        rows = tfidf.add_cosine(inputs, _TITLES, self.vocabulary, "tfidf_cos")
+        rows = self.vocabulary.add_cosine(inputs, _TITLES, "tfidf_cos")
         if self.encoder:
             rows = self.encoder.add_cosine(rows, _TITLES, "emb_cos")
         rows = self.imputation.transform(rows)
@@ -69,6 +70,5 @@ class Featurizer:
 
 
 def _inputs(pairs: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    """The few columns that the passes over the pairs need, stored so that cleaning runs only once."""
     titles = [f"{column} AS {name}" for column, name in zip(title_columns(pairs, "_norm"), _TITLES)]
-    return materialize(pairs.selectExpr(*keep, *titles, *STRUCTURAL_FEATURES))
+    return pairs.selectExpr(*keep, *titles, *STRUCTURAL_FEATURES)

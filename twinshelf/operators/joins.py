@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinshelf.operators.frames import local_table
 
-MAX_BROADCAST_ROWS = 10_000
+MAX_BROADCAST_ROWS = 50_000
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 ROWS_PER_TILE = 2_000
 
 
@@ -24,6 +26,12 @@ def broadcast_if_small(statistics: DataFrame, max_rows: int = MAX_BROADCAST_ROWS
     return F.broadcast(local_table(statistics.sparkSession, head, statistics.schema))
 
 
+def fetch_if_small(table: DataFrame, row_bytes: Column, max_bytes: int = MAX_BROADCAST_BYTES) -> pa.Table | None:
+    """A stored table's rows, to be broadcast, if it measures at most ``max_bytes``; None if it is larger or empty."""
+    size = table.agg(F.sum(row_bytes)).first()[0]
+    return table.toArrow() if size is not None and size <= max_bytes else None
+
+
 def distinct_keys(rows: DataFrame, column: str, name: str) -> DataFrame:
     """The distinct values of a column, under a new name, as the lookup side of a skewed join.
 

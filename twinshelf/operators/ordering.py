@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from twinshelf.operators.joins import broadcast_if_small
 from twinshelf.sources.workspace import checkpoint
 
 
@@ -43,21 +44,22 @@ def running_totals(
     """Add ``running_<amount>``, the sum up to and including each row, and ``total_<amount>``, per key.
 
     A plain window would sort a whole key in one task. Here the rows are cut into ranges of similar size; a
-    row's running total is the sum of the earlier ranges plus a window within its own range. Keys must not be
-    null, and ``order`` must tell a key's rows apart.
+    row's running total is the sum of the earlier ranges plus a window within its own range. Rows that already
+    fit in one partition are their own range. Keys must not be null, and ``order`` must tell a key's rows apart.
     """
-    ranged = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    stored = checkpoint(rows.withColumn("_range", F.lit(0)))
     in_range = Window.partitionBy(*keys, "_range").orderBy(*order)
     so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    if ranged.rdd.getNumPartitions() <= 1:
+    if stored.rdd.getNumPartitions() <= 1:
         whole = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return ranged.coalesce(1).select(
+        return stored.coalesce(1).select(
             *rows.columns,
             *[F.sum(name).over(so_far).alias(f"running_{name}") for name in amounts],
             *[F.sum(name).over(whole).alias(f"total_{name}") for name in amounts],
         )
 
+    ranged = checkpoint(stored.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     all_ranges = Window.partitionBy(*keys)
     earlier_ranges = all_ranges.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -70,7 +72,7 @@ def running_totals(
             *[F.sum(name).over(all_ranges).alias(f"total_{name}") for name in amounts],
         )
     )
-    return ranged.join(offsets.hint("shuffle_hash"), [*keys, "_range"]).select(
+    return ranged.join(broadcast_if_small(offsets), [*keys, "_range"]).select(
         *rows.columns,
         *[(F.col(f"_before_{name}") + F.sum(name).over(so_far)).alias(f"running_{name}") for name in amounts],
         *[f"total_{name}" for name in amounts],

@@ -8,26 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinshelf.functions.values import as_column
 from twinshelf.operators.ordering import running_totals
 
 QUARTILES = {"q1": 25, "median": 50, "q3": 75}
 
 
-def rank_values(rows: DataFrame, keys: Sequence[str], value: Column | str, copies: Column | None = None) -> DataFrame:
-    """Each key's distinct non-null values with ``copies``, ``running_copies`` and ``total_copies``.
-
-    Pass ``copies`` if a row stands for more than one observation.
-    """
-    counts = (
-        rows.groupBy(*keys, as_column(value).cast("double").alias("value"))
-        .agg((F.count("*") if copies is None else F.sum(copies)).alias("copies"))
-        .where("value IS NOT NULL")
-    )
-    return running_totals(counts, keys, ["value"], ["copies"])
+def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each key's distinct non-null values with ``copies``, ``running_copies`` and ``total_copies``."""
+    counts = rows.groupBy(*keys, F.col(value).cast("double").alias("value")).agg(F.count(value).alias("copies"))
+    return running_totals(counts.where("copies > 0"), keys, ["value"], ["copies"])
 
 
 def quantile_grid(ranked: DataFrame, keys: Sequence[str], steps: int) -> DataFrame:

@@ -1,6 +1,6 @@
-"""TF-IDF over words and word pairs of normalized texts.
+"""TF-IDF over the terms of normalized texts: words of two or more characters, and pairs of neighbouring ones.
 
-The vocabulary has no size limit, so it is a table and is joined, never collected. Each distinct text is
+The vocabulary has no size limit, so here it is a table that is joined. Each distinct text is
 weighted once however many pairs hold it, and travels through shuffles as a fixed-size key.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinshelf.functions.similarity import clamp_cosine, sparse_dot
-from twinshelf.functions.text import or_empty, terms, text_key
+from twinshelf.functions.text import long_words, or_empty, text_key, with_neighbour_pairs
 from twinshelf.operators.frames import named
 from twinshelf.sources.workspace import materialize
 
@@ -31,7 +31,8 @@ def fit_vocabulary(rows: DataFrame, columns: Sequence[str], min_documents: int =
         texts_of(rows, columns)
         .groupBy("text")
         .agg(F.count("*").alias("copies"))
-        .select(F.explode(F.array_distinct(terms("text"))).alias("term"), "copies")
+        .withColumn("words", long_words("text"))
+        .select(F.explode(F.array_distinct(with_neighbour_pairs("words"))).alias("term"), "copies")
         .groupBy("term")
         .agg(F.sum("copies").alias("doc_count"))
         .where(F.col("doc_count") >= min_documents)
@@ -82,7 +83,8 @@ def add_cosine(
 
 def _raw_weights(texts: DataFrame, text_id: str, vocabulary: DataFrame) -> DataFrame:
     return (
-        texts.select(text_id, F.explode(terms("text")).alias("term"))
+        texts.withColumn("words", long_words("text"))
+        .select(text_id, F.explode(with_neighbour_pairs("words")).alias("term"))
         .groupBy(text_id, "term")
         .agg(F.expr("int(count(*)) AS term_count"))
         .join(vocabulary, "term")

@@ -12,9 +12,8 @@ from twinshelf.functions.values import round_half_even
 from twinshelf.operators import metrics
 from twinshelf.operators.frames import complete
 from twinshelf.operators.joins import broadcast_if_small
-from twinshelf.operators.ordering import top_per_key
-from twinshelf.operators.quantiles import quantile_grid, rank_values
-from twinshelf.sources.workspace import materialize
+from twinshelf.operators.ordering import running_totals, top_per_key
+from twinshelf.operators.quantiles import quantile_grid
 
 DEFAULT_THRESHOLD = 0.5
 MAX_CANDIDATES = 500
@@ -27,9 +26,11 @@ def threshold_trials(counts: DataFrame, key: str) -> DataFrame:
     Candidates are the distinct rounded scores or, if these are too many, evenly spaced quantiles. Each score is
     filed under the highest candidate that it reaches, so all candidates are tried in one pass.
     """
-    candidates = broadcast_if_small(_candidates(counts, key), max_rows=1_000)
-    reached = counts.join(candidates, key).select(
-        key, _count_at_most("candidates", "score").alias("candidate_no"), "matches", "non_matches"
+    values = counts.selectExpr(key, "score AS value", "matches", "non_matches", "matches + non_matches AS copies")
+    ranked = running_totals(values, [key], ["value"], ["copies"])
+    candidates = broadcast_if_small(_candidates(ranked, key), max_rows=1_000)
+    reached = ranked.join(candidates, key).select(
+        key, _count_at_most("candidates", "value").alias("candidate_no"), "matches", "non_matches"
     )
     numbered = candidates.select(key, F.posexplode("candidates")).selectExpr(
         key, "pos + 1 AS candidate_no", "col AS threshold", "0L AS matches", "0L AS non_matches"
@@ -60,10 +61,10 @@ def evaluate(scored: DataFrame, scores: Sequence[str], name: str) -> DataFrame:
 
     Returns a row per score, told apart by the column ``name``, with the columns of ``metrics.all_metrics``.
     """
-    counts = _counts_by_name(in_split(scored, VALID, TEST), scores, name)
-    best = threshold_trials(in_split(counts, VALID), name).where("is_best").select(name, "threshold")
+    valid, test = (_counts_by_name(in_split(scored, split), scores, name) for split in (VALID, TEST))
+    best = threshold_trials(valid, name).where("is_best").select(name, "threshold")
     tuned = broadcast_if_small(complete(best, [name], scores, []).fillna(DEFAULT_THRESHOLD))
-    measured = metrics.all_metrics(in_split(counts, TEST).join(tuned, name), [name])
+    measured = metrics.all_metrics(test.join(tuned, name), [name])
     zero_without_rows = ["pairs", "matches", *metrics.OUTCOMES, *metrics.DECISION_METRICS]
     return tuned.join(measured, [name, "threshold"], "left").select(*measured.columns).fillna(0, zero_without_rows)
 
@@ -74,14 +75,12 @@ def decide(scored: DataFrame, threshold: float, score: str = "probability") -> D
 
 
 def _counts_by_name(scored: DataFrame, scores: Sequence[str], name: str) -> DataFrame:
-    long = scored.unpivot(["split", "label"], list(scores), name, "score")
-    return materialize(metrics.score_counts(long, [name, "split"], "score"))
+    return metrics.score_counts(scored.unpivot("label", list(scores), name, "score"), [name], "score")
 
 
-def _candidates(counts: DataFrame, key: str) -> DataFrame:
-    rounded = counts.select(key, round_half_even("score", CANDIDATE_DECIMALS).alias("rounded")).distinct()
+def _candidates(ranked: DataFrame, key: str) -> DataFrame:
+    rounded = ranked.select(key, round_half_even("value", CANDIDATE_DECIMALS).alias("rounded")).distinct()
     enough_to_tell = top_per_key(rounded, [key], ["rounded"], MAX_CANDIDATES + 1, "place")
-    ranked = rank_values(counts, [key], "score", F.expr("matches + non_matches"))
     either = enough_to_tell.unionByName(quantile_grid(ranked, [key], MAX_CANDIDATES - 1), allowMissingColumns=True)
     chosen = f"if(count(rounded) <= {MAX_CANDIDATES}, collect_list(rounded), collect_list(quantile))"
     return either.groupBy(key).agg(F.expr(f"sort_array({chosen}) AS candidates"))

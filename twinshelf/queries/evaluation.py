@@ -9,7 +9,7 @@ from twinshelf.datasets import TEST, VALID, in_split
 from twinshelf.functions.values import round_half_even
 from twinshelf.operators import bootstrap, metrics, thresholds
 from twinshelf.operators.features import title_overlap
-from twinshelf.operators.frames import complete, stack
+from twinshelf.operators.frames import complete, named, stack
 from twinshelf.queries.features import tfidf_pair_cosine
 from twinshelf.queries.inputs import retail_matrix
 from twinshelf.sources.tables import TEXT_FIELDS, Tables
@@ -22,7 +22,7 @@ _CURVE_DECIMALS = 6
 def best_f1_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """Every candidate threshold for the TF-IDF cosine, tried on the retail validation pairs."""
     score = round_half_even("tfidf_cos", thresholds.CANDIDATE_DECIMALS)
-    counts = materialize(metrics.score_counts(tfidf_pair_cosine(spark, folder, VALID), ["split"], score))
+    counts = metrics.score_counts(tfidf_pair_cosine(spark, folder, VALID), ["split"], score)
     return thresholds.threshold_trials(counts, "split").drop("split")
 
 
@@ -39,7 +39,8 @@ def precision_recall_points(spark: SparkSession, folder: str) -> DataFrame:
 def similarity_baseline_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Each title similarity as a classifier of its own: threshold from valid, metrics on test, best by F1."""
     rounded = {name: round_half_even(name, thresholds.CANDIDATE_DECIMALS) for name in _SIMILARITIES}
-    results = thresholds.evaluate(retail_matrix(spark, folder).withColumns(rounded), _SIMILARITIES, "score_name")
+    scored = in_split(retail_matrix(spark, folder), VALID, TEST).select("split", "label", *named(**rounded))
+    results = thresholds.evaluate(materialize(scored), _SIMILARITIES, "score_name")
     return metrics.mark_best(results.drop("pairs", "matches"), metrics.highest_f1("score_name", _SIMILARITIES))
 
 

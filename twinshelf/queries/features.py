@@ -10,6 +10,7 @@ from twinshelf.models import imputation
 from twinshelf.models.encoders import load_encoder
 from twinshelf.models.featurizer import LABELLED, MODEL_FEATURES
 from twinshelf.models.vector_cache import VectorCache, summarize_vectors, titles_of
+from twinshelf.models.vocabulary import Vocabulary
 from twinshelf.operators import tfidf
 from twinshelf.operators.cleaning import clean_pairs
 from twinshelf.operators.frames import complete
@@ -61,14 +62,14 @@ def tfidf_pair_cosine(spark: SparkSession, folder: str, split: str | None = None
     """The TF-IDF cosine of each cleaned retail pair's titles, optionally for one split only."""
     titles = materialize(_texts(spark, folder, RETAIL, "title"))
     wanted = in_split(titles, split) if split else titles
-    return tfidf.add_cosine(wanted, _TEXTS, materialize(_vocabulary(titles)), "tfidf_cos").drop(*_TEXTS)
+    return Vocabulary.fit(in_split(titles, TRAIN), _TEXTS).add_cosine(wanted, _TEXTS, "tfidf_cos").drop(*_TEXTS)
 
 
 def description_tfidf_cosine(spark: SparkSession, folder: str) -> DataFrame:
     """The TF-IDF cosine and shared terms of each cleaned appliance pair's whole descriptions."""
     texts = materialize(_texts(spark, folder, "appliance", "description"))
-    scored = tfidf.add_cosine(texts, _TEXTS, materialize(_vocabulary(texts)), "description_cos", "shared_terms")
-    return scored.drop(*_TEXTS)
+    vocabulary = Vocabulary.fit(in_split(texts, TRAIN), _TEXTS)
+    return vocabulary.add_cosine(texts, _TEXTS, "description_cos", "shared_terms").drop(*_TEXTS)
 
 
 def embedding_pair_cosine(spark: SparkSession, folder: str) -> DataFrame:

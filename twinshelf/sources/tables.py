@@ -19,8 +19,8 @@ TEXT_FIELDS = {
 
 # Compressed text that keeps one core busy for longer than it takes to start a task on it.
 _BYTES_WORTH_A_TASK = 256 * 1024
-# From this size on, a table is split into enough scan tasks by itself.
-_BYTES_THAT_SPLIT = 256 * 1024 * 1024
+# Spark's smallest scan task. A table with this much for every core is spread out by its scan.
+_BYTES_PER_SCAN_TASK = 4 * 1024 * 1024
 
 
 def _catalog_schema(fields: Sequence[str]) -> str:
@@ -67,7 +67,7 @@ class Tables:
             return rows
         size = files.size_in_bytes(self.spark, self.path(table))
         tasks = min(size // _BYTES_WORTH_A_TASK, self.spark.sparkContext.defaultParallelism)
-        return rows.repartition(tasks) if tasks > 1 and size < _BYTES_THAT_SPLIT else rows
+        return rows.repartition(tasks) if tasks > 2 * size / _BYTES_PER_SCAN_TASK + 1 else rows
 
     def catalogs(self, *names: str) -> list[Catalog]:
         return [Catalog(name, side, self.read(f"{name}_{side}")) for name in names or TEXT_FIELDS for side in SIDES]
