@@ -43,3 +43,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict], tolerance: float
 def _sort_key(row: dict) -> tuple:
     exact = [repr(value) for value in row.values() if not isinstance(value, float)]
     return exact, [round(value, 6) for value in row.values() if isinstance(value, float)]
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run the frame and return the physical plan that adaptive execution settled on."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

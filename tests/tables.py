@@ -16,13 +16,13 @@ from twinshelf.sources.tables import SCHEMAS, TEXT_FIELDS
 
 WORDS = "red blue usb cable hub pro mini 4k x 2 stand lamp up down k1 k2 k3 dock".split()
 ODD_TEXTS = [
-    None, "", " ", "N/A", " N/A", "nan", " nan\t", "NAN", "none", "-", "!!!", "__MISSING__", "x", "up down",
-    "Café İstanbul K2", "ΟΔΟΣ", "οδος", "\U0001f50c" * 130,
-    "Ｚ", "\U0001d419", "red　blue\nhub\r\n", 'the "pro", a\\b', "red red red blue red blue", "a_b\x00, c",
+    None, "", " ", "N/A", " N/A", "nan", "\u00a0nan\t", "NAN", "none", "-", "!!!", "__MISSING__", "x", "up down",
+    "Café \u0130stanbul \u212a2", "ΟΔΟΣ", "οδος", "\U0001f50c" * 130,
+    "\uff3a", "\U0001d419", "red\u3000blue\nhub\r\n", 'the "pro", a\\b', "red red red blue red blue", "a_b\x00, c",
     " ".join(f"w{number}" for number in range(90)), " ".join(f"w{number}" for number in range(12, 95)),
 ]
 ODD_PRICES = [
-    None, "", "NaN", "$12", "12d", "1,299.00", "1_000", "0x10", "inf", "1e999", " 5", "١",
+    None, "", "NaN", "$12", "12d", "1,299.00", "1_000", "0x10", "inf", "1e999", "\u00a05", "\u0661",
     "0", "-0", "-1e-8", "-3", " 12 ", "12\n", "+.5", "25", "25.0", "2.5E+1", "7.", "10000", "1e9",
 ]
 BROKEN_RECORDS = [None, "", " ", "1,2", '1,"open,a,b,c,1', '1,24" wide,a,b,c,1', '1,"a"b,a,b,c,1', "1,a\nb,a,b,c,1"]

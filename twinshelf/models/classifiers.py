@@ -31,9 +31,6 @@ from twinshelf.sources.workspace import checkpoint
 
 ROWS_PER_TASK = 250_000
 
-# Tells Spark ML that there are two classes, even if the training rows show only one.
-_BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 def class_weights(train: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and label: ``balanced_weight`` gives all labels the same total, ``boost_weight`` only lifts matches."""
@@ -120,8 +117,8 @@ class Logistic:
     max_iterations: int = 2_000
 
     def fit(self, train: DataFrame, features: Sequence[str]) -> LogisticClassifier:
-        scaler = Scaler.fit(train, features)
-        examples, total_weight = _examples(scaler.transform(train), features, "balanced_weight")
+        examples, total_weight = _examples(train, features, "balanced_weight")
+        scaler = Scaler.fit(examples, features)
         # Spark averages the loss over the total weight, so the penalty is scaled down by the same amount.
         model = LogisticRegression(
             weightCol="weight",
@@ -129,7 +126,7 @@ class Logistic:
             standardization=False,
             maxIter=self.max_iterations,
             tol=1e-9,
-        ).fit(examples)
+        ).fit(scaler.transform(examples).withColumn("features", _vector(features)))
         return LogisticClassifier(scaler, dict(zip(features, model.coefficients.toArray().tolist())), model.intercept)
 
 
@@ -164,7 +161,7 @@ class Forest:
             )
             for grown in range(0, self.trees, self.trees_per_part)
         ]
-        parts = run_together(train.sparkSession, [partial(forest.fit, examples) for forest in forests])
+        parts = run_together(train.sparkSession, [partial(forest.fit, _for_trees(examples, features)) for forest in forests])
         return TreeClassifier(self.kind, list(features), parts)
 
 
@@ -194,7 +191,7 @@ class Boosted:
             minWeightFractionPerNode=min(self.min_leaf_weight / total_weight, 0.49),
             maxBins=self.max_bins,
             seed=self.seed,
-        ).fit(examples)
+        ).fit(_for_trees(examples, features))
         return TreeClassifier(self.kind, list(features), [model])
 
 
@@ -216,6 +213,12 @@ def _vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.array(*features).cast("array<double>"))
 
 
+def _for_trees(examples: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the feature vector, and declare two classes even if the rows show only one."""
+    binary = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    return examples.withColumn("features", _vector(features)).withMetadata("label", binary)
+
+
 def _examples(train: DataFrame, features: Sequence[str], weighting: str) -> tuple[DataFrame, float]:
     """Weighted training rows for Spark ML, and their total weight.
 
@@ -229,11 +232,7 @@ def _examples(train: DataFrame, features: Sequence[str], weighting: str) -> tupl
     weight = F.when(F.col("label") == 1, weights.get(1)).otherwise(weights.get(0))
     examples = (
         train.repartition(math.ceil(sum(row.pairs for row in classes) / ROWS_PER_TASK), "pair_id")
-        .sortWithinPartitions("pair_id")
-        .select(
-            F.col("label").cast("double").alias("label", metadata=_BINARY_LABEL),
-            weight.alias("weight"),
-            _vector(features).alias("features"),
-        )
+        .sortWithinPartitions("pair_id", "label", *features)
+        .select(F.col("label").cast("double"), weight.alias("weight"), *features)
     )
     return checkpoint(examples), sum(row.pairs * weights[row.label] for row in classes)

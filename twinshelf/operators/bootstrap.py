@@ -38,7 +38,7 @@ def resample_counts(counts: DataFrame, keys: Sequence[str], resamples: int, seed
                 scores, numbers = np.divmod(np.arange(len(drawn)), resamples + 1)
                 columns = dict(zip(part.column_names, part.take(scores).columns))
                 columns.update(matches=drawn[:, 0], non_matches=drawn[:, 1], resample=numbers)
-                yield pa.record_batch(columns).filter(drawn.any(axis=1))
+                yield pa.record_batch(columns)
 
     return seeded.mapInArrow(draw, seeded.schema)
 

@@ -55,6 +55,11 @@ class Contest:
         """The entry with the highest test F1; of equals, the one listed first."""
         return max(self.metrics, key=lambda entry: self.metrics[entry]["f1"])
 
+    def decisions(self, entry: str) -> DataFrame:
+        """One entry's ``probability`` and decision for each valid and test pair."""
+        scored = self.scored.selectExpr(*LABELLED, f"{entry} AS probability")
+        return thresholds.decide(scored, self.metrics[entry]["threshold"])
+
 
 def fit_all(train: DataFrame, entries: Mapping[str, tuple[Learner, Sequence[str]]]) -> dict[str, Classifier]:
     fits: list[Callable[[], Classifier]] = [partial(learner.fit, train, features) for learner, features in entries.values()]

@@ -9,7 +9,7 @@ from twinshelf.datasets import TEST, VALID, in_split
 from twinshelf.functions.values import round_half_even
 from twinshelf.operators import bootstrap, metrics, thresholds
 from twinshelf.operators.features import title_overlap
-from twinshelf.operators.frames import complete, named, stack
+from twinshelf.operators.frames import local_table, named, stack
 from twinshelf.queries.features import tfidf_pair_cosine
 from twinshelf.queries.inputs import retail_matrix
 from twinshelf.sources.tables import TEXT_FIELDS, Tables
@@ -71,12 +71,14 @@ def _overlaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _test_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.score_counts(in_split(_overlaps(spark, folder), TEST), ["dataset"], "score")
+    """Score counts of the test pairs. An empty count keeps a dataset without any in the results."""
+    counts = metrics.score_counts(in_split(_overlaps(spark, folder), TEST), ["dataset"], "score")
+    return counts.union(local_table(spark, [(name, -1.0, 0, 0) for name in TEXT_FIELDS], counts.schema))
 
 
 def _test_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     counts = _test_counts(spark, folder).withColumn("threshold", F.lit(thresholds.DEFAULT_THRESHOLD))
-    return complete(metrics.outcome_counts(counts, ["dataset"]), ["dataset"], TEXT_FIELDS, metrics.OUTCOMES)
+    return metrics.outcome_counts(counts, ["dataset"])
 
 
 def _test_curve(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from twinshelf.models.classifiers import Learner
 from twinshelf.models.encoders import TitleEncoder, word_vector_encoder
 from twinshelf.models.featurizer import Featurizer
 from twinshelf.operators.features import feature_table, featured_pairs
-from twinshelf.plans.training import train_bundle
+from twinshelf.plans.training import Contest, train_bundle
 from twinshelf.sources import files
 from twinshelf.sources.store import Store
 from twinshelf.sources.tables import Tables
@@ -58,11 +58,12 @@ def load_or_train(spark: SparkSession, location: str, train: Callable[[], object
     return Bundle.load(spark, location)
 
 
-def retail_bundle(spark: SparkSession, folder: str, learner: Learner) -> Bundle:
-    """The stored bundle of one learner on the retail pairs, trained first if there is none."""
+def train_retail_bundle(spark: SparkSession, folder: str, learner: Learner) -> Contest:
     location = model_folder(spark, folder, learner.kind)
+    return train_bundle(retail_pairs(spark, folder), RETAIL, learner, word_vectors(spark, folder), location)
 
-    def train() -> None:
-        train_bundle(retail_pairs(spark, folder), RETAIL, learner, word_vectors(spark, folder), location)
 
-    return load_or_train(spark, location, train)
+def retail_bundle(spark: SparkSession, folder: str, learner: Learner) -> Bundle:
+    """The stored bundle of one learner on the retail pairs, trained first if there is none."""
+    location = model_folder(spark, folder, learner.kind)
+    return load_or_train(spark, location, lambda: train_retail_bundle(spark, folder, learner))

@@ -31,8 +31,8 @@ def forest_match_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def boosted_match_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The held-out retail pairs as scored by gradient-boosted trees."""
-    return _match_scores(spark, folder, Boosted())
+    """The held-out retail pairs as scored by gradient-boosted trees, which are stored for later inspection."""
+    return inputs.train_retail_bundle(spark, folder, Boosted()).decisions(Boosted.kind)
 
 
 def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,8 +41,8 @@ def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def boosted_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
-    """The model inputs, ranked by their gain in the boosted trees."""
-    return Boosted().fit(in_split(inputs.stored_matrix(spark, folder), TRAIN), MODEL_FEATURES).importances(spark)
+    """The model inputs, ranked by their gain in the stored boosted trees."""
+    return inputs.retail_bundle(spark, folder, Boosted()).classifier.importances(spark)
 
 
 def feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
