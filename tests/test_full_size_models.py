@@ -1,0 +1,71 @@
+"""The tree queries with their default 400 and 500 trees. Run them with ``pytest -m full_size``."""
+
+from __future__ import annotations
+
+from functools import partial
+
+import pandas as pd
+import pytest
+
+from tests import brute_force
+from tests.support import rows_of, sql_rows
+from twinshelf.queries import features_sql, modelling
+from twinshelf.session import run_together
+
+pytestmark = pytest.mark.full_size
+
+CHAINS = [
+    ["train_and_select_model", "reload_bundle_and_rescore"],
+    ["boosted_match_scores", "boosted_feature_importance"],
+    ["feature_ablation"],
+    ["tune_boosted_model", "forest_match_scores"],
+]
+
+
+@pytest.fixture(scope="module")
+def results(spark, small) -> dict[str, pd.DataFrame]:
+    def run(chain: list[str]) -> dict[str, pd.DataFrame]:
+        return {name: pd.DataFrame(rows_of(getattr(modelling, name)(spark, small))) for name in chain}
+
+    finished = run_together(spark, [partial(run, chain) for chain in CHAINS])
+    return {name: rows for chain in finished for name, rows in chain.items()}
+
+
+@pytest.fixture(scope="module")
+def to_beat(small) -> dict[str, float]:
+    """Per split, the average precision of the word overlap alone, plus a margin."""
+    matrix = pd.DataFrame(sql_rows(small, features_sql.MODEL_FEATURE_MATRIX))
+    return {split: precision(rows, "word_overlap") + 0.1 for split, rows in matrix.groupby("split")}
+
+
+def precision(rows: pd.DataFrame, score: str = "probability") -> float:
+    return brute_force.average_precision(rows.label.to_numpy(), rows[score].to_numpy())
+
+
+@pytest.mark.parametrize("name", ["forest_match_scores", "boosted_match_scores"])
+def test_tree_scores(results, to_beat, name):
+    valid, test = (results[name].query(f"split == '{split}'") for split in ("valid", "test"))
+    assert precision(test) >= to_beat["test"] and results[name].probability.between(0, 1).all()
+    assert set(test.threshold) == {brute_force.best_threshold(valid.label.to_numpy(), valid.probability.to_numpy())}
+
+
+def test_selection_and_reloading(results, to_beat):
+    compared, rescored = results["train_and_select_model"], results["reload_bundle_and_rescore"]
+    assert (compared.pr_auc >= to_beat["test"]).all()
+    best = compared[compared.is_best].iloc[0]
+    assert set(zip(rescored.model, rescored.threshold, rescored.stored_f1)) == {(best.model, best.threshold, best.f1)}
+    assert brute_force.f1(rescored.label.to_numpy(), rescored.predicted.to_numpy()) == pytest.approx(best.f1)
+
+
+def test_importance(results):
+    first = results["boosted_feature_importance"].query("rank_no == 1").feature.item()
+    assert first in ("word_overlap", "tfidf_cos", "emb_cos", "modelno_match")
+
+
+def test_ablation(results):
+    sets = results["feature_ablation"].set_index("feature_set")
+    assert sets.pr_auc.idxmin() == "structural" and (sets.roc_auc > 0.7).all()
+
+
+def test_tuning(results, to_beat):
+    assert results["tune_boosted_model"].query("is_best").valid_pr_auc.item() >= to_beat["valid"]

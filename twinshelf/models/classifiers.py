@@ -143,7 +143,7 @@ class Forest:
     max_depth: int = 30
     min_leaf_rows: int = 2
     max_bins: int = 32
-    trees_per_part: int = 25
+    trees_per_part: int = 50
     seed: int = SEED
 
     def fit(self, train: DataFrame, features: Sequence[str]) -> TreeClassifier:
