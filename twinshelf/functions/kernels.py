@@ -58,14 +58,11 @@ def split_words(texts: pa.Array, known: pd.Index, min_length: int = 1) -> tuple[
 
 
 def sum_word_vectors(texts: pa.Array, known: pd.Index, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's unit-length sum of word vectors, and the number of words summed.
-
-    ``weights`` has a row per dimension. Summing one dimension at a time needs memory only for the words.
-    """
+    """Each text's unit-length sum of its known words' rows of ``weights``, and the number of words summed."""
     rows, words = split_words(texts, known)
     rows, words = rows[words >= 0], words[words >= 0]
-    sums = np.array([np.bincount(rows, dimension[words], len(texts)) for dimension in weights], dtype=np.float64)
-    return unit_rows(sums.T), np.bincount(rows, minlength=len(texts)).astype(np.int32)
+    counts = np.bincount(rows, minlength=len(texts)).astype(np.int32)
+    return unit_rows(_sum_rows(weights, words, rows, len(texts))), counts
 
 
 class TermIndex(NamedTuple):
@@ -134,3 +131,44 @@ def lowest_connected(u: np.ndarray, v: np.ndarray, nodes: int) -> np.ndarray:
         while (root != root[root]).any():
             root = root[root]
     return root
+
+
+class PairNetwork:
+    """One pass of the pair encoder over a batch, given each pair's shared words and those only in a, or only in b.
+
+    ``weights`` has a row per known word, two for unknown words without and with a digit, and ``HEAD_ROWS`` more.
+    """
+
+    UNKNOWN_ROWS, HEAD_ROWS = 2, 4
+
+    def __init__(self, groups: list[pa.Array], known: pd.Index, weights: np.ndarray) -> None:
+        self._weights, self._members = weights, [self._look_up(group, known) for group in groups]
+        self._shared, self._only_a, self._only_b = (
+            np.tanh(_sum_rows(weights, words, rows, len(groups[0])) / 2) for rows, words in self._members
+        )
+        rest, agreement = self._only_a + self._only_b, self._only_a * self._only_b
+        self._signals = np.stack([self._shared, rest, agreement, np.ones_like(rest)], axis=1)
+        margins = (self._signals * weights[-self.HEAD_ROWS :]).sum(axis=(1, 2))
+        self.probabilities = (1 + np.tanh(margins / 2)) / 2
+
+    def gradient(self, labels: np.ndarray) -> np.ndarray:
+        """The gradient of the batch's summed log loss with respect to the weights."""
+        errors = (self.probabilities - labels)[:, None]
+        of_shared, of_rest, of_agreement, _ = self._weights[-self.HEAD_ROWS :]
+        slopes = (of_shared, of_rest + of_agreement * self._only_b, of_rest + of_agreement * self._only_a)
+        gradient = np.zeros_like(self._weights)
+        for (rows, words), slope, state in zip(self._members, slopes, (self._shared, self._only_a, self._only_b)):
+            gradient += _sum_rows(errors * slope * (1 - state**2) / 2, rows, words, len(gradient))
+        gradient[-self.HEAD_ROWS :] = (errors[:, :, None] * self._signals).sum(axis=0)
+        return gradient
+
+    @staticmethod
+    def _look_up(group: pa.Array, known: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+        words = pc.list_flatten(group)
+        found, has_digit = look_up(words, known), np.asarray(pc.match_substring_regex(words, "[0-9]"))
+        return np.asarray(pc.list_parent_indices(group)), np.where(found >= 0, found, len(known) + has_digit)
+
+
+def _sum_rows(matrix: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+    """``size`` rows, to whose row ``targets[i]`` the matrix's row ``sources[i]`` is added, one column at a time."""
+    return np.array([np.bincount(targets, column[sources], size) for column in matrix.T], dtype=np.float64).T

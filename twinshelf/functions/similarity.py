@@ -13,6 +13,8 @@ from twinshelf.functions.values import as_column, finite, ratio_or_zero
 # Added to the divisor of a price ratio, so that a zero price gives a large ratio and no error.
 PRICE_EPSILON = 1e-8
 
+_SHORT_MAP = 100
+
 
 def exact_match(a: Column | str, b: Column | str) -> Column:
     """1 if both values are present and equal, else 0: two absent values are no evidence of a match."""
@@ -53,8 +55,14 @@ def weighted_sum(weights: Mapping[str, float]) -> Column:
 
 
 def sparse_dot(a: Column | str, b: Column | str) -> Column:
-    """Dot product of two maps from key to weight, in time linear in their sizes; 0 if either is null."""
-    products = F.map_values(F.map_zip_with(a, b, lambda _, x, y: F.coalesce(x * y, F.lit(0.0))))
+    """Dot product of two maps from key to weight; 0 if either is null.
+
+    Looking a key up scans the map. That is fastest for short maps, and long ones are zipped in linear time.
+    """
+    a, b = as_column(a), as_column(b)
+    looked_up = F.transform(F.array_intersect(F.map_keys(a), F.map_keys(b)), lambda key: a[key] * b[key])
+    zipped = F.array_compact(F.map_values(F.map_zip_with(a, b, lambda _, x, y: x * y)))
+    products = F.when(F.least(F.size(a), F.size(b)) <= _SHORT_MAP, looked_up).otherwise(zipped)
     return F.coalesce(array_sum(products), F.lit(0.0))
 
 

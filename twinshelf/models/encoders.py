@@ -91,10 +91,9 @@ class BroadcastWordVectors(TitleEncoder):
 
     works_in_place = True
 
-    def __init__(self, encoder_id: str, spark: SparkSession, table: pa.Table) -> None:
-        by_dimension = np.ascontiguousarray(to_matrix(table["vec"]).T)
+    def __init__(self, encoder_id: str, spark: SparkSession, known: pd.Index, weights: np.ndarray) -> None:
         self.id = encoder_id
-        self._weights = spark.sparkContext.broadcast((pd.Index(table["word"].to_numpy()), by_dimension))
+        self._weights = spark.sparkContext.broadcast((known, np.asfortranarray(weights)))
 
     def encode(self, titles: DataFrame) -> DataFrame:
         weights = self._weights
@@ -140,12 +139,21 @@ class SentenceEncoder(TitleEncoder):
         return by_length.mapInArrow(encode_batches, VECTOR_SCHEMA)
 
 
+def read_word_vectors(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("word string, vec array<float>").parquet(path)
+
+
+def fetch_word_vectors(vectors: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> tuple[pd.Index, np.ndarray] | None:
+    """The words and the matrix of their vectors, if the table is small enough to broadcast."""
+    small = fetch_if_small(vectors, F.expr("octet_length(word) + 4 * size(vec)"), max_bytes)
+    return None if small is None else (pd.Index(small["word"].to_numpy()), to_matrix(small["vec"]))
+
+
 def word_vector_encoder(spark: SparkSession, path: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> TitleEncoder:
     """An encoder over a word-vector table, which is broadcast only if it measures no more than the limit."""
-    vectors = spark.read.schema("word string, vec array<float>").parquet(path)
-    small = fetch_if_small(vectors, F.expr("octet_length(word) + 4 * size(vec)"), max_broadcast_bytes)
-    encoder_id = f"word-vectors:{path}"
-    return JoinedWordVectors(encoder_id, vectors) if small is None else BroadcastWordVectors(encoder_id, spark, small)
+    encoder_id, vectors = f"word-vectors:{path}", read_word_vectors(spark, path)
+    small = fetch_word_vectors(vectors, max_broadcast_bytes)
+    return BroadcastWordVectors(encoder_id, spark, *small) if small else JoinedWordVectors(encoder_id, vectors)
 
 
 def onnx_encoder(spark: SparkSession, folder: str, window: int = 256) -> TitleEncoder:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from fractions import Fraction
 
@@ -25,6 +26,9 @@ PAIR_IDS = ["a_id", "b_id"]
 
 # Up to this many words a title is indexed by pairs of its words; their number grows with its square.
 _MAX_WORDS_FOR_PAIRS = 32
+# The typical word overlap of two titles that have nothing to do with each other.
+_UNRELATED_OVERLAP = 0.05
+_SET = ("side", "key", "size", "bits")
 
 
 def record_titles(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -43,12 +47,11 @@ def one_side(rows: DataFrame, side: str, *columns: str, shared: tuple[str, ...]
 
 def model_number_candidates(a: DataFrame, b: DataFrame, rows_per_tile: int = ROWS_PER_TILE) -> DataFrame:
     """The pairs with the same normalized model number. One without a digit is a filler and pairs nothing."""
-
-    def numbered(catalog: DataFrame, side: str) -> DataFrame:
-        columns = {"modelno_norm": normalize("modelno"), f"{side}_id": "id", f"{side}_brand": normalize("brand")}
-        return first_records(catalog).select(*named(**columns)).where("modelno_norm RLIKE '[0-9]'")
-
-    joined = tiled_join(numbered(a, "a"), numbered(b, "b"), "modelno_norm", PAIR_IDS, rows_per_tile)
+    columns = named(modelno_norm=normalize("modelno"), brand=normalize("brand"))
+    records = stack({side: first_records(rows).select("id", *columns) for side, rows in zip(SIDES, (a, b))}, "side")
+    numbered = materialize(records).where("modelno_norm RLIKE '[0-9]'")
+    left, right = (one_side(numbered, side, "id", "brand", shared=("modelno_norm",)) for side in SIDES)
+    joined = tiled_join(left, right, "modelno_norm", PAIR_IDS, rows_per_tile)
     return joined.select(*PAIR_IDS, "modelno_norm", exact_match("a_brand", "b_brand").alias("brand_match"))
 
 
@@ -67,23 +70,24 @@ def title_overlap_candidates(
 
 
 def approximate_title_candidates(
-    a: DataFrame, b: DataFrame, min_overlap: Fraction = MIN_OVERLAP, bands: int = 36, band_rows: int = 4
+    a: DataFrame, b: DataFrame, min_overlap: Fraction = MIN_OVERLAP, miss_rate: float = 0.005
 ) -> DataFrame:
-    """Nearly all pairs of :func:`title_overlap_candidates` and no others, found through MinHash.
+    """Nearly all pairs of :func:`title_overlap_candidates` and no others, found through MinHash bands.
 
-    It needs no word statistics and a fixed number of signatures per title. A pair with overlap s is missed with
-    probability (1 - s^band_rows)^bands: by default under 1% at 0.6, and never at 1.
+    A pair just at ``min_overlap`` is missed with probability ``miss_rate``, a closer one less often, and one with
+    the same words never. The bands lengthen as the catalogs grow, so that a title meets only a few unrelated ones
+    even when all its words are common, which is where the exact search turns quadratic.
     """
-    multipliers = np.random.default_rng(SEED).integers(0, 2**64, (bands, band_rows), dtype=np.uint64) | np.uint64(1)
+    records, sets = _word_sets(a, b)
+    band_length = max(round(math.log(sets.count() + 1, 1 / _UNRELATED_OVERLAP)), 2)
+    bands = 1 if min_overlap == 1 else math.ceil(math.log(miss_rate, 1 - min_overlap**band_length))
+    multipliers = np.random.default_rng(SEED).integers(0, 2**64, (bands, band_length), dtype=np.uint64) | np.uint64(1)
 
     @F.arrow_udf("array<bigint>")
     def band_hashes(word_hashes: pa.Array) -> pa.Array:
         return minhash_bands(word_hashes, multipliers)
 
-    records, sets = _word_sets(a, b)
-    signatures = materialize(sets.select("side", "key", "size", band_hashes("words").alias("bands"))).selectExpr(
-        "side", "key", "size", "size AS reach", "explode(bands) AS signature"
-    )
+    signatures = sets.select(*_SET, *named(reach="size", signature=F.explode_outer(band_hashes("words"))))
     return _similar_records(records, sets, signatures, min_overlap, ROWS_PER_TILE)
 
 
@@ -123,7 +127,8 @@ def blocking_recall(strategies: Mapping[str, DataFrame], dataset: Dataset) -> Da
 def _word_sets(a: DataFrame, b: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The records with the ``key`` of their set of title words, and each side's distinct sets.
 
-    Only distinct sets are searched, so any number of copies of one title costs as much as one.
+    Only distinct sets are searched, so any number of copies of one title costs as much as one. Each word flips one
+    of a set's 64 ``bits``, so two sets differ in at least as many words as bits.
     """
     records = materialize(
         record_titles(a, b)
@@ -133,16 +138,17 @@ def _word_sets(a: DataFrame, b: DataFrame) -> tuple[DataFrame, DataFrame]:
     sets = records.dropDuplicates(["side", "key"]).selectExpr(
         "side", "key", "size(words) AS size", "transform(words, word -> xxhash64(word)) AS words"
     )
-    return records, materialize(sets)
+    bits = F.expr("aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, int(pmod(word, 64))))")
+    return records, materialize(sets.withColumn("bits", bits))
 
 
 def _shareable_words_by_rarity(sets: DataFrame) -> DataFrame:
     """Keep the words that both catalogs use, ordered by how many pairs of titles they would bring together."""
-    members = sets.selectExpr("side", "key", "size", "explode(words) AS word")
+    members = sets.selectExpr(*_SET, "explode(words) AS word")
     meetings = members.groupBy("word").agg(F.expr("double(count_if(side = 'a')) * count_if(side = 'b') AS meetings"))
     return (
         members.join(materialize(meetings.where("meetings > 0")), "word")
-        .groupBy("side", "key", "size")
+        .groupBy(*_SET)
         .agg(F.expr("sort_array(collect_list(struct(meetings, word))).word AS words"))
     )
 
@@ -158,11 +164,10 @@ def _rare_word_signatures(sets: DataFrame, min_overlap: Fraction) -> DataFrame:
     doubles = (
         placed.where(f"size <= {_MAX_WORDS_FOR_PAIRS}")
         .selectExpr("*", "size(words) - place + 1 AS reach", "explode(slice(words, 1, place)) AS rarer")
-        .selectExpr("side", "key", "size", "reach", "xxhash64(rarer, word) AS signature")
-    )
-    singles = placed.where(f"size * {whole} > {_MAX_WORDS_FOR_PAIRS * share} OR size * {share} <= {whole}").selectExpr(
-        "side", "key", "size", "size(words) - place AS reach", "word AS signature"
+        .selectExpr(*_SET, "reach", "xxhash64(rarer, word) AS signature")
     )
+    needs_singles = f"size * {whole} > {_MAX_WORDS_FOR_PAIRS * share} OR size * {share} <= {whole}"
+    singles = placed.where(needs_singles).selectExpr(*_SET, "size(words) - place AS reach", "word AS signature")
     return doubles.union(singles).where(f"reach * {whole} >= size * {share}")
 
 
@@ -175,10 +180,10 @@ def _similar_records(
     def suffices(shared: str) -> str:
         return f"{shared} * {share + whole} >= (a_size + b_size) * {share}"
 
-    left, right = (one_side(signatures, side, "key", "size", "reach", shared=("signature",)) for side in SIDES)
+    left, right = (one_side(signatures, side, "key", "size", "bits", "reach", shared=("signature",)) for side in SIDES)
     similar = materialize(
         tiled_join(left, right, "signature", ["a_key", "b_key"], rows_per_tile)
-        .where(suffices("least(a_reach, b_reach)"))
+        .where(suffices("least(a_reach, b_reach, (a_size + b_size - bit_count(a_bits ^ b_bits)) / 2)"))
         .select("a_key", "b_key")
         .distinct()
         .join(one_side(sets, "a", "key", "size", "words"), "a_key")

@@ -9,20 +9,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinshelf.operators.frames import local_table
+from twinshelf.operators.sampling import SEED
+from twinshelf.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 50_000
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 ROWS_PER_TILE = 2_000
 
+_SAMPLED_ROWS_PER_TILE = 40
+
 
 def broadcast_if_small(statistics: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a table of per-group statistics now and mark it for broadcast if it has few rows.
 
-    The rows that it describes then need no shuffle to meet it. A longer table is left to an ordinary join.
+    The rows that it describes then need no shuffle to meet it. A longer table is stored for an ordinary join.
     """
     head = statistics.take(max_rows + 1)
     if len(head) > max_rows:
-        return statistics
+        return materialize(statistics)
     return F.broadcast(local_table(statistics.sparkSession, head, statistics.schema))
 
 
@@ -50,35 +54,31 @@ def tile_sides(
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Cut each key's block of left and right rows into tiles of about ``rows_per_tile`` rows a side.
 
-    Every left row meets every right row of its key in exactly one tile, so a hot key is spread over many
-    tasks and nothing is lost. ``ids`` names a column of each side that tells its rows apart. Returns both
-    sides and the columns that identify a tile.
+    Every left row meets every right row of its key in exactly one tile, so a hot key is spread over many tasks
+    and nothing is lost; that holds for any number of tiles, so a sample is enough to choose it. ``ids`` names a
+    column of each side that tells its rows apart. Returns both sides and the columns that identify a tile.
     """
+    sampled = min(_SAMPLED_ROWS_PER_TILE, rows_per_tile)
     sides = left.select(key, F.lit(True).alias("_is_left")).union(right.select(key, F.lit(False)))
     hot_keys = broadcast_if_small(
-        sides.groupBy(F.col(key).alias("_key"))
+        sides.sample(sampled / rows_per_tile, SEED)
+        .groupBy(key)
         .agg(
-            F.min(key).alias(key),
-            F.expr(f"ceil(count_if(_is_left) / {rows_per_tile}) AS _rows"),
-            F.expr(f"ceil(count_if(NOT _is_left) / {rows_per_tile}) AS _columns"),
+            F.expr(f"ceil(count_if(_is_left) / {sampled}) AS _rows"),
+            F.expr(f"ceil(count_if(NOT _is_left) / {sampled}) AS _columns"),
         )
         .where("_rows > 1 OR _columns > 1")
-        .drop("_key")
     )
 
     def place(rows: DataFrame, row_id: str, own: str, across: str) -> DataFrame:
-        return (
-            rows.join(hot_keys, key, "left")
-            .fillna(1, ["_rows", "_columns"])
-            .where(f"{across}s > 0")
-            .selectExpr(
-                *rows.columns,
-                f"pmod(xxhash64(`{row_id}`), {own}s) AS {own}",
-                f"explode(sequence(0, {across}s - 1)) AS {across}",
-            )
+        return rows.join(hot_keys, key, "left").selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64(`{row_id}`), greatest({own}s, 1)) AS {own}",
+            f"explode(sequence(0, greatest({across}s, 1) - 1)) AS {across}",
         )
 
-    return place(left, ids[0], "_row", "_column"), place(right, ids[1], "_column", "_row"), [key, "_row", "_column"]
+    tile = [key, "_row", "_column"]
+    return place(left, ids[0], "_row", "_column"), place(right, ids[1], "_column", "_row"), tile
 
 
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -80,6 +80,20 @@ def duplicate_pairs(pairs: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def conflicting_pairs(pairs: Mapping[str, DataFrame]) -> DataFrame:
+    """The id pairs that carry both labels, or that occur in more than one split and so flatter held-out metrics."""
+    return (
+        stack(pairs)
+        .groupBy("dataset", "a_id", "b_id")
+        .agg(
+            F.expr("count(*) AS copies"),
+            F.expr("min(label) < max(label) AS labels_differ"),
+            F.expr("min(split) < max(split) AS splits_differ"),
+        )
+        .where("labels_differ OR splits_differ")
+    )
+
+
 def price_outlier_summary(catalogs: Sequence[Catalog]) -> DataFrame:
     """Each catalog's price fences, whiskers and outliers. The lower limit is shown as at least 0."""
     prices = fields.prices(catalogs)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +23,11 @@ from twinshelf.sources.store import Draft, Store
 from twinshelf.sources.workspace import materialize
 
 
+class Scorer(Protocol):
+    def score(self, rows: DataFrame, output: str, /) -> DataFrame:
+        """Add each row's probability of being a match as the column ``output``."""
+
+
 @dataclass(frozen=True)
 class Contest:
     """Classifiers judged on the same held-out pairs.
@@ -66,7 +71,7 @@ def fit_all(train: DataFrame, entries: Mapping[str, tuple[Learner, Sequence[str]
     return dict(zip(entries, run_together(train.sparkSession, fits)))
 
 
-def score_held_out(matrix: DataFrame, classifiers: Mapping[str, Classifier]) -> DataFrame:
+def score_held_out(matrix: DataFrame, classifiers: Mapping[str, Scorer]) -> DataFrame:
     """The valid and test pairs, stored, with a column of probabilities named after each classifier."""
     rows = in_split(matrix, VALID, TEST)
     for name, classifier in classifiers.items():
@@ -74,7 +79,7 @@ def score_held_out(matrix: DataFrame, classifiers: Mapping[str, Classifier]) ->
     return materialize(rows.select(*LABELLED, *classifiers))
 
 
-def held_out_decisions(matrix: DataFrame, classifier: Classifier) -> DataFrame:
+def held_out_decisions(matrix: DataFrame, classifier: Scorer) -> DataFrame:
     """The ``probability`` and decision of each valid and test pair, at the threshold tuned on valid."""
     scored = score_held_out(matrix, {"probability": classifier})
     return thresholds.decide(scored, thresholds.best_threshold(scored, "probability"))

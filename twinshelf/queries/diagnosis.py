@@ -40,6 +40,11 @@ def duplicate_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_pairs(Tables(spark, folder).pairs())
 
 
+def conflicting_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs whose repeats disagree on the label or leak from one split into another."""
+    return quality.conflicting_pairs(Tables(spark, folder).pairs())
+
+
 def price_outlier_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each catalog's price fences and whiskers, and how many prices lie outside."""
     return quality.price_outlier_summary(Tables(spark, folder).catalogs())

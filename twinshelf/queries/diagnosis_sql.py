@@ -24,6 +24,11 @@ DUPLICATE_PAIRS = f"""
 SELECT dataset, split, count(*) AS pairs, count(*) - count(DISTINCT [a_id, b_id]) AS repeated_pairs
 FROM {PAIRS} GROUP BY 1, 2"""
 
+CONFLICTING_PAIRS = f"""
+SELECT dataset, a_id, b_id, count(*) AS copies,
+    count(DISTINCT label) > 1 AS labels_differ, count(DISTINCT split) > 1 AS splits_differ
+FROM {PAIRS} GROUP BY 1, 2, 3 HAVING labels_differ OR splits_differ"""
+
 PRICE_OUTLIER_SUMMARY = f"""
 SELECT table_name, count(x) AS n_prices, count(line_no) - count(x) AS n_missing, q1, q3, q3 - q1 AS iqr,
     if(low < 0, 0, low) AS lower_limit, high AS upper_limit,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from twinshelf.operators import quality
 from twinshelf.operators.features import PAIR_FEATURES
 from twinshelf.plans import preparation
-from twinshelf.sources.delivery import DEFAULT_LAYOUT, parse_pair_texts
+from twinshelf.sources.delivery import DEFAULT_LAYOUT, parse_catalogs, parse_pair_texts, parse_pairs
 from twinshelf.sources.tables import Tables
 from twinshelf.sources.workspace import scratch_path
 
@@ -22,6 +22,12 @@ def load_pair_files(spark: SparkSession, folder: str) -> DataFrame:
     return preparation.load_pairs(_records(spark, folder), scratch_path(spark, "pairs"))
 
 
+def rejected_delivery_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all five files that loading sets aside, each with its reason, to send back to the seller."""
+    records = _records(spark, folder)
+    return parse_catalogs(records, DEFAULT_LAYOUT).rejected.union(parse_pairs(records, DEFAULT_LAYOUT).rejected)
+
+
 def label_domain_check(spark: SparkSession, folder: str) -> DataFrame:
     """The label texts in the delivery's pair files, with a warning unless they hold exactly two integers."""
     return quality.label_domain(parse_pair_texts(_records(spark, folder), DEFAULT_LAYOUT).accepted)

@@ -31,6 +31,16 @@ LOAD_PAIR_FILES = f"""
 SELECT line_no, replace(file_name, '.csv', '') AS split, pair_id, try_cast(label AS INT) AS label, {', '.join(_PAIR[2:])}
 FROM (FROM {_PAIR_RECORDS} WHERE {_IS_INTEGER})"""
 
+REJECTED_DELIVERY_RECORDS = f"""
+SELECT line_no, file_name,
+    CASE WHEN NOT regexp_full_match(raw_text, '{_FIELD}(?:,{_FIELD})*') THEN 'broken quoting'
+        WHEN line_no IN (SELECT line_no FROM {_PAIR_RECORDS}) THEN 'label is no integer'
+        ELSE if(file_name LIKE 'table%', 'not 6 fields', 'not 14 fields') END AS reason,
+    raw_text
+FROM delivery_lines
+WHERE raw_text NOT IN ('', if(file_name LIKE 'table%', '{','.join(_RECORD)}', '{','.join(_PAIR_HEADER)}'))
+    AND line_no NOT IN (SELECT line_no FROM ({LOAD_CATALOG_FILES}) UNION SELECT line_no FROM ({LOAD_PAIR_FILES}))"""
+
 LABEL_DOMAIN_CHECK = f"""
 WITH labels AS (SELECT coalesce(label, '') AS label FROM {_PAIR_RECORDS})
 SELECT label AS label_text, count(*) AS n_records,

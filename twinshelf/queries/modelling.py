@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from twinshelf.datasets import TEST, TRAIN, in_split
 from twinshelf.models.bundle import Bundle
 from twinshelf.models.classifiers import Boosted, Forest, Learner, Logistic
-from twinshelf.models.encoders import optional_encoder
-from twinshelf.models.featurizer import MODEL_FEATURES
-from twinshelf.operators.cleaning import drop_orphans
+from twinshelf.models.encoders import optional_encoder, read_word_vectors
+from twinshelf.models.featurizer import LABELLED, MODEL_FEATURES
+from twinshelf.models.pair_encoder import PairEncoder, align_titles
+from twinshelf.operators.cleaning import clean_pairs, drop_orphans
 from twinshelf.plans import experiments, preparation, scoring, training
 from twinshelf.queries import inputs
 from twinshelf.queries.inputs import RETAIL
 from twinshelf.sources.tables import TEXT_FIELDS, Tables
-from twinshelf.sources.workspace import scratch_path
+from twinshelf.sources.workspace import materialize, scratch_path
 
 _DECISION = ("probability", "threshold", "predicted")
 
@@ -66,6 +67,14 @@ def cross_dataset_transfer(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.cross_dataset_transfer(inputs.all_pair_features(spark, folder), list(TEXT_FIELDS))
 
 
+def fine_tune_pair_encoder(spark: SparkSession, folder: str) -> DataFrame:
+    """The held-out retail pairs as scored, from their titles alone, by word vectors fine-tuned on the training pairs."""
+    tables = Tables(spark, folder)
+    pairs = materialize(align_titles(clean_pairs(tables.dataset(RETAIL, spread=True)), LABELLED))
+    encoder = PairEncoder.fine_tune(in_split(pairs, TRAIN), read_word_vectors(spark, tables.path("word_vectors")))
+    return training.held_out_decisions(pairs, encoder)
+
+
 def train_and_select_model(spark: SparkSession, folder: str) -> DataFrame:
     """Prepare the retail snapshot, fit all three classifiers, store the best as a bundle, and compare them."""
     retail = Tables(spark, folder).datasets(RETAIL, spread=True)
