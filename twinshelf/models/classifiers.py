@@ -29,7 +29,8 @@ from twinshelf.operators.scaling import Scaler
 from twinshelf.session import run_together
 from twinshelf.sources.workspace import checkpoint
 
-ROWS_PER_TASK = 250_000
+# A fit is thousands of short jobs, so it uses one task per core, within these limits.
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 15_000, 2_000_000
 
 
 def class_weights(train: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -230,8 +231,9 @@ def _examples(train: DataFrame, features: Sequence[str], weighting: str) -> tupl
         raise ValueError(f"training needs pairs labelled 0 or 1, but found labels {[row.label for row in classes]}")
     weights = {row.label: row[weighting] or 1.0 for row in classes}
     weight = F.when(F.col("label") == 1, weights.get(1)).otherwise(weights.get(0))
+    size, cores = sum(row.pairs for row in classes), train.sparkSession.sparkContext.defaultParallelism
     examples = (
-        train.repartition(math.ceil(sum(row.pairs for row in classes) / ROWS_PER_TASK), "pair_id")
+        train.repartition(math.ceil(max(size / MAX_ROWS_PER_TASK, min(size / MIN_ROWS_PER_TASK, cores))), "pair_id")
         .sortWithinPartitions("pair_id", "label", *features)
         .select(F.col("label").cast("double"), weight.alias("weight"), *features)
     )

@@ -39,9 +39,9 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 def complete(report: DataFrame, keys: Sequence[str], expected: Iterable, zero: Sequence[str]) -> DataFrame:
     """One row of the report for each expected key, also for keys that had no input.
 
-    In added rows the ``zero`` columns are 0 and the others null. With one key, ``expected`` holds its values;
-    with several, tuples of them.
+    The report has at most those rows, so its size follows from the caller's list and not from the data. In added
+    rows the ``zero`` columns are 0 and the others null. With several keys, ``expected`` holds tuples.
     """
     rows = [(value,) for value in expected] if len(keys) == 1 else expected
     frame = local_table(report.sparkSession, rows, StructType([report.schema[key] for key in keys]))
-    return frame.join(report, list(keys), "left").fillna(0, list(zero))
+    return frame.join(F.broadcast(report), list(keys), "left").fillna(0, list(zero))

@@ -9,7 +9,7 @@ from twinshelf.datasets import TEST, VALID, in_split
 from twinshelf.functions.values import round_half_even
 from twinshelf.operators import bootstrap, metrics, thresholds
 from twinshelf.operators.features import title_overlap
-from twinshelf.operators.frames import local_table, named, stack
+from twinshelf.operators.frames import local_table, named, stack, union_all
 from twinshelf.queries.features import tfidf_pair_cosine
 from twinshelf.queries.inputs import retail_matrix
 from twinshelf.sources.tables import TEXT_FIELDS, Tables
@@ -71,9 +71,9 @@ def _overlaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _test_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Score counts of the test pairs. An empty count keeps a dataset without any in the results."""
-    counts = metrics.score_counts(in_split(_overlaps(spark, folder), TEST), ["dataset"], "score")
-    return counts.union(local_table(spark, [(name, -1.0, 0, 0) for name in TEXT_FIELDS], counts.schema))
+    """Score counts of the test pairs. An unlabelled row, which counts nowhere, keeps every dataset in the results."""
+    unlabelled = local_table(spark, [(name, 0.0) for name in TEXT_FIELDS], "dataset string, score double")
+    return metrics.score_counts(union_all([in_split(_overlaps(spark, folder), TEST), unlabelled]), ["dataset"], "score")
 
 
 def _test_outcomes(spark: SparkSession, folder: str) -> DataFrame:

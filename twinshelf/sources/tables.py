@@ -67,7 +67,7 @@ class Tables:
             return rows
         size = files.size_in_bytes(self.spark, self.path(table))
         tasks = min(size // _BYTES_WORTH_A_TASK, self.spark.sparkContext.defaultParallelism)
-        return rows.repartition(tasks) if tasks > 2 * size / _BYTES_PER_SCAN_TASK + 1 else rows
+        return rows.repartition(tasks, rows.columns[0]) if tasks > 2 * size / _BYTES_PER_SCAN_TASK + 1 else rows
 
     def catalogs(self, *names: str) -> list[Catalog]:
         return [Catalog(name, side, self.read(f"{name}_{side}")) for name in names or TEXT_FIELDS for side in SIDES]

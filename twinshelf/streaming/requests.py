@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from twinshelf.datasets import title_columns
+from twinshelf.datasets import SIDES, title_columns
 from twinshelf.functions.values import parse_number
 from twinshelf.models.bundle import Bundle
 from twinshelf.models.encoders import TitleEncoder
@@ -34,7 +34,9 @@ def pair_features(requests: DataFrame, a: DataFrame, b: DataFrame, output: str,
     table = BatchTable(Store(requests.sparkSession, output), schema)
 
     def store(batch: DataFrame, number: int) -> None:
-        flagged = flag_known_ids(batch, a, b)
+        # Cutting the catalogs down to the batch's ids spares shuffling them whole for every batch.
+        asked = [rows.join(batch, F.expr(f"id = {side}_id"), "left_semi") for side, rows in zip(SIDES, (a, b))]
+        flagged = flag_known_ids(batch, *asked)
         table.add(number, flagged.withColumn("known_ids", F.expr("a_known AND b_known")))
 
     return StreamJob(start(features, output, store, every), table.read)
