@@ -35,8 +35,10 @@ def assert_same_rows(actual: list[dict], expected: list[dict], tolerance: float
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert list(got) == list(wanted), f"columns {list(got)}, expected {list(wanted)}"
         for name, value in wanted.items():
-            both_floats = isinstance(value, float) and isinstance(got[name], float)
-            same = math.isclose(got[name], value, rel_tol=tolerance, abs_tol=tolerance) if both_floats else got[name] == value
+            if isinstance(value, float) and isinstance(got[name], float):
+                same = math.isclose(got[name], value, rel_tol=tolerance, abs_tol=tolerance)
+            else:
+                same = got[name] == value
             assert same, f"{name} differs: {got}, expected {wanted}"
 
 

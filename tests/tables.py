@@ -25,6 +25,7 @@ ODD_PRICES = [
     None, "", "NaN", "$12", "12d", "1,299.00", "1_000", "0x10", "inf", "1e999", "\u00a05", "\u0661",
     "0", "-0", "-1e-8", "-3", " 12 ", "12\n", "+.5", "25", "25.0", "2.5E+1", "7.", "10000", "1e9",
 ]
+ODD_LABELS = ["yes", "1.0", "2", "+1", "", "NA", " 1", "1\n"]
 BROKEN_RECORDS = [None, "", " ", "1,2", '1,"open,a,b,c,1', '1,24" wide,a,b,c,1', '1,"a"b,a,b,c,1', "1,a\nb,a,b,c,1"]
 
 _TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
@@ -96,7 +97,8 @@ def _record(draw: random.Random, fields: tuple[str, ...]) -> dict:
         if draw.random() < 0.3:
             return draw.choice(ODD_TEXTS)
         size = draw.randint(1, 7) if field in ("title", "name", "description") else 1
-        return draw.choice([str.upper, str.lower, str.title])(draw.choice([" ", "-", ", "]).join(draw.choices(WORDS, k=size)))
+        recase, separator = draw.choice([str.upper, str.lower, str.title]), draw.choice([" ", "-", ", "])
+        return recase(separator.join(draw.choices(WORDS, k=size)))
 
     price = draw.choice(ODD_PRICES) if draw.random() < 0.3 else f"{draw.lognormvariate(3, 1):.2f}"
     return {field: text(field) for field in fields} | {"price": price}
@@ -114,7 +116,8 @@ def _pair(draw: random.Random, fields: tuple[str, ...], a: list[dict], b: list[d
 
 
 def _requests(draw: random.Random, pairs: list[dict]) -> list[dict]:
-    delays = [timedelta(0), timedelta(hours=1), timedelta(hours=1, microseconds=1), timedelta(days=900), -timedelta(hours=5)]
+    hour = timedelta(hours=1)
+    delays = [timedelta(0), hour, hour + timedelta(microseconds=1), timedelta(days=900), -5 * hour]
     requests = []
     for pair in pairs[:200]:
         received = datetime(2025, 3, 9) + timedelta(minutes=draw.randrange(600))
@@ -133,13 +136,15 @@ def _delivery(draw: random.Random, tables: dict[str, list[dict]]) -> list[dict]:
     records = []
     for side in "ab":
         texts = [csv_record([row[name] for name in fields]) for row in tables[f"retail_{side}"]]
-        texts += [",".join(fields), ",,,,,", "07,a,b,c,d,1", "1,a,b,c,d,1,extra", '"NA","","",",","""",""', *BROKEN_RECORDS]
+        texts += [",".join(fields), ",,,,,", "07,a,b,c,d,1", "1,a,b,c,d,1,extra", '"NA","","",",","""",""']
+        texts += BROKEN_RECORDS
         records += [(f"table{side.upper()}.csv", text) for text in [",".join(fields), *draw.sample(texts, len(texts))]]
     for split in ("train", "valid", "test"):
         texts = [",".join(DEFAULT_LAYOUT.pair_header), *BROKEN_RECORDS]
         for pair in tables["retail_pairs"]:
             if pair["split"] == split:
-                label = pair["label"] if draw.random() < 0.9 else draw.choice(["yes", "1.0", "2", "+1", "", "NA", " 1", "1\n"])
-                texts.append(csv_record([pair["pair_id"], label, *[pair[f"{s}_{name}"] for name in fields for s in "ab"]]))
+                label = pair["label"] if draw.random() < 0.9 else draw.choice(ODD_LABELS)
+                values = [pair[f"{side}_{name}"] for name in fields for side in "ab"]
+                texts.append(csv_record([pair["pair_id"], label, *values]))
         records += [(f"{split}.csv", text) for text in texts]
     return [{"line_no": 3 * place, "file_name": name, "raw_text": text} for place, (name, text) in enumerate(records)]

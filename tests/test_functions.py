@@ -32,7 +32,8 @@ def test_typed_prices_pass_through_the_parser(spark):
 
 
 def test_integers_are_strict(spark):
-    check(spark, values.parse_integer, {"2": 2, "-01": -1} | dict.fromkeys(["1.0", " 1", "1\n", "1234567890", "", None]))
+    others = ["1.0", " 1", "1\n", "1234567890", "", None]
+    check(spark, values.parse_integer, {"2": 2, "-01": -1} | dict.fromkeys(others))
 
 
 def test_normalize_keeps_only_ascii_words(spark):
@@ -65,7 +66,8 @@ def test_word_overlap_uses_distinct_words(spark):
 
 
 def test_two_absent_values_do_not_match(spark):
-    check(spark, similarity.exact_match, {(None, None): 0, ("x", None): 0, ("x", "y"): 0, ("x", "x"): 1}, "a string, b string")
+    cases = {(None, None): 0, ("x", None): 0, ("x", "y"): 0, ("x", "x"): 1}
+    check(spark, similarity.exact_match, cases, "a string, b string")
 
 
 def test_price_features_are_finite_or_null(spark):

@@ -12,7 +12,10 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, sql_rows
-from twinshelf.operators import blocking, neighbours, resolution
+from twinshelf.linking import blocking, resolution
+from twinshelf.linking.embedding_search import embedding_neighbours
+from twinshelf.linking.overlap_search import title_overlap_candidates
+from twinshelf.linking.tfidf_search import tfidf_neighbours
 from twinshelf.operators.frames import local_table
 from twinshelf.queries import linking, linking_sql
 from twinshelf.queries.inputs import word_vectors
@@ -20,7 +23,8 @@ from twinshelf.sources.tables import Tables
 
 
 def catalog(spark, titles: list):
-    return local_table(spark, [(number, number, title) for number, title in enumerate(titles)], "line_no int, id bigint, title string")
+    rows = [(number, number, title) for number, title in enumerate(titles)]
+    return local_table(spark, rows, "line_no int, id bigint, title string")
 
 
 def retail_catalogs(spark, folder: str):
@@ -43,14 +47,15 @@ def test_no_similar_titles_are_missed(spark, like_a_cluster, min_overlap):
         for (i, x), (j, y) in product(enumerate(map(brute_force.word_set, a)), enumerate(map(brute_force.word_set, b)))
         if x & y and Fraction(len(x & y), len(x | y)) >= min_overlap
     ]
-    found = blocking.title_overlap_candidates(catalog(spark, a), catalog(spark, b), min_overlap, rows_per_tile=7)
+    found = title_overlap_candidates(catalog(spark, a), catalog(spark, b), min_overlap, rows_per_tile=7)
     assert_same_rows(rows_of(found), expected)
 
 
 @pytest.mark.parametrize("tables", ["small", "awkward", "barren"])
 def test_minhash_finds_nearly_all_similar_titles_and_no_others(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    true = {(row["a_id"], row["b_id"], row["word_overlap"]) for row in sql_rows(folder, linking_sql.TITLE_OVERLAP_CANDIDATES)}
+    exact = sql_rows(folder, linking_sql.TITLE_OVERLAP_CANDIDATES)
+    true = {(row["a_id"], row["b_id"], row["word_overlap"]) for row in exact}
     found = [tuple(row) for row in linking.approximate_title_candidates(spark, folder).collect()]
     missed = true - set(found)
     assert len(set(found)) == len(found) and set(found) <= true
@@ -61,7 +66,7 @@ def test_tiles_change_no_result(spark, awkward, like_a_cluster):
     catalogs = retail_catalogs(spark, awkward)
     by_number = blocking.model_number_candidates(*catalogs, rows_per_tile=2)
     assert_same_rows(rows_of(by_number), sql_rows(awkward, linking_sql.MODEL_NUMBER_CANDIDATES))
-    nearest = neighbours.tfidf_neighbours(*catalogs, rows_per_tile=2)
+    nearest = tfidf_neighbours(*catalogs, rows_per_tile=2)
     assert_same_rows(rows_of(nearest), sql_rows(awkward, linking_sql.TFIDF_NEAREST_RECORDS))
 
 
@@ -74,7 +79,7 @@ def test_embedding_neighbours_are_nearly_the_nearest(spark, request, tables, row
 
     def search() -> list[dict]:
         catalogs, encoder = retail_catalogs(spark, folder), word_vectors(spark, folder)
-        return rows_of(neighbours.embedding_neighbours(*catalogs, encoder, rows_per_tile=rows_per_tile))
+        return rows_of(embedding_neighbours(*catalogs, encoder, rows_per_tile=rows_per_tile))
 
     rows, targets, reached = search(), np.array(list(vectors["b"].values())), []
     assert {row["a_id"] for row in rows} == set(vectors["a"])
@@ -90,7 +95,8 @@ def test_embedding_neighbours_are_nearly_the_nearest(spark, request, tables, row
 
 @pytest.mark.parametrize("targets", [[], ["up down"], ["red"], ["red", "red", "blue hub", "unheard"]])
 def test_a_small_catalog_gives_all_its_records_as_neighbours(spark, awkward, targets):
-    found = neighbours.embedding_neighbours(catalog(spark, ["red", None]), catalog(spark, targets), word_vectors(spark, awkward))
+    a, b = catalog(spark, ["red", None]), catalog(spark, targets)
+    found = embedding_neighbours(a, b, word_vectors(spark, awkward))
     usable = [number for number, title in enumerate(targets) if title in ("red", "blue hub")]
     assert [(row.a_id, row.b_id) for row in found.orderBy("rank_no").collect()] == [(0, number) for number in usable]
 

@@ -39,8 +39,9 @@ def test_thresholds_and_metrics_equal_brute_force(spark, like_a_cluster):
         y, p = labels[~valid], scores[row.name][~valid]
         assert row.threshold == brute_force.best_threshold(labels[valid], scores[row.name][valid])
         assert row.tp + row.fp + row.fn + row.tn == row.pairs == len(y)
-        expected = (brute_force.f1(y, p >= row.threshold), brute_force.roc_auc(y, p), brute_force.average_precision(y, p))
-        assert (row.f1, row.roc_auc, row.pr_auc) == pytest.approx(expected)
+        assert row.f1 == pytest.approx(brute_force.f1(y, p >= row.threshold))
+        assert row.roc_auc == pytest.approx(brute_force.roc_auc(y, p))
+        assert row.pr_auc == pytest.approx(brute_force.average_precision(y, p))
 
 
 def test_without_validation_pairs_the_threshold_is_one_half(spark):
@@ -79,7 +80,8 @@ def test_bootstrap_intervals_do_not_depend_on_partitioning(spark, awkward, reque
 
 
 def test_undefined_metrics_have_no_interval(spark, barren):
-    found = {(row.dataset, row.metric): tuple(row)[2:] for row in evaluation.bootstrap_metric_intervals(spark, barren).collect()}
+    intervals = evaluation.bootstrap_metric_intervals(spark, barren).collect()
+    found = {(row.dataset, row.metric): (row.estimate, row.ci_low, row.ci_high) for row in intervals}
     assert len(found) == 15
     assert found["appliance", "roc_auc"] == found["software", "pr_auc"] == (None, None, None)
     assert (found["appliance", "pr_auc"], found["software", "f1"]) == ((1.0, 1.0, 1.0), (0.0, 0.0, 0.0))

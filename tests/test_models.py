@@ -65,7 +65,8 @@ def matrix(spark, small):
 
 @pytest.fixture(scope="module")
 def snapshot(spark, small, tmp_path_factory):
-    return preparation.prepare_datasets(Tables(spark, small).datasets("retail"), str(tmp_path_factory.mktemp("snapshot")))
+    output = str(tmp_path_factory.mktemp("snapshot"))
+    return preparation.prepare_datasets(Tables(spark, small).datasets("retail"), output)
 
 
 def test_logistic_coefficients_are_the_exact_optimum(spark, small, expected):
@@ -95,7 +96,8 @@ def test_without_an_encoder_a_bundle_has_nine_features(spark, small, expected):
 
 
 def test_held_out_pairs_never_affect_a_fit(spark, matrix):
-    tampered = matrix.withColumns({name: F.expr(f"if(split = 'train', {name}, 1 - {name})") for name in ("label", "emb_cos")})
+    flipped = {name: F.expr(f"if(split = 'train', {name}, 1 - {name})") for name in ("label", "emb_cos")}
+    tampered = matrix.withColumns(flipped)
     entries = {"logistic": (Logistic(), FEATURES), "forest": (Forest(trees=2, max_depth=3), FEATURES)}
     fits = [training.fit_all(in_split(rows, "train"), entries) for rows in (matrix, tampered.repartition(3))]
     assert_same_rows(*[rows_of(training.score_held_out(matrix, classifiers)) for classifiers in fits], tolerance=0)
@@ -112,7 +114,8 @@ def test_one_class_and_a_constant_feature_can_be_fitted(spark, learner):
 
 def test_the_best_of_three_models_is_published_with_its_reports(spark, small, snapshot, overlap_precision, tmp_path):
     encoder, output = inputs.word_vectors(spark, small), str(tmp_path)
-    compared = frame(training.train_and_select(snapshot, "retail", encoder, output, [Logistic(), SMALL_FOREST, SMALL_BOOSTED]))
+    learners = [Logistic(), SMALL_FOREST, SMALL_BOOSTED]
+    compared = frame(training.train_and_select(snapshot, "retail", encoder, output, learners))
     assert compared.model.tolist() == ["logistic", "forest", "boosted"]
     assert (compared.pr_auc >= overlap_precision + 0.1).all()
     assert (compared[["tp", "fp", "fn", "tn"]].sum(axis=1) == compared.test_pairs).all()
@@ -123,7 +126,8 @@ def test_the_best_of_three_models_is_published_with_its_reports(spark, small, sn
     assert published.document("metrics")["best_model"] == Bundle.load(spark, output).classifier.kind == best.model
     assert published.table("confusion_counts").where("label = 1 AND predicted = 1").first().pairs == best.tp
     for model, curve in frame(published.table("roc_points")).sort_values("point_no").groupby("model"):
-        assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(published.document("metrics")["per_model"][model]["roc_auc"])
+        recorded = published.document("metrics")["per_model"][model]
+        assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(recorded["roc_auc"])
 
     training.train_and_select(snapshot, "retail", encoder, output, [Logistic()])
     assert VectorCache(spark, f"{output}/title_vectors", encoder).read().where("added_in_run > 1").count() == 0
@@ -144,7 +148,8 @@ def test_a_reloaded_tree_bundle_reproduces_its_f1(spark, small, snapshot, tmp_pa
 
 
 def test_title_similarity_adds_to_the_structural_features(spark, matrix, tmp_path):
-    results = frame(experiments.feature_ablation(matrix, FEATURES, str(tmp_path), SMALL_BOOSTED)).set_index("feature_set")
+    ablation = experiments.feature_ablation(matrix, FEATURES, str(tmp_path), SMALL_BOOSTED)
+    results = frame(ablation).set_index("feature_set")
     assert results.n_features.to_dict() == {"structural": 7, "lexical": 9, "embedding": 10}
     assert results.pr_auc.idxmin() == "structural" and (results.roc_auc > 0.7).all()
     assert Store(spark, str(tmp_path)).latest().document("ablation") == results.to_dict("index")
@@ -166,22 +171,26 @@ def test_each_fold_is_scored_by_the_optimum_of_the_others(spark, small):
     for fold in range(1, 6):
         held_out = rows[rows.fold == fold]
         assert 0.15 <= len(held_out) / len(rows) <= 0.25
-        assert held_out.probability.tolist() == pytest.approx(structural_optimum(rows[rows.fold != fold])(held_out), abs=1e-3)
+        score = structural_optimum(rows[rows.fold != fold])
+        assert held_out.probability.tolist() == pytest.approx(score(held_out), abs=1e-3)
 
 
 def test_transfer_uses_only_the_source_dataset(spark, small):
-    results, pairs = rows_of(modelling.cross_dataset_transfer(spark, small)), frame(inputs.all_pair_features(spark, small))
+    results = rows_of(modelling.cross_dataset_transfer(spark, small))
+    pairs = frame(inputs.all_pair_features(spark, small))
     assert len(results) == 9
     for row in results:
         score = structural_optimum(pairs.query(f"dataset == '{row['trained_on']}' and split == 'train'"))
         test = pairs.query(f"dataset == '{row['tested_on']}' and split == 'test'")
-        areas = [measure(test.label.to_numpy(), score(test)) for measure in (brute_force.roc_auc, brute_force.average_precision)]
+        labels, scores = test.label.to_numpy(), score(test)
+        areas = [brute_force.roc_auc(labels, scores), brute_force.average_precision(labels, scores)]
         assert [row["test_pairs"], row["roc_auc"], row["pr_auc"]] == pytest.approx([len(test), *areas], abs=2e-3)
 
 
 def test_requests_are_scored_once_and_like_the_training_pairs(spark, awkward):
     scored = frame(modelling.score_new_pairs(spark, awkward)).set_index("request_id")
-    assert sorted(scored.index) == sorted(row["request_id"] for row in sql_rows(awkward, "SELECT DISTINCT request_id FROM pair_requests"))
+    requests = sql_rows(awkward, "SELECT DISTINCT request_id FROM pair_requests")
+    assert sorted(scored.index) == sorted(row["request_id"] for row in requests)
 
     pairs = frame(sql_rows(awkward, features_sql.MODEL_FEATURE_MATRIX)).set_index("pair_id")
     copies = "SELECT pair_id FROM retail_pairs p JOIN pair_requests r ON pair_id = request_id AND p.b_title = r.b_title"

@@ -31,7 +31,10 @@ def assert_exact_grid(spark, groups: dict, steps: int):
     found = quantile_grid(rank_values(grouped(spark, groups), ["k"], "v"), ["k"], steps).collect()
     present = {key: [value for value in values if value is not None] for key, values in groups.items()}
     expected = {
-        (key, step): np.quantile(values, step / steps) for key, values in present.items() if values for step in range(steps + 1)
+        (key, step): np.quantile(values, step / steps)
+        for key, values in present.items()
+        for step in range(steps + 1)
+        if values
     }
     assert {(row.k, row.step): row.quantile for row in found} == pytest.approx(expected, abs=1e-7)
 
@@ -58,7 +61,8 @@ def test_running_totals_continue_across_ranges(spark, layout):
 
 
 def test_the_first_row_keeps_its_nulls(spark):
-    rows = local_table(spark, [(1, 9, "later"), (1, 2, None), (None, 5, "a"), (None, 4, "b")], "id int, line int, x string")
+    versions = [(1, 9, "later"), (1, 2, None), (None, 5, "a"), (None, 4, "b")]
+    rows = local_table(spark, versions, "id int, line int, x string")
     assert set(map(tuple, first_per_key(rows, ["id"], "line").collect())) == {(1, 2, None), (None, 4, "b")}
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import rows_of, sql_rows
-from twinshelf.functions.kernels import PairNetwork
+from twinshelf.kernels.pair_network import PairNetwork
 from twinshelf.models.pair_encoder import PairEncoder, align_titles
 from twinshelf.operators.cleaning import normalize_pairs
 from twinshelf.operators.frames import local_table

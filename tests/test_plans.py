@@ -18,7 +18,8 @@ from twinshelf.sources.workspace import materialize
 @pytest.fixture
 def hot_pairs(spark, like_a_cluster):
     """Pairs of which a third share one id and title, with Spark's limits for skew scaled down to match."""
-    ids = spark.range(60_000, numPartitions=8).selectExpr("id AS pair_id", "if(id % 3 = 0, 1, id) AS a_id", "id AS b_id")
+    numbers = spark.range(60_000, numPartitions=8)
+    ids = numbers.selectExpr("id AS pair_id", "if(id % 3 = 0, 1, id) AS a_id", "id AS b_id")
     pairs = materialize(ids.selectExpr("*", "'hub ' || a_id AS a_title", "'hub ' || b_id AS b_title"))
     limits = {
         "spark.sql.shuffle.partitions": "32",
@@ -45,7 +46,8 @@ def test_a_hot_title_is_split_when_vectors_are_joined(hot_pairs):
 def test_a_key_that_multiplies_is_spread_over_the_tasks(spark):
     left, right = (materialize(spark.range(600).selectExpr("1 AS key", f"id AS {name}")) for name in ("a_id", "b_id"))
     joined = joins.tiled_join(left, right, "key", ["a_id", "b_id"], rows_per_tile=50)
-    sizes = [row["count"] for row in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    sizes = [row["count"] for row in per_task.collect()]
     assert sum(sizes) == joined.distinct().count() == 600 * 600
     assert max(sizes) < sum(sizes) / 4
 
@@ -57,8 +59,8 @@ def test_only_a_short_table_is_broadcast(spark, like_a_cluster):
 
 
 def test_scoring_with_a_small_model_shuffles_nothing(spark, awkward):
-    scored = inputs.retail_bundle(spark, awkward, Logistic()).score(Tables(spark, awkward).read("pair_requests"), ("request_id",))
-    plan = final_plan(scored)
+    bundle = inputs.retail_bundle(spark, awkward, Logistic())
+    plan = final_plan(bundle.score(Tables(spark, awkward).read("pair_requests"), ("request_id",)))
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
 
 

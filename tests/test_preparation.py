@@ -56,8 +56,9 @@ def test_each_record_is_skipped_rejected_or_accepted(spark):
 
 def test_strict_mode_fails_on_a_bad_label_and_publishes_nothing(spark, tmp_path):
     layout, output = Layout.of([]), str(tmp_path)
+    records = records_of(spark, "train.csv", ["1,1,a,b,,", "2,yes,a,b,,"])
     with pytest.raises(Exception, match="line 1 in train.csv is no integer"):
-        preparation.load_pairs(records_of(spark, "train.csv", ["1,1,a,b,,", "2,yes,a,b,,"]), output, layout, strict=True)
+        preparation.load_pairs(records, output, layout, strict=True)
     assert Store(spark, output).versions() == []
     loaded = preparation.load_pairs(records_of(spark, "train.csv", ["1,1,a,b,,", "2,yes"]), output, layout, strict=True)
     assert (loaded.count(), Store(spark, output).latest().table("quarantine").count()) == (1, 1)
@@ -89,7 +90,8 @@ def test_a_stray_quote_spoils_only_its_own_surroundings(spark, tmp_path):
 def test_a_folder_of_csv_files_gives_the_same_snapshot_as_its_records(spark, small, tmp_path):
     lines = sql_rows(small, "SELECT * FROM delivery_lines ORDER BY line_no")
     for name in {line["file_name"] for line in lines}:
-        (tmp_path / name).write_text("".join(f"{line['raw_text'] or ''}\n" for line in lines if line["file_name"] == name))
+        texts = [line["raw_text"] or "" for line in lines if line["file_name"] == name]
+        (tmp_path / name).write_text("\n".join(texts) + "\n")
     snapshot = preparation.prepare_csv_folder(spark, str(tmp_path), str(tmp_path / "snapshot"))
 
     expected = sql_rows(small, f"SELECT * EXCLUDE (line_no) FROM ({ingest_sql.PREPARE_FROM_CSV})")
@@ -98,7 +100,8 @@ def test_a_folder_of_csv_files_gives_the_same_snapshot_as_its_records(spark, sma
     assert_same_rows(rows_of(snapshot.catalog("delivery", "b").where("brand_enc IS NOT NULL").select("id")), ids)
     headers = {None, "", ",".join(DEFAULT_LAYOUT.catalog_header), ",".join(DEFAULT_LAYOUT.pair_header)}
     loaded = sum(len(sql_rows(small, sql)) for sql in (ingest_sql.LOAD_CATALOG_FILES, ingest_sql.LOAD_PAIR_FILES))
-    assert snapshot.version.table("quarantine").count() == sum(line["raw_text"] not in headers for line in lines) - loaded
+    not_skipped = sum(line["raw_text"] not in headers for line in lines)
+    assert snapshot.version.table("quarantine").count() == not_skipped - loaded
 
 
 def test_one_dataset_or_split_of_a_snapshot_is_read_alone(spark, awkward, tmp_path, like_a_cluster):

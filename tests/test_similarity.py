@@ -37,15 +37,19 @@ def length_encoder(seen=None) -> encoders.SentenceEncoder:
 
 def test_idf_is_smoothed_and_rare_terms_are_dropped(spark):
     documents = local_table(spark, [("red hub",), ("red red",), (None,)], "text string")
-    assert rows_of(tfidf.fit_vocabulary(documents, ["text"])) == [{"term": "red", "doc_count": 2, "idf": pytest.approx(1.2876821)}]
+    vocabulary = rows_of(tfidf.fit_vocabulary(documents, ["text"]))
+    assert vocabulary == [{"term": "red", "doc_count": 2, "idf": pytest.approx(1.2876821)}]
 
 
 def test_a_vocabulary_too_large_to_broadcast_gives_the_same_cosines(spark, awkward, like_a_cluster):
-    pairs, texts = clean_pairs(Tables(spark, awkward).dataset("appliance")), ("a_description_norm", "b_description_norm")
-    vocabulary = Vocabulary(materialize(tfidf.fit_vocabulary(pairs.where("split = 'train'"), texts)), max_broadcast_bytes=100)
+    pairs = clean_pairs(Tables(spark, awkward).dataset("appliance"))
+    texts = ("a_description_norm", "b_description_norm")
+    terms = materialize(tfidf.fit_vocabulary(pairs.where("split = 'train'"), texts))
+    vocabulary = Vocabulary(terms, max_broadcast_bytes=100)
     assert not vocabulary.works_in_place
     expected = sql_rows(awkward, features_sql.DESCRIPTION_TFIDF_COSINE)
-    assert_same_rows(rows_of(vocabulary.add_cosine(pairs, texts, "description_cos", "shared_terms").select(*expected[0])), expected)
+    scored = vocabulary.add_cosine(pairs, texts, "description_cos", "shared_terms")
+    assert_same_rows(rows_of(scored.select(*expected[0])), expected)
 
 
 def test_word_vectors_give_identical_cosines_broadcast_joined_or_cached(spark, awkward, tmp_path, like_a_cluster):
@@ -75,7 +79,8 @@ def test_the_cache_encodes_each_title_once_and_survives_a_failed_run(spark, tmp_
         extend("lamp", "poison")
     extend("hub", "lamp")
     cache = extend("hub", "lamp")
-    assert sorted((row.title_norm, row.added_in_run) for row in cache.read().collect()) == [("", 1), ("hub", 1), ("lamp", 2)]
+    stored = sorted((row.title_norm, row.added_in_run) for row in cache.read().collect())
+    assert stored == [("", 1), ("hub", 1), ("lamp", 2)]
     assert seen.value == 3
     assert [row.vector for row in cache.encode(titles(spark, "")).collect()] == [[0.0, 1.0]]
 
@@ -95,13 +100,15 @@ def test_training_is_warned_of_an_unusable_encoder(spark, encoder_id):
 def test_an_onnx_model_reads_titles_longer_than_its_window_whole(spark, tmp_path):
     write_embedding_model(tmp_path, {"[UNK]": [9.0, 9.0], "red": [1.0, 0.0], "hub": [0.0, 1.0]})
     encoder = encoders.onnx_encoder(spark, str(tmp_path), window=4)
-    found = {row.title_norm: row.vector for row in encoder.encode(titles(spark, "hub", "red " * 8 + "hub " * 6, "").coalesce(1)).collect()}
-    assert found == {"": [0.0, 0.0], "hub": [0.0, 1.0], "red " * 8 + "hub " * 6: pytest.approx([0.8, 0.6])}
+    long = "red " * 8 + "hub " * 6
+    encoded = encoder.encode(titles(spark, "hub", long, "").coalesce(1))
+    found = {row.title_norm: row.vector for row in encoded.collect()}
+    assert found == {"": [0.0, 0.0], "hub": [0.0, 1.0], long: pytest.approx([0.8, 0.6])}
 
 
 def test_the_session_chooses_the_sentence_encoder(spark, awkward, tmp_path):
     write_embedding_model(tmp_path, {"[UNK]": [1.0, 2.0, 3.0], "red": [1.0, 0.0, 0.0]})
-    expected = sorted(row["text"] for row in sql_rows(awkward, f"SELECT DISTINCT * FROM ({features_sql.titles_in('retail_pairs')})"))
+    expected = sorted({row["text"] for row in sql_rows(awkward, features_sql.titles_in("retail_pairs"))})
     with session_settings(spark, {features.ENCODER_SETTING: f"onnx:{tmp_path}"}):
         chosen = rows_of(features.transformer_title_vectors(spark, awkward))
     default = rows_of(features.transformer_title_vectors(spark, awkward))

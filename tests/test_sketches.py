@@ -27,7 +27,8 @@ def test_price_quantiles_are_off_by_a_thousandth_of_the_ranks_at_most(spark, fol
 
 
 def test_cardinalities_are_within_five_percent(spark, folder):
-    estimates = {(row["dataset"], row["field_name"]): row for row in rows_of(exploration.approximate_cardinalities(spark, folder))}
+    rows = rows_of(exploration.approximate_cardinalities(spark, folder))
+    estimates = {(row["dataset"], row["field_name"]): row for row in rows}
     for exact in sql_rows(folder, exploration_sql.EXACT_CARDINALITIES):
         estimate = estimates.pop((exact["dataset"], exact["field_name"]))
         assert estimate["n_values"] == exact["n_values"]

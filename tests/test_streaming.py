@@ -26,7 +26,7 @@ class Crash(Exception):
 
 @pytest.fixture
 def run_with_crashes(spark, awkward, tmp_path, monkeypatch):
-    """Feed a table in three shuffled files. The job crashes before its second batch is visible, and again just after."""
+    """Feed a table in three shuffled files. The job crashes just before and just after it stores the second."""
     arrivals, output = tmp_path / "arrivals", str(tmp_path / "output")
     arrivals.mkdir()
     add = BatchTable.add
@@ -61,7 +61,11 @@ def test_catalog_upsert(run_with_crashes, awkward):
 
 def test_pair_features(run_with_crashes, spark, awkward):
     retail = Tables(spark, awkward).dataset("retail")
-    stored = run_with_crashes("pair_requests", lambda rows, output: requests.pair_features(rows, retail.a, retail.b, output))
+
+    def start(rows, output):
+        return requests.pair_features(rows, retail.a, retail.b, output)
+
+    stored = run_with_crashes("pair_requests", start)
     assert_same_rows(rows_of(stored), sql_rows(awkward, streams_sql.STREAM_PAIR_FEATURES))
 
 

@@ -21,7 +21,8 @@ def write_embedding_model(folder: Path, vectors: dict[str, list[float]]) -> None
     table = np.array(list(vectors.values()), dtype="<f4")
     weights = _message((1, table.shape[0]), (1, table.shape[1]), (2, _FLOAT), (8, b"table"), (9, table.tobytes()))
     node = _message((1, b"table"), (1, b"input_ids"), (2, b"states"), (4, b"Gather"))
-    graph = _message((1, node), (2, b"lookup"), (5, weights), (11, _tensor(b"input_ids", _INT64)), (12, _tensor(b"states", _FLOAT)))
+    ids, states = _tensor(b"input_ids", _INT64), _tensor(b"states", _FLOAT)
+    graph = _message((1, node), (2, b"lookup"), (5, weights), (11, ids), (12, states))
     (folder / "model.onnx").write_bytes(_message((1, 8), (7, graph), (8, _message((2, 13)))))
 
 
@@ -30,10 +31,13 @@ def _tensor(name: bytes, element_type: int) -> bytes:
 
 
 def _message(*fields: tuple[int, int | bytes]) -> bytes:
-    return b"".join(
-        _varint(number << 3) + _varint(value) if isinstance(value, int) else _varint(number << 3 | 2) + _varint(len(value)) + value
-        for number, value in fields
-    )
+    return b"".join(_field(number, value) for number, value in fields)
+
+
+def _field(number: int, value: int | bytes) -> bytes:
+    if isinstance(value, int):
+        return _varint(number << 3) + _varint(value)
+    return _varint(number << 3 | 2) + _varint(len(value)) + value
 
 
 def _varint(value: int) -> bytes:

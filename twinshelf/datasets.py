@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SIDES = ("a", "b")
-TRAIN, VALID, TEST = SPLITS = ("train", "valid", "test")
+TRAIN, VALID, TEST = "train", "valid", "test"
 
 # The fields that can play each role in a comparison; the first one that a table has is used.
 ROLE_FIELDS = {

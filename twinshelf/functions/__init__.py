@@ -1 +1 @@
-"""Column expressions, and the numeric kernels that run on Arrow batches."""
+"""Column expressions, all built from Spark's own functions."""

@@ -47,7 +47,8 @@ def long_words(normalized: Column | str) -> Column:
 def with_neighbour_pairs(word_array: str) -> Column:
     """The words of an array column, followed by each two neighbouring ones joined by a space."""
     later_words = F.slice(word_array, 2, F.array_size(word_array))
-    return F.concat(word_array, F.transform(later_words, lambda word, at: F.concat_ws(" ", F.get(word_array, at), word)))
+    pairs = F.transform(later_words, lambda word, before: F.concat_ws(" ", F.get(word_array, before), word))
+    return F.concat(word_array, pairs)
 
 
 def word_count(text: Column | str) -> Column:

@@ -1,9 +1,8 @@
-"""Candidate pairs from two whole catalogs, without comparing every record with every other."""
+"""Candidate pairs whose titles share most of their words."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
 from fractions import Fraction
 
 import numpy as np
@@ -11,18 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinshelf.datasets import SIDES, Dataset, text_fields, title_field
-from twinshelf.functions.kernels import minhash_bands
-from twinshelf.functions.similarity import exact_match
-from twinshelf.functions.text import normalize, text_key, words
-from twinshelf.operators.cleaning import drop_orphans, first_records
-from twinshelf.operators.frames import complete, named, stack
+from twinshelf.datasets import SIDES
+from twinshelf.functions.text import text_key, words
+from twinshelf.kernels.sets import minhash_bands
+from twinshelf.linking.records import PAIR_IDS, one_side, record_titles
+from twinshelf.operators.frames import named
 from twinshelf.operators.joins import ROWS_PER_TILE, tiled_join
 from twinshelf.operators.sampling import SEED
 from twinshelf.sources.workspace import materialize
 
 MIN_OVERLAP = Fraction(3, 5)
-PAIR_IDS = ["a_id", "b_id"]
 
 # Up to this many words a title is indexed by pairs of its words; their number grows with its square.
 _MAX_WORDS_FOR_PAIRS = 32
@@ -31,30 +28,6 @@ _UNRELATED_OVERLAP = 0.05
 _SET = ("side", "key", "size", "bits")
 
 
-def record_titles(a: DataFrame, b: DataFrame) -> DataFrame:
-    """``side``, ``id`` and ``title_norm`` of the first record per id of both catalogs."""
-    titles = {
-        side: first_records(catalog).select("id", normalize(title_field(catalog.columns)).alias("title_norm"))
-        for side, catalog in zip(SIDES, (a, b))
-    }
-    return stack(titles, "side")
-
-
-def one_side(rows: DataFrame, side: str, *columns: str, shared: tuple[str, ...] = ()) -> DataFrame:
-    """The rows of one ``side``, with ``columns`` renamed to ``<side>_<column>`` and ``shared`` ones as they are."""
-    return rows.where(F.col("side") == side).selectExpr(*shared, *[f"{name} AS {side}_{name}" for name in columns])
-
-
-def model_number_candidates(a: DataFrame, b: DataFrame, rows_per_tile: int = ROWS_PER_TILE) -> DataFrame:
-    """The pairs with the same normalized model number. One without a digit is a filler and pairs nothing."""
-    columns = named(modelno_norm=normalize("modelno"), brand=normalize("brand"))
-    records = stack({side: first_records(rows).select("id", *columns) for side, rows in zip(SIDES, (a, b))}, "side")
-    numbered = materialize(records).where("modelno_norm RLIKE '[0-9]'")
-    left, right = (one_side(numbered, side, "id", "brand", shared=("modelno_norm",)) for side in SIDES)
-    joined = tiled_join(left, right, "modelno_norm", PAIR_IDS, rows_per_tile)
-    return joined.select(*PAIR_IDS, "modelno_norm", exact_match("a_brand", "b_brand").alias("brand_match"))
-
-
 def title_overlap_candidates(
     a: DataFrame, b: DataFrame, min_overlap: Fraction = MIN_OVERLAP, rows_per_tile: int = ROWS_PER_TILE
 ) -> DataFrame:
@@ -91,39 +64,6 @@ def approximate_title_candidates(
     return _similar_records(records, sets, signatures, min_overlap, ROWS_PER_TILE)
 
 
-def attach_records(candidates: DataFrame, a: DataFrame, b: DataFrame) -> DataFrame:
-    """Turn id pairs into raw pairs, with the stored fields of each id's first record."""
-    for side, catalog in zip(SIDES, (a, b)):
-        columns = [f"`{name}` AS `{side}_{name}`" for name in ("id", *text_fields(catalog.columns), "price")]
-        candidates = candidates.join(materialize(first_records(catalog).selectExpr(*columns)), f"{side}_id")
-    return candidates
-
-
-def blocking_recall(strategies: Mapping[str, DataFrame], dataset: Dataset) -> DataFrame:
-    """For each named set of candidates, and for 'either', their union: the known matches kept and the work left."""
-    known = materialize(drop_orphans(dataset).where("label = 1").select(*PAIR_IDS).distinct())
-    sources = stack({name: rows.select(*PAIR_IDS) for name, rows in strategies.items()}, "strategy")
-    counts = (
-        sources.unionByName(known, allowMissingColumns=True)
-        .groupBy(*PAIR_IDS)
-        .agg(F.collect_set("strategy").alias("strategies"), F.expr("any(strategy IS NULL) AS is_known"))
-        .where("size(strategies) > 0")
-        .selectExpr("explode(array_append(strategies, 'either')) AS strategy", "is_known")
-        .groupBy("strategy")
-        .agg(*named(candidates=F.count("*"), found_matches=F.count_if("is_known")))
-    )
-    a_ids, b_ids = (catalog.agg(F.count_distinct("id").cast("double")).scalar() for catalog in (dataset.a, dataset.b))
-    known_matches = known.agg(F.count("*")).scalar()
-    return complete(counts, ["strategy"], [*strategies, "either"], ["candidates", "found_matches"]).select(
-        "strategy",
-        "candidates",
-        known_matches.alias("known_matches"),
-        "found_matches",
-        F.try_divide("found_matches", known_matches).alias("recall"),
-        F.try_divide("candidates", a_ids * b_ids).alias("candidate_share"),
-    )
-
-
 def _word_sets(a: DataFrame, b: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The records with the ``key`` of their set of title words, and each side's distinct sets.
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinshelf.functions.kernels import lowest_connected
+from twinshelf.kernels.sets import lowest_connected
 from twinshelf.operators.frames import union_all
 from twinshelf.operators.ordering import top_per_key
 from twinshelf.operators.sampling import shuffled
@@ -42,7 +42,10 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK,
         .selectExpr("least(u_leader, v_leader) AS u", "greatest(u_leader, v_leader) AS v")
         .distinct()
     )
-    above = _label_in_one_task(merged) if remaining <= edges_per_task else connected_components(merged, edges_per_task, level + 1)
+    if remaining <= edges_per_task:
+        above = _label_in_one_task(merged)
+    else:
+        above = connected_components(merged, edges_per_task, level + 1)
     labelled = leaders.join(above.toDF("leader", "component"), "leader", "left")
     return materialize(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
 

@@ -162,7 +162,8 @@ class Forest:
             )
             for grown in range(0, self.trees, self.trees_per_part)
         ]
-        parts = run_together(train.sparkSession, [partial(forest.fit, _for_trees(examples, features)) for forest in forests])
+        rows = _for_trees(examples, features)
+        parts = run_together(train.sparkSession, [partial(forest.fit, rows) for forest in forests])
         return TreeClassifier(self.kind, list(features), parts)
 
 

@@ -22,9 +22,10 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinshelf.functions.kernels import row_dots, sum_word_vectors, to_lists, to_matrix, unit_rows
 from twinshelf.functions.similarity import clamp_cosine, dot
 from twinshelf.functions.text import or_empty, text_key, words
+from twinshelf.kernels.matrices import row_dots, to_lists, to_matrix, unit_rows
+from twinshelf.kernels.words import sum_word_vectors
 from twinshelf.operators.joins import MAX_BROADCAST_BYTES, fetch_if_small
 from twinshelf.operators.tfidf import texts_of
 from twinshelf.sources.workspace import materialize
@@ -41,11 +42,11 @@ def distinct_titles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def add_stored_cosine(pairs: DataFrame, columns: Sequence[str], vectors: DataFrame, output: str) -> DataFrame:
-    """Add the cosine of two title columns by looking both titles up in a table of vectors."""
+    """Add the cosine of two title columns by looking both titles up in a table that has all their vectors."""
     joined = pairs
     for column, vector in zip(columns, ("_a_vector", "_b_vector"), strict=True):
         side = vectors.selectExpr("title_norm AS _title", f"vector AS {vector}")
-        joined = joined.join(side, or_empty(column) == F.col("_title"), "left").drop("_title")
+        joined = joined.join(side, or_empty(column) == F.col("_title")).drop("_title")
     return joined.select(*pairs.columns, clamp_cosine(dot("_a_vector", "_b_vector")).alias(output))
 
 
@@ -174,8 +175,8 @@ def onnx_encoder(spark: SparkSession, folder: str, window: int = 256) -> TitleEn
         network = onnxruntime.InferenceSession(path, options, providers=onnxruntime.get_available_providers())
 
         def embed(texts: list[str]) -> np.ndarray:
-            encodings = tokenizer.encode_batch(texts)
-            owners, parts = zip(*[(row, part) for row, first in enumerate(encodings) for part in (first, *first.overflowing)])
+            windows = [(first, *first.overflowing) for first in tokenizer.encode_batch(texts)]
+            owners, parts = zip(*[(row, part) for row, own in enumerate(windows) for part in own])
             tensors = {
                 "input_ids": np.array([part.ids for part in parts], dtype=np.int64),
                 "attention_mask": np.array([part.attention_mask for part in parts], dtype=np.int64),

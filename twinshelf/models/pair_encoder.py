@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinshelf.datasets import title_columns
-from twinshelf.functions.kernels import PairNetwork, to_lists, to_matrix
 from twinshelf.functions.text import words
+from twinshelf.kernels.matrices import to_lists, to_matrix
+from twinshelf.kernels.pair_network import PairNetwork
 from twinshelf.models.encoders import fetch_word_vectors
 from twinshelf.operators.frames import named
 from twinshelf.operators.sampling import fold_of
@@ -58,7 +59,8 @@ class PairEncoder:
 
         mean, square = np.zeros_like(weights), np.zeros_like(weights)
         for step in range(1, epochs * batches + 1):
-            gradient = cls(known, weights).gradient(dealt.where(f"batch = {step % batches + 1}")) * batches / max(pairs, 1)
+            batch = dealt.where(F.col("batch") == step % batches + 1)
+            gradient = cls(known, weights).gradient(batch) * batches / max(pairs, 1)
             mean += (1 - _MEAN_DECAY) * (gradient - mean)
             square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
             size = np.sqrt(square / (1 - _SQUARE_DECAY**step)) + _SMALL_GRADIENT
@@ -66,7 +68,7 @@ class PairEncoder:
         return cls(known, weights)
 
     def gradient(self, aligned: DataFrame) -> np.ndarray:
-        """The gradient of the summed log loss of labelled pairs. It has the size of the model, whatever their number."""
+        """The gradient of the summed log loss of any number of labelled pairs. It has the size of the model."""
         model = aligned.sparkSession.sparkContext.broadcast((self.known, self.weights))
 
         def task_gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

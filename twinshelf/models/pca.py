@@ -24,7 +24,7 @@ _LOADING_DECIMALS = 9
 
 @dataclass(frozen=True)
 class PrincipalComponents:
-    """``variances`` fall; row i of ``directions`` is component i + 1, signed so that its largest loading is positive."""
+    """Row i of ``directions`` is component i + 1 by falling variance; its largest loading is positive."""
 
     medians: dict[str, float]
     scaler: Scaler

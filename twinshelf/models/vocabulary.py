@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinshelf.functions.kernels import TermIndex
 from twinshelf.functions.similarity import clamp_cosine
+from twinshelf.kernels.words import TermIndex
 from twinshelf.operators import tfidf
 from twinshelf.operators.joins import MAX_BROADCAST_BYTES, fetch_if_small
 from twinshelf.sources.workspace import materialize
@@ -48,7 +48,8 @@ class Vocabulary:
         @F.arrow_udf("struct<cosine: double, shared: int>")
         def compare(a: pa.Array, b: pa.Array) -> pa.Array:
             cosines, counts = TermIndex(*index.value).compare(a, b)
-            return pa.StructArray.from_arrays([cosines.astype(np.float64), counts.astype(np.int32)], ["cosine", "shared"])
+            fields = [cosines.astype(np.float64), counts.astype(np.int32)]
+            return pa.StructArray.from_arrays(fields, ["cosine", "shared"])
 
         counted = [F.col("_compared.shared").alias(shared)] if shared else []
         cosine = clamp_cosine(F.col("_compared.cosine")).alias(output)

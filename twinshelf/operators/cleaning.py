@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinshelf.datasets import SIDES, Catalog, Dataset, catalogs_of, pair_text_fields, text_fields
+from twinshelf.datasets import SIDES, Catalog, Dataset, catalogs_of, pair_text_fields
 from twinshelf.functions.text import normalize, tidy
 from twinshelf.functions.values import null_if_missing, parse_number
 from twinshelf.operators import fields

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinshelf.datasets import SIDES, Dataset, pair_text_fields, role_field, title_columns
+from twinshelf.datasets import Dataset, pair_text_fields, role_field, title_columns
 from twinshelf.functions import similarity
 from twinshelf.functions.text import normalize
 from twinshelf.functions.values import parse_number
@@ -44,8 +44,10 @@ def add_pair_features(pairs: DataFrame) -> DataFrame:
         features[f"{role}_match"] = (
             similarity.exact_match(f"a_{field}_norm", f"b_{field}_norm") if field else F.expr("int(NULL)")
         )
-    has_prices = "a_price" in pairs.columns
-    prices = {f"_{side}_price": parse_number(f"{side}_price") if has_prices else F.expr("double(NULL)") for side in SIDES}
+    prices = {
+        f"_{name}": parse_number(name) if name in pairs.columns else F.expr("double(NULL)")
+        for name in ("a_price", "b_price")
+    }
     return pairs.withColumns(prices).withColumns({name: features[name] for name in STRUCTURAL_FEATURES}).drop(*prices)
 
 

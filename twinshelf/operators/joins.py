@@ -13,7 +13,7 @@ from twinshelf.operators.sampling import SEED
 from twinshelf.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 50_000
-MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 ROWS_PER_TILE = 2_000
 
 _SAMPLED_ROWS_PER_TILE = 40

@@ -172,7 +172,9 @@ def approximate_cardinalities(catalogs: Sequence[Catalog]) -> DataFrame:
         .groupBy("dataset", "field_name", "side")
         .agg(*named(n_values=F.count("*"), sketch=F.hll_sketch_agg(F.xxhash64("value"), _SKETCH_BITS)))
     )
-    on_side = {f"distinct_{side}": F.expr(f"sum(if(side = '{side}', hll_sketch_estimate(sketch), 0))") for side in SIDES}
+    on_side = {
+        f"distinct_{side}": F.expr(f"sum(if(side = '{side}', hll_sketch_estimate(sketch), 0))") for side in SIDES
+    }
     either = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     estimates = (
         sketches.groupBy("dataset", "field_name")
@@ -189,9 +191,9 @@ def title_length_histogram(catalogs: Sequence[Catalog], bins: int = 30) -> DataF
 
 def title_length_box_summary(catalogs: Sequence[Catalog]) -> DataFrame:
     boxes = distributions.box_summary(fields.title_lengths(catalogs), _TABLE, "length")
-    return complete(boxes, _TABLE, fields.table_names(catalogs), ["n_values", "outliers"]).selectExpr(
-        "table_name", "n_values AS titles", "q1", "median AS median_length", "q3", "whisker_low", "whisker_high", "outliers"
-    )
+    boxes = complete(boxes, _TABLE, fields.table_names(catalogs), ["n_values", "outliers"])
+    shown = boxes.select("table_name", "n_values", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
+    return shown.withColumnsRenamed({"n_values": "titles", "median": "median_length"})
 
 
 def _count_matches() -> Column:

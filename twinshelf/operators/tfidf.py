@@ -61,7 +61,7 @@ def text_vectors(rows: DataFrame, columns: Sequence[str], vocabulary: DataFrame)
             F.expr("sort_array(collect_list(struct(doc_count, xxhash64(term) AS term, weight))) AS entries"),
         )
         .selectExpr("*", "sqrt(aggregate(entries.weight, 0D, (total, weight) -> total + weight * weight)) AS length")
-        .selectExpr("key", "map_from_arrays(entries.term, transform(entries.weight, weight -> weight / length)) AS weights")
+        .selectExpr("key", "map_from_arrays(entries.term, transform(entries.weight, raw -> raw / length)) AS weights")
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, Protocol
@@ -67,7 +67,7 @@ class Contest:
 
 
 def fit_all(train: DataFrame, entries: Mapping[str, tuple[Learner, Sequence[str]]]) -> dict[str, Classifier]:
-    fits: list[Callable[[], Classifier]] = [partial(learner.fit, train, features) for learner, features in entries.values()]
+    fits = [partial(learner.fit, train, features) for learner, features in entries.values()]
     return dict(zip(entries, run_together(train.sparkSession, fits)))
 
 
@@ -85,7 +85,9 @@ def held_out_decisions(matrix: DataFrame, classifier: Scorer) -> DataFrame:
     return thresholds.decide(scored, thresholds.best_threshold(scored, "probability"))
 
 
-def train_bundle(pairs: DataFrame, dataset: str, learner: Learner, encoder: TitleEncoder | None, output: str) -> Contest:
+def train_bundle(
+    pairs: DataFrame, dataset: str, learner: Learner, encoder: TitleEncoder | None, output: str
+) -> Contest:
     """Fit one learner on pairs with structural features and publish it as a bundle."""
     featurizer, contest = _train(pairs, [learner], encoder)
     with Store(pairs.sparkSession, output).publish() as draft:

@@ -55,12 +55,15 @@ def pca_projection_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable sample of each dataset's pairs on the first two components, for a scatter plot."""
 
     def project(components: PrincipalComponents, train: DataFrame) -> DataFrame:
-        return components.project(sample_rows(train, ["pair_id"], PROJECTED_PAIRS)).select("pair_id", "label", "pc1", "pc2")
+        sample = sample_rows(train, ["pair_id"], PROJECTED_PAIRS)
+        return components.project(sample).select("pair_id", "label", "pc1", "pc2")
 
     return _per_dataset(spark, folder, project)
 
 
-def _per_dataset(spark: SparkSession, folder: str, view: Callable[[PrincipalComponents, DataFrame], DataFrame]) -> DataFrame:
+def _per_dataset(
+    spark: SparkSession, folder: str, view: Callable[[PrincipalComponents, DataFrame], DataFrame]
+) -> DataFrame:
     train = materialize(in_split(all_pair_features(spark, folder), TRAIN).drop("modelno_match"))
 
     def analyse(name: str) -> DataFrame:

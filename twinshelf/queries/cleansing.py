@@ -13,7 +13,8 @@ _RETAIL_FIELDS = TEXT_FIELDS["retail"]
 
 def clean_catalogs(spark: SparkSession, folder: str) -> DataFrame:
     """The retail catalogs with one record per id, tidy and normalized text, and no extreme prices."""
-    records = union_all(catalog.labelled() for catalog in cleaning.clean_catalogs(Tables(spark, folder).catalogs("retail")))
+    cleaned = cleaning.clean_catalogs(Tables(spark, folder).catalogs("retail"))
+    records = union_all(catalog.labelled() for catalog in cleaned)
     return records.select("side", "id", *_RETAIL_FIELDS, *[f"{name}_norm" for name in _RETAIL_FIELDS], "price")
 
 
@@ -37,7 +38,8 @@ def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
 def encode_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Integer codes for category, brand and model number that both retail catalogs share."""
     coded = categories.encode_categories(cleaning.tidy_catalogs(Tables(spark, folder).catalogs("retail")))
-    return union_all(catalog.labelled() for catalog in coded).select("side", "id", "category_enc", "brand_enc", "modelno_enc")
+    records = union_all(catalog.labelled() for catalog in coded)
+    return records.select("side", "id", "category_enc", "brand_enc", "modelno_enc")
 
 
 def category_vocabulary_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +49,8 @@ def category_vocabulary_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """The retail categories of side b mapped onto those of side a, as the training matches suggest."""
-    return categories.category_mapping(Tables(spark, folder).read("retail_pairs").where("split = 'train' AND label = 1"))
+    matches = Tables(spark, folder).read("retail_pairs").where("split = 'train' AND label = 1")
+    return categories.category_mapping(matches)
 
 
 def price_zscores(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,7 +32,8 @@ SELECT side, id,
 FROM ({_RETAIL_RECORDS}) r LEFT JOIN (FROM {KEPT_PRICES} WHERE dataset = 'retail') USING (side, id)"""
 
 NORMALIZE_TEXT_FIELDS = f"""
-SELECT table_name, line_no, field_name, {norm('stored')} AS text_norm FROM {CELLS} WHERE field_name NOT IN ('id', 'price')"""
+SELECT table_name, line_no, field_name, {norm('stored')} AS text_norm
+FROM {CELLS} WHERE field_name NOT IN ('id', 'price')"""
 
 CLEAN_PAIRS = f"""
 SELECT pair_id, split, label, a_id, b_id,

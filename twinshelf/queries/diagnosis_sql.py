@@ -15,7 +15,8 @@ SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY n_missing, field_name
 EMPTY_STRING_COUNTS = f"SELECT table_name, field_name, count(*) AS n_empty FROM {CELLS} WHERE stored = '' GROUP BY 1, 2"
 
 DUPLICATE_RECORDS = f"""
-WITH records AS (SELECT table_name, line_no, id, list({USABLE} ORDER BY field_name) AS content FROM {CELLS} GROUP BY 1, 2, 3)
+WITH records AS (
+    SELECT table_name, line_no, id, list({USABLE} ORDER BY field_name) AS content FROM {CELLS} GROUP BY 1, 2, 3)
 SELECT table_name, count(line_no) AS n_rows, n_rows - count(DISTINCT id) AS repeated_ids,
     n_rows - count(DISTINCT content) AS repeated_rows
 FROM {TABLES} LEFT JOIN records USING (table_name) GROUP BY 1"""

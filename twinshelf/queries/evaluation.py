@@ -67,7 +67,8 @@ def bootstrap_metric_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 def _overlaps(spark: SparkSession, folder: str) -> DataFrame:
     pairs = Tables(spark, folder).pairs(spread=True)
-    return stack({name: rows.select("split", "label", title_overlap(rows).alias("score")) for name, rows in pairs.items()})
+    scored = {name: rows.select("split", "label", title_overlap(rows).alias("score")) for name, rows in pairs.items()}
+    return stack(scored)
 
 
 def _test_counts(spark: SparkSession, folder: str) -> DataFrame:

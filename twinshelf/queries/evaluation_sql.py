@@ -49,7 +49,8 @@ trials AS (
         FROM candidates JOIN valid USING (name) GROUP BY 1, 2, 3))"""
 
 BEST_F1_THRESHOLD = f"""
-WITH valid AS (SELECT '' AS name, label, {rounded('tfidf_cos', 4)} AS score FROM ({TFIDF_PAIR_COSINE}) WHERE split = 'valid'),
+WITH valid AS (
+    SELECT '' AS name, label, {rounded('tfidf_cos', 4)} AS score FROM ({TFIDF_PAIR_COSINE}) WHERE split = 'valid'),
 {_TRIALS} SELECT * EXCLUDE (name) FROM trials"""
 
 SIMILARITY_BASELINE_COMPARISON = f"""
@@ -63,8 +64,10 @@ tuned AS (
     FROM (SELECT unnest({_SIMILARITIES}) AS name) LEFT JOIN (FROM trials WHERE is_best) USING (name)),
 outcomes AS (
     SELECT name, threshold,
-        count(*) FILTER (score >= threshold AND label = 1) AS tp, count(*) FILTER (score >= threshold AND label = 0) AS fp,
-        count(*) FILTER (score < threshold AND label = 1) AS fn, count(*) FILTER (score < threshold AND label = 0) AS tn,
+        count(*) FILTER (score >= threshold AND label = 1) AS tp,
+        count(*) FILTER (score >= threshold AND label = 0) AS fp,
+        count(*) FILTER (score < threshold AND label = 1) AS fn,
+        count(*) FILTER (score < threshold AND label = 0) AS tn,
         {_share('tp', 'tp + fp')} AS precision, {_share('tp', 'tp + fn')} AS recall,
         {_share('2 * tp', '2 * tp + fp + fn')} AS f1
     FROM tuned LEFT JOIN test USING (name) GROUP BY 1, 2)
@@ -106,9 +109,11 @@ WITH classes AS (
     FROM (SELECT *, unnest([0, 1]) AS class FROM ({CONFUSION_COUNTS})) GROUP BY dataset, class)
 SELECT dataset, entry, p AS precision, r AS recall, f AS f1, support::BIGINT AS support FROM (
     SELECT dataset, entry, p, r, f, support FROM classes
-    UNION ALL SELECT dataset, 'accuracy', NULL, NULL, {_share('sum(hits)', 'sum(support)')}, sum(support) FROM classes GROUP BY 1
+    UNION ALL SELECT dataset, 'accuracy', NULL, NULL, {_share('sum(hits)', 'sum(support)')},
+        sum(support) FROM classes GROUP BY 1
     UNION ALL SELECT dataset, 'macro', avg(p), avg(r), avg(f), sum(support) FROM classes GROUP BY 1
-    UNION ALL SELECT dataset, 'weighted', {', '.join(_share(f'sum({name} * support)', 'sum(support)') for name in 'prf')},
+    UNION ALL SELECT dataset, 'weighted',
+        {', '.join(_share(f'sum({name} * support)', 'sum(support)') for name in 'prf')},
         sum(support) FROM classes GROUP BY 1)"""
 
 TEST_OVERLAPS = f"SELECT dataset, label, score FROM {_OVERLAPS} WHERE split = 'test'"

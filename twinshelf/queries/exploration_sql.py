@@ -64,7 +64,8 @@ PRICE_HISTOGRAM = histogram(f"SELECT table_name, x FROM {PRICES} WHERE x > 0 AND
 
 CATEGORICAL_PROFILE = f"""
 WITH counts AS (
-    SELECT table_name, field_name, stored, count(*) AS n FROM {CELLS} WHERE {present('stored')} IS NOT NULL GROUP BY ALL)
+    SELECT table_name, field_name, stored, count(*) AS n
+    FROM {CELLS} WHERE {present('stored')} IS NOT NULL GROUP BY ALL)
 SELECT table_name, field_name, coalesce(sum(n), 0)::BIGINT AS n_values, count(n) AS n_distinct,
     first(stored ORDER BY n DESC, stored) AS mode_value, max(n) AS mode_count, 100 * max(n) / sum(n) AS mode_pct
 FROM {COLUMNS} LEFT JOIN counts USING (table_name, field_name) WHERE {CATEGORICAL} GROUP BY 1, 2"""

@@ -46,7 +46,8 @@ def titles_in(table: str) -> str:
 def _with_texts(dataset: str, field: str) -> str:
     return f"""
 WITH texts AS (
-    SELECT pair_id, split, label, {norm(f'a_{field}')} AS a_text, {norm(f'b_{field}')} AS b_text FROM {known_pairs(dataset)}),
+    SELECT pair_id, split, label, {norm(f'a_{field}')} AS a_text, {norm(f'b_{field}')} AS b_text
+    FROM {known_pairs(dataset)}),
 documents AS (SELECT unnest([a_text, b_text]) AS text, split = 'train' AS is_fitted FROM texts)"""
 
 

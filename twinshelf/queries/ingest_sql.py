@@ -25,10 +25,12 @@ _CATALOG_RECORDS = _well_formed("'tableA.csv', 'tableB.csv'", _RECORD, _RECORD)
 _PAIR_RECORDS = _well_formed("'train.csv', 'valid.csv', 'test.csv'", _PAIR_HEADER, _PAIR)
 
 LOAD_CATALOG_FILES = f"""
-SELECT line_no, lower(file_name[6]) AS side, {', '.join(_RECORD[:-1])}, {number('price')} AS price FROM {_CATALOG_RECORDS}"""
+SELECT line_no, lower(file_name[6]) AS side, {', '.join(_RECORD[:-1])}, {number('price')} AS price
+FROM {_CATALOG_RECORDS}"""
 
 LOAD_PAIR_FILES = f"""
-SELECT line_no, replace(file_name, '.csv', '') AS split, pair_id, try_cast(label AS INT) AS label, {', '.join(_PAIR[2:])}
+SELECT line_no, replace(file_name, '.csv', '') AS split, pair_id, try_cast(label AS INT) AS label,
+    {', '.join(_PAIR[2:])}
 FROM (FROM {_PAIR_RECORDS} WHERE {_IS_INTEGER})"""
 
 REJECTED_DELIVERY_RECORDS = f"""

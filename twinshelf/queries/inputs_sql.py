@@ -80,7 +80,7 @@ def histogram(values: str, bins: int, count: str) -> str:
     return f"""
 WITH taken AS ({values}),
 ranges AS (
-    SELECT table_name, min(x) - if(min(x) = max(x), 0.5, 0)::DOUBLE AS lo, max(x) + if(min(x) = max(x), 0.5, 0)::DOUBLE AS hi
+    SELECT table_name, if(min(x) = max(x), 0.5, 0)::DOUBLE AS margin, min(x) - margin AS lo, max(x) + margin AS hi
     FROM taken GROUP BY 1),
 counts AS (
     SELECT table_name, least(floor({bins} * (x - lo) / (hi - lo) + 1e-9), {bins - 1}) AS bin_no, count(*) AS n

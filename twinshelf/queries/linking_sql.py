@@ -19,7 +19,8 @@ TITLE_OVERLAP_CANDIDATES = f"""
 WITH members AS (
     SELECT side, id, len(words) AS size, unnest(words) AS word
     FROM (SELECT *, list_distinct(string_split(text, ' ')) AS words FROM ({_TITLES})))
-SELECT a.id AS a_id, b.id AS b_id, count(*)::INT AS shared_words, count(*) / (a.size + b.size - count(*)) AS word_overlap
+SELECT a.id AS a_id, b.id AS b_id, count(*)::INT AS shared_words,
+    count(*) / (a.size + b.size - count(*)) AS word_overlap
 FROM members a JOIN members b USING (word) WHERE a.side = 'a' AND b.side = 'b'
 GROUP BY a.id, b.id, a.size, b.size HAVING 5 * count(*) >= 3 * (a.size + b.size - count(*))"""
 
@@ -29,7 +30,8 @@ WITH single AS MATERIALIZED (
     UNION ALL SELECT 'title_overlap', a_id, b_id FROM ({TITLE_OVERLAP_CANDIDATES})),
 known AS (SELECT DISTINCT a_id, b_id, label FROM {known_pairs('retail')} WHERE label = 1),
 counts AS (
-    SELECT strategy, count(a_id) AS candidates, (SELECT count(*) FROM known) AS known_matches, count(label) AS found_matches
+    SELECT strategy, count(a_id) AS candidates, (SELECT count(*) FROM known) AS known_matches,
+        count(label) AS found_matches
     FROM (SELECT unnest(['model_number', 'title_overlap', 'either']) AS strategy)
     LEFT JOIN (FROM single UNION SELECT 'either', a_id, b_id FROM single) USING (strategy)
     LEFT JOIN known USING (a_id, b_id) GROUP BY 1)

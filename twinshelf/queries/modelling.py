@@ -68,7 +68,7 @@ def cross_dataset_transfer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fine_tune_pair_encoder(spark: SparkSession, folder: str) -> DataFrame:
-    """The held-out retail pairs as scored, from their titles alone, by word vectors fine-tuned on the training pairs."""
+    """The held-out retail pairs as scored, from their titles alone, by a fine-tuned pair encoder."""
     tables = Tables(spark, folder)
     pairs = materialize(align_titles(clean_pairs(tables.dataset(RETAIL, spread=True)), LABELLED))
     encoder = PairEncoder.fine_tune(in_split(pairs, TRAIN), read_word_vectors(spark, tables.path("word_vectors")))

@@ -33,7 +33,8 @@ def stream_match_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_title_vector_cache(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of a vector cache that is filled from the requests' titles."""
-    job = requests.title_vectors(_stream(spark, folder), word_vectors(spark, folder), scratch_path(spark, "title-vectors"))
+    encoder = word_vectors(spark, folder)
+    job = requests.title_vectors(_stream(spark, folder), encoder, scratch_path(spark, "title-vectors"))
     return summarize_vectors(job.result().select("title_norm", "vector"))
 
 

@@ -11,7 +11,8 @@ SELECT id, line_no, count(*) OVER record AS versions, {norm('title')} AS title_n
 FROM retail_b WINDOW record AS (PARTITION BY id) QUALIFY line_no = min(line_no) OVER record"""
 
 STREAM_PAIR_FEATURES = f"""
-SELECT request_id, coalesce(a_id IN (SELECT id FROM retail_a) AND b_id IN (SELECT id FROM retail_b), false) AS known_ids,
+SELECT request_id,
+    coalesce(a_id IN (SELECT id FROM retail_a) AND b_id IN (SELECT id FROM retail_b), false) AS known_ids,
     {FEATURES}, {agree('modelno')} AS modelno_match
 FROM {_REQUESTS}"""
 

@@ -61,7 +61,7 @@ def title_vectors(requests: DataFrame, encoder: TitleEncoder, output: str, every
 
 
 def hourly_profile(requests: DataFrame, output: str, every: str | None = None) -> StreamJob:
-    """Keep volume, lateness, price coverage and title similarity per hour of ``requested_at``, late requests included."""
+    """Keep volume, lateness, price coverage and title similarity per hour of ``requested_at``."""
     facts = requests.where("requested_at IS NOT NULL").select(
         "request_id",
         *named(

@@ -37,7 +37,9 @@ class StreamJob:
         return self.read()
 
 
-def read_stream(spark: SparkSession, path: str, schema: str | StructType, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(
+    spark: SparkSession, path: str, schema: str | StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream a folder into which Parquet files arrive, or a single file."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
