@@ -69,14 +69,15 @@ def test_word_vectors_give_identical_cosines_broadcast_joined_or_cached(spark, a
 def test_the_cache_encodes_each_title_once_and_survives_a_failed_run(spark, tmp_path):
     seen = spark.sparkContext.accumulator(0)
 
-    def extend(*values: str) -> VectorCache:
-        cache = VectorCache(spark, str(tmp_path), length_encoder(seen))
+    def extend(*values: str, counter=seen) -> VectorCache:
+        cache = VectorCache(spark, str(tmp_path), length_encoder(counter))
         cache.extend(titles(spark, *values))
         return cache
 
     extend("", "hub")
+    # How far the other tasks of a failing run get is a matter of timing, so that run isn't counted.
     with pytest.raises(Exception, match="poison"):
-        extend("lamp", "poison")
+        extend("lamp", "poison", counter=None)
     extend("hub", "lamp")
     cache = extend("hub", "lamp")
     stored = sorted((row.title_norm, row.added_in_run) for row in cache.read().collect())

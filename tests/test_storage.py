@@ -62,10 +62,10 @@ def test_batches_are_stored_once(spark, tmp_path, keys, compact_every):
     assert sorted(map(tuple, table.read().collect()), key=repr) == sorted(expected, key=repr)
 
 
-def test_intermediate_tables_go_to_the_configured_folder(spark):
+def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     stored, count = workspace.materialize_counted(spark.range(4))
     assert count == 4
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
+    assert all(urlparse(spark.sparkContext.getCheckpointDir()).path in path for path in stored.inputFiles())
 
 
 def test_a_scope_removes_its_own_tables_and_no_others(spark):

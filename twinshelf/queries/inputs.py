@@ -6,7 +6,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinshelf import __version__
 from twinshelf.models.bundle import Bundle
 from twinshelf.models.classifiers import Learner
 from twinshelf.models.encoders import TitleEncoder, word_vector_encoder
@@ -16,7 +15,7 @@ from twinshelf.plans.training import Contest, train_bundle
 from twinshelf.sources import files
 from twinshelf.sources.store import Store
 from twinshelf.sources.tables import Tables
-from twinshelf.sources.workspace import materialize, shared_folder
+from twinshelf.sources.workspace import application_folder, materialize
 
 # The dataset that models are trained on, and the tables that a model of it depends on.
 RETAIL = "retail"
@@ -46,9 +45,9 @@ def stored_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_folder(spark: SparkSession, folder: str, name: str) -> str:
-    """Where a model of these tables is kept. The place changes with the tables, so no stale model is found."""
+    """Where this application keeps a model of these tables. The place changes if they do, so it is never stale."""
     tables = files.fingerprint(spark, *map(Tables(spark, folder).path, _MODEL_TABLES))
-    return f"{shared_folder(spark)}/twinshelf-{__version__}/{name}-{tables}"
+    return f"{application_folder(spark)}/model-{name}-{tables}"
 
 
 def load_or_train(spark: SparkSession, location: str, train: Callable[[], object]) -> Bundle:

@@ -19,20 +19,19 @@ from twinshelf.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _setup = threading.Lock()
-_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the folder that ``spark.checkpoint.dir`` names.
 
     Only a local session may go without the setting; it gets a temporary folder for its lifetime.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _setup:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or _temporary_folder(context.master))
-    return (configured or context.getCheckpointDir()).rstrip("/")
+            context.setCheckpointDir(spark.conf.get(SHARED_FOLDER_SETTING, None) or _temporary_folder(context.master))
+    return context.getCheckpointDir()
 
 
 def _temporary_folder(master: str) -> str:
@@ -44,38 +43,44 @@ def _temporary_folder(master: str) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path among this application's checkpoints."""
-    shared_folder(spark)
-    return f"{_scope.get() or spark.sparkContext.getCheckpointDir()}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """An unused path in the application's folder."""
+    return f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Put the block's intermediate tables in a new folder of their own, and remove it when the block ends."""
-    system, folder = files.resolve(spark, scratch_path(spark, "scope"))
-    system.mkdirs(folder)
-    token = _scope.set(folder.toString())
+    """Remove the tables that the block materializes when it ends, and not only when the application does."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
     try:
         yield
     finally:
-        _scope.reset(token)
-        system.delete(folder, True)
+        _made_in_scope.reset(token)
+        for path in made:
+            system, table = files.resolve(spark, path)
+            system.delete(table, True)
+            system.cancelDeleteOnExit(table)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them, partition for partition, in the shared folder."""
-    shared_folder(rows.sparkSession)
+    application_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute the rows once into a Parquet table in the shared folder and read them from there.
 
-    Unlike a checkpoint, the table tells the optimizer its true size and lets readers skip columns.
+    Unlike a checkpoint, the table tells the optimizer its true size and lets readers skip columns. It lasts
+    until the application, or the surrounding :func:`scratch_scope`, ends.
     """
     spark = reader or rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    system, table = files.resolve(spark, path)
+    system.deleteOnExit(table)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
