@@ -104,6 +104,15 @@ def test_a_folder_of_csv_files_gives_the_same_snapshot_as_its_records(spark, sma
     assert snapshot.version.table("quarantine").count() == not_skipped - loaded
 
 
+def test_files_with_other_columns_than_declared_are_refused(spark, tmp_path):
+    for name in ("train.csv", "valid.csv", "test.csv"):
+        (tmp_path / name).write_text(",".join(DEFAULT_LAYOUT.pair_header))
+    (tmp_path / "tableA.csv").write_text('"id","title","category","brand","modelno","price"\r\n')
+    (tmp_path / "tableB.csv").write_text("id,title,brand,category,modelno,price\n")
+    with pytest.raises(ValueError, match="tableB.csv starts with"):
+        preparation.prepare_csv_folder(spark, str(tmp_path), str(tmp_path / "snapshot"))
+
+
 def test_one_dataset_or_split_of_a_snapshot_is_read_alone(spark, awkward, tmp_path, like_a_cluster):
     snapshot = preparation.prepare_datasets(Tables(spark, awkward).datasets(), str(tmp_path))
     assert snapshot.catalog("appliance", "a").columns == [

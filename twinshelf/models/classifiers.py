@@ -19,7 +19,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinshelf.functions.similarity import weighted_sum
@@ -35,14 +35,19 @@ MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 15_000, 2_000_000
 
 def class_weights(train: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and label: ``balanced_weight`` gives all labels the same total, ``boost_weight`` only lifts matches."""
-    labels = Window.partitionBy(*keys)
-    pairs, is_match = F.col("pairs"), F.col("label") == 1
-    non_matches = F.sum(F.when(is_match, 0).otherwise(pairs)).over(labels)
     return (
         train.groupBy(*keys, "label")
         .agg(F.count("*").alias("pairs"))
-        .withColumn("balanced_weight", F.sum(pairs).over(labels) / (F.count("*").over(labels) * pairs))
-        .withColumn("boost_weight", F.when(is_match, non_matches / pairs).otherwise(1.0))
+        .groupBy(*keys)
+        .agg(
+            F.expr("collect_list(struct(label, pairs)) AS classes"),
+            F.expr("avg(pairs) AS even_share"),
+            F.expr("sum(if(label = 1, 0, pairs)) AS non_matches"),
+        )
+        .selectExpr("*", "inline(classes)")
+        .withColumn("balanced_weight", F.expr("even_share / pairs"))
+        .withColumn("boost_weight", F.expr("if(label = 1, non_matches / pairs, 1)"))
+        .drop("classes", "even_share", "non_matches")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinshelf.operators.frames import named
-from twinshelf.operators.joins import broadcast_if_small
+from twinshelf.operators.joins import broadcast_if_small, compute_once
 from twinshelf.operators.quantiles import QUARTILES, percentiles, rank_values
 
 FENCE_IQRS = 1.5
@@ -41,11 +41,11 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str, bins: int, count
     """
     present = rows.select(*keys, F.col(value).cast("double").alias("value")).where("value IS NOT NULL")
     margin = "if(min(value) = max(value), 0.5D, 0D)"
-    ranges = broadcast_if_small(
+    ranges = compute_once(
         present.groupBy(*keys).agg(F.expr(f"min(value) - {margin} AS low"), F.expr(f"max(value) + {margin} AS high"))
     )
     bin_no = F.expr(f"least(int(try_divide({bins} * (value - low), high - low) + {TOLERANCE}), {bins - 1}) AS bin_no")
-    counts = present.join(ranges, list(keys)).groupBy(*keys, bin_no).agg(F.count("*").alias(count))
+    counts = present.join(broadcast_if_small(ranges), list(keys)).groupBy(*keys, bin_no).agg(F.count("*").alias(count))
     edges = ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin_no").selectExpr(
         *keys,
         "bin_no",

@@ -19,15 +19,18 @@ ROWS_PER_TILE = 2_000
 _SAMPLED_ROWS_PER_TILE = 40
 
 
-def broadcast_if_small(statistics: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a table of per-group statistics now and mark it for broadcast if it has few rows.
-
-    The rows that it describes then need no shuffle to meet it. A longer table is stored for an ordinary join.
-    """
+def compute_once(statistics: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute a table of per-group statistics now: into the query plan if it has few rows, else into storage."""
     head = statistics.take(max_rows + 1)
     if len(head) > max_rows:
         return materialize(statistics)
-    return F.broadcast(local_table(statistics.sparkSession, head, statistics.schema))
+    return local_table(statistics.sparkSession, head, statistics.schema)
+
+
+def broadcast_if_small(statistics: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Like :func:`compute_once`, for the side of a join: if it has few rows, the other side needs no shuffle."""
+    computed = statistics if statistics.isLocal() else compute_once(statistics, max_rows)
+    return F.broadcast(computed) if computed.isLocal() else computed
 
 
 def fetch_if_small(table: DataFrame, row_bytes: Column, max_bytes: int = MAX_BROADCAST_BYTES) -> pa.Table | None:

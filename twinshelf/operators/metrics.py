@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinshelf.functions.values import as_column
+from twinshelf.operators.joins import compute_once
 from twinshelf.operators.ordering import running_totals
 
 OUTCOMES = ("tp", "fp", "fn", "tn")
@@ -97,14 +98,11 @@ def precision_recall_points(cumulated: DataFrame, keys: Sequence[str]) -> DataFr
     )
 
 
-def mark_best(comparison: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``is_best``, true for the first row, to a table with one row per contender."""
-    return comparison.withColumn("is_best", F.row_number().over(Window.orderBy(*order)) == 1)
-
-
-def highest_f1(name: str, preference: Sequence[str]) -> list[Column]:
-    """The order for :func:`mark_best` by F1, with ties going to the contender listed first."""
-    return [F.desc("f1"), F.array_position(F.lit(list(preference)), F.col(name))]
+def mark_best(comparison: DataFrame, name: str, metric: str, contenders: Sequence[str]) -> DataFrame:
+    """Add ``is_best`` to a table with a row per contender: true for the first of them with the highest metric."""
+    results = compute_once(comparison)
+    best = results.orderBy(F.desc(metric), F.array_position(F.lit(list(contenders)), F.col(name))).first()
+    return results.withColumn("is_best", F.col(name) == best[name])
 
 
 def _curve(cumulated: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from twinshelf.datasets import TEST, VALID, in_split
 from twinshelf.functions.values import round_half_even
 from twinshelf.operators import metrics
 from twinshelf.operators.frames import complete
-from twinshelf.operators.joins import broadcast_if_small
+from twinshelf.operators.joins import broadcast_if_small, compute_once
 from twinshelf.operators.ordering import running_totals, top_per_key
 from twinshelf.operators.quantiles import quantile_grid
 
@@ -28,8 +28,8 @@ def threshold_trials(counts: DataFrame, key: str) -> DataFrame:
     """
     values = counts.selectExpr(key, "score AS value", "matches", "non_matches", "matches + non_matches AS copies")
     ranked = running_totals(values, [key], ["value"], ["copies"])
-    candidates = broadcast_if_small(_candidates(ranked, key), max_rows=1_000)
-    reached = ranked.join(candidates, key).select(
+    candidates = compute_once(_candidates(ranked, key))
+    reached = ranked.join(broadcast_if_small(candidates), key).select(
         key, _count_at_most("candidates", "value").alias("candidate_no"), "matches", "non_matches"
     )
     numbered = candidates.select(key, F.posexplode("candidates")).selectExpr(
@@ -63,8 +63,8 @@ def evaluate(scored: DataFrame, scores: Sequence[str], name: str) -> DataFrame:
     """
     valid, test = (_counts_by_name(in_split(scored, split), scores, name) for split in (VALID, TEST))
     best = threshold_trials(valid, name).where("is_best").select(name, "threshold")
-    tuned = broadcast_if_small(complete(best, [name], scores, []).fillna(DEFAULT_THRESHOLD))
-    measured = metrics.all_metrics(test.join(tuned, name), [name])
+    tuned = compute_once(complete(best, [name], scores, []).fillna(DEFAULT_THRESHOLD))
+    measured = metrics.all_metrics(test.join(broadcast_if_small(tuned), name), [name])
     zero_without_rows = ["pairs", "matches", *metrics.OUTCOMES, *metrics.DECISION_METRICS]
     return tuned.join(measured, [name, "threshold"], "left").select(*measured.columns).fillna(0, zero_without_rows)
 

@@ -41,7 +41,7 @@ def similarity_baseline_comparison(spark: SparkSession, folder: str) -> DataFram
     rounded = {name: round_half_even(name, thresholds.CANDIDATE_DECIMALS) for name in _SIMILARITIES}
     scored = in_split(retail_matrix(spark, folder), VALID, TEST).select("split", "label", *named(**rounded))
     results = thresholds.evaluate(materialize(scored), _SIMILARITIES, "score_name")
-    return metrics.mark_best(results.drop("pairs", "matches"), metrics.highest_f1("score_name", _SIMILARITIES))
+    return metrics.mark_best(results.drop("pairs", "matches"), "score_name", "f1", _SIMILARITIES)
 
 
 def ranking_areas(spark: SparkSession, folder: str) -> DataFrame:

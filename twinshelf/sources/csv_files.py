@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from twinshelf.operators.joins import broadcast_if_small
 from twinshelf.operators.ordering import running_totals
-from twinshelf.sources.delivery import CATALOG_FILES, FIELD, PAIR_FILES, QUOTED_TEXT
+from twinshelf.sources.delivery import CATALOG_FILES, FIELD, PAIR_FILES, QUOTED_TEXT, Layout
 from twinshelf.sources.workspace import materialize
 
 # A quote that is never closed would swallow all later lines without quotes. A run of more lines than this is
@@ -24,9 +24,14 @@ MAX_LINES_PER_RECORD = 100_000
 _OPENS_FIELD = rf'(?:{FIELD},)*+"{QUOTED_TEXT}\z'
 
 
-def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the five CSV files in a delivery's folder."""
-    return read_records(spark, [f"{folder}/{name}" for name in (*CATALOG_FILES, *PAIR_FILES)])
+def read_delivery(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+    """The records after the headers of the five CSV files in a folder. Fails if a header isn't the declared one."""
+    headers = dict.fromkeys(CATALOG_FILES, layout.catalog_header) | dict.fromkeys(PAIR_FILES, layout.pair_header)
+    records = materialize(read_records(spark, [f"{folder}/{name}" for name in headers]))
+    for first in records.where("line_no = 1").take(len(headers)):
+        if first.raw_text.replace('"', "") != (declared := ",".join(headers[first.file_name])):
+            raise ValueError(f"{first.file_name} starts with {first.raw_text!r} and not with the header {declared!r}")
+    return records.where("line_no > 1")
 
 
 def read_records(spark: SparkSession, paths: Sequence[str], max_lines: int = MAX_LINES_PER_RECORD) -> DataFrame:

@@ -6,6 +6,10 @@ same for any order and batching of the stream.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -98,4 +102,15 @@ def best_candidates(requests: DataFrame, output: str, every: str | None = None)
 
 
 def _once(requests: DataFrame) -> DataFrame:
-    return requests.dropDuplicates(["request_id"])
+    """Each request on its first arrival.
+
+    A stream's ``dropDuplicates`` shuffles every copy of a request to the same task. Most copies are dropped before
+    that, so that a client which retries one request without end doesn't stall the job.
+    """
+
+    def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["request_id"]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    return requests.mapInArrow(without_local_copies, requests.schema).dropDuplicates(["request_id"])
