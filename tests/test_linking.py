@@ -62,6 +62,14 @@ def test_minhash_finds_nearly_all_similar_titles_and_no_others(spark, request, t
     assert len(missed) <= 0.05 * len(true) and all(overlap < 1 for _, _, overlap in missed)
 
 
+def test_a_crowd_of_titles_with_a_common_part_is_not_paired_up(spark):
+    """All 400 million combinations share six words of ten. Only a title's own twin is similar enough."""
+    own_words = "concat_ws(' ', 'p' || id, 'q' || id, 'r' || id, 's' || id)"
+    crowd = spark.range(20_000).selectExpr("id", "id AS line_no", f"'aa bb cc dd ee ff ' || {own_words} AS title")
+    found = title_overlap_candidates(crowd, crowd)
+    assert tuple(found.selectExpr("count(*)", "count_if(a_id = b_id)").first()) == (20_000, 20_000)
+
+
 def test_tiles_change_no_result(spark, awkward, like_a_cluster):
     catalogs = retail_catalogs(spark, awkward)
     by_number = blocking.model_number_candidates(*catalogs, rows_per_tile=2)

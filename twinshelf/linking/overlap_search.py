@@ -7,19 +7,18 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinshelf.datasets import SIDES
 from twinshelf.functions.text import text_key, words
 from twinshelf.kernels.sets import minhash_bands
-from twinshelf.linking.records import PAIR_IDS, one_side, record_titles
+from twinshelf.linking.records import PAIR_IDS, keys_that_meet, one_side, record_titles
 from twinshelf.operators.frames import named
 from twinshelf.operators.joins import ROWS_PER_TILE, tiled_join
 from twinshelf.operators.sampling import SEED
 from twinshelf.sources.workspace import materialize
 
-MIN_OVERLAP = Fraction(3, 5)
+MIN_OVERLAP = 0.6
 
 # Up to this many words a title is indexed by pairs of its words; their number grows with its square.
 _MAX_WORDS_FOR_PAIRS = 32
@@ -29,7 +28,7 @@ _SET = ("side", "key", "size", "bits")
 
 
 def title_overlap_candidates(
-    a: DataFrame, b: DataFrame, min_overlap: Fraction = MIN_OVERLAP, rows_per_tile: int = ROWS_PER_TILE
+    a: DataFrame, b: DataFrame, min_overlap: float = MIN_OVERLAP, rows_per_tile: int = ROWS_PER_TILE
 ) -> DataFrame:
     """Exactly the pairs whose titles' word overlap reaches ``min_overlap``, with ``shared_words``.
 
@@ -39,11 +38,11 @@ def title_overlap_candidates(
     """
     records, sets = _word_sets(a, b)
     signatures = _rare_word_signatures(materialize(_shareable_words_by_rarity(sets)), min_overlap)
-    return _similar_records(records, sets, signatures, min_overlap, rows_per_tile)
+    return _similar_records(records, sets, signatures, min_overlap, rows_per_tile, levels=2)
 
 
 def approximate_title_candidates(
-    a: DataFrame, b: DataFrame, min_overlap: Fraction = MIN_OVERLAP, miss_rate: float = 0.005
+    a: DataFrame, b: DataFrame, min_overlap: float = MIN_OVERLAP, miss_rate: float = 0.005
 ) -> DataFrame:
     """Nearly all pairs of :func:`title_overlap_candidates` and no others, found through MinHash bands.
 
@@ -60,8 +59,16 @@ def approximate_title_candidates(
     def band_hashes(word_hashes: pa.Array) -> pa.Array:
         return minhash_bands(word_hashes, multipliers)
 
-    signatures = sets.select(*_SET, *named(reach="size", signature=F.explode_outer(band_hashes("words"))))
-    return _similar_records(records, sets, signatures, min_overlap, ROWS_PER_TILE)
+    each_band = F.explode_outer(band_hashes("words"))
+    signatures = sets.select(*_SET, *named(reach="size", level=F.lit(0), signature=each_band))
+    return _similar_records(records, sets, signatures, min_overlap, ROWS_PER_TILE, levels=1)
+
+
+def _as_ratio(min_overlap: float) -> tuple[int, int]:
+    """The threshold in whole numbers, so that an overlap of exactly three fifths reaches 0.6."""
+    if not 0 < min_overlap <= 1:
+        raise ValueError("min_overlap must be above 0 and at most 1")
+    return Fraction(min_overlap).limit_denominator(1_000).as_integer_ratio()
 
 
 def _word_sets(a: DataFrame, b: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -93,13 +100,14 @@ def _shareable_words_by_rarity(sets: DataFrame) -> DataFrame:
     )
 
 
-def _rare_word_signatures(sets: DataFrame, min_overlap: Fraction) -> DataFrame:
+def _rare_word_signatures(sets: DataFrame, min_overlap: float) -> DataFrame:
     """A row per word, or pair of words, that can be the rarest that a set shares with a similar one.
 
-    ``reach`` is the most words that the two sets can then have in common. Single words are used only for sets
-    that may need them: those with a long partner, and those for which one shared word can be enough.
+    ``reach`` is the most words that the two sets can then have in common, and ``level`` is 1 if that is enough only
+    with a smaller partner. Single words are used only for sets that may need them: those with a long partner, and
+    those for which one shared word can be enough.
     """
-    share, whole = min_overlap.as_integer_ratio()
+    share, whole = _as_ratio(min_overlap)
     placed = sets.selectExpr("*", "posexplode(words) AS (place, word)")
     doubles = (
         placed.where(f"size <= {_MAX_WORDS_FOR_PAIRS}")
@@ -108,24 +116,22 @@ def _rare_word_signatures(sets: DataFrame, min_overlap: Fraction) -> DataFrame:
     )
     needs_singles = f"size * {whole} > {_MAX_WORDS_FOR_PAIRS * share} OR size * {share} <= {whole}"
     singles = placed.where(needs_singles).selectExpr(*_SET, "size(words) - place AS reach", "word AS signature")
-    return doubles.union(singles).where(f"reach * {whole} >= size * {share}")
+    level = f"int(reach * {share + whole} < size * {2 * share}) AS level"
+    return doubles.union(singles).where(f"reach * {whole} >= size * {share}").selectExpr("*", level)
 
 
 def _similar_records(
-    records: DataFrame, sets: DataFrame, signatures: DataFrame, min_overlap: Fraction, rows_per_tile: int
+    records: DataFrame, sets: DataFrame, signatures: DataFrame, min_overlap: float, rows_per_tile: int, levels: int
 ) -> DataFrame:
     """Compare the sets that share a signature, and list the records of those that are similar enough."""
-    share, whole = min_overlap.as_integer_ratio()
+    share, whole = _as_ratio(min_overlap)
 
-    def suffices(shared: str) -> str:
-        return f"{shared} * {share + whole} >= (a_size + b_size) * {share}"
+    def suffices(shared: str) -> Column:
+        return F.expr(f"{shared} * {share + whole} >= (a_size + b_size) * {share}")
 
-    left, right = (one_side(signatures, side, "key", "size", "bits", "reach", shared=("signature",)) for side in SIDES)
+    could_match = suffices("least(a_reach, b_reach, (a_size + b_size - bit_count(a_bits ^ b_bits)) / 2)")
     similar = materialize(
-        tiled_join(left, right, "signature", ["a_key", "b_key"], rows_per_tile)
-        .where(suffices("least(a_reach, b_reach, (a_size + b_size - bit_count(a_bits ^ b_bits)) / 2)"))
-        .select("a_key", "b_key")
-        .distinct()
+        keys_that_meet(signatures, levels, could_match, rows_per_tile)
         .join(one_side(sets, "a", "key", "size", "words"), "a_key")
         .join(one_side(sets, "b", "key", "size", "words"), "b_key")
         .withColumn("shared_words", F.size(F.array_intersect("a_words", "b_words")))

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinshelf.datasets import SIDES
 from twinshelf.functions.similarity import sparse_dot
 from twinshelf.functions.text import text_key
 from twinshelf.functions.values import round_half_even
-from twinshelf.linking.records import distinct_vectors, one_side, rank_records, record_titles
+from twinshelf.linking.records import distinct_vectors, keys_that_meet, one_side, rank_records, record_titles
 from twinshelf.operators import tfidf
-from twinshelf.operators.joins import ROWS_PER_TILE, tiled_join
+from twinshelf.operators.joins import ROWS_PER_TILE
 from twinshelf.sources.workspace import materialize
 
 COSINE_DECIMALS = 6
 
+_LEVELS = 4
+
 
 def tfidf_neighbours(
     a: DataFrame, b: DataFrame, k: int = 5, min_cosine: float = 0.5, rows_per_tile: int = ROWS_PER_TILE
@@ -25,6 +26,9 @@ def tfidf_neighbours(
     Terms run from rare to common. From the first term that two vectors share on, the product of their remaining
     lengths bounds their cosine, so they need to meet only under terms where that product is large enough.
     """
+    bound = min_cosine - 10.0**-COSINE_DECIMALS
+    if not 0 < bound < 1:
+        raise ValueError("min_cosine must be above 0 and at most 1")
     titles = materialize(record_titles(a, b))
     vocabulary = materialize(tfidf.fit_vocabulary(titles, ["title_norm"]))
     by_title = materialize(tfidf.text_vectors(titles, ["title_norm"], vocabulary))
@@ -33,18 +37,15 @@ def tfidf_neighbours(
         F.map_entries("vector"),
     )
 
-    bound = min_cosine - 10.0**-COSINE_DECIMALS
     from_here_on = Window.partitionBy("side", "key").orderBy(F.desc("place"))
-    indexed = materialize(
-        vectors.selectExpr("side", "key", "posexplode(vector) AS (place, term, weight)")
-        .select("side", "key", "term", F.sqrt(F.sum(F.expr("weight * weight")).over(from_here_on)).alias("rest"))
-        .where(F.col("rest") >= bound)
+    entries = materialize(
+        vectors.selectExpr("side", "key", "posexplode(vector) AS (place, signature, weight)")
+        .select("side", "key", "signature", F.sqrt(F.sum(F.expr("weight * weight")).over(from_here_on)).alias("rest"))
+        .where(F.col("rest") > bound)
+        .withColumn("level", F.expr(f"least(int({_LEVELS} * log({bound}, rest)), {_LEVELS - 1})"))
     )
-    left, right = (one_side(indexed, side, "key", "rest", shared=("term",)) for side in SIDES)
-    met = tiled_join(left, right, "term", ["a_key", "b_key"], rows_per_tile).where(F.expr("a_rest * b_rest") >= bound)
     similar = (
-        met.select("a_key", "b_key")
-        .distinct()
+        keys_that_meet(entries, _LEVELS, F.expr("a_rest * b_rest") > bound, rows_per_tile)
         .join(one_side(vectors, "a", "key", "vector"), "a_key")
         .join(one_side(vectors, "b", "key", "vector"), "b_key")
         .select("a_key", "b_key", round_half_even(sparse_dot("a_vector", "b_vector"), COSINE_DECIMALS).alias("cosine"))
