@@ -131,13 +131,13 @@ def test_the_best_of_three_models_is_published_with_its_reports(spark, small, sn
 
     training.train_and_select(snapshot, "retail", encoder, output, [Logistic()])
     assert VectorCache(spark, f"{output}/title_vectors", encoder).read().where("added_in_run > 1").count() == 0
-    scoring.verify_bundle(Bundle.load(spark, output), in_split(snapshot.pairs("retail"), "test"))
+    scoring.verify_bundle(Bundle.load(spark, output), snapshot.pairs("retail", "test"))
 
 
 @pytest.mark.parametrize("learner", [SMALL_FOREST, SMALL_BOOSTED], ids=lambda learner: learner.kind)
 def test_a_reloaded_tree_bundle_reproduces_its_f1(spark, small, snapshot, tmp_path, learner):
     training.train_bundle(snapshot.pairs("retail"), "retail", learner, inputs.word_vectors(spark, small), str(tmp_path))
-    bundle, test = Bundle.load(spark, str(tmp_path)), in_split(snapshot.pairs("retail"), "test")
+    bundle, test = Bundle.load(spark, str(tmp_path)), snapshot.pairs("retail", "test")
     assert scoring.verify_bundle(bundle, test).count() == bundle.test_metrics["test_pairs"]
     with pytest.raises(scoring.BundleMismatch):
         scoring.verify_bundle(replace(bundle, threshold=0.0), test)

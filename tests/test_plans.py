@@ -31,12 +31,21 @@ def hot_pairs(spark, like_a_cluster):
         yield pairs
 
 
-def test_a_hot_id_is_split_when_orphans_are_looked_for(spark, hot_pairs):
+def test_a_hot_id_is_split_when_it_is_looked_up(spark, hot_pairs):
     catalog = materialize(spark.range(50_000))
-    assert "skew=true" in final_plan(cleaning.drop_orphans(Dataset("hot", catalog, catalog, hot_pairs)))
     assert "skew=true" in final_plan(cleaning.flag_known_ids(hot_pairs, catalog, catalog))
 
 
+def test_dropping_orphans_shuffles_the_text_once_or_not_at_all(spark, hot_pairs):
+    catalog = materialize(spark.range(59_997))
+    pairs = materialize(hot_pairs.withColumn("b_id", F.expr("nullif(b_id, 5)")))
+    for broadcast_limit, shuffles in (("-1", 1), ("10k", 0)):
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+            kept = cleaning.drop_orphans(Dataset("hot", catalog, catalog, pairs))
+            assert final_plan(kept).count("Exchange hashpartitioning(coalesce(a_id") == shuffles
+            assert {row.pair_id for row in kept.collect()} == set(range(59_997)) - {5}
+
+
 def test_a_hot_title_is_split_when_vectors_are_joined(hot_pairs):
     titles = ["a_title", "b_title"]
     vocabulary = materialize(tfidf.fit_vocabulary(hot_pairs, titles))

@@ -8,7 +8,6 @@ import pytest
 
 from tests.support import assert_same_rows, final_plan, rows_of, sql_rows
 from tests.tables import csv_record
-from twinshelf.datasets import in_split
 from twinshelf.operators.frames import local_table
 from twinshelf.plans import preparation, reports
 from twinshelf.queries import cleansing_sql, exploration_sql, ingest_sql
@@ -121,7 +120,7 @@ def test_one_dataset_or_split_of_a_snapshot_is_read_alone(spark, awkward, tmp_pa
     for statement in (cleansing_sql.CLEAN_CATALOGS, cleansing_sql.ENCODE_CATEGORIES):
         expected = sql_rows(awkward, f"SELECT * EXCLUDE (side) FROM ({statement}) WHERE side = 'b'")
         assert_same_rows(rows_of(snapshot.catalog("retail", "b").select(*expected[0])), expected)
-    plan = final_plan(in_split(snapshot.pairs("software"), "valid").select("pair_id"))
+    plan = final_plan(snapshot.pairs("software", "valid").select("pair_id"))
     assert "DataFilters: []" in plan and "PartitionFilters: [isnotnull(dataset" in plan
     with pytest.raises(KeyError):
         snapshot.pairs("groceries")

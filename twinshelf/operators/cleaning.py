@@ -13,7 +13,7 @@ from twinshelf.functions.text import normalize, tidy
 from twinshelf.functions.values import null_if_missing, parse_number
 from twinshelf.operators import fields
 from twinshelf.operators.frames import complete, stack, union_all
-from twinshelf.operators.joins import distinct_keys
+from twinshelf.operators.joins import distinct_keys, will_be_broadcast
 from twinshelf.operators.ordering import first_per_key
 from twinshelf.operators.quantiles import percentiles, rank_values
 from twinshelf.operators.scaling import standardize_within
@@ -70,11 +70,18 @@ def normalized_values(catalogs: Sequence[Catalog]) -> DataFrame:
 
 
 def drop_orphans(dataset: Dataset) -> DataFrame:
-    """The pairs whose two ids are in the catalogs. Repeated catalog ids don't multiply them."""
-    pairs = dataset.pairs
-    for key, catalog in (("a_id", dataset.a), ("b_id", dataset.b)):
-        pairs = pairs.join(distinct_keys(catalog, "id", "_known"), F.col(key) == F.col("_known"), "left_semi")
-    return pairs
+    """The pairs whose two ids are in the catalogs. Repeated catalog ids don't multiply them.
+
+    Looking ids up in large catalogs would shuffle the pairs' text twice. So the orphans are then found from the ids
+    alone, and the text is shuffled once to remove them, or not at all if they are few.
+    """
+    pairs, ids = dataset.pairs, ["a_id", "b_id"]
+    a_ids, b_ids = distinct_keys(dataset.a, "id", "_a"), distinct_keys(dataset.b, "id", "_b")
+    if will_be_broadcast(a_ids) and will_be_broadcast(b_ids):
+        return pairs.join(a_ids, F.expr("a_id = _a"), "left_semi").join(b_ids, F.expr("b_id = _b"), "left_semi")
+    unknown = flag_known_ids(pairs.select(*ids), dataset.a, dataset.b).where("NOT (a_known AND b_known)")
+    orphans = materialize(unknown.select(*ids).distinct()).toDF("_a", "_b")
+    return pairs.join(orphans, F.expr("a_id <=> _a AND b_id <=> _b"), "left_anti")
 
 
 def flag_known_ids(pairs: DataFrame, a: DataFrame, b: DataFrame) -> DataFrame:

@@ -39,6 +39,12 @@ def fetch_if_small(table: DataFrame, row_bytes: Column, max_bytes: int = MAX_BRO
     return table.toArrow() if size is not None and size <= max_bytes else None
 
 
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate of the rows is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def distinct_keys(rows: DataFrame, column: str, name: str) -> DataFrame:
     """The distinct values of a column, under a new name, as the lookup side of a skewed join.
 
@@ -96,9 +102,9 @@ def tiled_join(
     ids: Sequence[str],
     rows_per_tile: int = ROWS_PER_TILE,
 ) -> DataFrame:
-    """An inner many-to-many join in which no task produces much more than ``rows_per_tile``² rows per key.
+    """An inner many-to-many join in which no task produces much more than ``rows_per_tile`` squared rows per key.
 
-    Adaptive execution judges skew by input size and would miss a key that is small but multiplies.
+    Adaptive execution measures skew by input size and would miss a key that is small but multiplies.
     """
     left, right, tile = tile_sides(left, right, key, ids, rows_per_tile)
     return spread_by(left, tile).join(spread_by(right, tile).hint("merge"), tile).drop(*tile[1:])

@@ -133,7 +133,7 @@ def orphan_report(datasets: Sequence[Dataset]) -> DataFrame:
 
 
 def label_domain(pairs: DataFrame) -> DataFrame:
-    """The distinct texts of a ``label`` column, judged; ``warning`` unless they hold exactly two integers."""
+    """The distinct texts of a ``label`` column and their status; ``warning`` unless they hold two integers."""
     counts = pairs.groupBy(or_empty("label").alias("label_text")).agg(F.count("*").alias("n_records"))
     number = parse_integer("label_text")
     status = F.when(F.col("label_text").isin("0", "1"), "ok").when(number.isNotNull(), "unexpected")

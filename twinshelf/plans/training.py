@@ -30,7 +30,7 @@ class Scorer(Protocol):
 
 @dataclass(frozen=True)
 class Contest:
-    """Classifiers judged on the same held-out pairs.
+    """Classifiers compared on the same held-out pairs.
 
     ``scored`` has the valid and test pairs with a probability column named after each classifier, and ``results``
     each classifier's threshold and test metrics.

@@ -2,3 +2,23 @@
 
 A module named ``*_sql`` states the same results in DuckDB SQL, which the tests compare them with.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+MODULES = "ingest exploration diagnosis cleansing features analysis evaluation modelling linking streams".split()
+
+
+def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by name: the public functions of this package's query modules."""
+    modules = [import_module(f"{__name__}.{name}") for name in MODULES]
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if getattr(query, "__module__", None) == module.__name__ and not name.startswith("_")
+    }
