@@ -49,6 +49,13 @@ def dot(a: Column | str, b: Column | str) -> Column:
     return array_sum(F.zip_with(a, b, lambda x, y: x * y))
 
 
+def unit_length(vector: Column) -> Column:
+    """An array of doubles scaled to length 1; a zero vector stays zero."""
+    # Named inside the lambda, the length would be computed anew for every element.
+    lengths = F.array_repeat(F.sqrt(dot(vector, vector)), F.array_size(vector))
+    return F.zip_with(vector, lengths, lambda value, length: F.when(length > 0, value / length).otherwise(value))
+
+
 def weighted_sum(weights: Mapping[str, float]) -> Column:
     """The sum of the named columns, each times its weight."""
     return F.expr(" + ".join(f"`{name}` * double('{float(weight)!r}')" for name, weight in weights.items()))

@@ -14,7 +14,7 @@ from twinshelf.functions.text import text_key, words
 from twinshelf.kernels.sets import minhash_bands
 from twinshelf.linking.records import PAIR_IDS, keys_that_meet, one_side, record_titles
 from twinshelf.operators.frames import named
-from twinshelf.operators.joins import ROWS_PER_TILE, tiled_join
+from twinshelf.operators.joins import ROWS_PER_TILE, as_lookup, tiled_join
 from twinshelf.operators.sampling import SEED
 from twinshelf.sources.workspace import materialize
 
@@ -94,7 +94,7 @@ def _shareable_words_by_rarity(sets: DataFrame) -> DataFrame:
     members = sets.selectExpr(*_SET, "explode(words) AS word")
     meetings = members.groupBy("word").agg(F.expr("double(count_if(side = 'a')) * count_if(side = 'b') AS meetings"))
     return (
-        members.join(materialize(meetings.where("meetings > 0")), "word")
+        members.join(as_lookup(materialize(meetings.where("meetings > 0"))), "word")
         .groupBy(*_SET)
         .agg(F.expr("sort_array(collect_list(struct(meetings, word))).word AS words"))
     )

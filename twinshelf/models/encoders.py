@@ -22,11 +22,11 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinshelf.functions.similarity import clamp_cosine, dot
+from twinshelf.functions.similarity import clamp_cosine, dot, unit_length
 from twinshelf.functions.text import or_empty, text_key, words
 from twinshelf.kernels.matrices import row_dots, to_lists, to_matrix, unit_rows
 from twinshelf.kernels.words import sum_word_vectors
-from twinshelf.operators.joins import MAX_BROADCAST_BYTES, fetch_if_small
+from twinshelf.operators.joins import MAX_BROADCAST_BYTES, as_lookup, fetch_if_small
 from twinshelf.operators.tfidf import texts_of
 from twinshelf.sources.workspace import materialize
 
@@ -78,13 +78,11 @@ class JoinedWordVectors(TitleEncoder):
         totals = ", ".join(f"coalesce(sum(vec[{index}]), 0D)" for index in range(self._dimensions))
         sums = (
             keyed.select("key", F.explode(words("title_norm")).alias("word"))
-            .join(self._vectors, "word", "left")
+            .join(as_lookup(self._vectors), "word", "left")
             .groupBy("key")
             .agg(F.expr("int(count(vec)) AS known_words"), F.expr(f"array({totals}) AS total"))
-            .withColumn("length", F.sqrt(dot("total", "total")))
         )
-        unit = "transform(total, value -> if(length > 0, value / length, value)) AS vector"
-        return keyed.join(sums, "key").selectExpr("title_norm", "known_words", unit)
+        return keyed.join(sums, "key").select("title_norm", "known_words", unit_length(F.col("total")).alias("vector"))
 
 
 class BroadcastWordVectors(TitleEncoder):

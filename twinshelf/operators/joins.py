@@ -45,6 +45,14 @@ def will_be_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def as_lookup(table: DataFrame) -> DataFrame:
+    """A stored table to join exploded rows with: broadcast if it is small, else shuffled.
+
+    Spark doesn't know that exploding multiplies rows, and left to itself might broadcast those.
+    """
+    return table.hint("broadcast" if will_be_broadcast(table) else "merge")
+
+
 def distinct_keys(rows: DataFrame, column: str, name: str) -> DataFrame:
     """The distinct values of a column, under a new name, as the lookup side of a skewed join.
 

@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinshelf.functions.similarity import clamp_cosine, sparse_dot
+from twinshelf.functions.similarity import clamp_cosine, sparse_dot, unit_length
 from twinshelf.functions.text import long_words, or_empty, text_key, with_neighbour_pairs
 from twinshelf.operators.frames import named
+from twinshelf.operators.joins import as_lookup
 from twinshelf.sources.workspace import materialize
 
 MIN_DOCUMENTS = 2
@@ -54,15 +55,9 @@ def text_vectors(rows: DataFrame, columns: Sequence[str], vocabulary: DataFrame)
     common, which makes sums over them repeatable and is the order that a similarity search needs.
     """
     texts = texts_of(rows, columns).groupBy(text_key("text").alias("key")).agg(F.any_value("text").alias("text"))
-    return (
-        _raw_weights(texts, "key", vocabulary)
-        .groupBy("key")
-        .agg(
-            F.expr("sort_array(collect_list(struct(doc_count, xxhash64(term) AS term, weight))) AS entries"),
-        )
-        .selectExpr("*", "sqrt(aggregate(entries.weight, 0D, (total, weight) -> total + weight * weight)) AS length")
-        .selectExpr("key", "map_from_arrays(entries.term, transform(entries.weight, raw -> raw / length)) AS weights")
-    )
+    entries = F.expr("sort_array(collect_list(struct(doc_count, xxhash64(term) AS term, weight))) AS entries")
+    weights = F.map_from_arrays("entries.term", unit_length(F.col("entries.weight")))
+    return _raw_weights(texts, "key", vocabulary).groupBy("key").agg(entries).select("key", weights.alias("weights"))
 
 
 def add_cosine(
@@ -87,6 +82,6 @@ def _raw_weights(texts: DataFrame, text_id: str, vocabulary: DataFrame) -> DataF
         .select(text_id, F.explode(with_neighbour_pairs("words")).alias("term"))
         .groupBy(text_id, "term")
         .agg(F.expr("int(count(*)) AS term_count"))
-        .join(vocabulary, "term")
+        .join(as_lookup(vocabulary), "term")
         .selectExpr(text_id, "term", "doc_count", "term_count", "(1 + ln(term_count)) * idf AS weight")
     )

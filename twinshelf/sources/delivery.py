@@ -20,11 +20,12 @@ CATALOG_FILES = {"tableA.csv": "a", "tableB.csv": "b"}
 PAIR_FILES = {"train.csv": "train", "valid.csv": "valid", "test.csv": "test"}
 HEADER_SIDES = {"table1": "a", "table2": "b"}
 
-# The inside of a quoted field, and any whole field. Spark's parser repairs broken quoting without a word.
+# The inside of a quoted field, and any whole field. Records are checked against these before they are parsed,
+# because Spark's parser repairs broken quoting without a word.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 FIELD = rf'(?:"{QUOTED_TEXT}"|[^",\r\n]*+)'
 
-_CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "columnNameOfCorruptRecord": "_misfit"}
+_CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 @dataclass(frozen=True)
@@ -81,22 +82,21 @@ def parse_pairs(records: DataFrame, layout: Layout, strict: bool = False) -> Par
 
 def _parse(records: DataFrame, header: Sequence[str], files: Mapping[str, str], origin: str) -> DataFrame:
     names = [_column_name(title) for title in header]
-    schema = StructType([StructField(name, StringType()) for name in (*names, "_misfit")])
+    schema = StructType([StructField(name, StringType()) for name in names])
     text = F.col("raw_text")
-    reason = F.when(~text.rlike(rf"^{FIELD}(?:,{FIELD})*+\z"), "broken quoting").when(
-        F.isnotnull("fields._misfit"), f"not {len(names)} fields"
-    )
+    fits = text.rlike(rf"^{FIELD}(?:,{FIELD}){{{len(names) - 1}}}\z")
+    flaw = F.when(text.rlike(rf"^{FIELD}(?:,{FIELD})*+\z"), f"not {len(names)} fields").otherwise("broken quoting")
     return (
         records.where(F.col("file_name").isin(*files) & ~text.isin("", ",".join(header)))
         # As a generator, the parser runs once per record; as an expression it would be copied into later filters.
-        .withColumn("fields", F.explode(F.array(F.from_csv(text, schema.toDDL(), _CSV_OPTIONS))))
+        .withColumn("fields", F.explode(F.array(F.from_csv(F.when(fits, text), schema.toDDL(), _CSV_OPTIONS))))
         .select(
             "line_no",
             _lookup(files, "file_name").alias(origin),
             *[null_if_missing(f"fields.`{name}`").alias(name) for name in names],
             "file_name",
             "raw_text",
-            reason.alias("reason"),
+            F.when(F.isnull("fields"), flaw).alias("reason"),
         )
     )
 
