@@ -187,6 +187,12 @@ def test_transfer_uses_only_the_source_dataset(spark, small):
         assert [row["test_pairs"], row["roc_auc"], row["pr_auc"]] == pytest.approx([len(test), *areas], abs=2e-3)
 
 
+def test_a_dataset_without_training_pairs_transfers_nothing(spark, barren):
+    results = modelling.cross_dataset_transfer(spark, barren).where("tested_on = 'appliance'").collect()
+    found = {row.trained_on: (row.test_pairs, row.pr_auc) for row in results}
+    assert found == {"retail": (1, 1.0), "software": (1, None), "appliance": (1, None)}
+
+
 def test_requests_are_scored_once_and_like_the_training_pairs(spark, awkward):
     scored = frame(modelling.score_new_pairs(spark, awkward)).set_index("request_id")
     requests = sql_rows(awkward, "SELECT DISTINCT request_id FROM pair_requests")

@@ -128,8 +128,9 @@ def _outcomes() -> list[Column]:
 
 
 def _areas() -> list[Column]:
-    outranked = "sum(non_matches * (running_matches - matches / 2))"
-    precisions = "sum(matches * try_divide(running_matches, running_matches + running_non_matches))"
+    scored = "FILTER (WHERE score IS NOT NULL)"
+    outranked = f"sum(non_matches * (running_matches - matches / 2)) {scored}"
+    precisions = f"sum(matches * try_divide(running_matches, running_matches + running_non_matches)) {scored}"
     return [
         F.expr(f"try_divide({outranked}, double(sum(matches)) * sum(non_matches)) AS roc_auc"),
         F.expr(f"try_divide({precisions}, sum(matches)) AS pr_auc"),
