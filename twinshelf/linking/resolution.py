@@ -4,52 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinshelf.kernels.sets import lowest_connected
 from twinshelf.operators.frames import union_all
+from twinshelf.operators.graphs import EDGES_PER_TASK, connected_components
 from twinshelf.operators.ordering import top_per_key
-from twinshelf.operators.sampling import shuffled
 from twinshelf.sources.workspace import materialize, materialize_counted
 
-EDGES_PER_TASK = 500_000
-
 _NODES = ("'a' || a_id AS u", "'b' || b_id AS v")
 # A parallel step that leaves more than this share of the candidates has run into long chains.
 _STALLED_SHARE = 0.8
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK, level: int = 0) -> DataFrame:
-    """Each ``node`` of a stored table of edges (``u``, ``v``; strings) with a label of its ``component``.
-
-    Every node merges into the neighbour, or itself, that hashes lowest. That shrinks any graph by a constant
-    factor on average, chains and stars alike, so the number of levels grows with the logarithm of its size.
-    A remainder of at most ``edges_per_task`` edges is finished in one task.
-    """
-    choice = F.when(shuffled(["u"], level) < shuffled(["v"], level), F.col("u")).otherwise(F.col("v"))
-    leaders = materialize(
-        edges.select(F.explode(F.array("u", "v")).alias("node"), choice.alias("choice"))
-        .groupBy("node")
-        .agg(F.min_by("choice", shuffled(["choice"], level)).alias("leader"))
-    )
-    merged, remaining = materialize_counted(
-        edges.join(leaders.toDF("u", "u_leader"), "u")
-        .join(leaders.toDF("v", "v_leader"), "v")
-        .where("u_leader != v_leader")
-        .selectExpr("least(u_leader, v_leader) AS u", "greatest(u_leader, v_leader) AS v")
-        .distinct()
-    )
-    if remaining <= edges_per_task:
-        above = _label_in_one_task(merged)
-    else:
-        above = connected_components(merged, edges_per_task, level + 1)
-    labelled = leaders.join(above.toDF("leader", "component"), "leader", "left")
-    return materialize(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
-
-
 def match_clusters(matches: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each linked record (``side``, ``id``) with its cluster's smallest ``a_id`` and its size on both sides."""
     links = materialize(matches.select("a_id", "b_id").dropna().distinct())
@@ -90,16 +58,6 @@ def one_to_one_links(
     return union_all(taken).withColumnRenamed("score", score)
 
 
-def _label_in_one_task(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if parts := list(batches):
-            ends = pa.concat_arrays([part[end] for end in ("u", "v") for part in parts]).dictionary_encode()
-            roots = lowest_connected(*np.asarray(ends.indices).reshape(2, -1), len(ends.dictionary))
-            yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(roots)})
-
-    return edges.coalesce(1).mapInArrow(label, "node string, component string")
-
-
 def _mutual_best(pairs: DataFrame) -> DataFrame:
     best = F.expr("min(struct(-score AS rank, a_id, b_id, score)) AS best")
     choices = pairs.groupBy("a_id").agg(best).select("best").union(pairs.groupBy("b_id").agg(best).select("best"))

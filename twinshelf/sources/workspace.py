@@ -7,9 +7,10 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -48,12 +49,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that the block materializes when it ends, and not only when the application does."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that the block materializes when it ends, and not only when the application does.
+
+    The block gets a function with which to materialize a result that is to outlast it.
+    """
     made: list[str] = []
+    outside = copy_context()
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield partial(outside.run, materialize)
     finally:
         _made_in_scope.reset(token)
         for path in made:
