@@ -1,0 +1,48 @@
+"""Comparing two sides of a group block by block, so that a group of any size is spread over many tasks."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from twinshelf.operators.frames import named
+from twinshelf.operators.joins import spread_by
+
+
+def compare_in_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    group: Sequence[str],
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """What ``compare`` returns for every block of left rows with every block of right rows of the same group.
+
+    Both sides have the ``group`` columns, an id ``node``, and their group's numbers of blocks: ``left_blocks`` and
+    ``right_blocks``. Any two rows meet exactly once. Blocks are never empty and come sorted by ``node``, so a
+    task that is run again computes the same.
+    """
+    tile = [*group, "left_block", "right_block"]
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+    def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
+        blocks = {
+            own: F.pmod(F.xxhash64(F.lit(own), "node"), F.col(f"{own}s")),
+            other: F.explode(F.sequence(F.lit(0), F.col(f"{other}s").cast("bigint") - 1)),
+        }
+        # Fresh aliases let Spark tell the two sides apart where they come from the same table.
+        columns = {name: F.col(name) for name in rows.columns if name not in ("left_blocks", "right_blocks")} | blocks
+        return spread_by(rows.select(*named(**columns)), tile)
+
+    def run(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
+        if not left_rows.num_rows or not right_rows.num_rows:
+            return nothing
+        return compare(left_rows.sort_by("node"), right_rows.sort_by("node")).cast(nothing.schema)
+
+    sides = deal(left, "left_block", "right_block"), deal(right, "right_block", "left_block")
+    return sides[0].groupBy(*tile).cogroup(sides[1].groupBy(*tile)).applyInArrow(run, schema)
