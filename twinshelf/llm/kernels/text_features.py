@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -10,11 +11,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from twinshelf.llm.kernels.arrays import (
-    SLICE_BYTES,
+    as_binaries,
     bounds_of,
     distinct,
     distinct_per_row,
     from_texts,
+    ranges,
     row_numbers,
     row_sums,
 )
@@ -32,6 +34,7 @@ def _kind_of(character: str) -> int:
 
 # Bytes beyond ASCII count as small letters, so that no script is taken for noise.
 _KINDS = bytes(_kind_of(chr(byte)) if byte < 0x80 else _LOWER for byte in range(256))
+_SIGNS_AS_BLANKS = bytes(byte if kind in (_LOWER, _UPPER, _DIGIT) else 0x20 for byte, kind in enumerate(_KINDS))
 
 
 class Measurements(NamedTuple):
@@ -52,27 +55,34 @@ class Measurements(NamedTuple):
 def character_ngrams(
     texts: pa.Array, sizes: Sequence[int], bits: int, wanted: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hash buckets of each lower-cased text's n-grams, ascending, and their bounds.
+    """The distinct hash buckets of each text's n-grams, ascending, and their bounds.
 
-    Texts get a blank at either end. ``wanted`` tells for each bucket whether to report it.
+    N-grams lie within a lower-cased word that has a blank at either end, and the whole word is one too. ASCII signs
+    separate words. ``wanted`` tells for each bucket whether to report it.
     """
-    padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts).cast(pa.string()), " ", "")
-    characters = np.frombuffer(from_texts(padded)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
-    owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.asarray(pc.utf8_length(padded)))
-    found = [np.empty(0, np.int64)]
-    for start in range(0, len(characters), SLICE_BYTES):
-        block = slice(start, start + SLICE_BYTES + max(sizes) - 1)
-        codes, rows = np.maximum(characters[block], ord(" ")).astype(np.uint64), owners[block]
-        hashes = np.zeros(len(codes) + 1, np.uint64)
-        for size in range(1, min(max(sizes), len(codes)) + 1):
-            hashes = (hashes[:-1] ^ codes[size - 1 :]) * GOLDEN
-            if size in sizes:
-                buckets = (hashes >> (64 - bits)).view(np.int64)
-                counts = rows[: len(buckets)] == rows[size - 1 :]
-                at = np.flatnonzero(counts if wanted is None else counts & wanted[buckets])
-                found.append(distinct(np.left_shift(rows[at], bits, dtype=np.int64) | buckets[at]))
+    data, bounds = from_texts(pc.utf8_lower(texts))
+    data = np.frombuffer(data.tobytes().translate(_SIGNS_AS_BLANKS), np.uint8)
+    starts, ends, word_bounds = words(data, bounds)
+    coded = pa.array(hash_ranges(data, starts, ends)).dictionary_encode()
+    numbers = np.asarray(coded.indices)
+    example = np.empty(len(coded.dictionary), np.int64)
+    example[numbers] = np.arange(len(numbers))
+    lengths = (ends - starts)[example]
+    spellings = as_binaries(data[ranges(starts[example], lengths)], bounds_of(lengths)).cast(pa.string())
+
+    found, whole_words = [], (np.arange(len(example)), np.asarray(coded.dictionary))
+    for owners, hashes in itertools.chain([whole_words], _ngrams(spellings, sizes)):
+        buckets = (hashes >> (64 - bits)).view(np.int64)
+        keys = owners << bits | buckets
+        found.append(keys if wanted is None else keys.compress(wanted[buckets]))
     keys = distinct(np.concatenate(found))
-    return keys & ((1 << bits) - 1), np.searchsorted(keys, np.arange(len(texts) + 1) << bits)
+    key_bounds = bounds_of(np.bincount(keys >> bits, minlength=len(example)))
+
+    held, _, held_bounds = distinct_per_row(numbers, word_bounds)
+    counts = np.diff(key_bounds)[held]
+    buckets = (keys & ((1 << bits) - 1)).astype(np.int32)[ranges(key_bounds[held], counts)]
+    buckets, _, bucket_bounds = distinct_per_row(buckets, bounds_of(counts)[held_bounds])
+    return buckets, bucket_bounds
 
 
 def word_features(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,6 +121,19 @@ def measure(texts: pa.Array) -> Measurements:
     )
 
 
+def _ngrams(spellings: pa.Array, sizes: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size, the word and the hash of every n-gram of some words that get a blank at either end."""
+    padded = pc.binary_join_element_wise(" ", spellings, " ", "")
+    codes = np.frombuffer(from_texts(padded)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
+    owners = np.repeat(np.arange(len(spellings)), np.asarray(pc.utf8_length(padded)))
+    hashes = np.zeros(len(codes) + 1, np.uint64)
+    for size in range(1, min(max(sizes), len(codes)) + 1):
+        hashes = (hashes[:-1] ^ codes[size - 1 :]) * GOLDEN
+        if size in sizes:
+            inside = np.flatnonzero(owners[: len(hashes)] == owners[size - 1 :])
+            yield owners[inside], hashes[inside]
+
+
 class _Words:
     def __init__(self, texts: pa.Array) -> None:
         data, self.byte_bounds = from_texts(texts)

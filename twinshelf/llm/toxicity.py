@@ -21,11 +21,14 @@ from twinshelf.llm.linear import fit_logistic, sigmoid
 from twinshelf.llm.rows import chance, working_space
 from twinshelf.sources.workspace import materialize, materialize_counted
 
-NGRAM_SIZES = (3, 4, 5)
-HASH_BITS = 22
+NGRAM_SIZES = range(3, 9)
+HASH_BITS = 24
 
-# An n-gram is used only if a likelihood-ratio test of its link with the label reaches this, which is p = 0.001.
-_MIN_EVIDENCE = 10.83
+# An n-gram is used only if so many toxic examples hold it, and a likelihood-ratio test of its link with the label
+# reaches the value for p = 0.0001.
+_MIN_TOXIC_EXAMPLES, _MIN_EVIDENCE = 3, 15.14
+# Each distinct word of a slice is cut into n-grams once, so larger slices are less work.
+_SLICE_BYTES = 512 * 1024
 
 
 @dataclass(frozen=True)
@@ -49,11 +52,11 @@ class ToxicityModel:
             scores = sigmoid(self.intercept + row_sums(self.weights[features], bounds, np.float64))
             return [scores, (scores >= threshold).astype(np.int32)]
 
-        return derive(docs, readable_text(), compute, "score double, predicted int", keep)
+        return derive(docs, readable_text(), compute, "score double, predicted int", keep, _SLICE_BYTES)
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_ngrams: int = 4_096, penalty: float = 1.0
+    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_ngrams: int = 8_192, penalty: float = 0.5
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
@@ -90,8 +93,7 @@ class _Finder:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self.wanted is None:
-            self.wanted = np.zeros(1 << HASH_BITS, bool)
-            self.wanted[self.buckets] = True
+            self.wanted = _as_table(self.buckets)
         found, bounds = character_ngrams(texts, NGRAM_SIZES, HASH_BITS, self.wanted)
         return np.searchsorted(self.buckets, found), bounds
 
@@ -105,27 +107,36 @@ def _log_count_ratios(examples: DataFrame, max_ngrams: int) -> tuple[np.ndarray,
     pooled = _log_likelihood(toxic + clean, n_toxic + n_clean)
     evidence = 2 * (_log_likelihood(toxic, n_toxic) + _log_likelihood(clean, n_clean) - pooled)
     prior = 1 / (n_toxic + n_clean)
-    rated = _document_counts(examples).select(
-        "bucket", evidence.alias("evidence"), F.log((toxic / n_toxic + prior) / (clean / n_clean + prior)).alias("ratio")
-    )
+    ratio = F.log((toxic / n_toxic + prior) / (clean / n_clean + prior))
+
+    in_toxic = materialize(_holders(examples.where("positive = 1"), "toxic").where(toxic >= _MIN_TOXIC_EXAMPLES))
+    # There are no more candidates than hash buckets, whatever the examples.
+    candidates = np.sort(in_toxic.select("bucket").toArrow()["bucket"])
+    counts = in_toxic.join(_holders(examples.where("positive = 0"), "clean", candidates), "bucket", "left").fillna(0)
+    rated = counts.select("bucket", evidence.alias("evidence"), ratio.alias("ratio"))
     telling = rated.where(f"ratio > 0 AND evidence >= {_MIN_EVIDENCE}").orderBy(F.desc("evidence"), "bucket")
     chosen = telling.limit(max_ngrams).toArrow().sort_by("bucket")
     return np.asarray(chosen["bucket"]), np.asarray(chosen["ratio"])
 
 
-def _document_counts(examples: DataFrame) -> DataFrame:
-    """How many ``toxic`` and ``clean`` examples hold each ``bucket``. A task sends one row per bucket."""
+def _holders(examples: DataFrame, name: str, among: np.ndarray | None = None) -> DataFrame:
+    """How many examples hold each ``bucket``, or each of some. A task sends one row per bucket."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 << HASH_BITS, np.int32)
-        for part in slices(batches, "text"):
-            buckets, bounds = character_ngrams(part["text"], NGRAM_SIZES, HASH_BITS)
-            np.add.at(counts, 2 * buckets + np.repeat(np.asarray(part["positive"]), np.diff(bounds)), np.int32(1))
-        seen = np.flatnonzero(counts.view(np.int64))
-        yield pa.record_batch({"bucket": seen, "clean": counts[2 * seen], "toxic": counts[2 * seen + 1]})
-
-    partial = examples.mapInArrow(count, "bucket bigint, clean int, toxic int")
-    return partial.groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        counts, wanted = np.zeros(1 << HASH_BITS, np.int32), None if among is None else _as_table(among)
+        for part in slices(batches, "text", _SLICE_BYTES):
+            np.add.at(counts, character_ngrams(part["text"], NGRAM_SIZES, HASH_BITS, wanted)[0], np.int32(1))
+        seen = np.flatnonzero(counts > 0)
+        yield pa.record_batch({"bucket": seen.astype(np.int32), name: counts[seen]})
+
+    partial = examples.select("text").mapInArrow(count, f"bucket int, {name} int")
+    return partial.groupBy("bucket").agg(F.sum(name).alias(name))
+
+
+def _as_table(buckets: np.ndarray) -> np.ndarray:
+    table = np.zeros(1 << HASH_BITS, bool)
+    table[buckets] = True
+    return table
 
 
 def _log_likelihood(hits: Column, trials: int) -> Column:
