@@ -13,6 +13,11 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
+def vectors_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The column ``vector`` as a matrix of doubles."""
+    return to_matrix(rows["vector"]).astype(np.float64)
+
+
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
@@ -41,3 +46,19 @@ def top_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and column indexes of each row's ``k`` highest scores, or of all if there are fewer."""
     k = min(k, scores.shape[1])
     return np.repeat(np.arange(len(scores)), k), np.argpartition(scores, -k, axis=1)[:, -k:].ravel()
+
+
+def all_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The squared distance of every row of ``a`` from every row of ``b``."""
+    a, b = a.astype(np.float64), b.astype(np.float64)
+    return np.einsum("ij,ij->i", a, a)[:, None] - 2 * a @ b.T + np.einsum("ij,ij->i", b, b)
+
+
+def k_means(points: np.ndarray, count: int, steps: int = 8) -> np.ndarray:
+    """Up to ``count`` centres. One that attracts no point stays where it is."""
+    centres = points[np.random.default_rng(len(points)).permutation(len(points))[:count]].astype(np.float64)
+    for _ in range(steps):
+        members = all_distances(points, centres).argmin(axis=1) == np.arange(len(centres))[:, None]
+        used = members.any(axis=1)
+        centres[used] = members[used].astype(np.float64) @ points / members[used].sum(axis=1, keepdims=True)
+    return centres
