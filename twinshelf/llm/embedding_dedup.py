@@ -21,22 +21,17 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinshelf.functions.similarity import dot, unit_length
+from twinshelf.kernels.matrices import vectors_of
 from twinshelf.kernels.sets import lowest_connected
-from twinshelf.llm.cells import fit_levels, nearest_cells
-from twinshelf.llm.graph_index import (
-    GraphSettings,
-    Shard,
-    build_graphs,
-    collapse_copies,
-    is_usable,
-    search_graphs,
-    vectors_of,
-)
+from twinshelf.llm.graph_index import GraphSettings, Shard, build_graphs, collapse_copies, is_usable, search_graphs
 from twinshelf.llm.kernels.arrays import slices
 from twinshelf.llm.kernels.proximity_graph import SEARCHES_AT_ONCE, range_search
-from twinshelf.llm.rows import chance, one_row_per_id, working_space
-from twinshelf.llm.tiles import compare_in_tiles
+from twinshelf.llm.rows import one_row_per_id, working_space
+from twinshelf.operators.cells import fit_levels, nearest_cells
 from twinshelf.operators.graphs import smallest_connected
+from twinshelf.operators.sampling import chance
+from twinshelf.operators.tiles import compare_in_tiles
 from twinshelf.sources.workspace import materialize
 
 _ROWS_PER_BLOCK = 2_000
@@ -74,9 +69,9 @@ def near_duplicate_vectors(
     with working_space(embeddings.sparkSession) as keep:
         rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"), "label")
         rows = one_row_per_id(rows, "vec_id", "embedding")
-        comparable = rows.where(is_usable("embedding") & F.col("label").isNotNull()).select(
-            "vec_id", F.xxhash64("label", F.size("embedding")).alias("cell"), _unit(F.col("embedding")).alias("vector")
-        )
+        cell = F.xxhash64("label", F.size("embedding"))
+        comparable = rows.where(is_usable("embedding") & F.col("label").isNotNull())
+        comparable = comparable.select("vec_id", cell.alias("cell"), unit_length(F.col("embedding")).alias("vector"))
         points, members = collapse_copies(materialize(comparable))
         labelled, recall = _find_components(points, min_cosine, settings)
         nodes = materialize(_count_links(labelled, min_cosine))
@@ -162,10 +157,10 @@ def _count_links(labelled: DataFrame, min_cosine: float) -> DataFrame:
     shared = materialize(labelled.where("node != component").select("component").distinct())
     several = labelled.join(shared, "component")
     mean = vector_to_array(Summarizer.mean(array_to_vector("vector")))
-    centres = materialize(several.groupBy("component").agg(mean.alias("centre")).withColumn("centre", _unit(F.col("centre"))))
-    central = F.coalesce(_dot(F.col("vector"), F.col("centre")) > sqrt((1 + min_cosine) / 2) + 1e-9, F.col("centre").isNull())
-    placed = labelled.join(centres, "component", "left").select("component", "node", "copies", "vector", central.alias("central"))
-    placed = materialize(placed)
+    means = several.groupBy("component").agg(mean.alias("centre"))
+    centres = materialize(means.withColumn("centre", unit_length(F.col("centre"))))
+    central = F.coalesce(dot("vector", "centre") > sqrt((1 + min_cosine) / 2) + 1e-9, F.lit(True))
+    placed = materialize(labelled.join(centres, "component", "left").withColumn("central", central).drop("centre"))
     totals = placed.groupBy("component").agg(
         F.expr("sum(if(central, copies, 0)) AS central_rows"),
         F.expr(f"ceil(count_if(NOT central) / {_ROWS_PER_BLOCK}) AS left_blocks"),
@@ -187,13 +182,3 @@ def _count_links(labelled: DataFrame, min_cosine: float) -> DataFrame:
     return members.join(compared.groupBy("node").agg(F.sum("rows").alias("rows")), "node", "left").selectExpr(
         "node", "component", "if(central, central_rows, 0) + coalesce(rows, 0) - 1 AS n_links"
     )
-
-
-def _dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, product: total + product)
-
-
-def _unit(vector: Column) -> Column:
-    """The vector scaled to length 1; all nulls if it has no length."""
-    lengths = F.array_repeat(F.sqrt(_dot(vector, vector)), F.size(vector))
-    return F.zip_with(vector, lengths, lambda component, length: F.try_divide(component, length))

@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinshelf.kernels.matrices import to_matrix
+from twinshelf.kernels.matrices import vectors_of
 from twinshelf.llm.kernels import proximity_graph
 from twinshelf.llm.kernels.arrays import as_lists, bounds_of, from_lists
-from twinshelf.llm.tiles import compare_in_tiles
 from twinshelf.operators.joins import spread_by
+from twinshelf.operators.tiles import compare_in_tiles
 from twinshelf.sources.workspace import materialize
 
 QUERIES_PER_BLOCK = 8_192
@@ -67,10 +67,6 @@ def is_usable(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def vectors_of(rows: pa.Table) -> np.ndarray:
-    return to_matrix(rows["vector"]).astype(np.float64)
-
-
 def collapse_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """From rows (``vec_id``, ``cell``, ``vector``), the distinct points with their ``copies``, and each row's ``node``.
 

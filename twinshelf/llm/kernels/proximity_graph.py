@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from twinshelf.kernels.matrices import all_distances, k_means
 from twinshelf.llm.kernels.arrays import distinct, runs
 
 SEARCHES_AT_ONCE = 256
@@ -127,26 +128,11 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
     return -np.sort(-np.where(taken, candidates, -1), axis=1)[:, :degree]
 
 
-def k_means(points: np.ndarray, count: int, steps: int = 8) -> np.ndarray:
-    """Up to ``count`` centres. One that attracts no point stays where it is."""
-    centres = points[np.random.default_rng(len(points)).permutation(len(points))[:count]].astype(np.float64)
-    for _ in range(steps):
-        members = all_distances(points, centres).argmin(axis=1) == np.arange(len(centres))[:, None]
-        used = members.any(axis=1)
-        centres[used] = members[used].astype(np.float64) @ points / members[used].sum(axis=1, keepdims=True)
-    return centres
-
-
 def medoids(points: np.ndarray, count: int) -> np.ndarray:
     """The points nearest to the centres of up to ``count`` clusters."""
     return distinct(all_distances(points, k_means(points, count)).argmin(axis=0)).astype(np.int32)
 
 
-def all_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    a, b = a.astype(np.float64), b.astype(np.float64)
-    return np.einsum("ij,ij->i", a, a)[:, None] - 2 * a @ b.T + np.einsum("ij,ij->i", b, b)
-
-
 def pair_distances(a: np.ndarray, a_rows: np.ndarray, b: np.ndarray, b_rows: np.ndarray) -> np.ndarray:
     distances = np.empty(len(a_rows), a.dtype)
     for start in range(0, len(a_rows), _PAIRS_AT_ONCE):

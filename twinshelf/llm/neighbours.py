@@ -9,16 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinshelf.kernels.matrices import row_dots
-from twinshelf.llm.graph_index import (
-    GraphSettings,
-    Shard,
-    build_graphs,
-    collapse_copies,
-    is_usable,
-    search_graphs,
-    vectors_of,
-)
+from twinshelf.kernels.matrices import row_dots, vectors_of
+from twinshelf.llm.graph_index import GraphSettings, Shard, build_graphs, collapse_copies, is_usable, search_graphs
 from twinshelf.llm.kernels import proximity_graph
 from twinshelf.llm.rows import one_row_per_id, working_space
 from twinshelf.operators.ordering import top_per_key

@@ -48,11 +48,6 @@ def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     return identified.join(repeated, key, "left_anti").select(*columns).union(firsts)
 
 
-def chance(*ids: Column | str, seed: int = SEED) -> Column:
-    """A number from 0 up to 1 that looks random and depends only on the ids and the seed."""
-    return F.shiftrightunsigned(shuffled(ids, seed), 11) / float(1 << 53)
-
-
 def shuffled_offsets(rows: DataFrame, group: str, key: str, amount: Column, seed: int = SEED) -> DataFrame:
     """Add ``offset``: the sum of ``amount`` over the rows that precede each in a seeded random order of its group.
 
