@@ -27,15 +27,27 @@ class Runs(NamedTuple):
     occurrences: np.ndarray
 
 
-def anchored_runs(data: np.ndarray, bounds: np.ndarray, window: int, width: int) -> Iterator[Runs]:
+def substring_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` bytes from each position on."""
+    return mix(slide(data.astype(np.uint64), width, chain))
+
+
+def anchored_runs(
+    data: np.ndarray, bounds: np.ndarray, window: int, width: int, avoided: np.ndarray | None = None
+) -> Iterator[Runs]:
     """Every window of ``window`` bytes of every text, in runs. Its anchor is its lowest hash of ``width`` bytes.
 
+    A hash among the sorted ``avoided`` ones is taken only by a window that has no other.
+
     Several texts together have at most ``SLICE_BYTES``. A longer one comes alone and is taken in blocks of that
     size, so the runs of a text never depend on its neighbours.
     """
     for base in range(0, len(data) - window + 1, SLICE_BYTES):
-        hashes = mix(slide(data[base : base + SLICE_BYTES + window - 1].astype(np.uint64), width, chain))
-        lowest = slide(hashes & ~_PLACE | np.arange(len(hashes), dtype=np.uint64), window - width + 1, np.minimum)
+        ranks = hashes = substring_hashes(data[base : base + SLICE_BYTES + window - 1], width)
+        if avoided is not None and len(avoided):
+            is_avoided = avoided.take(np.searchsorted(avoided, hashes), mode="clip") == hashes
+            ranks = is_avoided.astype(np.uint64) << 63 | hashes >> 1
+        lowest = slide(ranks & ~_PLACE | np.arange(len(ranks), dtype=np.uint64), window - width + 1, np.minimum)
         edges = runs(lowest, np.clip(np.concatenate([bounds, bounds - window + 1]) - base, 0, len(lowest))) + base
         rows = np.searchsorted(bounds, edges[:-1], "right") - 1
         inside = np.flatnonzero(edges[:-1] + window <= bounds[rows + 1])

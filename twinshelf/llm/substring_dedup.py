@@ -6,7 +6,8 @@ lose no match. Neighbouring windows mostly share their anchor and travel togethe
 
 1. Windows whose anchor occurs once in the corpus are fresh, and their text goes nowhere.
 2. Of equal pieces only the earliest travels on, so a passage with any number of copies is no hot key.
-3. Pieces of an anchor that has too many for one shard are cut again by longer anchors, at last by whole windows.
+3. Pieces of an anchor that has too many for one shard are cut again by anchors that avoid their common substrings,
+   and if that is not enough by whole windows.
 4. Each shard's suffix array and common prefixes put equal windows side by side; the earliest is fresh.
 
 Every step reports what is fresh, never what repeats, so no step has to list the copies of anything.
@@ -21,16 +22,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinshelf.llm.kernels.anchors import anchored_runs
-from twinshelf.llm.kernels.arrays import as_binaries, bounds_of, from_texts, ranges, runs, slices
+from twinshelf.llm.batches import derive
+from twinshelf.llm.kernels.anchors import anchored_runs, substring_hashes
+from twinshelf.llm.kernels.arrays import as_binaries, as_lists, bounds_of, from_texts, ranges, runs, slices
 from twinshelf.llm.kernels.suffixes import first_occurrences
 from twinshelf.llm.rows import one_row_per_id, quoted, working_space
 from twinshelf.operators.frames import union_all
 from twinshelf.operators.joins import as_lookup, spread_by
+from twinshelf.operators.sampling import chance
 from twinshelf.sources.workspace import materialize, materialize_counted
 
 SHARD_BYTES = 512 * 1024
+# At most this many common substrings are broadcast, as hashes of eight bytes.
+MAX_AVOIDED = 1_000_000
 
+_SAMPLED_PER_CROWD = 16
 _PIECE = "anchor bigint, piece binary, doc_id bigint, start int"
 _RESULTS = ("n_bytes", "spans", "kept")
 
@@ -60,11 +66,11 @@ def remove_repeated_passages(
         F.coalesce("text", F.lit("")).cast("binary").alias("text"),
         *[quoted(name).alias(f"kept_{n}") for n, name in enumerate(kept_names)],
     )
-    widths = sorted({max(1, min_bytes // 3), max(1, 3 * min_bytes // 4), min_bytes})
+    width = max(1, min_bytes // 3)
 
     with working_space(docs.sparkSession) as store:
-        unrivalled = materialize(_per_document(_windows_with_unique_anchors(texts, min_bytes, widths[0])))
-        pieces = _shardable_pieces(_contested_text(texts, unrivalled, min_bytes), min_bytes, widths, shard_bytes)
+        unrivalled = materialize(_per_document(_windows_with_unique_anchors(texts, min_bytes, width)))
+        pieces = _shardable_pieces(_contested_text(texts, unrivalled, min_bytes), min_bytes, width, shard_bytes)
         earliest = _earliest_windows(pieces, min_bytes, shard_bytes)
         fresh = store(_per_document(unrivalled.select("doc_id", F.inline("fresh")).union(earliest)))
 
@@ -113,36 +119,65 @@ def _contested_text(texts: DataFrame, unrivalled: DataFrame, window: int) -> Dat
     return stretches.select("doc_id", F.inline(cut_out)).toDF("doc_id", "piece", "start")
 
 
-def _shardable_pieces(stretches: DataFrame, window: int, widths: Sequence[int], shard_bytes: int) -> DataFrame:
+def _shardable_pieces(stretches: DataFrame, window: int, width: int, shard_bytes: int) -> DataFrame:
     """Distinct pieces, each at its earliest place, such that no anchor has more of them than a shard holds."""
-    pieces = materialize(_distinct_pieces(stretches, window, widths[0]))
-    if len(widths) == 1:
-        return pieces
+    limit = shard_bytes // 2
+    fitting, crowded = _split_off_crowds(_distinct_pieces(stretches, window, width), limit)
+    if crowded is None:
+        return fitting
+    avoided = _common_substrings(crowded, width, limit)
+    recut, crowded = _split_off_crowds(_distinct_pieces(crowded, window, width, avoided), limit)
+    single_windows = [] if crowded is None else [_distinct_pieces(crowded, window, window)]
+    return union_all([fitting, recut, *single_windows])
+
+
+def _split_off_crowds(pieces: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The pieces whose anchor has at most ``limit`` bytes of them, and the others if there are any."""
+    pieces = materialize(pieces)
     sizes = pieces.groupBy("anchor").agg(F.sum(F.length("piece")).alias("bytes"))
-    crowded, n_crowded = materialize_counted(sizes.where(F.col("bytes") > shard_bytes // 2).select("anchor"))
-    if not n_crowded:
-        return pieces
-    finer = _shardable_pieces(pieces.join(as_lookup(crowded), "anchor", "left_semi"), window, widths[1:], shard_bytes)
-    return union_all([pieces.join(as_lookup(crowded), "anchor", "left_anti"), finer])
+    crowds, n_crowds = materialize_counted(sizes.where(F.col("bytes") > limit).select("anchor"))
+    if not n_crowds:
+        return pieces, None
+    return pieces.join(as_lookup(crowds), "anchor", "left_anti"), pieces.join(as_lookup(crowds), "anchor", "left_semi")
 
 
-def _distinct_pieces(stretches: DataFrame, window: int, width: int) -> DataFrame:
+def _common_substrings(pieces: DataFrame, width: int, limit: int) -> np.ndarray:
+    """The sorted hashes of the substrings that would draw a crowd as anchors, estimated from a sample.
+
+    They only steer pieces to shards: with any list, equal windows get equal anchors.
+    """
+
+    def hash_all(batch: pa.Array) -> list[pa.Array]:
+        data, bounds = from_texts(batch)
+        counts = np.diff(bounds) - width + 1
+        return [as_lists(substring_hashes(data, width)[ranges(bounds[:-1], counts)].view(np.int64), bounds_of(counts))]
+
+    sample = pieces.where(chance("doc_id", "start") * limit < _SAMPLED_PER_CROWD * F.length("piece"))
+    hashes = derive(sample, F.col("piece"), hash_all, "hashes array<bigint>").select(F.explode("hashes").alias("hash"))
+    common = hashes.groupBy("hash").count().where(F.col("count") >= _SAMPLED_PER_CROWD / 4)
+    commonest = common.orderBy(F.desc("count"), "hash").limit(MAX_AVOIDED).toArrow()
+    return np.sort(np.asarray(commonest["hash"]).view(np.uint64))
+
+
+def _distinct_pieces(stretches: DataFrame, window: int, width: int, avoided: np.ndarray | None = None) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "piece"):
             data, bounds = from_texts(part["piece"])
-            for found in anchored_runs(data, bounds, window, width):
+            for found in anchored_runs(data, bounds, window, width, avoided):
                 lengths = found.stop - found.start + window - 1
+                contents = data[ranges(bounds[found.row] + found.start, lengths)]
                 yield pa.record_batch(
                     {
                         "anchor": found.anchor,
-                        "piece": as_binaries(data[ranges(bounds[found.row] + found.start, lengths)], bounds_of(lengths)),
+                        "piece": as_binaries(contents, bounds_of(lengths)),
                         "doc_id": part["doc_id"].take(found.row),
                         "start": np.asarray(part["start"])[found.row] + found.start,
                     }
                 )
 
     earliest = F.min(F.struct("doc_id", "start")).alias("earliest")
-    return stretches.mapInArrow(cut, _PIECE).groupBy("anchor", "piece").agg(earliest).select("anchor", "piece", "earliest.*")
+    copies = stretches.mapInArrow(cut, _PIECE).groupBy("anchor", "piece")
+    return copies.agg(earliest).select("anchor", "piece", "earliest.*")
 
 
 def _earliest_windows(pieces: DataFrame, window: int, shard_bytes: int) -> DataFrame:
