@@ -97,6 +97,16 @@ def decode(rows: DataFrame, vocabulary: ByteBpe, keep: Sequence[str] = ("doc_id"
     return decoded.withColumn("text", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 
+def round_trip(docs: DataFrame, vocabulary: ByteBpe, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The ``ids`` of :func:`encode` and the bytes they are ``decoded`` to, in one pass and under the same rules."""
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        ids = as_lists(*vocabulary.encode(texts))
+        return [ids, tokens.decode(ids, vocabulary.token_bytes)]
+
+    return derive(docs, readable_text(), compute, "ids array<int>, decoded binary", keep, ENCODED_AT_ONCE)
+
+
 def _tokenizer_of(ranks: Mapping[bytes, int]) -> Tokenizer:
     """Ranks say only what a merge yields, so every way to spell a token from two others is a merge of its rank."""
     characters = byte_characters()

@@ -76,8 +76,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of what they decode to."""
     vocabulary = bpe.ByteBpe.from_ranks(spark, vocabulary_path("byte_bpe_50k.tiktoken"))
-    encoded = bpe.encode(Tables(spark, folder).read("documents"), vocabulary, with_offsets=False)
-    return bpe.decode(encoded, vocabulary, keep=("doc_id", "ids")).select(
+    return bpe.round_trip(Tables(spark, folder).read("documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
