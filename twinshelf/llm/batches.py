@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from twinshelf.llm.kernels.arrays import SLICE_BYTES, slices
 from twinshelf.llm.rows import quoted
+from twinshelf.operators.joins import MAX_BROADCAST_BYTES
+
+_BITS_PER_ID = 32
 
 
 def readable_text() -> Column:
@@ -40,3 +44,23 @@ def derive(
 
     inputs = rows.select(source.alias("source"), *[quoted(name).alias(f"kept_{n}") for n, name in enumerate(kept)])
     return inputs.mapInArrow(run, StructType([*(rows.schema[name] for name in kept), *computed]))
+
+
+def id_filter(ids: DataFrame) -> Callable[[pa.Array], np.ndarray]:
+    """A test, for use in tasks, of which ``xxhash64`` values may be those of a stored column of ids.
+
+    It passes all of them and a few others, so it spares an exact join most of its rows. Its bitmap stops growing at
+    the broadcast limit, and then passes more of the others.
+    """
+    n_words = min(ids.count() * _BITS_PER_ID // 64 + 1, MAX_BROADCAST_BYTES // 8)
+    bits = ids.select(F.pmod(F.xxhash64("*"), 64 * n_words).alias("bit"))
+    words = bits.groupBy(F.expr("bit DIV 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).toArrow()
+    bitmap = np.zeros(n_words, np.int64)
+    bitmap[np.asarray(words[0])] = words[1]
+    shared = ids.sparkSession.sparkContext.broadcast(bitmap)
+
+    def may_hold(hashes: pa.Array) -> np.ndarray:
+        word, bit = np.divmod(np.asarray(hashes) % (64 * n_words), 64)
+        return shared.value[word] >> bit & 1 == 1
+
+    return may_hold

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinshelf.kernels.sets import lowest_connected
-from twinshelf.llm.batches import derive
+from twinshelf.llm.batches import derive, id_filter
 from twinshelf.llm.kernels import shingles
 from twinshelf.llm.kernels.arrays import as_lists, bounds_of, from_lists, row_sums, slices
 from twinshelf.llm.kernels.hashing import mix
@@ -87,8 +87,7 @@ def near_duplicate_classes(
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id", "text").toDF("node", "text")
     with working_space(docs.sparkSession) as keep:
         membership, suspects = _survey(texts, words, scheme)
-        sets = materialize(_whole_sets(texts.join(suspects, "node", "left_semi"), words))
-        sets = materialize(sets.join(_possible_partners(sets, scheme).drop("size"), "node"))
+        sets = _whole_sets(texts, suspects, words, scheme)
         classes = _connect(sets, materialize(_circles(sets, scheme)), scheme, block_sets)
         labelled = membership.join(classes, "node", "left")
         return keep(labelled.selectExpr("doc_id", "size AS n_shingles", "coalesce(component, node) AS component_id"))
@@ -119,12 +118,21 @@ def _survey(texts: DataFrame, words: int, scheme: PartEnum) -> tuple[DataFrame,
         return membership, keep(nodes.join(_possible_partners(outlines, scheme), "node", "left_semi"))
 
 
-def _whole_sets(texts: DataFrame, words: int) -> DataFrame:
-    def build(batch: pa.Array) -> list:
-        members, bounds = shingles.shingle_sets(batch, words)
-        return [np.diff(bounds), as_lists(members, bounds)]
+def _whole_sets(texts: DataFrame, suspects: DataFrame, words: int, scheme: PartEnum) -> DataFrame:
+    """The ``shingles``, ``size`` and ``shared`` of the suspects that may have a partner when all shingles count."""
+    may_be_suspect = id_filter(suspects)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices((batch.filter(may_be_suspect(batch["hash"])) for batch in batches), "text"):
+            members, bounds = shingles.shingle_sets(part["text"], words)
+            columns = {"node": part["node"], "size": np.diff(bounds), "shingles": as_lists(members, bounds)}
+            yield pa.record_batch(columns)
 
-    return derive(texts, F.col("text"), build, "size bigint, shingles array<bigint>", ["node"])
+    with working_space(texts.sparkSession) as keep:
+        hashed = texts.withColumn("hash", F.xxhash64("node"))
+        sets = hashed.mapInArrow(build, "node bigint, size bigint, shingles array<bigint>")
+        sets = materialize(sets.join(suspects, "node", "left_semi"))
+        return keep(sets.join(_possible_partners(sets, scheme).drop("size"), "node"))
 
 
 def _possible_partners(sets: DataFrame, scheme: PartEnum) -> DataFrame:
