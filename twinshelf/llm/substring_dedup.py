@@ -78,11 +78,11 @@ def remove_repeated_passages(
     marked = marked.withColumn("stays", _uncovered_bytes(min_bytes, whole_characters))
     parts = F.transform("stays", lambda part: _bytes_of(part.start, part.stop).cast("string"))
     return marked.select(
-        *[F.col(f"kept_{n}").alias(name) for n, name in enumerate(kept_names)],
+        *[f"kept_{n}" for n in range(len(kept_names))],
         F.col("n_bytes").cast("bigint"),
-        _gaps(F.col("stays"), F.col("n_bytes")).alias("spans"),
-        F.array_join(parts, "").cast("binary").alias("kept"),
-    )
+        _gaps(F.col("stays"), F.col("n_bytes")),
+        F.array_join(parts, "").cast("binary"),
+    ).toDF(*kept_names, *_RESULTS)
 
 
 def _windows_with_unique_anchors(texts: DataFrame, window: int, width: int) -> DataFrame:
