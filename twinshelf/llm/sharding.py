@@ -43,7 +43,7 @@ def balanced_shards(
 
     A size that is null or below 1 counts as 1. Rows without an id are left out, and of rows that share one only the
     smallest counts. Links to unknown or null ids, or to the document itself, are ignored, and a repeated link weighs
-    more. Between equally popular shards a document stays, or else takes the lower. Other columns are ignored.
+    more. Between equally popular shards a document stays, or else draws lots. Other columns are ignored.
     """
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"the number of shards must be from 1 to {MAX_SHARDS}")
@@ -69,7 +69,7 @@ def _fill(nodes: DataFrame, loads: Sequence[int], seed: int) -> tuple[DataFrame,
     volume = nodes.agg(F.sum("size")).first()[0] or 0
     level = min((volume + held) / count for count, held in enumerate(accumulate(sorted(loads)), 1))
     limits = F.lit(list(accumulate(max(level - load, 0.0) for load in loads)))
-    ranked = shuffled_offsets(nodes.withColumn("linked", F.col("linked").isNotNull()), "linked", "doc_id", F.col("size"), seed)
+    ranked = shuffled_offsets(nodes.fillna(False, ["linked"]), "linked", "doc_id", F.col("size"), seed)
     shard = F.size(F.filter(limits, lambda limit: limit <= F.col("offset") + F.col("size") / 2))
     placed = materialize(ranked.select("doc_id", "size", F.least(shard, F.lit(len(loads) - 1)).alias("shard")))
     added = dict(placed.groupBy("shard").sum("size").take(len(loads)))
@@ -79,32 +79,42 @@ def _fill(nodes: DataFrame, loads: Sequence[int], seed: int) -> tuple[DataFrame,
 def _propagate(
     placed: DataFrame, edges: DataFrame, loads: list[int], capacity: float, max_passes: int, seed: int
 ) -> tuple[DataFrame, list[int]]:
-    """Move documents to their neighbours. Passes go up and down the shards in turn, so neighbours never trade places."""
-    lot = ["shard", "target", "lot"]
-    lots_per_route = max(1, _LOTS // len(loads) ** 2)
+    """Move documents to their neighbours, until none wants to move or none can."""
+    lot, shards = ["shard", "target", "lot"], len(loads)
+    lots_per_route = max(1, _LOTS // shards**2)
     idle = 0
     for number in range(max_passes):
-        requests = _requests(placed, edges).withColumn("lot", F.pmod(shuffled(["doc_id"], seed + number), lots_per_route))
-        requests = materialize(requests)
-        totals = requests.where("target != shard").groupBy(*lot).agg(*[F.sum(name).alias(name) for name in ("size", "gain")])
-        lots = totals.take(lots_per_route * len(loads) ** 2)
-        granted, loads = _grant([it for it in lots if (it.target > it.shard) == (number % 2 == 0)], loads, capacity)
+        lot_number = F.pmod(shuffled(["doc_id"], seed + number), lots_per_route)
+        requests = materialize(_requests(placed, edges).withColumn("lot", lot_number))
+        totals = requests.where("target != shard").groupBy(*lot).sum("size", "gain").toDF(*lot, "size", "gain")
+        lots = totals.take(lots_per_route * shards**2)
+        open_lots = [it for it in lots if _is_clockwise(it.shard, it.target, shards) == (number % 2 == 0)]
+        granted, loads = _grant(open_lots, loads, capacity)
         idle = 0 if granted else idle + 1
         if not lots or idle == 2:
             break
         moves = [(it.shard, it.target, it.lot, it.target) for it in granted]
-        moves = local_table(placed.sparkSession, moves, "shard int, target int, lot bigint, moved int")
-        placed = requests.join(F.broadcast(moves), lot, "left").selectExpr("doc_id", "size", "coalesce(moved, shard) AS shard")
+        moves = F.broadcast(local_table(placed.sparkSession, moves, "shard int, target int, lot bigint, moved int"))
+        placed = requests.join(moves, lot, "left").selectExpr("doc_id", "size", "coalesce(moved, shard) AS shard")
     return placed, loads
 
 
+def _is_clockwise(shard: int, target: int, shards: int) -> bool:
+    """Whether a move goes the short way forward on a ring of the shards; its reverse then doesn't.
+
+    Passes allow the two directions in turn. So neighbours never trade places, while moves round the ring still make
+    room for each other.
+    """
+    return ((target - shard) % shards, shard) < ((shard - target) % shards, target)
+
+
 def _requests(placed: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add the ``target`` that holds most of a document's neighbours, and the ``gain``: the links no longer cut there."""
+    """Add the ``target`` shard that holds most of a document's neighbours, and the ``gain`` in uncut links."""
     around = edges.join(placed.selectExpr("doc_id AS neighbour", "shard AS target"), "neighbour")
     votes = around.groupBy("doc_id", "target").count().join(placed, "doc_id", "right")
     at_home = F.col("target") == F.col("shard")
     return votes.groupBy("doc_id", "size", "shard").agg(
-        F.max_by("target", F.struct("count", at_home, -F.col("target"))).alias("target"),
+        F.max_by("target", F.struct("count", at_home, F.xxhash64("doc_id", "target"))).alias("target"),
         (F.max("count") - F.sum(F.when(at_home, F.col("count")).otherwise(0))).alias("gain"),
     )
 
