@@ -40,7 +40,8 @@ def with_special_tokens(spark, library) -> bpe.ByteBpe:
 @settings(deadline=None, database=None, max_examples=300)
 @given(texts=TEXTS)
 def test_cutting_texts_into_pieces_changes_no_id(vocabulary, with_special_tokens, library, texts):
-    assert as_lists(*vocabulary.encode(pa.array(texts))).to_pylist() == list(map(rank_encoding().encode_ordinary, texts))
+    by_rank = [rank_encoding().encode_ordinary(text) for text in texts]
+    assert as_lists(*vocabulary.encode(pa.array(texts))).to_pylist() == by_rank
     whole = [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert as_lists(*with_special_tokens.encode(pa.array(texts))).to_pylist() == whole
 

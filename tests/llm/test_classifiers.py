@@ -46,7 +46,8 @@ def test_an_insult_is_found_at_the_end_of_a_very_long_text(spark):
     model = fit_toxicity(documents(spark, [*enumerate([*texts, None]), (None, "x")]), labels_of(spark, labels))
 
     long = prose(draw, 200_000)
-    rows = with_odd_rows([prose(draw, 30), "Such a SNARFHEAD!", "blözziks", prose(draw, 3), long, f"{long} {INSULTS[0]}"])
+    insulting = ["Such a SNARFHEAD!", "blözziks", f"{long} {INSULTS[0]}"]
+    rows = with_odd_rows([prose(draw, 30), prose(draw, 3), long, *insulting])
     docs = documents(spark, rows)
     scored = model.score(docs, keep=docs.columns).collect()
     assert len(scored) == len(rows) and all(0 <= row.score <= 1 for row in scored)

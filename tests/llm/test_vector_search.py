@@ -46,9 +46,10 @@ def assert_nearly_nearest(found, vectors: dict[int, list], query_ids: list[int])
 
 def test_pruning_prefers_other_directions_and_alpha_relaxes_it():
     points = np.array([[0, 0], [1, 0], [2, 0], [0, 3], [1, -3]], np.float32)
+    candidates = np.array([[4, 3, 2, 1, 1, 0]])
 
     def kept(degree: int, alpha: float) -> set[int]:
-        return set(proximity_graph.robust_prune(points, np.array([0]), np.array([[4, 3, 2, 1, 1, 0]]), degree, alpha)[0])
+        return set(proximity_graph.robust_prune(points, np.array([0]), candidates, degree, alpha)[0])
 
     assert (kept(2, 1.2), kept(4, 1.0), kept(4, 1.2), kept(4, 2.5)) == ({1, 3}, {1, 3, -1}, {1, 3, 4, -1}, {1, 2, 3, 4})
 
@@ -82,7 +83,8 @@ def duplicates_by_brute_force(vectors: list, labels: list, n_rows: int) -> list[
     units = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
     groups = np.array(labels, float)
     linked = (units @ units.T >= 0.93) & (groups[:, None] == groups) & ~np.eye(len(units), dtype=bool)
-    classes, links = components(range(n_rows), np.argwhere(linked).tolist()), dict(enumerate(linked.sum(axis=1).tolist()))
+    classes = components(range(n_rows), np.argwhere(linked).tolist())
+    links = dict(enumerate(linked.sum(axis=1).tolist()))
     return [{"vec_id": n, "n_links": links.get(n, 0), "component_id": c, "kept": c == n} for n, c in classes.items()]
 
 

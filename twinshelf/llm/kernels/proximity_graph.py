@@ -102,7 +102,9 @@ def range_search(graph: Graph, queries: np.ndarray, beam: int, reach: float) ->
     return found[:, :-1]
 
 
-def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
+def robust_prune(
+    points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
+) -> np.ndarray:
     """Up to ``degree`` of each node's candidates, taken nearest first unless a taken one is nearer to them.
 
     Room that is left goes to those to which no taken one is nearer by the factor ``alpha``.
@@ -120,7 +122,8 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
     nearest_taken = np.full(candidates.shape, np.inf, np.float32)
     for factor in (1.0, alpha**2):
         for place in range(candidates.shape[1]):
-            now = np.flatnonzero((factor * nearest_taken[:, place] > distances[:, place]) & ~taken[:, place] & (room > 0))
+            uncovered = factor * nearest_taken[:, place] > distances[:, place]
+            now = np.flatnonzero(uncovered & ~taken[:, place] & (room > 0))
             taken[now, place] = True
             room[now] -= 1
             between = distances[now, place, None] + distances[now, place:] - 2 * products[now, place, place:]
@@ -160,7 +163,8 @@ def _link_back(graph: Graph, sources: np.ndarray, chosen: np.ndarray, alpha: flo
         overflowing = np.flatnonzero(lists[:, capacity] >= 0)
         for start in range(0, len(overflowing), SEARCHES_AT_ONCE):
             some = overflowing[start : start + SEARCHES_AT_ONCE]
-            lists[some, :degree], lists[some, degree:] = robust_prune(graph.points, nodes[some], lists[some], degree, alpha), -1
+            lists[some, :degree] = robust_prune(graph.points, nodes[some], lists[some], degree, alpha)
+            lists[some, degree:] = -1
         graph.edges[nodes] = lists[:, :capacity]
 
 

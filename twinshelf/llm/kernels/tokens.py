@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from twinshelf.llm.kernels.arrays import as_binaries, bounds_of, from_texts, ranges
+from twinshelf.llm.kernels.arrays import as_binaries, bounds_of, from_texts
 from twinshelf.llm.kernels.hashing import is_space
 
 # The pieces whose ids one worker remembers, at about 130 bytes each.

@@ -24,7 +24,10 @@ MAX_PERIOD = 20_000
 _EARLIEST_DEADLINE_FIRST = """
 aggregate(
     sequence(0, {period} - 1),
-    named_struct('turns', transform(shares, share -> 0L), 'slots', CAST(array() AS ARRAY<STRUCT<stream INT, turn BIGINT>>)),
+    named_struct(
+        'turns', transform(shares, share -> 0L),
+        'slots', CAST(array() AS ARRAY<STRUCT<stream INT, turn BIGINT>>)
+    ),
     (done, slot) -> transform(
         array(array_min(transform(done.turns, (turn, stream) -> if(
             turn * {period} DIV shares[stream] <= slot,
@@ -52,7 +55,8 @@ def tempered_shares(docs: DataFrame, exponent: float = 0.5, period: int = 1000)
     pooled = sizes.select(own_name.alias("source"), "size").groupBy("source").agg(F.sum("size").alias("size"))
     pooled = materialize(pooled)
     tempered = F.pow("size", exponent)
-    allotted = pooled.withColumn("size", F.least("size", tempered * pooled.agg(F.sum("size") / F.sum(tempered)).scalar()))
+    scale = pooled.agg(F.sum("size") / F.sum(tempered)).scalar()
+    allotted = pooled.withColumn("size", F.least("size", tempered * scale))
     share = F.floor(period * F.col("size") / allotted.agg(F.sum("size")).scalar() + 1e-9)
     return allotted.select("source", F.greatest(share, F.col("source").isNotNull().cast("bigint")).alias("share"))
 
@@ -78,13 +82,14 @@ def mix_sources(docs: DataFrame, shares: DataFrame, block_docs: int = 8, seed: i
 
     # These two tables have at most a row per slot of the period, which is what allows broadcasting them.
     in_order = listed.where("share > 0").agg(F.sort_array(F.collect_list(F.struct("source", "share"))).alias("all"))
-    streams = in_order.select(F.posexplode("all").alias("stream", "it")).selectExpr("stream", "it.source AS pool", "it.share")
+    streams = in_order.select(F.posexplode("all")).selectExpr("pos AS stream", "col.source AS pool", "col.share")
     slots = F.posexplode(F.expr(_EARLIEST_DEADLINE_FIRST.format(period=period))).alias("phase", "it")
     timetable = materialize(in_order.selectExpr("all.share AS shares").select(slots).select("phase", "it.*"))
 
     def schedule(blocks: DataFrame) -> DataFrame:
-        turns = blocks.withColumn("turn", F.expr("block % share")).join(F.broadcast(timetable), ["stream", "turn"], "left")
-        return turns.withColumn("slot", F.expr(f"block DIV share * {period} + phase"))
+        turns = blocks.withColumn("turn", F.expr("block % share"))
+        timed = turns.join(F.broadcast(timetable), ["stream", "turn"], "left")
+        return timed.withColumn("slot", F.expr(f"block DIV share * {period} + phase"))
 
     named = _sources(docs).join(listed.selectExpr("source", "source AS listed"), "source", "left")
     members = named.join(F.broadcast(streams), F.col("listed").eqNullSafe(F.col("pool")), "left")

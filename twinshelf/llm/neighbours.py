@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,12 +49,12 @@ class NeighbourIndex:
 
         def search_shard(block: pa.Table, shard: Shard) -> pa.Table:
             graph, vectors = shard.graph(), vectors_of(block)
-            audited = vectors[:: -(-len(vectors) // AUDITED_QUERIES)]
+            audited = vectors[:: math.ceil(len(vectors) / AUDITED_QUERIES)]
             width = max(beam, k + 1)
             while width < len(shard.nodes) and _recall(shard, graph, audited, k + 1, width) < min_recall:
                 width *= 2
-            step = proximity_graph.SEARCHES_AT_ONCE
-            found = [_nearest(shard, graph, vectors[at : at + step], k + 1, width) for at in range(0, len(vectors), step)]
+            groups = np.array_split(vectors, math.ceil(len(vectors) / proximity_graph.SEARCHES_AT_ONCE))
+            found = [_nearest(shard, graph, group, k + 1, width) for group in groups]
             places, scores = (np.vstack(parts) for parts in zip(*found))
             query_ids = np.asarray(block["node"]).repeat(places.shape[1])
             return pa.table({"query_id": query_ids, "node": shard.nodes[places.ravel()], "score": scores.ravel()})
