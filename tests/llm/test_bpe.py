@@ -18,7 +18,7 @@ from twinshelf.llm.kernels import tokens
 from twinshelf.llm.kernels.arrays import as_lists
 from twinshelf.llm.queries import vocabulary_path
 
-FRAGMENTS = [*" \t\n\r\x85\xa0 　\x1c'sSdl1.-_éà漢\U0001f600", "'re", "  ", "<|endoftext|>"]
+FRAGMENTS = [*" \t\n\r\x85\xa0 　\x1c'sSdl1.-_éà×ɏ漢\U0001f600", "'re", "  ", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1)
 
 
@@ -46,11 +46,11 @@ def test_cutting_texts_into_pieces_changes_no_id(vocabulary, with_special_tokens
     assert as_lists(*with_special_tokens.encode(pa.array(texts))).to_pylist() == whole
 
 
-def test_a_full_memory_of_pieces_stays_bounded(library, with_special_tokens, monkeypatch):
+def test_a_full_memory_of_pieces_stays_bounded(library, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_PIECES", 200)
     draw, memory = random.Random(1), {}
     for text in (prose(draw, 80) for _ in range(30)):
-        ids, _ = tokens.encode(pa.array([text]), library, with_special_tokens.token_bytes, memory)
+        ids, _ = tokens.encode(pa.array([text]), library, memory)
         assert ids.tolist() == library.encode(text).ids and len(memory) <= 200
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import os
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -22,12 +21,6 @@ ENCODED_AT_ONCE = 2 * 1024 * 1024
 _DECODED_AT_ONCE = 256 * 1024
 
 
-def byte_characters() -> list[str]:
-    """The visible character that stands for each byte: its own in Latin-1, else the next free one from U+0100."""
-    substitutes = map(chr, range(0x100, 0x200))
-    return [own if own.isprintable() and own != " " else next(substitutes) for own in map(chr, range(0x100))]
-
-
 class ByteBpe:
     """A byte-level vocabulary of the ``tokenizers`` library, sent once to each Python worker."""
 
@@ -54,8 +47,8 @@ class ByteBpe:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, and the bounds of each text's."""
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return tokens.encode(texts, *self._shared.value)
+        tokenizer, _, memory = self._shared.value
+        return tokens.encode(texts, tokenizer, memory)
 
     @property
     def token_bytes(self) -> pa.Array:
@@ -109,7 +102,7 @@ def round_trip(docs: DataFrame, vocabulary: ByteBpe, keep: Sequence[str] = ("doc
 
 def _tokenizer_of(ranks: Mapping[bytes, int]) -> Tokenizer:
     """Ranks say only what a merge yields, so every way to spell a token from two others is a merge of its rank."""
-    characters = byte_characters()
+    characters = tokens.byte_characters()
     ids = {token.decode("latin-1").translate(characters): rank for token, rank in ranks.items()}
     splits = ((token[:cut], token[cut:]) for token in sorted(ids, key=ids.get) for cut in range(1, len(token)))
     merges = [(left, right) for left, right in splits if left in ids and right in ids]
@@ -119,7 +112,7 @@ def _tokenizer_of(ranks: Mapping[bytes, int]) -> Tokenizer:
 
 
 def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
-    byte_of = {ord(character): byte for byte, character in enumerate(byte_characters())}
+    byte_of = {ord(character): byte for byte, character in enumerate(tokens.byte_characters())}
     spelt = {number: special.content.encode() for number, special in tokenizer.get_added_tokens_decoder().items()}
     for token, number in tokenizer.get_vocab().items():
         if number not in spelt:

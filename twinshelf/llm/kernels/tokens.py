@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from itertools import islice, pairwise
+import re
+from array import array
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,24 +17,29 @@ from twinshelf.llm.kernels.hashing import is_space
 # The pieces whose ids one worker remembers, at about 130 bytes each.
 REMEMBERED_PIECES = 600_000
 
-_PIECES_PER_SEQUENCE = 256
+# Latin letters after one blank at most are a single match of the split pattern.
+_PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 # The last UTF-8 byte of each white-space character; the ideographic space is the highest of them.
 _MAY_END_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
 
 
-def encode(
-    texts: pa.Array, tokenizer: Tokenizer, token_bytes: pa.Array, memory: dict[bytes, bytes]
-) -> tuple[np.ndarray, np.ndarray]:
+def byte_characters() -> list[str]:
+    """The visible character that stands for each byte: its own in Latin-1, else the next free one from U+0100."""
+    substitutes = map(chr, range(0x100, 0x200))
+    return [own if own.isprintable() and own != " " else next(substitutes) for own in map(chr, range(0x100))]
+
+
+def encode(texts: pa.Array, tokenizer: Tokenizer, memory: dict[bytes, bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of the texts and their bounds, exactly as if the tokenizer had been given each text whole.
 
     Texts are cut where the split pattern is certain to cut them, and the tokenizer sees each distinct piece once.
     """
     data, bounds = from_texts(texts)
     cuts = _certain_cuts(data)
-    for special in tokenizer.get_added_tokens_decoder().values():
-        if special.content.encode() in data.tobytes():
-            holds_it = np.asarray(pc.match_substring(texts, special.content).fill_null(False))
-            cuts[:-1] &= ~np.repeat(holds_it, np.diff(bounds))
+    specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    specials = [special for special in specials if special.encode() in data.tobytes()]
+    for special in specials:
+        cuts[:-1] &= ~np.repeat(np.asarray(pc.match_substring(texts, special).fill_null(False)), np.diff(bounds))
     cuts[bounds] = True
     edges = np.flatnonzero(cuts)
     pieces = as_binaries(data, edges).dictionary_encode()
@@ -40,7 +47,7 @@ def encode(
     spellings = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
     packed = list(map(memory.get, spellings))
     gaps = [place for place, ids in enumerate(packed) if ids is None]
-    learnt = _encode_pieces([spellings[place] for place in gaps], tokenizer, token_bytes)
+    learnt = _encode_pieces([spellings[place] for place in gaps], tokenizer, bool(specials))
     for place, ids in zip(gaps, learnt.values()):
         packed[place] = ids
     if len(memory) + len(learnt) > REMEMBERED_PIECES:
@@ -81,16 +88,16 @@ def _certain_cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
-def _encode_pieces(pieces: list[bytes], tokenizer: Tokenizer, token_bytes: pa.Array) -> dict[bytes, bytes]:
-    """Each piece's ids, packed. Tokens spell their text byte for byte, which tells where a piece's ids end."""
-    spelt = [piece.decode() for piece in pieces]
-    sequences = [spelt[at : at + _PIECES_PER_SEQUENCE] for at in range(0, len(spelt), _PIECES_PER_SEQUENCE)]
-    encodings = tokenizer.encode_batch_fast(sequences, is_pretokenized=True, add_special_tokens=False)
-    ids = np.array([token for encoding in encodings for token in encoding.ids], np.int32)
-    token_edges = bounds_of(np.asarray(pc.binary_length(token_bytes))[ids])
-    edges = 4 * np.searchsorted(token_edges, bounds_of(np.fromiter(map(len, pieces), np.int64, len(pieces))))
-    packed = ids.tobytes()
-    return {piece: packed[start:stop] for piece, (start, stop) in zip(pieces, pairwise(edges.tolist()))}
+def _encode_pieces(pieces: list[bytes], tokenizer: Tokenizer, has_specials: bool) -> dict[bytes, bytes]:
+    """Each piece's ids, packed. A plain word needs no splitting, and goes to the merges as its bytes' characters."""
+    characters, merge, packed = byte_characters(), tokenizer.model.tokenize, {}
+    for piece in pieces:
+        if _PLAIN_WORD.fullmatch(text := piece.decode()) and not has_specials:
+            ids = [token.id for token in merge(piece.decode("latin-1").translate(characters))]
+        else:
+            ids = tokenizer.encode(text, add_special_tokens=False).ids
+        packed[piece] = array("i", ids).tobytes()
+    return packed
 
 
 def _forget_later_half(memory: dict[bytes, bytes]) -> None:
