@@ -19,6 +19,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ SHARD_BYTES = 512 * 1024
 MAX_AVOIDED = 1_000_000
 
 _SAMPLED_PER_CROWD = 16
-_PIECE = "anchor bigint, piece binary, doc_id bigint, start int"
+_PIECE = "anchor bigint, piece binary, periodic boolean, doc_id bigint, start int"
 _RESULTS = ("n_bytes", "spans", "kept")
 
 
@@ -170,41 +171,51 @@ def _distinct_pieces(stretches: DataFrame, window: int, width: int, avoided: np.
                     {
                         "anchor": found.anchor,
                         "piece": as_binaries(contents, bounds_of(lengths)),
+                        "periodic": found.occurrences > 1,
                         "doc_id": part["doc_id"].take(found.row),
                         "start": np.asarray(part["start"])[found.row] + found.start,
                     }
                 )
 
     earliest = F.min(F.struct("doc_id", "start")).alias("earliest")
-    copies = stretches.mapInArrow(cut, _PIECE).groupBy("anchor", "piece")
-    return copies.agg(earliest).select("anchor", "piece", "earliest.*")
+    copies = stretches.mapInArrow(cut, _PIECE).groupBy("anchor", "piece", "periodic")
+    return copies.agg(earliest).select("anchor", "piece", "periodic", "earliest.*")
 
 
 def _earliest_windows(pieces: DataFrame, window: int, shard_bytes: int) -> DataFrame:
-    """The ranges of windows that are the first of their kind in their shard, and so in the corpus."""
+    """The ranges of windows that are the first of their kind in their shard, and so in the corpus.
+
+    A piece that is alone under its anchor, and holds it only once, has no rival to be compared with.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, shard_bytes):
-            in_order = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-            data, bounds = from_texts(in_order["piece"])
-            eligible = np.zeros(len(data), bool)
-            eligible[ranges(bounds[:-1], np.diff(bounds) - window + 1)] = True
-            firsts = first_occurrences(data, eligible, window)
-            edges = runs(firsts - np.arange(len(firsts)), np.searchsorted(firsts, bounds))
-            rows = np.searchsorted(bounds, firsts[edges[:-1]], "right") - 1
-            starts = firsts[edges[:-1]] - bounds[rows] + np.asarray(in_order["start"])[rows]
-            yield pa.record_batch(
-                {
-                    "doc_id": in_order["doc_id"].take(rows),
-                    "start": starts.astype(np.int32),
-                    "stop": (starts + np.diff(edges)).astype(np.int32),
-                }
-            )
+            sizes = np.diff(runs(np.asarray(shard["anchor"])))
+            has_rivals = np.repeat(sizes > 1, sizes) | np.asarray(shard["periodic"])
+            alone = shard.filter(~has_rivals)
+            stops = np.asarray(alone["start"]) + np.asarray(pc.binary_length(alone["piece"])) - (window - 1)
+            yield alone.select(["doc_id", "start"]).append_column("stop", pa.array(stops, pa.int32()))
+            if has_rivals.any():
+                yield _first_windows(shard.filter(has_rivals), window)
 
     by_anchor = spread_by(pieces, ["anchor"]).sortWithinPartitions("anchor")
     return by_anchor.mapInArrow(search, "doc_id bigint, start int, stop int")
 
 
+def _first_windows(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """Lay a shard's pieces out in corpus order, and read the first of each kind of window off its suffix array."""
+    in_order = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    data, bounds = from_texts(in_order["piece"])
+    eligible = np.zeros(len(data), bool)
+    eligible[ranges(bounds[:-1], np.diff(bounds) - window + 1)] = True
+    firsts = first_occurrences(data, eligible, window)
+    edges = runs(firsts - np.arange(len(firsts)), np.searchsorted(firsts, bounds))
+    rows = np.searchsorted(bounds, firsts[edges[:-1]], "right") - 1
+    starts = (firsts[edges[:-1]] - bounds[rows] + np.asarray(in_order["start"])[rows]).astype(np.int32)
+    stops = starts + np.diff(edges).astype(np.int32)
+    return pa.record_batch({"doc_id": in_order["doc_id"].take(rows), "start": starts, "stop": stops})
+
+
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
     """Regroup pieces that come sorted by anchor, so that all those of one anchor are in the same shard."""
     waiting: list[pa.RecordBatch] = []
