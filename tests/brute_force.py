@@ -82,3 +82,20 @@ def greedy_links(candidates: list[tuple[int, int, float]], min_score: float) ->
             links.add((a, b, score))
             taken |= {("a", a), ("b", b)}
     return links
+
+
+_CSV_FIELD = r'(?:"(?:[^"]|"")*+"|[^",\r\n]*+)'
+_CSV_RECORD = rf"{_CSV_FIELD}(?:,{_CSV_FIELD})*+"
+
+
+def is_csv_record(text: str) -> bool:
+    return re.fullmatch(_CSV_RECORD, text) is not None
+
+
+def csv_records(lines: list[tuple[int, str]]) -> list[tuple[int, str]]:
+    """Read numbered lines from the top: a well-formed record if one starts there, and otherwise one line."""
+    text, records, line = "".join(f"{content}\n" for _, content in lines), [], 0
+    for record in re.finditer(rf"({_CSV_RECORD}|[^\n]*?)\r?\n", text):
+        records.append((lines[line][0], record[1]))
+        line += record[0].count("\n")
+    return records

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from twinshelf.operators import quality
 from twinshelf.operators.features import PAIR_FEATURES
 from twinshelf.plans import preparation
-from twinshelf.sources.delivery import DEFAULT_LAYOUT, parse_catalogs, parse_pair_texts, parse_pairs
+from twinshelf.sources.csv_files import records_of_lines
+from twinshelf.sources.delivery import DEFAULT_LAYOUT, is_well_formed, parse_catalogs, parse_pair_texts, parse_pairs
 from twinshelf.sources.tables import Tables
 from twinshelf.sources.workspace import scratch_path
 
@@ -28,6 +29,12 @@ def rejected_delivery_records(spark: SparkSession, folder: str) -> DataFrame:
     return parse_catalogs(records, DEFAULT_LAYOUT).rejected.union(parse_pairs(records, DEFAULT_LAYOUT).rejected)
 
 
+def upload_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV records that the uploaded lines form, each under its first line, and whether its quoting is sound."""
+    records = records_of_lines(Tables(spark, folder).read("upload_lines"))
+    return records.withColumn("well_formed", is_well_formed(records.raw_text))
+
+
 def label_domain_check(spark: SparkSession, folder: str) -> DataFrame:
     """The label texts in the delivery's pair files, with a warning unless they hold exactly two integers."""
     return quality.label_domain(parse_pair_texts(_records(spark, folder), DEFAULT_LAYOUT).accepted)

@@ -1,8 +1,11 @@
 """Reading CSV files into whole records, in parallel, although quoted fields may hold line breaks.
 
 Spark's ``multiLine`` option reads each file in a single task. Here the files are split into blocks of lines as
-usual, and the few lines that begin inside a quoted field are joined to the line before them. A line whose
-quoting is broken ends its record, so a stray quote spoils one record and not the rest of the file.
+usual, and the few lines that begin inside a quoted field are joined to the line before them.
+
+A record runs to the first line end outside quotes, however far off. If that gives no well-formed record, as when a
+quote is never closed, the first line alone is a record, which the parser rejects, and reading goes on at the next.
+So a stray quote costs one line, and no part of a long record is ever taken for a record of its own.
 """
 
 from __future__ import annotations
@@ -12,16 +15,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from twinshelf.operators.frames import union_all
 from twinshelf.operators.joins import broadcast_if_small
 from twinshelf.operators.ordering import running_totals
 from twinshelf.sources.delivery import CATALOG_FILES, FIELD, PAIR_FILES, QUOTED_TEXT, Layout
 from twinshelf.sources.workspace import materialize
 
-# A quote that is never closed would swallow all later lines without quotes. A run of more lines than this is
-# cut into pieces, which the parser rejects, whole, as records with broken quoting.
-MAX_LINES_PER_RECORD = 100_000
-
 _OPENS_FIELD = rf'(?:{FIELD},)*+"{QUOTED_TEXT}\z'
+# What a line can do: open a quoted field from outside; or, from inside one, end inside one or end the record.
+_OPENS = rf"^{_OPENS_FIELD}"
+_CONTINUES = rf'^{QUOTED_TEXT}(?:\z|",{_OPENS_FIELD})'
+_CLOSES = rf'^{QUOTED_TEXT}"(?:,{FIELD})*+\r?\z'
+
+# A table of lines is cut into blocks of 2 to this power line numbers.
+_BLOCK_BITS = 17
 
 
 def read_delivery(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
@@ -34,34 +41,56 @@ def read_delivery(spark: SparkSession, folder: str, layout: Layout) -> DataFrame
     return records.where("line_no > 1")
 
 
-def read_records(spark: SparkSession, paths: Sequence[str], max_lines: int = MAX_LINES_PER_RECORD) -> DataFrame:
+def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """``file_name``, ``raw_text`` and the ``line_no`` at which each record starts; file names must differ."""
-    lines = _lines_with_quote_state(spark, paths)
-    whole = lines.where("NOT starts_open AND NOT ends_open").select("line_no", "file_name", "text")
-    fragments = lines.where("starts_open OR ends_open").selectExpr("*", "int(NOT starts_open) AS records")
-    fragments = running_totals(fragments, ["file_name"], ["line_no"], ["records"])
-    starts = fragments.where("NOT starts_open").selectExpr("file_name", "running_records", "line_no AS start")
+    lines = spark.read.text(list(paths), lineSep="\n").select(
+        "_metadata.file_name",
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("text"),
+    )
+    return _join_lines(_with_quote_state(lines))
+
+
+def records_of_lines(lines: DataFrame) -> DataFrame:
+    """Like :func:`read_records`, for a table of ``line_no``, ``file_name`` and ``line_text``, where null is empty."""
+    blocks = lines.selectExpr(
+        "file_name",
+        f"shiftright(line_no, {_BLOCK_BITS}) AS block",
+        "line_no AS position",
+        "coalesce(line_text, '') AS text",
+    )
+    return _join_lines(_with_quote_state(blocks).withColumn("line_no", F.col("position")))
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Join each run of lines from an opening to a closing one. Every other line is a record by itself."""
+    run = ["file_name", "running_runs"]
+    in_run = F.expr("ends_open OR starts_open AND closes")
+    begins_run = "int(ends_open AND NOT (starts_open AND continues)) AS runs"
+    fragments = lines.where(in_run).selectExpr("line_no", "file_name", "text", "ends_open", begins_run)
+    fragments = materialize(running_totals(fragments, ["file_name"], ["line_no"], ["runs"]))
+    closed = fragments.where("NOT ends_open").select(*run)
     joined = (
-        fragments.join(starts, ["file_name", "running_records"])
-        .groupBy("file_name", "start", F.expr(f"(line_no - start) div {max_lines}"))
+        fragments.join(closed, run, "left_semi")
+        .groupBy(*run)
         .agg(F.expr("sort_array(collect_list(struct(line_no, text))) AS lines"))
-        .selectExpr("lines[0].line_no", "file_name", "array_join(lines.text, '\\n')")
+        .selectExpr("lines[0].line_no AS line_no", "file_name", "array_join(lines.text, '\\n') AS text")
     )
-    return whole.union(joined).select("line_no", "file_name", F.regexp_replace("text", r"\r\z", "").alias("raw_text"))
+    records = union_all([joined, fragments.join(closed, run, "left_anti"), lines.where(~in_run)])
+    return records.select("line_no", "file_name", F.regexp_replace("text", r"\r\z", "").alias("raw_text"))
 
 
-def _lines_with_quote_state(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Every line, numbered, with whether it ``starts_open`` and ``ends_open``: inside a quoted field."""
-    text = F.col("value")
-    scanned = spark.read.text(list(paths), lineSep="\n").select(
-        "_metadata.file_name",
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        text.alias("text"),
-        text.rlike(rf"^{_OPENS_FIELD}").alias("from_outside"),
-        text.rlike(rf'^{QUOTED_TEXT}(?:\z|",{_OPENS_FIELD})').alias("from_inside"),
-    )
-    in_block = Window.partitionBy("file_name", "block").orderBy("place")
+def _with_quote_state(lines: DataFrame) -> DataFrame:
+    """Number each file's lines from 1, and tell whether each ``starts_open`` and ``ends_open``: inside quotes.
+
+    A line that can neither continue nor close an open field ends that attempt and is read afresh. Lines that continue
+    a field hold an even number of quotes and so open none, which is why no earlier line has to be read again.
+    """
+    opens, continues, closes = (F.col("text").rlike(pattern) for pattern in (_OPENS, _CONTINUES, _CLOSES))
+    scanned = lines.withColumns({"from_outside": opens, "continues": continues, "closes": closes})
+    scanned = scanned.withColumn("from_inside", F.expr("continues OR from_outside AND NOT closes"))
+    in_block = Window.partitionBy("file_name", "block").orderBy("position")
     lines = materialize(_chain(scanned, in_block).withColumn("place", F.row_number().over(in_block)))
 
     in_file = Window.partitionBy("file_name").orderBy("block")
@@ -76,8 +105,11 @@ def _lines_with_quote_state(spark: SparkSession, paths: Sequence[str]) -> DataFr
     )
     return lines.join(broadcast_if_small(entries), ["file_name", "block"]).selectExpr(
         "lines_before + place AS line_no",
+        "position",
         "file_name",
         "text",
+        "continues",
+        "closes",
         "if(block_starts_open, before_from_inside, before_from_outside) AS starts_open",
         "if(block_starts_open, from_inside, from_outside) AS ends_open",
     )

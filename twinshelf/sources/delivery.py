@@ -60,6 +60,11 @@ class Parsed:
         return self.rows.where("reason IS NOT NULL").select("line_no", "file_name", "reason", "raw_text")
 
 
+def is_well_formed(text: Column) -> Column:
+    """Whether each field of a record is wholly in quotes, or holds no comma, quote or line break."""
+    return text.rlike(rf"^{FIELD}(?:,{FIELD})*+\z")
+
+
 def parse_catalogs(records: DataFrame, layout: Layout) -> Parsed:
     """Both catalogs, told apart by ``side``. A price that isn't a number becomes null and rejects nothing."""
     rows = _parse(records, layout.catalog_header, CATALOG_FILES, "side")
@@ -85,7 +90,7 @@ def _parse(records: DataFrame, header: Sequence[str], files: Mapping[str, str],
     schema = StructType([StructField(name, StringType()) for name in names])
     text = F.col("raw_text")
     fits = text.rlike(rf"^{FIELD}(?:,{FIELD}){{{len(names) - 1}}}\z")
-    flaw = F.when(text.rlike(rf"^{FIELD}(?:,{FIELD})*+\z"), f"not {len(names)} fields").otherwise("broken quoting")
+    flaw = F.when(is_well_formed(text), f"not {len(names)} fields").otherwise("broken quoting")
     return (
         records.where(F.col("file_name").isin(*files) & ~text.isin("", ",".join(header)))
         # As a generator, the parser runs once per record; as an expression it would be copied into later filters.

@@ -42,6 +42,7 @@ SCHEMAS = {
         "request_id bigint, requested_at timestamp_ntz, received_at timestamp_ntz", TEXT_FIELDS["retail"]
     ),
     "delivery_lines": "line_no bigint, file_name string, raw_text string",
+    "upload_lines": "line_no bigint, file_name string, line_text string",
 }
 
 
