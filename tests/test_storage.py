@@ -5,12 +5,14 @@ from __future__ import annotations
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
+from tests.support import final_plan
 from twinshelf.operators.frames import local_table
 from twinshelf.session import run_together
-from twinshelf.sources import workspace
+from twinshelf.sources import files, workspace
 from twinshelf.sources.batch_table import BatchTable
 from twinshelf.sources.store import Store
 
@@ -49,11 +51,11 @@ def test_an_empty_partitioned_table_keeps_its_schema(spark, tmp_path):
     assert (stored.dtypes, stored.count()) == (empty.dtypes, 0)
 
 
-@pytest.mark.parametrize("compact_every", [2, 100])
+@pytest.mark.parametrize("fan_in", [2, 100])
 @pytest.mark.parametrize("keys", [(), ("k",)])
-def test_batches_are_stored_once(spark, tmp_path, keys, compact_every):
+def test_batches_are_stored_once(spark, tmp_path, keys, fan_in):
     schema = StructType.fromDDL("k int, v string")
-    table = BatchTable(Store(spark, str(tmp_path)), schema, keys, compact_every)
+    table = BatchTable(Store(spark, str(tmp_path)), schema, keys, fan_in)
     assert table.read().count() == 0
     batches = {1: [(1, "old"), (2, "kept")], 2: [(1, "newer")], 3: [(1, None), (3, "late")]}
     for number in (1, 2, 2, 3, 3):
@@ -62,6 +64,33 @@ def test_batches_are_stored_once(spark, tmp_path, keys, compact_every):
     assert sorted(map(tuple, table.read().collect()), key=repr) == sorted(expected, key=repr)
 
 
+def test_a_batch_costs_the_same_however_many_came_before(spark, tmp_path, monkeypatch):
+    schema, listed, glob = StructType.fromDDL("id bigint"), [], files.glob
+    table = BatchTable(Store(spark, str(tmp_path)), schema, fan_in=3, settled_bytes=20_000)
+    table.add(1, spark.range(0))
+
+    def counting_glob(*arguments) -> list[str]:
+        listed.append(len(found := glob(*arguments)))
+        return found
+
+    monkeypatch.setattr(files, "glob", counting_glob)
+    for number in range(50, 1_050, 50):
+        table.add(number, spark.range(1_000, numPartitions=1).selectExpr(f"xxhash64(id, {number}) AS id"))
+    assert table.read().distinct().count() == table.read().count() == 20_000
+    written = [pq.read_metadata(path).num_rows for path in tmp_path.glob("v*/*/*.parquet")]
+    assert max(written) <= 3_000 and sum(written) <= 40_000
+    assert max(listed) <= 11 and len(table.parts()) <= 8
+
+
+def test_a_lookup_filters_the_scan_by_the_hashes_of_its_keys(spark, tmp_path):
+    table = BatchTable(Store(spark, str(tmp_path)), StructType.fromDDL("title string"), fan_in=2, indexed_by="title")
+    for number in (1, 2, 3):
+        table.add(number, spark.range(100).selectExpr(f"'hub {number} ' || id AS title"))
+    found = table.look_up(local_table(spark, [("hub 1 7",), ("hub 3 8",), ("lamp",), (None,)], "title string"))
+    assert sorted(row.title for row in found.collect()) == ["hub 1 7", "hub 3 8"]
+    assert "PushedFilters: [In(_hash" in final_plan(found)
+
+
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     stored, count = workspace.materialize_counted(spark.range(4))
     assert count == 4

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,55 +12,79 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from twinshelf.operators.frames import local_table
 from twinshelf.operators.ordering import first_per_key
-from twinshelf.sources.store import Store, Version
+from twinshelf.sources import files, hashed
+from twinshelf.sources.store import Draft, Store
 
-_CHANGES, _WHOLE = "changes", "whole"
-_BATCH = StructField("_batch", LongType())
+_BATCH = "_batch"
+
+
+class Part(NamedTuple):
+    """A folder of rows within the store. Its ``tier`` is how many merges its rows have been through."""
+
+    path: str
+    tier: int
+    size: int
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table whose batches are the versions of a store.
+    """A table whose batches are the versions of a store. The latest version lists the parts that make it up.
 
     Without ``keys`` batches are appended. With ``keys`` they are upserted: a key's row is the one from its latest
-    batch. A batch costs only its own rows, except that every ``compact_every``-th stores the whole table, so that
-    readers never merge more than that many folders.
+    batch. ``fan_in`` parts of one tier are merged into one of the next, so the parts that a reader opens, and the
+    times that a row is written, grow only with the logarithm of the number of batches. Appended parts of
+    ``settled_bytes`` or more are never written again. Rows can be looked up by the column ``indexed_by``.
     """
 
     store: Store
     schema: StructType
     keys: Sequence[str] = ()
-    compact_every: int = 100
+    fan_in: int = 10
+    settled_bytes: int = 256 * 1024 * 1024
+    indexed_by: str | None = None
+
+    def parts(self) -> list[Part]:
+        version = self.store.find_latest()
+        return [Part(*part) for part in version.document("parts")] if version else []
 
     def read(self) -> DataFrame:
-        return self._resolve(self._scan())
+        return self._resolve(self._scan(self.parts())).select(*self.schema.names)
+
+    def look_up(self, values: DataFrame) -> DataFrame:
+        """The rows whose ``indexed_by`` column is among the values, reading little else."""
+        found = hashed.look_up(self._scan(self.parts()), values.select(self.indexed_by))
+        return self._resolve(found).select(*self.schema.names)
 
     def add(self, number: int, rows: DataFrame) -> None:
         """Store the batch with this number, from 1. A number that is already there is skipped, so replays are safe."""
         if number <= self.store.last_number():
             return
-        batch = F.lit(number).cast(_BATCH.dataType).alias(_BATCH.name)
-        changes = rows.select(*self.schema.names, batch)
+        changes = rows.select(*self.schema.names, F.lit(number).cast("bigint").alias(_BATCH))
+        if self.indexed_by:
+            changes = changes.withColumn(hashed.HASH, F.xxhash64(self.indexed_by)).sortWithinPartitions(hashed.HASH)
+        parts = self.parts()
         with self.store.publish(number) as draft:
-            stored = draft.write_table(_CHANGES, changes)
-            if number % self.compact_every == 0:
-                draft.write_table(_WHOLE, self._resolve(self._scan().union(stored)).select("*", batch))
-
-    def _scan(self) -> DataFrame:
-        schema = StructType([*self.schema.fields, _BATCH])
-        paths = _paths_since_compaction(self.store.versions())
-        spark = self.store.spark
-        return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)
+            parts.append(self._write(draft, changes, 0))
+            while len(due := [part for part in parts if self._can_merge(part, parts[-1].tier)]) >= self.fan_in:
+                merged = self._resolve(self._scan(due))
+                merged = hashed.by_hash(merged, self.indexed_by) if self.indexed_by else merged.hint("rebalance")
+                parts = [*(part for part in parts if part not in due), self._write(draft, merged, due[0].tier + 1)]
+            draft.write_document("parts", parts)
 
-    def _resolve(self, batches: DataFrame) -> DataFrame:
-        latest = first_per_key(batches, self.keys, -F.col(_BATCH.name)) if self.keys else batches
-        return latest.drop(_BATCH.name)
+    def _can_merge(self, part: Part, tier: int) -> bool:
+        return part.tier == tier and (bool(self.keys) or part.size < self.settled_bytes)
 
+    def _write(self, draft: Draft, rows: DataFrame, tier: int) -> Part:
+        name = f"tier_{tier}"
+        draft.write_table(name, rows)
+        size = files.size_in_bytes(draft.spark, f"{draft.path}/{name}")
+        return Part(f"{draft.path.rpartition('/')[2]}/{name}", tier, size)
 
-def _paths_since_compaction(versions: Sequence[Version]) -> list[str]:
-    paths = []
-    for version in reversed(versions):
-        if _WHOLE in version.schemas:
-            return [*paths, f"{version.path}/{_WHOLE}"]
-        paths.append(f"{version.path}/{_CHANGES}")
-    return paths
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        hidden = [_BATCH, hashed.HASH] if self.indexed_by else [_BATCH]
+        schema = StructType([*self.schema.fields, *[StructField(name, LongType()) for name in hidden]])
+        spark, paths = self.store.spark, [f"{self.store.folder}/{part.path}" for part in parts]
+        return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)
+
+    def _resolve(self, batches: DataFrame) -> DataFrame:
+        return first_per_key(batches, self.keys, -F.col(_BATCH)) if self.keys else batches

@@ -3,6 +3,9 @@
 Every run writes a new numbered subfolder, and its manifest last. Readers only see subfolders that have a
 manifest, so a stopped run changes nothing and a finished one replaces its predecessor in one step. No data
 is renamed, overwritten or deleted, which keeps this safe on object stores and for readers in mid-scan.
+
+Every run also leaves its name in a tree of folders, two digits of its number to a level, so that the latest one is
+found by a few short listings however many came before it.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from twinshelf.sources import files
 
 MANIFEST = "_manifest"
 
+_INDEX, _INDEX_LEVELS = "_index", 4
+
 
 @dataclass(frozen=True)
 class Version:
@@ -72,28 +77,43 @@ class Store:
     folder: str
 
     def versions(self) -> list[Version]:
-        """The finished versions, oldest first."""
+        """All finished versions, oldest first. This lists the whole folder."""
         manifests = files.glob(self.spark, f"{self.folder}/v[0-9]*-*/{MANIFEST}.json")
         return [Version(self.spark, manifest.rpartition("/")[0]) for manifest in manifests]
 
+    def find_latest(self) -> Version | None:
+        for marker in self._markers(f"{self.folder}/{_INDEX}", _INDEX_LEVELS):
+            path = f"{self.folder}/{marker.rpartition('/')[2]}"
+            if files.glob(self.spark, f"{path}/{MANIFEST}.json"):
+                return Version(self.spark, path)
+        return next(reversed(self.versions()), None)
+
     def latest(self) -> Version:
-        versions = self.versions()
-        if not versions:
+        if (version := self.find_latest()) is None:
             raise FileNotFoundError(f"nothing has been published in {self.folder}")
-        return versions[-1]
+        return version
 
     def last_number(self) -> int:
         """The number of the latest version; 0 if there is none."""
-        return max((version.number for version in self.versions()), default=0)
+        return version.number if (version := self.find_latest()) else 0
 
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[Draft]:
         """Write the next version, which becomes visible only if the block ends without an error."""
         number = self.last_number() + 1 if number is None else number
-        draft = Draft(self.spark, f"{self.folder}/v{number:010d}-{uuid.uuid4().hex[:8]}", number)
+        digits = f"{number:010d}"
+        folder = f"v{digits}-{uuid.uuid4().hex[:8]}"
+        draft = Draft(self.spark, f"{self.folder}/{folder}", number)
         yield draft
+        branch = "/".join(digits[2 * level : 2 * level + 2] for level in range(_INDEX_LEVELS))
+        files.write_text(self.spark, f"{self.folder}/{_INDEX}/{branch}/{folder}", "")
         draft.write_document(MANIFEST, {name: schema.jsonValue() for name, schema in draft.schemas.items()})
 
+    def _markers(self, branch: str, levels: int) -> Iterator[str]:
+        """The names under a branch of the index, newest first, listed only as far as they are asked for."""
+        for child in reversed(files.glob(self.spark, f"{branch}/*")):
+            yield from self._markers(child, levels - 1) if levels else [child]
+
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)

@@ -23,7 +23,9 @@ from twinshelf.operators.cleaning import flag_known_ids, normalize_pairs
 from twinshelf.operators.features import STRUCTURAL_FEATURES, add_pair_features, title_overlap
 from twinshelf.operators.frames import named
 from twinshelf.sources.batch_table import BatchTable
+from twinshelf.sources.hashed import by_hash, look_up
 from twinshelf.sources.store import Store
+from twinshelf.sources.workspace import materialize
 from twinshelf.streaming.runner import StreamJob, into_table, start
 
 LATE_AFTER_SECONDS = 3_600
@@ -32,14 +34,17 @@ _IDS = ("request_id", "a_id", "b_id")
 
 
 def pair_features(requests: DataFrame, a: DataFrame, b: DataFrame, output: str, every: str | None = None) -> StreamJob:
-    """Store each request's structural features, and in ``known_ids`` whether both catalogs have its records."""
+    """Store each request's structural features, and in ``known_ids`` whether both catalogs have its records.
+
+    The catalogs' ids are indexed once, when the job starts, and a batch reads only the parts that it asks about.
+    """
     features = _once(add_pair_features(normalize_pairs(requests)).select(*_IDS, *STRUCTURAL_FEATURES))
     schema = features.selectExpr("request_id", "true AS known_ids", *STRUCTURAL_FEATURES).schema
     table = BatchTable(Store(requests.sparkSession, output), schema)
+    known = [materialize(by_hash(catalog.select("id").distinct(), "id")) for catalog in (a, b)]
 
     def store(batch: DataFrame, number: int) -> None:
-        # Cutting the catalogs down to the batch's ids spares shuffling them whole for every batch.
-        asked = [rows.join(batch, F.expr(f"id = {side}_id"), "left_semi") for side, rows in zip(SIDES, (a, b))]
+        asked = [look_up(ids, batch.select(F.col(f"{side}_id").alias("id"))) for side, ids in zip(SIDES, known)]
         flagged = flag_known_ids(batch, *asked)
         table.add(number, flagged.withColumn("known_ids", F.expr("a_known AND b_known")))
 
