@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from itertools import accumulate
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 
 from twinshelf.operators.frames import local_table
 from twinshelf.operators.sampling import SEED
+from twinshelf.sources import files
 from twinshelf.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 50_000
@@ -40,9 +44,12 @@ def fetch_if_small(table: DataFrame, row_bytes: Column, max_bytes: int = MAX_BRO
 
 
 def will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of the rows is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    """Whether the files that the rows come from are within ``spark.sql.autoBroadcastJoinThreshold`` together."""
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    room, paths = int(amount) * 1024 ** " kmgtp".index(unit or " "), rows.inputFiles()
+    sizes = accumulate(files.size_in_bytes(rows.sparkSession, unquote(path)) for path in paths)
+    return all(size <= room for size in sizes) if paths else rows.isLocal() and room >= 0
 
 
 def as_lookup(table: DataFrame) -> DataFrame:
