@@ -9,26 +9,43 @@ import pytest
 from tests import brute_force
 from tests.support import rows_of, sql_rows
 from twinshelf.kernels.pair_network import PairNetwork
-from twinshelf.models.pair_encoder import PairEncoder, align_titles
+from twinshelf.models.pair_encoder import PairEncoder, align_titles, with_frozen_vectors
 from twinshelf.operators.cleaning import normalize_pairs
 from twinshelf.operators.frames import local_table
 from twinshelf.queries import features_sql, modelling
 
+LABELLED_TITLES = "label int, a_title string, b_title string"
+
 
 def test_the_gradient_summed_over_tasks_is_the_slope_of_the_loss(spark):
     rows = [(1, "red hub k1", "blue hub k1"), (0, "red red lamp", "hub k2 new"), (0, None, "hub"), (1, None, None)]
-    pairs = normalize_pairs(local_table(spark, rows, "label int, a_title string, b_title string"))
-    aligned = align_titles(pairs, ["label"])
+    pairs = local_table(spark, [(n, *row) for n, row in enumerate(rows)], "pair_id int, " + LABELLED_TITLES)
+    aligned = align_titles(normalize_pairs(pairs), ["pair_id", "label"])
+    frozen = local_table(spark, [("new", [0.5, -1.0, 2.0])], "word string, vec array<float>")
     known, random = pd.Index(["red", "blue", "hub", "lamp"]), np.random.default_rng(0)
     weights, direction = random.normal(size=(2, len(known) + PairNetwork.UNKNOWN_ROWS + PairNetwork.HEAD_ROWS, 3))
 
     def loss(shift: float) -> float:
-        scored = PairEncoder(known, weights + shift * direction).score(aligned)
+        scored = PairEncoder(known, weights + shift * direction, frozen).score(aligned)
         return scored.selectExpr("-sum(ln(if(label = 1, probability, 1 - probability)))").first()[0]
 
-    gradient = PairEncoder(known, weights).gradient(aligned.repartition(3))
+    encoder, inputs = PairEncoder(known, weights, frozen), with_frozen_vectors(aligned, frozen)
+    gradient = encoder.gradient(inputs.repartition(3))
     assert (gradient * direction).sum() == pytest.approx((loss(1e-6) - loss(-1e-6)) / 2e-6, rel=1e-5)
-    assert not PairEncoder(known, weights).gradient(aligned.where("label = 2")).any()
+    assert not encoder.gradient(inputs.where("label = 2")).any()
+
+
+def test_words_beyond_the_trained_ones_count_with_their_pretrained_vectors(spark):
+    """Only "hub" is trained. Every other word is used once, and tells the label by the sign of its vector."""
+    titles = spark.range(400).selectExpr("id AS pair_id", "int(id % 2) AS label", "'hub w' || id AS a_title")
+    aligned = align_titles(normalize_pairs(titles.selectExpr("*", "'hub' AS b_title")), ["pair_id", "label"])
+    vectors = spark.range(-1, 50_000).selectExpr(
+        "if(id < 0, 'hub', 'w' || id) AS word", "array(float(id % 2 * 2 - 1), 1F) AS vec"
+    )
+    encoder = PairEncoder.fine_tune(aligned.where("pair_id < 300"), vectors, 3, 1, max_trained_words=1)
+    assert list(encoder.known) == ["hub"]
+    scored = pd.DataFrame(rows_of(encoder.score(aligned.where("pair_id >= 300"))))
+    assert brute_force.roc_auc(scored.label.to_numpy(), scored.probability.to_numpy()) == 1
 
 
 def test_fine_tuning_ranks_test_pairs_better_than_the_word_overlap(spark, small):

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.tables import write_table
 from tests.tiny_onnx import write_embedding_model
 from twinshelf.models import encoders
 from twinshelf.models.vector_cache import VectorCache
@@ -32,7 +35,7 @@ def length_encoder(seen=None) -> encoders.SentenceEncoder:
             seen.add(len(texts))
         return [[len(text), 1.0] for text in texts]
 
-    return encoders.SentenceEncoder("custom:length", lambda: embed)
+    return encoders.SentenceEncoder("custom:length", "first version", lambda: embed)
 
 
 def test_idf_is_smoothed_and_rare_terms_are_dropped(spark):
@@ -92,6 +95,24 @@ def test_a_cache_refuses_another_encoder(spark, awkward, tmp_path):
         VectorCache(spark, str(tmp_path), encoders.load_encoder(spark, f"word-vectors:{awkward}/word_vectors.parquet"))
 
 
+def test_a_cache_follows_the_weights_and_not_their_path(spark, tmp_path):
+    def cache_for(name: str, red: list[float]) -> VectorCache:
+        write_table("word_vectors", [{"word": "red", "vec": red}], tmp_path / name)
+        return VectorCache(spark, str(tmp_path / "cache"), encoders.word_vector_encoder(spark, str(tmp_path / name)))
+
+    cache_for("vectors.parquet", [1.0, 0.0])
+    cache_for("moved.parquet", [1.0, 0.0])
+    with pytest.raises(ValueError, match="other weights"):
+        cache_for("vectors.parquet", [0.0, 1.0])
+
+
+def test_a_sentence_transformers_model_runs_on_the_executors(spark):
+    spark.sparkContext.addPyFile(str(Path(__file__).with_name("stubs") / "sentence_transformers.py"))
+    small, large = (encoders.load_encoder(spark, f"sentence-transformers:{size}") for size in (4, 9))
+    assert [row.vector for row in small.encode(titles(spark, "hub")).collect()] == [[0.6, 0.8]]
+    assert small.digest != large.digest
+
+
 @pytest.mark.parametrize("encoder_id", [None, "telepathy:x", "word-vectors:/no/such/table", "onnx:/no/such/model"])
 def test_training_is_warned_of_an_unusable_encoder(spark, encoder_id):
     with pytest.warns(UserWarning, match="emb_cos is left out"):
@@ -112,8 +133,17 @@ def test_the_session_chooses_the_sentence_encoder(spark, awkward, tmp_path):
     expected = sorted({row["text"] for row in sql_rows(awkward, features_sql.titles_in("retail_pairs"))})
     with session_settings(spark, {features.ENCODER_SETTING: f"onnx:{tmp_path}"}):
         chosen = rows_of(features.transformer_title_vectors(spark, awkward))
-    default = rows_of(features.transformer_title_vectors(spark, awkward))
+    with pytest.warns(UserWarning, match="word vectors are summed"):
+        default = rows_of(features.transformer_title_vectors(spark, awkward))
     for rows, kind, dimensions in ((chosen, "onnx", 3), (default, "word-vectors", 64)):
         assert sorted(row["title_norm"] for row in rows) == expected
         assert {(row["encoder"], len(row["vector"])) for row in rows} == {(kind, dimensions)}
         assert {round(float(np.linalg.norm(row["vector"])), 9) for row in rows} == {0.0, 1.0}
+
+
+@pytest.mark.filterwarnings("ignore:.*word vectors are summed")
+def test_asking_for_the_title_vectors_again_encodes_nothing(spark, awkward, tmp_path):
+    with session_settings(spark, {features.VECTOR_CACHE_SETTING: str(tmp_path)}):
+        assert_same_rows(*[rows_of(features.transformer_title_vectors(spark, awkward)) for _ in range(2)])
+    cache = VectorCache(spark, str(tmp_path), encoders.word_vector_encoder(spark, f"{awkward}/word_vectors.parquet"))
+    assert cache.runs == 2 and cache.read().where("added_in_run = 2").isEmpty()

@@ -15,15 +15,18 @@ class PairNetwork:
     """One pass of the pair encoder over a batch, given each pair's shared words and those only in a, or only in b.
 
     ``weights`` has a row per known word, two for unknown words without and with a digit, and ``HEAD_ROWS`` more.
+    ``groups`` are the three lists of words, then for each of them the vectors of its further, frozen words.
     """
 
     UNKNOWN_ROWS, HEAD_ROWS = 2, 4
 
     def __init__(self, groups: list[pa.Array], known: pd.Index, weights: np.ndarray) -> None:
-        self._weights, self._members = weights, [self._look_up(group, known) for group in groups]
-        self._shared, self._only_a, self._only_b = (
-            np.tanh(sum_rows(weights, words, rows, len(groups[0])) / 2) for rows, words in self._members
-        )
+        self._weights, self._members = weights, [self._look_up(group, known) for group in groups[:3]]
+        sums = [sum_rows(weights, words, rows, len(groups[0])) for rows, words in self._members]
+        for total, frozen in zip(sums, groups[3:], strict=True):
+            vectors = np.asarray(pc.list_flatten(frozen, recursive=True)).reshape(-1, weights.shape[1])
+            np.add.at(total, np.asarray(pc.list_parent_indices(frozen)), vectors)
+        self._shared, self._only_a, self._only_b = (np.tanh(total / 2) for total in sums)
         rest, agreement = self._only_a + self._only_b, self._only_a * self._only_b
         self._signals = np.stack([self._shared, rest, agreement, np.ones_like(rest)], axis=1)
         margins = (self._signals * weights[-self.HEAD_ROWS :]).sum(axis=(1, 2))

@@ -5,14 +5,18 @@ An encoder is named by an id of the form ``<kind>:<location>``, which bundles an
 * ``word-vectors:<path>``: a Parquet table of ``word`` and ``vec``; a title is the sum of its words.
 * ``onnx:<folder>``: a transformer exported as ``model.onnx``, with its ``tokenizer.json``.
 * ``sentence-transformers:<name>``: a model of that package, which must be installed on the executors.
+
+They also record its digest, which changes with its weights, so that vectors of different models are never mixed.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import warnings
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from pathlib import Path
 from typing import Any
 
 import numpy as np
@@ -26,7 +30,7 @@ from twinshelf.functions.similarity import clamp_cosine, dot, unit_length
 from twinshelf.functions.text import or_empty, text_key, words
 from twinshelf.kernels.matrices import row_dots, to_lists, to_matrix, unit_rows
 from twinshelf.kernels.words import sum_word_vectors
-from twinshelf.operators.joins import MAX_BROADCAST_BYTES, as_lookup, fetch_if_small
+from twinshelf.operators.joins import MAX_BROADCAST_BYTES, as_lookup
 from twinshelf.operators.tfidf import texts_of
 from twinshelf.sources.workspace import materialize
 
@@ -51,9 +55,10 @@ def add_stored_cosine(pairs: DataFrame, columns: Sequence[str], vectors: DataFra
 
 
 class TitleEncoder(ABC):
-    """Subclass this to bring an encoder of your own; only :meth:`encode` is required."""
+    """Subclass this to bring an encoder of your own; give it an ``id``, a ``digest`` and :meth:`encode`."""
 
     id: str
+    digest: str
     # Whether add_cosine reads the pairs only once and shuffles nothing.
     works_in_place = False
 
@@ -69,8 +74,8 @@ class TitleEncoder(ABC):
 class JoinedWordVectors(TitleEncoder):
     """Sums word vectors through a join, for a table of any size."""
 
-    def __init__(self, encoder_id: str, vectors: DataFrame) -> None:
-        self.id, self._vectors = encoder_id, vectors
+    def __init__(self, encoder_id: str, digest: str, vectors: DataFrame) -> None:
+        self.id, self.digest, self._vectors = encoder_id, digest, vectors
         self._dimensions = max((len(row.vec) for row in vectors.take(1)), default=1)
 
     def encode(self, titles: DataFrame) -> DataFrame:
@@ -90,8 +95,8 @@ class BroadcastWordVectors(TitleEncoder):
 
     works_in_place = True
 
-    def __init__(self, encoder_id: str, spark: SparkSession, known: pd.Index, weights: np.ndarray) -> None:
-        self.id = encoder_id
+    def __init__(self, encoder_id: str, digest: str, spark: SparkSession, known: pd.Index, weights: np.ndarray) -> None:
+        self.id, self.digest = encoder_id, digest
         self._weights = spark.sparkContext.broadcast((known, np.asfortranarray(weights)))
 
     def encode(self, titles: DataFrame) -> DataFrame:
@@ -118,8 +123,8 @@ class BroadcastWordVectors(TitleEncoder):
 class SentenceEncoder(TitleEncoder):
     """Runs a pretrained sentence model on the executors. ``load_model`` is called once per task."""
 
-    def __init__(self, encoder_id: str, load_model: Callable[[], SentenceModel]) -> None:
-        self.id, self._load_model = encoder_id, load_model
+    def __init__(self, encoder_id: str, digest: str, load_model: Callable[[], SentenceModel]) -> None:
+        self.id, self.digest, self._load_model = encoder_id, digest, load_model
 
     def encode(self, titles: DataFrame) -> DataFrame:
         load_model = self._load_model
@@ -142,17 +147,17 @@ def read_word_vectors(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("word string, vec array<float>").parquet(path)
 
 
-def fetch_word_vectors(vectors: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> tuple[pd.Index, np.ndarray] | None:
-    """The words and the matrix of their vectors, if the table is small enough to broadcast."""
-    small = fetch_if_small(vectors, F.expr("octet_length(word) + 4 * size(vec)"), max_bytes)
-    return None if small is None else (pd.Index(small["word"].to_numpy()), to_matrix(small["vec"]))
-
-
 def word_vector_encoder(spark: SparkSession, path: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> TitleEncoder:
     """An encoder over a word-vector table, which is broadcast only if it measures no more than the limit."""
     encoder_id, vectors = f"word-vectors:{path}", read_word_vectors(spark, path)
-    small = fetch_word_vectors(vectors, max_broadcast_bytes)
-    return BroadcastWordVectors(encoder_id, spark, *small) if small else JoinedWordVectors(encoder_id, vectors)
+    size, words_digest = vectors.agg(
+        F.expr("sum(octet_length(word) + 4 * size(vec))"), F.expr("hex(bit_xor(xxhash64(word, vec)))")
+    ).first()
+    digest = f"{size or 0}-{words_digest or 0}"
+    if size is None or size > max_broadcast_bytes:
+        return JoinedWordVectors(encoder_id, digest, vectors)
+    small = vectors.toArrow()
+    return BroadcastWordVectors(encoder_id, digest, spark, pd.Index(small["word"].to_numpy()), to_matrix(small["vec"]))
 
 
 def onnx_encoder(spark: SparkSession, folder: str, window: int = 256) -> TitleEncoder:
@@ -188,18 +193,29 @@ def onnx_encoder(spark: SparkSession, folder: str, window: int = 256) -> TitleEn
         return embed
 
     load_model()
-    return SentenceEncoder(f"onnx:{folder}", load_model)
+    contents = (path.read_bytes() for path in sorted(Path(folder).rglob("*")) if path.is_file())
+    return SentenceEncoder(f"onnx:{folder}", f"{window}-{_digest_of(contents)}", load_model)
 
 
 def sentence_transformer_encoder(spark: SparkSession, name: str) -> TitleEncoder:
-    def load_model() -> SentenceModel:
+    def load_network() -> Any:
         from sentence_transformers import SentenceTransformer
 
-        model = SentenceTransformer(name)
-        return lambda texts: model.encode(texts, batch_size=len(texts))
+        return SentenceTransformer(name)
 
-    load_model()
-    return SentenceEncoder(f"sentence-transformers:{name}", load_model)
+    def load_model() -> SentenceModel:
+        network = load_network()
+        return lambda texts: network.encode(texts, batch_size=len(texts))
+
+    weights = (tensor.float().cpu().numpy().tobytes() for _, tensor in sorted(load_network().state_dict().items()))
+    return SentenceEncoder(f"sentence-transformers:{name}", _digest_of(weights), load_model)
+
+
+def _digest_of(parts: Iterable[bytes]) -> str:
+    digest = hashlib.sha256()
+    for part in parts:
+        digest.update(part)
+    return digest.hexdigest()[:32]
 
 
 ENCODER_KINDS: dict[str, Callable[[SparkSession, str], TitleEncoder]] = {

@@ -3,6 +3,9 @@
 A cosine of two separately encoded titles can't tell which words differ. This model first aligns the titles, pools
 the shared words and each side's leftovers apart, and so learns which differences matter: a synonym doesn't, a
 model number does. Training is data-parallel: tasks compute gradients, and Spark sums them by word.
+
+The pretrained table may be of any size. Only the vectors of the commonest words of the training pairs are trained and
+broadcast. All others stay as they are and reach their pairs through a join.
 """
 
 from __future__ import annotations
@@ -20,12 +23,13 @@ from twinshelf.datasets import title_columns
 from twinshelf.functions.text import words
 from twinshelf.kernels.matrices import to_lists, to_matrix
 from twinshelf.kernels.pair_network import PairNetwork
-from twinshelf.models.encoders import fetch_word_vectors
 from twinshelf.operators.frames import named
+from twinshelf.operators.joins import as_lookup
 from twinshelf.operators.sampling import fold_of
-from twinshelf.sources.workspace import materialize_counted
+from twinshelf.sources.workspace import materialize, materialize_counted
 
 _GROUPS = ("shared", "only_a", "only_b")
+_FROZEN = tuple(f"frozen_{group}" for group in _GROUPS)
 # How fast the Adam optimizer forgets earlier gradients and their squares.
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
 # Weights with smaller gradients move less, which keeps rare words close to their pretrained vectors.
@@ -41,34 +45,46 @@ def align_titles(pairs: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class PairEncoder:
+    """The trained ``weights`` of the ``known`` words and the output layer, and the table of the ``frozen`` words."""
+
     known: pd.Index
     weights: np.ndarray
+    frozen: DataFrame
 
     @classmethod
     def fine_tune(
-        cls, train: DataFrame, word_vectors: DataFrame, epochs: int = 6, batches: int = 6, learning_rate: float = 0.04
+        cls,
+        train: DataFrame,
+        word_vectors: DataFrame,
+        epochs: int = 6,
+        batches: int = 6,
+        learning_rate: float = 0.04,
+        max_trained_words: int = 20_000,
     ) -> PairEncoder:
-        """Adjust the word vectors and a new output layer to aligned, labelled pairs; each epoch sees every pair."""
-        pretrained = fetch_word_vectors(word_vectors)
-        if pretrained is None:
-            raise ValueError("fine-tuning needs word vectors, and few enough of them to be broadcast")
-        known, vectors = pretrained
+        """Adjust word vectors and a new output layer to aligned, labelled pairs; each epoch sees every pair."""
+        if (example := word_vectors.first()) is None:
+            raise ValueError("fine-tuning needs word vectors")
+        uses = _words_of(train).groupBy("word").count().join(word_vectors, "word")
+        trained = materialize(uses.orderBy(F.desc("count"), "word").limit(max_trained_words))
+        frozen = materialize(word_vectors.join(F.broadcast(trained.select("word")), "word", "left_anti"))
+        rows = trained.toArrow().sort_by("word")
+        known, vectors = pd.Index(rows["word"].to_numpy()), to_matrix(rows["vec"]).reshape(-1, len(example.vec))
         weights = np.pad(vectors.astype(np.float64), ((0, PairNetwork.UNKNOWN_ROWS + PairNetwork.HEAD_ROWS), (0, 0)))
-        dealt = train.select("label", *_GROUPS, fold_of(["pair_id"], batches).alias("batch"))
+        dealt = with_frozen_vectors(train, frozen).withColumn("batch", fold_of(["pair_id"], batches))
         dealt, pairs = materialize_counted(dealt.sortWithinPartitions("batch"))
 
         mean, square = np.zeros_like(weights), np.zeros_like(weights)
         for step in range(1, epochs * batches + 1):
             batch = dealt.where(F.col("batch") == step % batches + 1)
-            gradient = cls(known, weights).gradient(batch) * batches / max(pairs, 1)
+            gradient = cls(known, weights, frozen).gradient(batch) * batches / max(pairs, 1)
             mean += (1 - _MEAN_DECAY) * (gradient - mean)
             square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
             size = np.sqrt(square / (1 - _SQUARE_DECAY**step)) + _SMALL_GRADIENT
             weights = weights - learning_rate * mean / (1 - _MEAN_DECAY**step) / size
-        return cls(known, weights)
+        return cls(known, weights, frozen)
 
     def gradient(self, aligned: DataFrame) -> np.ndarray:
-        """The gradient of the summed log loss of any number of labelled pairs. It has the size of the model."""
+        """The gradient of the summed log loss of labelled pairs that have their frozen vectors."""
         model = aligned.sparkSession.sparkContext.broadcast((self.known, self.weights))
 
         def task_gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +95,8 @@ class PairEncoder:
             yield pa.record_batch({"row": touched, "slope": to_lists(total[touched])})
 
         totals = ", ".join(f"sum(slope[{index}])" for index in range(self.weights.shape[1]))
-        slopes = aligned.select("label", *_GROUPS).mapInArrow(task_gradient, "row bigint, slope array<double>")
+        inputs = aligned.select("label", *_GROUPS, *_FROZEN)
+        slopes = inputs.mapInArrow(task_gradient, "row bigint, slope array<double>")
         summed = slopes.groupBy("row").agg(F.expr(f"array({totals}) AS slope")).toArrow()
         model.destroy()
         gradient = np.zeros_like(self.weights)
@@ -90,7 +107,23 @@ class PairEncoder:
         model = aligned.sparkSession.sparkContext.broadcast((self.known, self.weights))
 
         @F.arrow_udf("double")
-        def probability(shared: pa.Array, only_a: pa.Array, only_b: pa.Array) -> pa.Array:
-            return pa.array(PairNetwork([shared, only_a, only_b], *model.value).probabilities)
+        def probability(*groups: pa.Array) -> pa.Array:
+            return pa.array(PairNetwork(list(groups), *model.value).probabilities)
+
+        inputs = with_frozen_vectors(aligned, self.frozen)
+        return inputs.withColumn(output, probability(*_GROUPS, *_FROZEN)).drop(*_GROUPS, *_FROZEN)
+
+
+def with_frozen_vectors(aligned: DataFrame, frozen: DataFrame) -> DataFrame:
+    """Take the frozen words out of each group of words, and list their vectors as ``frozen_<group>``."""
+    entry = F.sort_array(F.collect_list(F.struct("word", "vec"))).alias("entries")
+    found = _words_of(aligned).join(as_lookup(frozen), "word").groupBy("pair_id").agg(entry)
+    entries, columns = "coalesce(entries, array())", {}
+    for group, vectors in zip(_GROUPS, _FROZEN):
+        columns[group] = F.expr(f"array_except({group}, {entries}.word)")
+        columns[vectors] = F.expr(f"filter({entries}, entry -> array_contains({group}, entry.word)).vec")
+    return aligned.join(found, "pair_id", "left").withColumns(columns).drop("entries")
+
 
-        return aligned.withColumn(output, probability(*_GROUPS))
+def _words_of(aligned: DataFrame) -> DataFrame:
+    return aligned.select("pair_id", F.explode(F.concat(*_GROUPS)).alias("word"))

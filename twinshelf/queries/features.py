@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,12 @@ from twinshelf.operators.frames import complete
 from twinshelf.operators.scaling import Scaler
 from twinshelf.queries.inputs import RETAIL, all_pair_features, retail_matrix, stored_matrix, word_vectors
 from twinshelf.sources.tables import TEXT_FIELDS, Tables
-from twinshelf.sources.workspace import materialize, scratch_path
+from twinshelf.sources.workspace import application_folder, materialize, scratch_path
 
 # The session setting that names a pretrained sentence encoder, such as "onnx:/models/titles".
 ENCODER_SETTING = "spark.twinshelf.encoder"
+# The session setting that names a folder in which its vectors outlast the application.
+VECTOR_CACHE_SETTING = "spark.twinshelf.vectorCache"
 
 _TEXTS = ("a_text", "b_text")
 
@@ -100,13 +104,17 @@ def refresh_title_vector_cache(spark: SparkSession, folder: str) -> DataFrame:
 def transformer_title_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Store a unit vector of each distinct retail title, from the encoder that ``spark.twinshelf.encoder`` names.
 
-    Without that setting the folder's word vectors stand in for a pretrained model; ``encoder`` says which was used.
+    Without that setting the folder's word vectors stand in for a pretrained model, with a warning; ``encoder`` says
+    which was used. Vectors are kept in the folder ``spark.twinshelf.vectorCache``, or else for as long as the
+    application runs, and a later call encodes only the titles that are not there.
     """
-    chosen = spark.conf.get(ENCODER_SETTING, None)
+    if not (chosen := spark.conf.get(ENCODER_SETTING, None)):
+        warnings.warn(f"{ENCODER_SETTING} names no sentence encoder, so word vectors are summed", stacklevel=2)
     encoder = load_encoder(spark, chosen) if chosen else word_vectors(spark, folder)
-    cache = VectorCache(spark, scratch_path(spark, "title-vectors"), encoder)
-    cache.extend(titles_of(Tables(spark, folder).read("retail_pairs", spread=True)))
-    return cache.read().select("title_norm", F.lit(encoder.id.partition(":")[0]).alias("encoder"), "vector")
+    kept_in = spark.conf.get(VECTOR_CACHE_SETTING, None) or f"{application_folder(spark)}/vectors-{encoder.digest}"
+    titles = titles_of(Tables(spark, folder).read("retail_pairs", spread=True))
+    vectors = VectorCache(spark, kept_in, encoder).encode(titles)
+    return vectors.select("title_norm", F.lit(encoder.id.partition(":")[0]).alias("encoder"), "vector")
 
 
 def _texts(spark: SparkSession, folder: str, dataset: str, field: str) -> DataFrame:
