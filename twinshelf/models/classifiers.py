@@ -24,13 +24,12 @@ from pyspark.sql import functions as F
 
 from twinshelf.functions.similarity import weighted_sum
 from twinshelf.operators.frames import local_table
-from twinshelf.operators.sampling import SEED
+from twinshelf.operators.sampling import SEED, chance
 from twinshelf.operators.scaling import Scaler
 from twinshelf.session import run_together
 from twinshelf.sources.workspace import checkpoint
 
-# A fit is thousands of short jobs, so it uses one task per core, within these limits.
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 15_000, 2_000_000
+_IMPORTANCES = "feature string, feature_no int, importance double, rank_no int"
 
 
 def class_weights(train: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -75,6 +74,10 @@ class LogisticClassifier:
         schema = "term string, train_mean double, train_scale double, coefficient double"
         return local_table(spark, [*rows, ("intercept", None, None, self.intercept)], schema)
 
+    def importances(self, spark: SparkSession) -> DataFrame:
+        """The absolute value of each feature's coefficient, ranked from the largest."""
+        return _ranked(spark, self.features, [abs(value) for value in self.coefficients.values()])
+
     def save(self, spark: SparkSession, folder: str) -> dict[str, Any]:
         return {"kind": self.kind, "features": self.features, **asdict(self)}
 
@@ -86,6 +89,8 @@ class TreeClassifier:
     kind: str
     features: list[str]
     parts: list[GBTClassificationModel | RandomForestClassificationModel]
+    # The learner's settings, which with the same rows give the same trees on any cluster.
+    settings: dict[str, Any]
 
     def score(self, matrix: DataFrame, output: str = "probability") -> DataFrame:
         rows = matrix.withColumns({"features": _vector(self.features), output: F.lit(0.0)})
@@ -98,24 +103,73 @@ class TreeClassifier:
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the gain of all splits, ranked from the largest."""
         shares = sum(part.featureImportances.toArray() * part.getNumTrees for part in self.parts) / self._trees
-        ranking = sorted(range(len(self.features)), key=lambda index: -shares[index])
-        rows = [(self.features[index], index + 1, shares[index], rank) for rank, index in enumerate(ranking, start=1)]
-        return local_table(spark, rows, "feature string, feature_no int, importance double, rank_no int")
+        return _ranked(spark, self.features, shares.tolist())
 
     def save(self, spark: SparkSession, folder: str) -> dict[str, Any]:
         run_together(spark, [partial(part.save, f"{folder}/{index}") for index, part in enumerate(self.parts)])
-        return {"kind": self.kind, "features": self.features, "parts": len(self.parts)}
+        return {"kind": self.kind, "features": self.features, "parts": len(self.parts), "settings": self.settings}
 
     @property
     def _trees(self) -> int:
         return sum(part.getNumTrees for part in self.parts)
 
 
+@dataclass(frozen=True)
+class FirstRounds:
+    """The model that boosting had reached after some of its rounds, which is what fitting only those would give."""
+
+    boosted: TreeClassifier
+    rounds: int
+
+    def score(self, matrix: DataFrame, output: str = "probability") -> DataFrame:
+        (model,) = self.boosted.parts
+        if self.rounds >= model.getNumTrees:
+            return self.boosted.score(matrix, output)
+        rows = matrix.withColumn("features", _vector(self.boosted.features))
+        weights = {f"_tree_{number}": weight for number, weight in enumerate(model.treeWeights[: self.rounds])}
+        for name, tree in zip(weights, model.trees):
+            rows = tree.setPredictionCol(name).transform(rows)
+        return rows.select(*matrix.columns, (1 / (1 + F.exp(-2 * weighted_sum(weights)))).alias(output))
+
+
 Classifier = LogisticClassifier | TreeClassifier
 
 
+@dataclass(frozen=True, kw_only=True)
+class TrainingRows:
+    """The settings that all learners share.
+
+    Spark ML draws its samples per partition, so ``rows_per_task`` is part of what a seed means; nothing about the
+    cluster is. Raise it for large training sets. With ``max_train_rows``, a larger training set is thinned out to
+    about that many pairs, by a hash of their ids, and the classes are weighted within that sample.
+    """
+
+    rows_per_task: int = 25_000
+    max_train_rows: int | None = None
+
+    def examples(self, train: DataFrame, features: Sequence[str], weighting: str) -> tuple[DataFrame, float]:
+        """Weighted training rows for Spark ML, and their total weight.
+
+        They are dealt to evenly sized partitions and sorted by ``pair_id``, so that a seed gives the same model
+        however the input was laid out, and checkpointed, so that a lost executor costs only a re-read.
+        """
+        if self.max_train_rows is not None:
+            train = train.where(chance("pair_id") * train.count() < self.max_train_rows)
+        classes = class_weights(train, []).take(3)
+        if not classes or any(row.label not in (0, 1) for row in classes):
+            raise ValueError(f"training needs pairs labelled 0 or 1, but found labels {[row.label for row in classes]}")
+        weights = {row.label: row[weighting] or 1.0 for row in classes}
+        weight = F.when(F.col("label") == 1, weights.get(1)).otherwise(weights.get(0))
+        examples = (
+            train.repartition(math.ceil(sum(row.pairs for row in classes) / self.rows_per_task), "pair_id")
+            .sortWithinPartitions("pair_id", "label", *features)
+            .select(F.col("label").cast("double"), weight.alias("weight"), *features)
+        )
+        return checkpoint(examples), sum(row.pairs * weights[row.label] for row in classes)
+
+
 @dataclass(frozen=True)
-class Logistic:
+class Logistic(TrainingRows):
     """Minimizes half the squared coefficients plus ``cost`` times the class-balanced log loss."""
 
     kind: ClassVar[str] = LogisticClassifier.kind
@@ -123,7 +177,7 @@ class Logistic:
     max_iterations: int = 2_000
 
     def fit(self, train: DataFrame, features: Sequence[str]) -> LogisticClassifier:
-        examples, total_weight = _examples(train, features, "balanced_weight")
+        examples, total_weight = self.examples(train, features, "balanced_weight")
         scaler = Scaler.fit(examples, features)
         # Spark averages the loss over the total weight, so the penalty is scaled down by the same amount.
         model = LogisticRegression(
@@ -137,7 +191,7 @@ class Logistic:
 
 
 @dataclass(frozen=True)
-class Forest:
+class Forest(TrainingRows):
     """A class-balanced random forest. Depth 30 is the most that Spark ML grows.
 
     Spark ML sends all unfinished trees to every task at every level. The trees are independent, so they are
@@ -148,12 +202,12 @@ class Forest:
     trees: int = 400
     max_depth: int = 30
     min_leaf_rows: int = 2
-    max_bins: int = 32
+    max_bins: int = 256
     trees_per_part: int = 50
     seed: int = SEED
 
     def fit(self, train: DataFrame, features: Sequence[str]) -> TreeClassifier:
-        examples, _ = _examples(train, features, "balanced_weight")
+        examples, _ = self.examples(train, features, "balanced_weight")
         forests = [
             RandomForestClassifier(
                 weightCol="weight",
@@ -169,11 +223,11 @@ class Forest:
         ]
         rows = _for_trees(examples, features)
         parts = run_together(train.sparkSession, [partial(forest.fit, rows) for forest in forests])
-        return TreeClassifier(self.kind, list(features), parts)
+        return TreeClassifier(self.kind, list(features), parts, asdict(self))
 
 
 @dataclass(frozen=True)
-class Boosted:
+class Boosted(TrainingRows):
     """Gradient-boosted trees under log loss, with matches weighted up to the total of the non-matches."""
 
     kind: ClassVar[str] = "boosted"
@@ -183,11 +237,11 @@ class Boosted:
     row_share: float = 0.9
     feature_share: float = 0.9
     min_leaf_weight: float = 2.0
-    max_bins: int = 64
+    max_bins: int = 256
     seed: int = SEED
 
     def fit(self, train: DataFrame, features: Sequence[str]) -> TreeClassifier:
-        examples, total_weight = _examples(train, features, "boost_weight")
+        examples, total_weight = self.examples(train, features, "boost_weight")
         model = GBTClassifier(
             weightCol="weight",
             maxIter=self.rounds,
@@ -199,7 +253,7 @@ class Boosted:
             maxBins=self.max_bins,
             seed=self.seed,
         ).fit(_for_trees(examples, features))
-        return TreeClassifier(self.kind, list(features), [model])
+        return TreeClassifier(self.kind, list(features), [model], asdict(self))
 
 
 Learner = Logistic | Forest | Boosted
@@ -213,7 +267,7 @@ def load_classifier(spark: SparkSession, folder: str, saved: dict[str, Any]) ->
         return LogisticClassifier(Scaler(**saved["scaler"]), saved["coefficients"], saved["intercept"])
     model = RandomForestClassificationModel if saved["kind"] == Forest.kind else GBTClassificationModel
     parts = run_together(spark, [partial(model.load, f"{folder}/{index}") for index in range(saved["parts"])])
-    return TreeClassifier(saved["kind"], saved["features"], parts)
+    return TreeClassifier(saved["kind"], saved["features"], parts, saved["settings"])
 
 
 def _vector(features: Sequence[str]) -> Column:
@@ -226,21 +280,7 @@ def _for_trees(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     return examples.withColumn("features", _vector(features)).withMetadata("label", binary)
 
 
-def _examples(train: DataFrame, features: Sequence[str], weighting: str) -> tuple[DataFrame, float]:
-    """Weighted training rows for Spark ML, and their total weight.
-
-    They are dealt to evenly sized partitions and sorted by ``pair_id``, so that a seed gives the same model
-    however the input was laid out, and checkpointed, so that a lost executor costs only a re-read.
-    """
-    classes = class_weights(train, []).take(3)
-    if not classes or any(row.label not in (0, 1) for row in classes):
-        raise ValueError(f"training needs pairs labelled 0 or 1, but found labels {[row.label for row in classes]}")
-    weights = {row.label: row[weighting] or 1.0 for row in classes}
-    weight = F.when(F.col("label") == 1, weights.get(1)).otherwise(weights.get(0))
-    size, cores = sum(row.pairs for row in classes), train.sparkSession.sparkContext.defaultParallelism
-    examples = (
-        train.repartition(math.ceil(max(size / MAX_ROWS_PER_TASK, min(size / MIN_ROWS_PER_TASK, cores))), "pair_id")
-        .sortWithinPartitions("pair_id", "label", *features)
-        .select(F.col("label").cast("double"), weight.alias("weight"), *features)
-    )
-    return checkpoint(examples), sum(row.pairs * weights[row.label] for row in classes)
+def _ranked(spark: SparkSession, features: Sequence[str], importances: Sequence[float]) -> DataFrame:
+    ranking = sorted(range(len(features)), key=lambda index: -importances[index])
+    rows = [(features[index], index + 1, importances[index], rank) for rank, index in enumerate(ranking, start=1)]
+    return local_table(spark, rows, _IMPORTANCES)
