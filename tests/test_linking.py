@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 from fractions import Fraction
 from itertools import product
 
@@ -12,14 +13,16 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, sql_rows
-from twinshelf.linking import blocking, resolution
+from twinshelf.linking import blocking, resolution, tfidf_search
 from twinshelf.linking.embedding_search import embedding_neighbours
-from twinshelf.linking.overlap_search import title_overlap_candidates
+from twinshelf.linking.overlap_search import approximate_title_candidates, title_overlap_candidates
 from twinshelf.linking.tfidf_search import tfidf_neighbours
 from twinshelf.operators.frames import local_table
-from twinshelf.queries import linking, linking_sql
+from twinshelf.plans import scoring
+from twinshelf.queries import cleansing_sql, linking, linking_sql
 from twinshelf.queries.inputs import word_vectors
-from twinshelf.sources.tables import Tables
+from twinshelf.sources.store import Store
+from twinshelf.sources.tables import TEXT_FIELDS, Tables
 
 
 def catalog(spark, titles: list):
@@ -62,6 +65,30 @@ def test_minhash_finds_nearly_all_similar_titles_and_no_others(spark, request, t
     assert len(missed) <= 0.05 * len(true) and all(overlap < 1 for _, _, overlap in missed)
 
 
+def test_a_much_copied_title_is_never_missed_by_minhash(spark):
+    """With one long band, hashing alone would find almost none of these pairs."""
+    a, b = ([f"t{n} u{n} v{n} {word}" for n in range(40)] for word in ("left", "right"))
+    a, b = catalog(spark, a + a[:10] * 3), catalog(spark, b + b[5:20] * 3)
+    found = approximate_title_candidates(a, b, miss_rate=0.9999, band_length=16)
+    assert found.count() == found.distinct().count() == 5 * 4 + 5 * 16 + 10 * 4
+
+
+def test_records_with_five_close_neighbours_leave_the_search_early(spark, monkeypatch):
+    """Any two of these titles are alike, but each has ten that are nearly the same."""
+    common = " ".join(f"common{number}" for number in range(80))
+    crowd = catalog(spark, [f"{common} family{n // 10} kind{n // 10} sort{n // 10} x{n % 10}" for n in range(600)])
+    met, keys_that_meet = [], tfidf_search.keys_that_meet
+
+    def count_meetings(*arguments):
+        met.append((pairs := keys_that_meet(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(tfidf_search, "keys_that_meet", count_meetings)
+    found = tfidf_neighbours(crowd, crowd)
+    assert tuple(found.selectExpr("count(*)", "count_if(a_id div 10 = b_id div 10)").first()) == (3_000, 3_000)
+    assert sum(met) <= 600 * 600 / 5
+
+
 def test_a_crowd_of_titles_with_a_common_part_is_not_paired_up(spark):
     """All 400 million combinations share six words of ten. Only a title's own twin is similar enough."""
     own_words = "concat_ws(' ', 'p' || id, 'q' || id, 'r' || id, 's' || id)"
@@ -78,8 +105,8 @@ def test_tiles_change_no_result(spark, awkward, like_a_cluster):
     assert_same_rows(rows_of(nearest), sql_rows(awkward, linking_sql.TFIDF_NEAREST_RECORDS))
 
 
-@pytest.mark.parametrize(("tables", "rows_per_tile"), [("small", 2_000), ("awkward", 6)])
-def test_embedding_neighbours_are_nearly_the_nearest(spark, request, tables, rows_per_tile):
+@pytest.mark.parametrize(("tables", "settings"), [("small", {}), ("awkward", {"cell_rows": 4, "rows_per_tile": 6})])
+def test_embedding_neighbours_are_nearly_the_nearest(spark, request, tables, settings):
     folder = request.getfixturevalue(tables)
     vectors = {"a": {}, "b": {}}
     for row in sql_rows(folder, linking_sql.RECORD_VECTORS):
@@ -87,7 +114,7 @@ def test_embedding_neighbours_are_nearly_the_nearest(spark, request, tables, row
 
     def search() -> list[dict]:
         catalogs, encoder = retail_catalogs(spark, folder), word_vectors(spark, folder)
-        return rows_of(embedding_neighbours(*catalogs, encoder, rows_per_tile=rows_per_tile))
+        return rows_of(embedding_neighbours(*catalogs, encoder, **settings))
 
     rows, targets, reached = search(), np.array(list(vectors["b"].values())), []
     assert {row["a_id"] for row in rows} == set(vectors["a"])
@@ -124,7 +151,14 @@ def test_clusters_follow_chains_of_any_length(spark, edges_per_task):
 
 
 @pytest.mark.parametrize("edges_per_task", [250, 10_000])
-def test_one_to_one_links_equal_going_through_the_candidates_in_order(spark, edges_per_task):
+def test_one_to_one_links_equal_going_through_the_candidates_in_order(spark, edges_per_task, monkeypatch):
+    walk = resolution._walk
+
+    def bounded_walk(grouped):
+        assert grouped.groupBy("component").count().where(f"count > {edges_per_task}").isEmpty()
+        return walk(grouped)
+
+    monkeypatch.setattr(resolution, "_walk", bounded_walk)
     draw = random.Random(6)
     candidates = [(a, b, 0.7 if 0 <= a <= 300 else draw.randrange(4, 10) / 10) for a, b in tangled_links(draw) * 2]
     table = local_table(spark, candidates, "a_id bigint, b_id bigint, p double")
@@ -140,3 +174,30 @@ def test_clusters_and_links_of_the_labelled_pairs(spark, request, tables):
     assert_same_rows(rows_of(linking.match_clusters(spark, folder)), brute_force.clusters(matches))
     expected = brute_force.greedy_links([(row["a_id"], row["b_id"], row["word_overlap"]) for row in pairs], 0.5)
     assert sorted(map(tuple, linking.one_to_one_links(spark, folder).collect())) == sorted(expected)
+
+
+@pytest.mark.parametrize("tables", ["small", "awkward", "barren"])
+def test_linked_records_merge_into_products(spark, request, tables, tmp_path):
+    folder = request.getfixturevalue(tables)
+    records = {(row["side"], row["id"]): row for row in sql_rows(folder, cleansing_sql.CLEAN_CATALOGS)}
+    matches = [(row["a_id"], row["b_id"]) for row in sql_rows(folder, "FROM retail_pairs WHERE label = 1")]
+    clusters = brute_force.clusters([(a, b) for a, b in matches if ("a", a) in records and ("b", b) in records])
+    product_of = {key: key for key in records}
+    product_of |= {(row["side"], row["id"]): ("a", row["cluster_id"]) for row in clusters}
+    members = defaultdict(list)
+    for key in sorted(records):
+        members[product_of[key]].append(records[key])
+
+    def merged(rows: list[dict]) -> dict:
+        texts = {name: next((row[name] for row in rows if row[name]), None) for name in TEXT_FIELDS["retail"]}
+        prices = {side: [row["price"] for row in rows if row["side"] == side] for side in "ab"}
+        counts = {f"records_{side}": len(own) for side, own in prices.items()}
+        lowest = {f"min_price_{side}": min(set(own) - {None}, default=None) for side, own in prices.items()}
+        return {"side": rows[0]["side"], "id": rows[0]["id"]} | texts | counts | lowest
+
+    assert_same_rows(rows_of(linking.merge_linked_catalogs(spark, folder)), list(map(merged, members.values())))
+    if tables == "awkward":
+        links = local_table(spark, matches, "a_id bigint, b_id bigint")
+        scoring.merge_catalogs(*retail_catalogs(spark, folder), links, str(tmp_path))
+        stored = Store(spark, str(tmp_path)).latest().table("record_products").collect()
+        assert sorted((row[:2], row[2:]) for row in stored) == sorted(product_of.items())

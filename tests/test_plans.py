@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import re
+from functools import partial
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import final_plan
-from twinshelf.datasets import Dataset
+from twinshelf.datasets import Catalog, Dataset
+from twinshelf.linking.records import attach_records
+from twinshelf.models import encoders
 from twinshelf.models.classifiers import Logistic
-from twinshelf.operators import cleaning, joins, tfidf
+from twinshelf.operators import categories, cleaning, joins, tfidf
+from twinshelf.plans.preparation import prepare_datasets
+from twinshelf.plans.scoring import link_catalogs
 from twinshelf.queries import evaluation, exploration, inputs
 from twinshelf.session import session_settings
 from twinshelf.sources.tables import Tables
@@ -52,6 +60,42 @@ def test_a_hot_title_is_split_when_vectors_are_joined(hot_pairs):
     assert "skew=true" in final_plan(tfidf.add_cosine(hot_pairs, titles, vocabulary, "cosine"))
 
 
+def test_a_hot_title_is_split_when_stored_vectors_are_looked_up(hot_pairs):
+    titles = ["a_title", "b_title"]
+    vectors = materialize(encoders.distinct_titles(hot_pairs, titles).selectExpr("*", "array(1D) AS vector"))
+    assert "skew=true" in final_plan(encoders.add_stored_cosine(hot_pairs, titles, vectors, "cosine"))
+
+
+def test_a_hot_id_is_split_when_records_are_attached(spark, hot_pairs):
+    catalog = materialize(spark.range(60_000).selectExpr("id", "'hub' AS title", "'1' AS price"))
+    assert "skew=true" in final_plan(attach_records(hot_pairs.select("a_id", "b_id"), catalog, catalog))
+
+
+def test_a_hot_brand_is_split_when_it_is_coded(hot_pairs):
+    catalog = Catalog("hot", "a", hot_pairs.selectExpr("pair_id AS line_no", "b_id AS id", "a_title AS brand"))
+    assert "skew=true" in final_plan(categories.encode_categories([catalog])[0].rows)
+
+
+def test_preparing_and_linking_shuffle_each_catalog_by_id_once(spark, awkward, tmp_path, monkeypatch):
+    retail, bundle = Tables(spark, awkward).dataset("retail"), inputs.retail_bundle(spark, awkward, Logistic())
+    plans, write, checkpoint = [], DataFrameWriter.parquet, type(retail.a).checkpoint
+
+    def note(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return rows
+
+    def noting_write(writer, path):
+        note(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    monkeypatch.setattr(type(retail.a), "checkpoint", lambda rows: checkpoint(note(rows)))
+    for job in (partial(prepare_datasets, [retail]), partial(link_catalogs, retail.a, retail.b, bundle)):
+        plans.clear()
+        job(str(tmp_path))
+        assert len(re.findall(r"Aggregate \[id#\d+L\].*min_by", "".join(plans))) == 2
+
+
 def test_a_key_that_multiplies_is_spread_over_the_tasks(spark):
     left, right = (materialize(spark.range(600).selectExpr("1 AS key", f"id AS {name}")) for name in ("a_id", "b_id"))
     joined = joins.tiled_join(left, right, "key", ["a_id", "b_id"], rows_per_tile=50)

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinshelf.datasets import SIDES, Dataset
+from twinshelf.datasets import SIDES, Dataset, role_field
 from twinshelf.functions.similarity import exact_match
 from twinshelf.functions.text import normalize
 from twinshelf.linking.records import PAIR_IDS, one_side
@@ -19,8 +19,13 @@ from twinshelf.sources.workspace import materialize
 
 def model_number_candidates(a: DataFrame, b: DataFrame, rows_per_tile: int = ROWS_PER_TILE) -> DataFrame:
     """The pairs with the same normalized model number. One without a digit is a filler and pairs nothing."""
-    columns = named(modelno_norm=normalize("modelno"), brand=normalize("brand"))
-    records = stack({side: first_records(rows).select("id", *columns) for side, rows in zip(SIDES, (a, b))}, "side")
+
+    def keys(catalog: DataFrame) -> DataFrame:
+        brand = role_field(catalog.columns, "brand")
+        columns = named(modelno_norm=normalize("modelno"), brand=normalize(brand) if brand else F.expr("string(NULL)"))
+        return first_records(catalog).select("id", *columns)
+
+    records = stack(dict(zip(SIDES, map(keys, (a, b)))), "side")
     numbered = materialize(records).where("modelno_norm RLIKE '[0-9]'")
     left, right = (one_side(numbered, side, "id", "brand", shared=("modelno_norm",)) for side in SIDES)
     joined = tiled_join(left, right, "modelno_norm", PAIR_IDS, rows_per_tile)

@@ -10,20 +10,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinshelf.datasets import SIDES
 from twinshelf.functions.text import text_key, words
 from twinshelf.kernels.sets import minhash_bands
 from twinshelf.linking.records import PAIR_IDS, keys_that_meet, one_side, record_titles
-from twinshelf.operators.frames import named
+from twinshelf.operators.frames import named, union_all
 from twinshelf.operators.joins import ROWS_PER_TILE, as_lookup, tiled_join
 from twinshelf.operators.sampling import SEED
-from twinshelf.sources.workspace import materialize
+from twinshelf.sources.workspace import materialize, materialize_counted
 
 MIN_OVERLAP = 0.6
 
 # Up to this many words a title is indexed by pairs of its words; their number grows with its square.
 _MAX_WORDS_FOR_PAIRS = 32
-# The typical word overlap of two titles that have nothing to do with each other.
-_UNRELATED_OVERLAP = 0.05
+_LEVELS = 2
 _SET = ("side", "key", "size", "bits")
 
 
@@ -38,20 +38,26 @@ def title_overlap_candidates(
     """
     records, sets = _word_sets(a, b)
     signatures = _rare_word_signatures(materialize(_shareable_words_by_rarity(sets)), min_overlap)
-    return _similar_records(records, sets, signatures, min_overlap, rows_per_tile, levels=2)
+    return _similar_records(records, sets, signatures, min_overlap, rows_per_tile)
 
 
 def approximate_title_candidates(
-    a: DataFrame, b: DataFrame, min_overlap: float = MIN_OVERLAP, miss_rate: float = 0.005
+    a: DataFrame,
+    b: DataFrame,
+    min_overlap: float = MIN_OVERLAP,
+    miss_rate: float = 0.005,
+    band_length: int = 4,
+    max_copies: int = 3,
 ) -> DataFrame:
     """Nearly all pairs of :func:`title_overlap_candidates` and no others, found through MinHash bands.
 
     A pair just at ``min_overlap`` is missed with probability ``miss_rate``, a closer one less often, and one with
-    the same words never. The bands lengthen as the catalogs grow, so that a title meets only a few unrelated ones
-    even when all its words are common, which is where the exact search turns quadratic.
+    the same words never. Each step up in ``band_length`` takes about 1 / ``min_overlap`` times the bands and lets
+    some twenty times fewer unrelated titles meet; 6 or 7 suits a billion titles.
+
+    Copies of a title are found or missed together, so titles with more than ``max_copies`` are searched exactly.
     """
     records, sets = _word_sets(a, b)
-    band_length = max(round(math.log(sets.count() + 1, 1 / _UNRELATED_OVERLAP)), 2)
     bands = 1 if min_overlap == 1 else math.ceil(math.log(miss_rate, 1 - min_overlap**band_length))
     multipliers = np.random.default_rng(SEED).integers(0, 2**64, (bands, band_length), dtype=np.uint64) | np.uint64(1)
 
@@ -60,8 +66,17 @@ def approximate_title_candidates(
         return minhash_bands(word_hashes, multipliers)
 
     each_band = F.explode_outer(band_hashes("words"))
-    signatures = sets.select(*_SET, *named(reach="size", level=F.lit(0), signature=each_band))
-    return _similar_records(records, sets, signatures, min_overlap, ROWS_PER_TILE, levels=1)
+    # Levels that add up to 1 let the bands of both sides meet, each under a single slot.
+    signatures = sets.select(*_SET, *named(reach="size", signature=each_band, level=F.expr("int(side = 'a')")))
+    much_copied = records.groupBy("side", "key").count().where(F.col("count") > max_copies)
+    much_copied, n_much_copied = materialize_counted(much_copied)
+    if n_much_copied:
+        exact = _rare_word_signatures(materialize(_shareable_words_by_rarity(sets)), min_overlap)
+        # A much-copied set signs as its own side, and every set as the other side, so no other sets meet this way.
+        roles = [(exact.join(much_copied, ["side", "key"], "left_semi"), "side = 'a'"), (exact, "side != 'a'")]
+        signed = [rows.withColumn("signature", F.xxhash64("signature", F.expr(role))) for rows, role in roles]
+        signatures = union_all([signatures, *signed])
+    return _similar_records(records, sets, signatures, min_overlap, ROWS_PER_TILE)
 
 
 def _as_ratio(min_overlap: float) -> tuple[int, int]:
@@ -121,7 +136,7 @@ def _rare_word_signatures(sets: DataFrame, min_overlap: float) -> DataFrame:
 
 
 def _similar_records(
-    records: DataFrame, sets: DataFrame, signatures: DataFrame, min_overlap: float, rows_per_tile: int, levels: int
+    records: DataFrame, sets: DataFrame, signatures: DataFrame, min_overlap: float, rows_per_tile: int
 ) -> DataFrame:
     """Compare the sets that share a signature, and list the records of those that are similar enough."""
     share, whole = _as_ratio(min_overlap)
@@ -131,13 +146,14 @@ def _similar_records(
 
     could_match = suffices("least(a_reach, b_reach, (a_size + b_size - bit_count(a_bits ^ b_bits)) / 2)")
     similar = materialize(
-        keys_that_meet(signatures, levels, could_match, rows_per_tile)
+        keys_that_meet(signatures, _LEVELS, could_match, rows_per_tile)
         .join(one_side(sets, "a", "key", "size", "words"), "a_key")
         .join(one_side(sets, "b", "key", "size", "words"), "b_key")
         .withColumn("shared_words", F.size(F.array_intersect("a_words", "b_words")))
         .where(suffices("shared_words"))
-        .join(one_side(records, "a", "key", "id"), "a_key")
-        .selectExpr("a_id", "b_key", "shared_words", "shared_words / (a_size + b_size - shared_words) AS word_overlap")
+        .selectExpr("a_key", "b_key", "shared_words", "shared_words / (a_size + b_size - shared_words) AS word_overlap")
     )
-    pairs = tiled_join(similar, one_side(records, "b", "key", "id"), "b_key", PAIR_IDS, rows_per_tile)
+    a_records, b_records = (one_side(records, side, "key", "id") for side in SIDES)
+    offers = materialize(tiled_join(similar, a_records, "a_key", ["b_key", "a_id"], rows_per_tile).drop("a_key"))
+    pairs = tiled_join(offers, b_records, "b_key", PAIR_IDS, rows_per_tile)
     return pairs.select(*PAIR_IDS, "shared_words", "word_overlap")

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinshelf.operators.frames import union_all
+from twinshelf.datasets import SIDES, Catalog
+from twinshelf.linking.records import one_side
+from twinshelf.operators.frames import stack, union_all
 from twinshelf.operators.graphs import EDGES_PER_TASK, connected_components
-from twinshelf.operators.ordering import top_per_key
+from twinshelf.operators.ordering import running_totals
 from twinshelf.sources.workspace import materialize, materialize_counted
 
 _NODES = ("'a' || a_id AS u", "'b' || b_id AS v")
@@ -32,6 +35,35 @@ def match_clusters(matches: DataFrame, edges_per_task: int = EDGES_PER_TASK) ->
     return records.join(materialize(clusters), "component").drop("component")
 
 
+def merge_products(catalogs: Sequence[Catalog], links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per product of two cleaned catalogs, and each record's ``product_side`` and ``product_id``.
+
+    A product is a record with all that links (``a_id``, ``b_id``) lead to; links to unknown records count for
+    nothing. It is named after its first record by side and id, each text field is the first in that order that is
+    filled, and it has its number of records and its lowest price on each side.
+    """
+    records = materialize(stack({catalog.side: catalog.rows for catalog in catalogs}, "side"))
+    for side in SIDES:
+        links = links.join(one_side(records, side, "id"), f"{side}_id", "left_semi")
+    components = connected_components(materialize(links.selectExpr(*_NODES).distinct()))
+    members = records.withColumn("node", F.concat_ws("", "side", "id")).join(components, "node", "left")
+    members = members.withColumn("component", F.coalesce("component", "node"))
+
+    order = F.struct("side", "id")
+    names = dict.fromkeys(name for catalog in catalogs for name in catalog.text_fields)
+    products = materialize(
+        members.groupBy("component").agg(
+            *[F.min(order)[name].alias(name) for name in ("side", "id")],
+            *[F.min_by(name, F.when(F.col(name) != "", order)).alias(name) for name in names],
+            *[F.expr(f"count_if(side = '{side}') AS records_{side}") for side in SIDES],
+            *[F.expr(f"min(price) FILTER (WHERE side = '{side}') AS min_price_{side}") for side in SIDES],
+        )
+    )
+    product_ids = products.selectExpr("component", "side AS product_side", "id AS product_id")
+    record_map = members.select("side", "id", "component").join(product_ids, "component")
+    return products.drop("component"), record_map.drop("component")
+
+
 def one_to_one_links(
     candidates: DataFrame, score: str, min_score: float, edges_per_task: int = EDGES_PER_TASK
 ) -> DataFrame:
@@ -41,20 +73,26 @@ def one_to_one_links(
 
     A candidate that is the best of both its records is taken whatever happens elsewhere, so all of those are
     taken at once and their rivals dropped. Along a chain that settles only one link per step; when progress
-    stalls, the connected groups of candidates are instead walked in order, side by side.
+    stalls, the connected groups of candidates are also walked in order, side by side, ``edges_per_task`` at a time.
+    The groups are found again only when half their candidates have gone.
     """
     best_scores = candidates.groupBy("a_id", "b_id").agg(F.max(score).alias("score")).dropna()
     open_pairs, remaining = materialize_counted(best_scores.where(F.col("score") >= min_score))
-    taken, walk = [open_pairs.limit(0)], False
+    taken, stalled, grouped_at = [open_pairs.limit(0)], False, math.inf
     while remaining:
-        winners = materialize(_walk_groups(open_pairs, remaining, edges_per_task) if walk else _mutual_best(open_pairs))
-        taken.append(winners)
-        if walk and remaining <= edges_per_task:
+        if len(taken) > 1 and remaining <= edges_per_task:
+            taken.append(materialize(_walk(open_pairs.withColumn("component", F.lit("")))))
             break
+        winners = _mutual_best(open_pairs)
+        if stalled:
+            if remaining < grouped_at / 2:
+                open_pairs, grouped_at = materialize(_with_components(open_pairs, edges_per_task)), remaining
+            winners = winners.union(_walk(_first_of_groups(open_pairs, edges_per_task))).distinct()
+        taken.append(winners := materialize(winners))
         before = remaining
         free = open_pairs.join(winners, "a_id", "left_anti").join(winners, "b_id", "left_anti")
         open_pairs, remaining = materialize_counted(free)
-        walk = remaining <= edges_per_task or remaining > _STALLED_SHARE * before
+        stalled = remaining > _STALLED_SHARE * before
     return union_all(taken).withColumnRenamed("score", score)
 
 
@@ -64,15 +102,24 @@ def _mutual_best(pairs: DataFrame) -> DataFrame:
     return choices.groupBy("best.a_id", "best.b_id", "best.score").count().where("count = 2").drop("count")
 
 
-def _walk_groups(pairs: DataFrame, count: int, edges_per_task: int) -> DataFrame:
-    """Take each connected group's first ``edges_per_task`` candidates in order; its others wait for the next step."""
-    order = [F.desc("score"), "a_id", "b_id"]
-    if count <= edges_per_task:
-        grouped = pairs.withColumn("component", F.lit(""))
-    else:
-        edges = pairs.selectExpr("*", *_NODES)
-        components = connected_components(edges.select("u", "v"), edges_per_task).toDF("u", "component")
-        grouped = top_per_key(edges.join(components, "u"), ["component"], order, edges_per_task, "place")
+def _with_components(pairs: DataFrame, edges_per_task: int) -> DataFrame:
+    edges = pairs.selectExpr("a_id", "b_id", "score", *_NODES)
+    components = connected_components(edges.select("u", "v"), edges_per_task).toDF("u", "component")
+    return edges.join(components, "u").drop("u", "v")
+
+
+def _first_of_groups(grouped: DataFrame, count: int) -> DataFrame:
+    """Each component's first ``count`` candidates. They are numbered range by range, so no task sorts a whole one."""
+    numbered = running_totals(grouped.withColumn("place", F.lit(1)), ["component"], _best_first(), ["place"])
+    return numbered.where(F.col("running_place") <= count)
+
+
+def _best_first() -> list[Column | str]:
+    return [F.desc("score"), "a_id", "b_id"]
+
+
+def _walk(grouped: DataFrame) -> DataFrame:
+    """Go through each component's candidates in order, and take those whose records are both still free."""
     ordered = grouped.select("component", "a_id", "b_id", "score").repartition("component")
 
     def take_free(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,4 +135,5 @@ def _walk_groups(pairs: DataFrame, count: int, edges_per_task: int) -> DataFrame
                     b_taken.add(b_id)
             yield batch.filter(pa.array(free, pa.bool_()))
 
-    return ordered.sortWithinPartitions("component", *order).mapInArrow(take_free, ordered.schema).drop("component")
+    in_order = ordered.sortWithinPartitions("component", *_best_first())
+    return in_order.mapInArrow(take_free, ordered.schema).drop("component")

@@ -10,12 +10,16 @@ from twinshelf.functions.text import text_key
 from twinshelf.functions.values import round_half_even
 from twinshelf.linking.records import distinct_vectors, keys_that_meet, one_side, rank_records, record_titles
 from twinshelf.operators import tfidf
+from twinshelf.operators.frames import union_all
 from twinshelf.operators.joins import ROWS_PER_TILE
 from twinshelf.sources.workspace import materialize
 
 COSINE_DECIMALS = 6
 
 _LEVELS = 4
+_ROUNDING = 10.0**-COSINE_DECIMALS
+# The cosines at which the search is tried before it goes down to the lowest one that counts.
+_EARLY_SEARCHES = (0.9, 0.7)
 
 
 def tfidf_neighbours(
@@ -25,9 +29,11 @@ def tfidf_neighbours(
 
     Terms run from rare to common. From the first term that two vectors share on, the product of their remaining
     lengths bounds their cosine, so they need to meet only under terms where that product is large enough.
+
+    The search starts at a high cosine, where few vectors meet. A record that has ``k`` neighbours there is done, and
+    any other goes on only for what could beat the ``k``-th best that it has seen.
     """
-    bound = min_cosine - 10.0**-COSINE_DECIMALS
-    if not 0 < bound < 1:
+    if not _ROUNDING < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1")
     titles = materialize(record_titles(a, b))
     vocabulary = materialize(tfidf.fit_vocabulary(titles, ["title_norm"]))
@@ -41,14 +47,40 @@ def tfidf_neighbours(
     entries = materialize(
         vectors.selectExpr("side", "key", "posexplode(vector) AS (place, signature, weight)")
         .select("side", "key", "signature", F.sqrt(F.sum(F.expr("weight * weight")).over(from_here_on)).alias("rest"))
-        .where(F.col("rest") > bound)
+        .where(F.col("rest") > min_cosine - _ROUNDING)
+    )
+    searching = one_side(vectors, "a", "key").withColumn("floor", F.lit(min_cosine))
+    settled = []
+    for cosine in (cosine for cosine in _EARLY_SEARCHES if cosine > min_cosine):
+        seen = materialize(_best_seen(entries, vectors, searching, cosine, k, rows_per_tile))
+        floors = seen.groupBy("a_key").agg(F.when(F.count("*") >= k, F.min("cosine")).alias("reached"))
+        raised = searching.join(floors, "a_key", "left").selectExpr("a_key", "greatest(floor, reached) AS floor")
+        searching = materialize(raised.where(F.col("floor") < cosine))
+        settled.append(seen.join(searching, "a_key", "left_anti"))
+    similar = union_all([*settled, _best_seen(entries, vectors, searching, min_cosine, k, rows_per_tile)])
+    return rank_records(similar, records, k).withColumnRenamed("cosine", "tfidf_cos")
+
+
+def _best_seen(
+    entries: DataFrame, vectors: DataFrame, searching: DataFrame, cosine: float, k: int, rows_per_tile: int
+) -> DataFrame:
+    """Each searching vector's ``k`` best partners, ties included, among those that might reach the cosine."""
+    bound = cosine - _ROUNDING
+    floors = searching.selectExpr("'a' AS side", "a_key AS key", "floor")
+    taking_part = (
+        entries.where(F.col("rest") > bound)
+        .join(floors, ["side", "key"], "left")
+        .where("side = 'b' OR floor IS NOT NULL")
         .withColumn("level", F.expr(f"least(int({_LEVELS} * log({bound}, rest)), {_LEVELS - 1})"))
     )
-    similar = (
-        keys_that_meet(entries, _LEVELS, F.expr("a_rest * b_rest") > bound, rows_per_tile)
-        .join(one_side(vectors, "a", "key", "vector"), "a_key")
+    could_rank = F.expr("a_rest * b_rest") > F.greatest("a_floor", F.lit(cosine)) - _ROUNDING
+    return (
+        keys_that_meet(materialize(taking_part), _LEVELS, could_rank, rows_per_tile)
         .join(one_side(vectors, "b", "key", "vector"), "b_key")
-        .select("a_key", "b_key", round_half_even(sparse_dot("a_vector", "b_vector"), COSINE_DECIMALS).alias("cosine"))
-        .where(F.col("cosine") >= min_cosine)
+        .join(materialize(one_side(vectors, "a", "key", "vector").join(searching, "a_key")), "a_key")
+        .withColumn("cosine", round_half_even(sparse_dot("a_vector", "b_vector"), COSINE_DECIMALS))
+        .where("cosine >= floor")
+        .withColumn("place", F.rank().over(Window.partitionBy("a_key").orderBy(F.desc("cosine"))))
+        .where(F.col("place") <= k)
+        .select("a_key", "b_key", "cosine")
     )
-    return rank_records(similar, records, k).withColumnRenamed("cosine", "tfidf_cos")

@@ -23,8 +23,11 @@ PRICE_CUT_PERCENTILE = 99
 
 
 def first_records(catalog: DataFrame) -> DataFrame:
-    """One row per id: the first in file order, even if a later one is fuller."""
-    return first_per_key(catalog, ["id"], "line_no")
+    """One row per id: the first in file order, even if a later one is fuller.
+
+    A catalog without ``line_no`` is taken to have one row per id already, and is not shuffled again.
+    """
+    return first_per_key(catalog, ["id"], "line_no") if "line_no" in catalog.columns else catalog
 
 
 def tidy_catalogs(catalogs: Sequence[Catalog]) -> list[Catalog]:
@@ -41,14 +44,25 @@ def tidy_catalogs(catalogs: Sequence[Catalog]) -> list[Catalog]:
     return [replace(catalog, rows=records(catalog)) for catalog in catalogs]
 
 
+def store_together(catalogs: Sequence[Catalog]) -> list[Catalog]:
+    """Compute the catalogs once, in one job, for several steps to read."""
+    stored = materialize(stack({catalog.table_name: catalog.rows for catalog in catalogs}, "table_name"))
+    own_rows = [stored.where(F.col("table_name") == it.table_name).select(*it.rows.columns) for it in catalogs]
+    return [replace(catalog, rows=rows) for catalog, rows in zip(catalogs, own_rows)]
+
+
 def clean_catalogs(catalogs: Sequence[Catalog]) -> list[Catalog]:
-    """Tidy the records, parse their prices, and null those above their catalog's 99th percentile.
+    """Tidy the records and cut their extreme prices."""
+    return cut_extreme_prices(tidy_catalogs(catalogs))
+
+
+def cut_extreme_prices(tidied: Sequence[Catalog]) -> list[Catalog]:
+    """Parse the prices of tidied catalogs, and null those above their catalog's 99th percentile.
 
     Such prices are mostly slips of the decimal point, so they are dropped and not clipped.
     """
-    tidied = tidy_catalogs(catalogs)
     ranked = rank_values(fields.prices(tidied), ["table_name"], "price")
-    cuts = dict(percentiles(ranked, ["table_name"], {"cut": PRICE_CUT_PERCENTILE}).take(len(catalogs)))
+    cuts = dict(percentiles(ranked, ["table_name"], {"cut": PRICE_CUT_PERCENTILE}).take(len(tidied)))
     price = parse_number("price")
 
     def cut_prices(catalog: Catalog) -> DataFrame:

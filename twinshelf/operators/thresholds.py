@@ -1,4 +1,4 @@
-"""Choosing the decision threshold with the best F1 on validation pairs, and judging it on test pairs."""
+"""Choosing the decision threshold that is best by a metric on validation pairs, and judging it on test pairs."""
 
 from __future__ import annotations
 
@@ -19,8 +19,19 @@ DEFAULT_THRESHOLD = 0.5
 MAX_CANDIDATES = 500
 CANDIDATE_DECIMALS = 4
 
+# What a threshold can be tuned for. Each metric is the weighted share of tp among tp, fp and fn, with these weights.
+METRICS = {"precision": (1, 1, 0), "recall": (1, 0, 1), "f1": (2, 1, 1), "f0.5": (5, 4, 1), "f2": (5, 1, 4)}
 
-def threshold_trials(counts: DataFrame, key: str) -> DataFrame:
+
+def metric_value(metric: str) -> Column:
+    """One of ``METRICS`` from the columns ``tp``, ``fp`` and ``fn``; 0 for a zero divisor."""
+    if metric not in METRICS:
+        raise ValueError(f"unknown metric {metric!r}; expected one of {list(METRICS)}")
+    tp, fp, fn = (weight * F.col(name) for weight, name in zip(METRICS[metric], ("tp", "fp", "fn")))
+    return F.coalesce(F.try_divide(tp, tp + fp + fn), F.lit(0.0))
+
+
+def threshold_trials(counts: DataFrame, key: str, metric: str = "f1") -> DataFrame:
     """The outcome of every candidate threshold of each key's score counts; ``is_best`` marks the lowest best one.
 
     Candidates are the distinct rounded scores or, if these are too many, evenly spaced quantiles. Each score is
@@ -44,8 +55,9 @@ def threshold_trials(counts: DataFrame, key: str) -> DataFrame:
         .agg(F.max("threshold").alias("threshold"), *[F.sum(name).alias(name) for name in ("matches", "non_matches")])
         .withColumns({"tp": tp, "fp": fp, "fn": F.sum("matches").over(trials) - tp})
         .where("candidate_no > 0")
-        .selectExpr("* EXCEPT (matches, non_matches)", "coalesce(try_divide(2 * tp, 2 * tp + fp + fn), 0) AS f1")
-        .withColumn("is_best", F.row_number().over(trials.orderBy(F.desc("f1"), "candidate_no")) == 1)
+        .drop("matches", "non_matches")
+        .withColumn(metric, metric_value(metric))
+        .withColumn("is_best", F.row_number().over(trials.orderBy(metric_value(metric).desc(), "candidate_no")) == 1)
     )
 
 
@@ -56,19 +68,33 @@ def best_threshold(scored: DataFrame, score: str) -> float:
     return best.threshold if best else DEFAULT_THRESHOLD
 
 
-def evaluate(scored: DataFrame, scores: Sequence[str], name: str) -> DataFrame:
+def evaluate(scored: DataFrame, scores: Sequence[str], name: str, metric: str = "f1") -> DataFrame:
     """Tune a threshold for each score column on the validation split, and measure it on the test split.
 
     Returns a row per score, told apart by the column ``name``, with the columns of ``metrics.all_metrics``.
     """
     valid, test = (_counts_by_name(in_split(scored, split), scores, name) for split in (VALID, TEST))
-    best = threshold_trials(valid, name).where("is_best").select(name, "threshold")
+    best = threshold_trials(valid, name, metric).where("is_best").select(name, "threshold")
     tuned = compute_once(complete(best, [name], scores, []).fillna(DEFAULT_THRESHOLD))
     measured = metrics.all_metrics(test.join(broadcast_if_small(tuned), name), [name])
     zero_without_rows = ["pairs", "matches", *metrics.OUTCOMES, *metrics.DECISION_METRICS]
     return tuned.join(measured, [name, "threshold"], "left").select(*measured.columns).fillna(0, zero_without_rows)
 
 
+def compare_metrics(scored: DataFrame, score: str) -> DataFrame:
+    """For each ``metric``: its best ``threshold`` and value on the validation split, and the outcome on test."""
+    valid, test = (_counts_by_name(in_split(scored, split), [score], "name") for split in (VALID, TEST))
+    each_metric = F.explode(F.lit(list(METRICS)))
+    value = F.coalesce(*[F.when(F.col("metric") == metric, metric_value(metric)) for metric in METRICS])
+    trials = threshold_trials(valid, "name").withColumn("metric", each_metric).groupBy("metric")
+    lowest_best = F.min_by("threshold", F.struct(-value, "candidate_no"))
+    best = trials.agg(lowest_best.alias("threshold"), F.max(value).alias("valid_value"))
+    tuned = compute_once(complete(best, ["metric"], METRICS, []).fillna(DEFAULT_THRESHOLD, ["threshold"]))
+    decided = test.withColumn("metric", each_metric).join(broadcast_if_small(tuned), "metric")
+    outcomes = tuned.join(metrics.outcome_counts(decided, ["metric"]), "metric", "left")
+    return outcomes.fillna(0, list(metrics.OUTCOMES)).withColumn("test_value", value)
+
+
 def decide(scored: DataFrame, threshold: float, score: str = "probability") -> DataFrame:
     """Add the ``threshold`` and ``predicted``: 1 where the score reaches it, else 0."""
     return scored.withColumns({"threshold": F.lit(threshold), "predicted": (F.col(score) >= threshold).cast("int")})
