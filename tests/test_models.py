@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,13 +14,14 @@ from tests import brute_force
 from tests.support import assert_same_rows, rows_of, sql_rows
 from twinshelf.datasets import in_split
 from twinshelf.models.bundle import Bundle
-from twinshelf.models.classifiers import Boosted, Forest, Logistic
+from twinshelf.models.classifiers import Boosted, FirstRounds, Forest, Logistic
 from twinshelf.models.featurizer import MODEL_FEATURES
 from twinshelf.models.vector_cache import VectorCache
 from twinshelf.operators.features import STRUCTURAL_FEATURES
 from twinshelf.operators.frames import local_table
 from twinshelf.plans import experiments, preparation, scoring, training
-from twinshelf.queries import features_sql, inputs, linking, linking_sql, modelling, streams
+from twinshelf.queries import features_sql, inputs, inputs_sql, linking, linking_sql, modelling, streams
+from twinshelf.session import session_settings
 from twinshelf.sources.store import Store
 from twinshelf.sources.tables import Tables
 
@@ -103,6 +105,32 @@ def test_held_out_pairs_never_affect_a_fit(spark, matrix):
     assert_same_rows(*[rows_of(training.score_held_out(matrix, classifiers)) for classifiers in fits], tolerance=0)
 
 
+def test_trees_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    noisy = ["id AS pair_id", "sin(id) AS x", "cos(7 * id) AS y", "int(x + y + sin(id * id) > 1) AS label"]
+    train, found = spark.range(60_000).selectExpr(*noisy), []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            forest = Forest(trees=3, max_depth=4).fit(train.repartition(cores), ["x", "y"])
+        found.append(rows_of(forest.score(train.where("pair_id < 500"))))
+    assert_same_rows(*found, tolerance=0)
+
+
+def test_training_can_be_bounded_to_a_balanced_sample(spark):
+    train = spark.range(20_000).selectExpr("id AS pair_id", "int(id % 10 = 0) AS label", "0D AS x")
+    for learner, size in ((Forest(), 20_000), (Forest(max_train_rows=2_000), 2_000)):
+        examples, total_weight = learner.examples(train, ["x"], "balanced_weight")
+        assert examples.count() == pytest.approx(size, rel=0.05)
+        assert frame(examples).groupby("label").weight.sum().tolist() == pytest.approx([total_weight / 2] * 2)
+
+
+def test_the_first_rounds_of_a_fit_are_the_shorter_fit(matrix):
+    entries = {f"after_{rounds}": (Boosted(rounds=rounds), FEATURES) for rounds in (3, 6)}
+    fits = training.fit_all(in_split(matrix, "train"), entries)
+    scored = frame(training.score_held_out(matrix, fits | {"first_3": FirstRounds(fits["after_6"], 3)}))
+    assert scored.first_3.tolist() == pytest.approx(scored.after_3.tolist(), abs=1e-12)
+
+
 @pytest.mark.parametrize("learner", [Logistic(), Forest(trees=2), Boosted(rounds=2)], ids=lambda learner: learner.kind)
 def test_one_class_and_a_constant_feature_can_be_fitted(spark, learner):
     train = local_table(spark, [(n, 0, float(n), 0.1) for n in range(9)], "pair_id int, label int, x double, c double")
@@ -128,8 +156,16 @@ def test_the_best_of_three_models_is_published_with_its_reports(spark, small, sn
     for model, curve in frame(published.table("roc_points")).sort_values("point_no").groupby("model"):
         recorded = published.document("metrics")["per_model"][model]
         assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(recorded["roc_auc"])
-
-    training.train_and_select(snapshot, "retail", encoder, output, [Logistic()])
+    for model, curve in frame(published.table("precision_recall_points")).sort_values("point_no").groupby("model"):
+        recorded = published.document("metrics")["per_model"][model]
+        assert (curve.recall.diff() * curve.precision).sum() == pytest.approx(recorded["pr_auc"])
+    report = frame(published.table("per_class_report")).set_index("entry")
+    measures = ["precision", "recall", "f1"]
+    assert report.loc["match", measures].tolist() == pytest.approx(best[measures].tolist())
+    assert report.f1["accuracy"] == pytest.approx((best.tp + best.tn) / best.test_pairs)
+
+    for_recall = frame(training.train_and_select(snapshot, "retail", encoder, output, [Logistic()], metric="f2"))
+    assert for_recall.threshold[0] < compared.threshold[0]
     assert VectorCache(spark, f"{output}/title_vectors", encoder).read().where("added_in_run > 1").count() == 0
     scoring.verify_bundle(Bundle.load(spark, output), snapshot.pairs("retail", "test"))
 
@@ -139,6 +175,7 @@ def test_a_reloaded_tree_bundle_reproduces_its_f1(spark, small, snapshot, tmp_pa
     training.train_bundle(snapshot.pairs("retail"), "retail", learner, inputs.word_vectors(spark, small), str(tmp_path))
     bundle, test = Bundle.load(spark, str(tmp_path)), snapshot.pairs("retail", "test")
     assert scoring.verify_bundle(bundle, test).count() == bundle.test_metrics["test_pairs"]
+    assert bundle.classifier.settings == asdict(learner)
     with pytest.raises(scoring.BundleMismatch):
         scoring.verify_bundle(replace(bundle, threshold=0.0), test)
 
@@ -162,8 +199,10 @@ def test_tuning_reveals_only_the_winner_on_test(matrix):
     assert results.test_pr_auc.notna().tolist() == results.is_best.tolist()
 
 
-def test_each_fold_is_scored_by_the_optimum_of_the_others(spark, small):
+def test_each_fold_is_scored_by_the_optimum_of_the_others(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(modelling, "scratch_path", lambda *_: str(tmp_path))
     scored = frame(modelling.cross_validated_scores(spark, small))
+    areas = frame(Store(spark, str(tmp_path)).latest().table("fold_metrics")).set_index("fold")
     train = frame(in_split(inputs.retail_pairs(spark, small), "train").select("pair_id", "a_id", "b_id", *STRUCTURAL))
     rows = train.merge(scored, on="pair_id")
     assert len(rows) == len(train) == len(scored)
@@ -173,6 +212,9 @@ def test_each_fold_is_scored_by_the_optimum_of_the_others(spark, small):
         assert 0.15 <= len(held_out) / len(rows) <= 0.25
         score = structural_optimum(rows[rows.fold != fold])
         assert held_out.probability.tolist() == pytest.approx(score(held_out), abs=1e-3)
+        ranking = held_out.label.to_numpy(), held_out.probability.to_numpy()
+        assert areas.roc_auc[fold] == pytest.approx(brute_force.roc_auc(*ranking))
+        assert areas.pr_auc[fold] == pytest.approx(brute_force.average_precision(*ranking))
 
 
 def test_transfer_uses_only_the_source_dataset(spark, small):
@@ -220,7 +262,60 @@ def test_linking_scores_every_candidate_and_stores_the_matches(spark, awkward, t
     tops = scored.sort_values(["probability", "b_id"], ascending=[False, True]).drop_duplicates("a_id")
     assert sorted(tops.index) == scored.index[scored.is_top].tolist()
 
-    retail, bundle = Tables(spark, awkward).dataset("retail"), inputs.retail_bundle(spark, awkward, Logistic())
-    scoring.link_catalogs(retail.a, retail.b, bundle, str(tmp_path))
+    catalogs = [catalog.rows for catalog in Tables(spark, awkward).catalogs("retail")]
+    bundle = inputs.retail_bundle(spark, awkward, Logistic())
+    records = {side: frame(rows).sort_values("line_no").drop_duplicates("id") for side, rows in zip("ab", catalogs)}
+    raw = scored[["a_id", "b_id"]].merge(records["a"].add_prefix("a_")).merge(records["b"].add_prefix("b_"))
+    as_pairs = bundle.score(spark.createDataFrame(pa.Table.from_pandas(raw)), ("a_id", "b_id"))
+    columns = ["a_id", "b_id", "probability"]
+    assert_same_rows(scored[columns].to_dict("records"), rows_of(as_pairs.select(*columns)))
+
+    renamed = (rows.withColumnRenamed("brand", "manufacturer") for rows in catalogs)
+    assert scoring.link_catalogs(*renamed, bundle, str(tmp_path)).count() == len(candidates)
     links = Store(spark, str(tmp_path)).latest().table("links")
     assert_same_rows(rows_of(links), scored.query("predicted == 1")[links.columns].to_dict("records"))
+    without_brand = (rows.drop("brand") for rows in catalogs)
+    assert scoring.link_catalogs(*without_brand, bundle, str(tmp_path)).count() == len(candidates)
+
+
+def test_stored_vectors_change_no_score_and_spare_encoding(spark, small, awkward, tmp_path):
+    scored = frame(modelling.score_with_stored_vectors(spark, awkward))
+    columns = ["request_id", "emb_cos", "probability", "threshold", "predicted"]
+    plain = modelling.score_new_pairs(spark, awkward)
+    assert_same_rows(scored[columns].to_dict("records"), rows_of(plain.select(*columns)))
+    known, asked = (
+        {row["text"] for row in sql_rows(awkward, features_sql.titles_in(table))}
+        for table in ("retail_pairs", "pair_requests")
+    )
+    assert set(zip(scored.encoded_titles, scored.cache_titles)) == {(len(asked - known), len(asked | known))}
+    b_titles = sql_rows(awkward, f"SELECT DISTINCT request_id, {inputs_sql.norm('b_title')} AS text FROM pair_requests")
+    cached = {row["request_id"]: (row["text"] or "") in known for row in b_titles}
+    assert dict(zip(scored.request_id, scored.b_cached)) == cached and scored.a_cached.all()
+
+    model, requests = inputs.model_folder(spark, awkward, "logistic"), Tables(spark, awkward).read("pair_requests")
+    for encoded in (len(asked), 0):
+        again = frame(scoring.score_with_cache(spark, model, requests, f"{tmp_path}/cache", f"{tmp_path}/scores"))
+        assert len(again) == len(scored)
+        assert set(zip(again.encoded_titles, again.cache_titles)) == {(encoded, len(asked))}
+    with pytest.raises(ValueError, match="trained with other weights"):
+        Bundle.load(spark, model, inputs.word_vectors(spark, small))
+
+
+def test_errors_are_counted_by_segment_and_stored_for_review(spark, awkward, tmp_path, monkeypatch):
+    decided = frame(modelling.logistic_match_scores(spark, awkward)).query("split == 'test'")
+    monkeypatch.setattr(modelling, "scratch_path", lambda *_: str(tmp_path))
+    report = frame(modelling.match_errors_by_segment(spark, awkward)).set_index(["field_name", "segment"])
+    assert report.groupby("field_name").pairs.sum().tolist() == [len(decided)] * 4
+
+    same = " = ".join(inputs_sql.norm(f"{side}_brand") for side in "ab")
+    prices = " + ".join(inputs_sql.number(f"{side}_price") for side in "ab")
+    segments = f"""SELECT pair_id, if({prices} IS NULL, 'missing', 'present') AS price,
+        CASE {same} WHEN true THEN 'equal' WHEN false THEN 'different' ELSE 'missing' END AS brand FROM retail_pairs"""
+    for field in ("brand", "price"):
+        for segment, rows in decided.merge(frame(sql_rows(awkward, segments))).groupby(field):
+            labels, predicted = rows.label.to_numpy(), rows.predicted.to_numpy()
+            expected = [len(rows), rows.probability.mean(), labels @ predicted, brute_force.f1(labels, predicted)]
+            found = report.loc[(field, segment), ["pairs", "mean_probability", "tp", "f1"]]
+            assert found.tolist() == pytest.approx(expected)
+    misjudged = frame(Store(spark, str(tmp_path)).latest().table("misjudged_pairs"))
+    assert sorted(misjudged.pair_id) == sorted(decided.query("label != predicted").pair_id)

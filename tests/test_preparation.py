@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import random
+from itertools import groupby
 
 import pytest
 
+from tests import brute_force
 from tests.support import assert_same_rows, final_plan, rows_of, sql_rows
 from tests.tables import csv_record
 from twinshelf.operators.frames import local_table
 from twinshelf.plans import preparation, reports
-from twinshelf.queries import cleansing_sql, exploration_sql, ingest_sql
+from twinshelf.queries import cleansing_sql, exploration_sql, ingest, ingest_sql
 from twinshelf.session import session_settings
 from twinshelf.sources.csv_files import read_records
 from twinshelf.sources.delivery import DEFAULT_LAYOUT, Layout, parse_catalogs, parse_pairs
@@ -23,9 +25,15 @@ def records_of(spark, file_name: str, texts: list):
     return local_table(spark, rows, "line_no bigint, file_name string, raw_text string")
 
 
-def read_in_blocks(spark, path, block_bytes: int, **options) -> list[tuple[int, str]]:
+def read_in_blocks(spark, path, block_bytes: int) -> list[tuple[int, str]]:
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
-        return sorted((row.line_no, row.raw_text) for row in read_records(spark, [str(path)], **options).collect())
+        return sorted((row.line_no, row.raw_text) for row in read_records(spark, [str(path)]).collect())
+
+
+def write_delivery(folder, layout: Layout, **records: list[str]) -> None:
+    for name in ("tableA", "tableB", "train", "valid", "test"):
+        header = ",".join(layout.catalog_header if name.startswith("table") else layout.pair_header)
+        (folder / f"{name}.csv").write_text("\n".join([header, *records.get(name, []), ""]))
 
 
 def random_fields(count: int) -> list[list[str]]:
@@ -63,6 +71,12 @@ def test_strict_mode_fails_on_a_bad_label_and_publishes_nothing(spark, tmp_path)
     assert (loaded.count(), Store(spark, output).latest().table("quarantine").count()) == (1, 1)
 
 
+def test_loading_catalogs_quarantines_exactly_the_rejected_records(spark, awkward, tmp_path):
+    preparation.load_catalogs(Tables(spark, awkward).read("delivery_lines"), str(tmp_path))
+    expected = sql_rows(awkward, f"FROM ({ingest_sql.REJECTED_DELIVERY_RECORDS}) WHERE file_name LIKE 'table%'")
+    assert_same_rows(rows_of(Store(spark, str(tmp_path)).latest().table("quarantine")), expected)
+
+
 @pytest.mark.parametrize("block_bytes", [23, 1 << 20])
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_records_with_line_breaks_are_found_wherever_a_file_is_split(spark, tmp_path, block_bytes, ending):
@@ -73,17 +87,62 @@ def test_records_with_line_breaks_are_found_wherever_a_file_is_split(spark, tmp_
     assert read_in_blocks(spark, path, block_bytes) == list(zip(starts, texts))
 
 
-def test_a_stray_quote_spoils_only_its_own_surroundings(spark, tmp_path):
+def test_a_stray_quote_spoils_only_its_own_line(spark, tmp_path):
     path = tmp_path / "tableA.csv"
-    path.write_text('\ufeff1,24" wide\n2,fine\n3,"never closed\n4,"quoted"\n5,"also, fine"\n6,"open\na\nb\nc\nd\n')
-    assert read_in_blocks(spark, path, 16, max_lines=3) == [
-        (1, '1,24" wide'),
-        (2, "2,fine"),
-        (3, '3,"never closed\n4,"quoted"'),
-        (5, '5,"also, fine"'),
-        (6, '6,"open\na\nb'),
-        (9, "c\nd"),
+    lines = ['1,24" wide', "2,fine", '3,"never closed', '4,"quoted"', '5,"also, fine"', '6,"open', "a", "b", "c", "d"]
+    path.write_text("\ufeff" + "\n".join(lines) + "\n")
+    assert read_in_blocks(spark, path, 16) == list(enumerate(lines, start=1))
+
+
+def test_any_lines_form_the_records_that_reading_them_in_order_gives(spark, tmp_path, like_a_cluster):
+    draw = random.Random(5)
+    lines = ["".join(draw.choices('",a\r', [6, 5, 3, 1], k=draw.randrange(6))) for _ in range(4_000)]
+    (path := tmp_path / "tableA.csv").write_bytes("\n".join([*lines, ""]).encode())
+    assert read_in_blocks(spark, path, 1_000) == brute_force.csv_records(list(enumerate(lines, start=1)))
+
+
+def test_the_records_of_uploaded_lines(spark, small):
+    lines = sql_rows(small, "FROM upload_lines ORDER BY file_name, line_no")
+    expected = [
+        {"line_no": line_no, "file_name": name, "raw_text": text, "well_formed": brute_force.is_csv_record(text)}
+        for name, own in groupby(lines, key=lambda line: line["file_name"])
+        for line_no, text in brute_force.csv_records([(line["line_no"], line["line_text"] or "") for line in own])
     ]
+    assert_same_rows(rows_of(ingest.upload_records(spark, small)), expected)
+
+
+def test_neither_an_unclosed_quote_nor_a_very_long_record_loses_or_invents_records(spark, tmp_path):
+    long_title = "x\n" * 100_000 + "7,ghost,c,b,m,1\nend"
+    write_delivery(
+        tmp_path,
+        DEFAULT_LAYOUT,
+        tableA=['0,"never closed,c,b,m,1', *(f"{number},hub,c,b,m,1" for number in range(1, 5_001))],
+        tableB=[f'1,"{long_title}",c,b,m,1'],
+    )
+    snapshot = preparation.prepare_csv_folder(spark, str(tmp_path), str(tmp_path / "snapshot"))
+    assert snapshot.catalog("delivery", "a").count() == 5_000
+    assert [(row.id, row.title) for row in snapshot.catalog("delivery", "b").collect()] == [("1", long_title)]
+    assert [row[:3] for row in snapshot.version.table("quarantine").collect()] == [(2, "tableA.csv", "broken quoting")]
+
+
+def test_a_folder_with_other_fields_is_inspected_before_cleaning(spark, tmp_path):
+    layout = Layout.of(["name", "description"])
+    pairs = ["1,1,1,07,hub,hub,,,2,2", "2,2,1,07,hub,lamp,,,,", "3,0,,7,,,,,,", "4,yes,1,7,,,,,,"]
+    write_delivery(tmp_path, layout, tableA=["1,hub,,2", "1,hub,NA,2.0"], tableB=["7,hub,new,x"], train=pairs)
+    with pytest.warns(UserWarning, match="3 distinct labels"):
+        report = reports.inspect_csv_folder(spark, str(tmp_path), str(tmp_path / "report"), layout=layout)
+    assert {tuple(row) for row in report.table("findings").where("findings > 0").collect()} == {
+        ("tableA.csv", "missing_values", 2, 2),
+        ("tableA.csv", "repeated_ids", 2, 1),
+        ("tableA.csv", "repeated_rows", 2, 1),
+        ("tableB.csv", "missing_values", 1, 1),
+        ("train.csv", "rejected_records", 3, 1),
+        ("train.csv", "repeated_pairs", 3, 1),
+        ("train.csv", "orphan_a", 3, 1),
+        ("train.csv", "orphan_b", 3, 2),
+        ("train.csv", "unexpected_labels", 3, 1),
+    }
+    assert len(report.schemas) == 13 and report.table("example_pairs").count() == 3
 
 
 def test_a_folder_of_csv_files_gives_the_same_snapshot_as_its_records(spark, small, tmp_path):

@@ -13,6 +13,7 @@ from twinshelf.functions.values import null_if_missing, parse_integer, parse_num
 from twinshelf.operators import distributions, fields
 from twinshelf.operators.cleaning import flag_known_ids
 from twinshelf.operators.frames import complete, named, stack, union_all
+from twinshelf.sources.delivery import CATALOG_FILES, PAIR_FILES
 
 _TABLE = ["table_name"]
 _CATALOG_CHECKS = ["missing_values", "empty_strings", "repeated_ids", "repeated_rows", "price_outliers"]
@@ -144,23 +145,48 @@ def label_domain(pairs: DataFrame) -> DataFrame:
 def audit(datasets: Sequence[Dataset]) -> DataFrame:
     """The number of findings of every check on every table, zeros included."""
     catalogs = catalogs_of(datasets)
-    of_catalogs = [
-        _gaps(catalogs).selectExpr("table_name", "n_missing AS missing_values", "n_empty AS empty_strings"),
-        duplicate_records(catalogs),
-        distributions.box_summary(fields.prices(catalogs), _TABLE, "price").selectExpr(
-            "table_name", "outliers AS price_outliers"
-        ),
-    ]
     pair_table = "dataset || '_pairs' AS table_name"
     of_pairs = [
         duplicate_pairs(pairs_of(datasets)).selectExpr(pair_table, "pairs AS n_rows", "repeated_pairs"),
         orphan_report(datasets).selectExpr(pair_table, "a_orphans AS orphan_a", "b_orphans AS orphan_b"),
     ]
-    return _findings(of_catalogs, fields.table_names(catalogs), _CATALOG_CHECKS).union(
+    return _findings(_catalog_reports(catalogs), fields.table_names(catalogs), _CATALOG_CHECKS).union(
         _findings(of_pairs, [f"{data.name}_pairs" for data in datasets], _PAIR_CHECKS)
     )
 
 
+def audit_delivery(dataset: Dataset, rejected: DataFrame) -> DataFrame:
+    """The number of findings of every check on each of a delivery's five files, zeros included."""
+    table = F.col("table_name")
+    catalog_file = F.coalesce(*[F.when(table.endswith(side), name) for name, side in CATALOG_FILES.items()])
+    pair_file = F.coalesce(*[F.when(F.col("split") == split, name) for name, split in PAIR_FILES.items()])
+    rejections = rejected.groupBy(F.col("file_name").alias("table_name")).agg(F.count("*").alias("rejected_records"))
+    of_catalogs = [report.withColumn("table_name", catalog_file) for report in _catalog_reports(dataset.catalogs)]
+    of_pairs = [
+        report.withColumn("table_name", pair_file)
+        for report in (
+            duplicate_pairs(pairs_of([dataset])).selectExpr("split", "pairs AS n_rows", "repeated_pairs"),
+            orphan_report([dataset]).selectExpr("split", "a_orphans AS orphan_a", "b_orphans AS orphan_b"),
+            dataset.pairs.groupBy("split").agg(F.expr("count_if(label NOT IN (0, 1)) AS unexpected_labels")),
+        )
+    ]
+    # Loading has turned empty strings into nulls.
+    catalog_checks = ["rejected_records", *(check for check in _CATALOG_CHECKS if check != "empty_strings")]
+    findings = _findings([*of_catalogs, rejections], list(CATALOG_FILES), catalog_checks).union(
+        _findings([*of_pairs, rejections], list(PAIR_FILES), ["rejected_records", *_PAIR_CHECKS, "unexpected_labels"])
+    )
+    return findings.withColumnRenamed("table_name", "file_name")
+
+
+def _catalog_reports(catalogs: Sequence[Catalog]) -> list[DataFrame]:
+    boxes = distributions.box_summary(fields.prices(catalogs), _TABLE, "price")
+    return [
+        _gaps(catalogs).selectExpr("table_name", "n_missing AS missing_values", "n_empty AS empty_strings"),
+        duplicate_records(catalogs),
+        boxes.selectExpr("table_name", "outliers AS price_outliers"),
+    ]
+
+
 def _findings(reports: Sequence[DataFrame], tables: Sequence[str], checks: list[str]) -> DataFrame:
     counts = ["n_rows", *checks]
     totals = union_all(reports).groupBy("table_name").agg(*[F.sum(name).alias(name) for name in counts])

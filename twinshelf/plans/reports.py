@@ -3,23 +3,63 @@
 from __future__ import annotations
 
 import warnings
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinshelf.datasets import Dataset, catalogs_of, pairs_of
 from twinshelf.operators import profiling, quality
 from twinshelf.operators.frames import stack
+from twinshelf.plans.preparation import load_delivery
 from twinshelf.session import run_together
+from twinshelf.sources.csv_files import read_delivery
+from twinshelf.sources.delivery import DEFAULT_LAYOUT, Layout
 from twinshelf.sources.store import Store, Version
 
 
 def profile_report(datasets: Sequence[Dataset], output: str) -> Version:
     """Publish every profile of the datasets, each as a table of its own."""
-    spark, catalogs, pairs = datasets[0].pairs.sparkSession, catalogs_of(datasets), pairs_of(datasets)
-    profiles = {
+    return _publish(datasets[0].pairs.sparkSession, _profiles(datasets), output)
+
+
+def quality_audit(datasets: Sequence[Dataset], output: str) -> DataFrame:
+    """Publish and return the findings of all quality checks. Findings never stop the job."""
+    _warn_about_labels(datasets)
+    with Store(datasets[0].pairs.sparkSession, output).publish() as draft:
+        return draft.write_table("findings", quality.audit(datasets))
+
+
+def inspect_delivery(
+    records: DataFrame, output: str, name: str = "delivery", layout: Layout = DEFAULT_LAYOUT
+) -> Version:
+    """Publish every profile of a table of CSV records, its ``findings`` per file, and its ``quarantine``.
+
+    Nothing is cleaned, and findings never stop the job. A pair is known by its line, as a file's own ids may repeat.
+    """
+    loaded, rejected = load_delivery(records, name, layout)
+    dataset = replace(loaded, pairs=loaded.pairs.withColumn("pair_id", F.col("line_no")))
+    _warn_about_labels([dataset])
+    reports = {
+        "findings": partial(quality.audit_delivery, dataset, rejected),
+        "missing_by_catalog": partial(quality.missing_by_catalog, dataset.catalogs),
+        "quarantine": lambda: rejected,
+    }
+    return _publish(records.sparkSession, reports | _profiles([dataset]), output)
+
+
+def inspect_csv_folder(
+    spark: SparkSession, folder: str, output: str, name: str = "delivery", layout: Layout = DEFAULT_LAYOUT
+) -> Version:
+    """Inspect the dataset in a folder of five CSV files: two catalogs, and train, valid and test pairs."""
+    return inspect_delivery(read_delivery(spark, folder, layout), output, name, layout)
+
+
+def _profiles(datasets: Sequence[Dataset]) -> dict[str, Callable[[], DataFrame]]:
+    catalogs, pairs = catalogs_of(datasets), pairs_of(datasets)
+    return {
         "schema": partial(profiling.schema_profile, catalogs),
         "text_field_profile": partial(profiling.text_field_profile, catalogs),
         "price_statistics": partial(profiling.price_statistics, catalogs),
@@ -31,22 +71,22 @@ def profile_report(datasets: Sequence[Dataset], output: str) -> Version:
         "match_ratio_by_split": partial(profiling.match_ratios, pairs),
         "example_pairs": partial(profiling.example_pairs, pairs),
     }
+
+
+def _publish(spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], output: str) -> Version:
     store = Store(spark, output)
     with store.publish() as draft:
 
-        def write(name: str, profile: Callable[[], DataFrame]) -> None:
-            draft.write_table(name, profile())
+        def write(name: str, report: Callable[[], DataFrame]) -> None:
+            draft.write_table(name, report())
 
-        run_together(spark, [partial(write, name, profile) for name, profile in profiles.items()])
+        run_together(spark, [partial(write, name, report) for name, report in reports.items()])
     return store.latest()
 
 
-def quality_audit(datasets: Sequence[Dataset], output: str) -> DataFrame:
-    """Publish and return the findings of all quality checks. Findings never stop the job."""
+def _warn_about_labels(datasets: Sequence[Dataset]) -> None:
     label_counts = stack(pairs_of(datasets)).groupBy("dataset").agg(F.count_distinct("label"))
     labels = dict(label_counts.take(len(datasets)))
     for dataset in datasets:
         if (count := labels.get(dataset.name, 0)) != 2:
-            warnings.warn(f"the pairs of {dataset.name} have {count} distinct labels, not 2", stacklevel=2)
-    with Store(label_counts.sparkSession, output).publish() as draft:
-        return draft.write_table("findings", quality.audit(datasets))
+            warnings.warn(f"the pairs of {dataset.name} have {count} distinct labels, not 2", stacklevel=3)

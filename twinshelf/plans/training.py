@@ -16,7 +16,7 @@ from twinshelf.models.encoders import TitleEncoder
 from twinshelf.models.featurizer import LABELLED, Featurizer
 from twinshelf.models.vector_cache import VectorCache
 from twinshelf.operators import metrics, thresholds
-from twinshelf.operators.frames import local_table
+from twinshelf.operators.frames import local_table, stack
 from twinshelf.session import run_together
 from twinshelf.sources.snapshot import Snapshot
 from twinshelf.sources.store import Draft, Store
@@ -42,12 +42,14 @@ class Contest:
     metrics: dict[str, dict[str, Any]]
 
     @classmethod
-    def run(cls, matrix: DataFrame, entries: Mapping[str, tuple[Learner, Sequence[str]]], name: str) -> Contest:
+    def run(
+        cls, matrix: DataFrame, entries: Mapping[str, tuple[Learner, Sequence[str]]], name: str, metric: str = "f1"
+    ) -> Contest:
         """Fit each entry's learner on its features of a stored matrix. ``name`` is the results' key column."""
         spark = matrix.sparkSession
         classifiers = fit_all(in_split(matrix, TRAIN), entries)
         scored = score_held_out(matrix, classifiers)
-        evaluated = thresholds.evaluate(scored, list(entries), name)
+        evaluated = thresholds.evaluate(scored, list(entries), name, metric)
         evaluated = evaluated.withColumnsRenamed({"pairs": "test_pairs", "matches": "test_matches"})
         found = {entry: values for entry, *values in evaluated.take(len(entries))}
         rows = [(entry, len(classifiers[entry].features), *found[entry]) for entry in entries]
@@ -86,10 +88,10 @@ def held_out_decisions(matrix: DataFrame, classifier: Scorer) -> DataFrame:
 
 
 def train_bundle(
-    pairs: DataFrame, dataset: str, learner: Learner, encoder: TitleEncoder | None, output: str
+    pairs: DataFrame, dataset: str, learner: Learner, encoder: TitleEncoder | None, output: str, metric: str = "f1"
 ) -> Contest:
     """Fit one learner on pairs with structural features and publish it as a bundle."""
-    featurizer, contest = _train(pairs, [learner], encoder)
+    featurizer, contest = _train(pairs, [learner], encoder, metric)
     with Store(pairs.sparkSession, output).publish() as draft:
         _write_winner(draft, featurizer, contest, dataset)
     return contest
@@ -102,21 +104,26 @@ def train_and_select(
     output: str,
     learners: Sequence[Learner] = tuple(LEARNERS.values()),
     vector_cache: str | None = None,
+    metric: str = "f1",
 ) -> DataFrame:
     """Fit all learners on a dataset of a snapshot, publish the best as a bundle, and return the comparison.
 
-    Beside the bundle go every model's curves and metrics and the best one's confusion counts and class report.
+    Thresholds are tuned for ``metric``, one of ``thresholds.METRICS``. Beside the bundle go every model's curves,
+    metrics and feature ``importances``, and the best one's confusion counts and class report.
     Title vectors are kept in ``vector_cache``, by default inside ``output``, so a later run encodes only new titles.
     """
     spark = snapshot.version.spark
     cached = VectorCache(spark, vector_cache or f"{output}/title_vectors", encoder) if encoder else None
-    featurizer, contest = _train(snapshot.pairs(dataset), learners, cached)
-    comparison = contest.results.selectExpr("*", f"model = '{contest.winner}' AS is_best")
+    featurizer, contest = _train(snapshot.pairs(dataset), learners, cached, metric)
+    is_best = f"model = '{contest.winner}' AS is_best"
+    comparison = contest.results.selectExpr("*", is_best)
 
     test = in_split(contest.scored, TEST).unpivot("label", list(contest.classifiers), "model", "probability")
     curves = metrics.cumulate(metrics.score_counts(test, ["model"], "probability"), ["model"])
+    importances = stack({name: fit.importances(spark) for name, fit in contest.classifiers.items()}, "model")
     tables = {
         "comparison": comparison,
+        "importances": importances.selectExpr("*", is_best),
         "roc_points": metrics.roc_points(curves, ["model"]),
         "precision_recall_points": metrics.precision_recall_points(curves, ["model"]),
         "confusion_counts": metrics.confusion_cells(comparison.where("is_best"), ["model"]),
@@ -128,10 +135,12 @@ def train_and_select(
     return comparison
 
 
-def _train(pairs: DataFrame, learners: Sequence[Learner], encoder: TitleEncoder | None) -> tuple[Featurizer, Contest]:
+def _train(
+    pairs: DataFrame, learners: Sequence[Learner], encoder: TitleEncoder | None, metric: str
+) -> tuple[Featurizer, Contest]:
     featurizer, matrix = Featurizer.fit_transform(pairs, encoder)
     entries = {learner.kind: (learner, featurizer.features) for learner in learners}
-    return featurizer, Contest.run(materialize(matrix), entries, "model")
+    return featurizer, Contest.run(materialize(matrix), entries, "model", metric)
 
 
 def _write_winner(draft: Draft, featurizer: Featurizer, contest: Contest, dataset: str) -> None:

@@ -15,6 +15,12 @@ def quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     return reports.quality_audit(Tables(spark, folder).datasets(), scratch_path(spark, "audit"))
 
 
+def inspect_csv_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every profile of the raw delivery, and return the number of findings of every check on its five files."""
+    records = Tables(spark, folder).read("delivery_lines")
+    return reports.inspect_delivery(records, scratch_path(spark, "inspection")).table("findings")
+
+
 def missing_by_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The missing values of each catalog's fields."""
     return quality.missing_by_catalog(Tables(spark, folder).catalogs())

@@ -1,5 +1,6 @@
 """DuckDB statements of the quality checks."""
 
+from twinshelf.queries.ingest_sql import LOAD_CATALOG_FILES, LOAD_PAIR_FILES, REJECTED_DELIVERY_RECORDS
 from twinshelf.queries.inputs_sql import CELLS, DATASETS, PAIRS, PRICES, TABLES, USABLE, fenced
 
 MISSING_BY_CATALOG = f"""
@@ -66,3 +67,32 @@ FROM catalogs
 UNION ALL
 SELECT table_name, unnest(['repeated_pairs', 'orphan_a', 'orphan_b']), n_rows, unnest([repeated, orphan_a, orphan_b])
 FROM pairs"""
+
+INSPECT_CSV_DELIVERY = f"""
+WITH records AS (SELECT 'table' || upper(side) || '.csv' AS file_name, * FROM ({LOAD_CATALOG_FILES})),
+pairs AS (SELECT split || '.csv' AS file_name, * FROM ({LOAD_PAIR_FILES})),
+found AS (
+    SELECT file_name, 'rejected_records' AS check_name FROM ({REJECTED_DELIVERY_RECORDS})
+    UNION ALL SELECT file_name, 'missing_values' FROM (
+        SELECT file_name, unnest([id, title, category, brand, modelno, price::VARCHAR]) AS stored FROM records)
+        WHERE stored IS NULL
+    UNION ALL SELECT file_name, 'repeated_ids' FROM records QUALIFY row_number() OVER (PARTITION BY side, id) > 1
+    UNION ALL SELECT file_name, 'repeated_rows' FROM records
+        QUALIFY row_number() OVER (PARTITION BY side, id, title, category, brand, modelno, price + 0.0) > 1
+    UNION ALL SELECT table_name, 'price_outliers'
+        FROM {fenced('SELECT file_name AS table_name, price AS x FROM records')} WHERE NOT inside
+    UNION ALL SELECT file_name, 'repeated_pairs' FROM pairs
+        QUALIFY row_number() OVER (PARTITION BY split, a_id, b_id) > 1
+    UNION ALL SELECT file_name, 'orphan_a' FROM pairs ANTI JOIN records ON side = 'a' AND id = a_id
+    UNION ALL SELECT file_name, 'orphan_b' FROM pairs ANTI JOIN records ON side = 'b' AND id = b_id
+    UNION ALL SELECT file_name, 'unexpected_labels' FROM pairs WHERE label NOT IN (0, 1)),
+loaded AS (SELECT file_name FROM records UNION ALL SELECT file_name FROM pairs),
+checks AS (
+    SELECT file_name, unnest(['rejected_records'] || if(
+        file_name LIKE 'table%',
+        ['missing_values', 'repeated_ids', 'repeated_rows', 'price_outliers'],
+        ['repeated_pairs', 'orphan_a', 'orphan_b', 'unexpected_labels'])) AS check_name
+    FROM (SELECT unnest(['tableA.csv', 'tableB.csv', 'train.csv', 'valid.csv', 'test.csv']) AS file_name))
+SELECT *, (SELECT count(*) FROM loaded WHERE file_name = checks.file_name) AS n_rows,
+    (SELECT count(*) FROM found WHERE file_name = checks.file_name AND check_name = checks.check_name) AS findings
+FROM checks"""

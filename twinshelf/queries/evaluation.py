@@ -26,6 +26,13 @@ def best_f1_threshold(spark: SparkSession, folder: str) -> DataFrame:
     return thresholds.threshold_trials(counts, "split").drop("split")
 
 
+def threshold_by_metric(spark: SparkSession, folder: str) -> DataFrame:
+    """For each metric, the TF-IDF cosine's best threshold on the retail validation pairs, and its outcome on test."""
+    score = round_half_even("tfidf_cos", thresholds.CANDIDATE_DECIMALS)
+    scored = in_split(tfidf_pair_cosine(spark, folder), VALID, TEST).select("split", "label", score.alias("cosine"))
+    return thresholds.compare_metrics(materialize(scored), "cosine")
+
+
 def roc_points(spark: SparkSession, folder: str) -> DataFrame:
     """The full ROC curve of the TF-IDF cosine on the retail test pairs."""
     return metrics.roc_points(_test_curve(spark, folder), [])

@@ -53,6 +53,27 @@ WITH valid AS (
     SELECT '' AS name, label, {rounded('tfidf_cos', 4)} AS score FROM ({TFIDF_PAIR_COSINE}) WHERE split = 'valid'),
 {_TRIALS} SELECT * EXCLUDE (name) FROM trials"""
 
+_METRIC = f"""CASE metric
+    WHEN 'precision' THEN {_share('tp', 'tp + fp')} WHEN 'recall' THEN {_share('tp', 'tp + fn')}
+    WHEN 'f1' THEN {_share('2 * tp', '2 * tp + fp + fn')} WHEN 'f0.5' THEN {_share('5 * tp', '5 * tp + 4 * fp + fn')}
+    WHEN 'f2' THEN {_share('5 * tp', '5 * tp + fp + 4 * fn')} END"""
+
+THRESHOLD_BY_METRIC = f"""
+WITH scored AS (SELECT '' AS name, split, label, {rounded('tfidf_cos', 4)} AS score FROM ({TFIDF_PAIR_COSINE})),
+valid AS (FROM scored WHERE split = 'valid'), {_TRIALS},
+tuned AS (
+    SELECT name, metric, coalesce(threshold, 0.5) AS threshold, if(tp IS NULL, NULL, {_METRIC}) AS valid_value
+    FROM (SELECT '' AS name, unnest(['precision', 'recall', 'f1', 'f0.5', 'f2']) AS metric)
+    LEFT JOIN trials USING (name)
+    QUALIFY row_number() OVER (PARTITION BY metric ORDER BY valid_value DESC, candidate_no) = 1)
+SELECT *, {_METRIC} AS test_value FROM (
+    SELECT metric, threshold, valid_value,
+        count(*) FILTER (score >= threshold AND label = 1) AS tp,
+        count(*) FILTER (score >= threshold AND label = 0) AS fp,
+        count(*) FILTER (score < threshold AND label = 1) AS fn,
+        count(*) FILTER (score < threshold AND label = 0) AS tn
+    FROM tuned LEFT JOIN (FROM scored WHERE split = 'test') USING (name) GROUP BY 1, 2, 3)"""
+
 SIMILARITY_BASELINE_COMPARISON = f"""
 WITH scored AS (
     SELECT split, label, unnest({_SIMILARITIES}) AS name,

@@ -52,7 +52,7 @@ def model_folder(spark: SparkSession, folder: str, name: str) -> str:
 
 def load_or_train(spark: SparkSession, location: str, train: Callable[[], object]) -> Bundle:
     """The bundle stored in ``location``, which ``train`` publishes first if there is none."""
-    if not Store(spark, location).versions():
+    if Store(spark, location).find_latest() is None:
         train()
     return Bundle.load(spark, location)
 

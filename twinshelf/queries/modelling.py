@@ -11,10 +11,12 @@ from twinshelf.models.classifiers import Boosted, Forest, Learner, Logistic
 from twinshelf.models.encoders import optional_encoder, read_word_vectors
 from twinshelf.models.featurizer import LABELLED, MODEL_FEATURES
 from twinshelf.models.pair_encoder import PairEncoder, align_titles
+from twinshelf.models.vector_cache import VectorCache, titles_of
 from twinshelf.operators.cleaning import clean_pairs, drop_orphans
 from twinshelf.plans import experiments, preparation, scoring, training
 from twinshelf.queries import inputs
 from twinshelf.queries.inputs import RETAIL
+from twinshelf.sources.store import Store
 from twinshelf.sources.tables import TEXT_FIELDS, Tables
 from twinshelf.sources.workspace import materialize, scratch_path
 
@@ -96,6 +98,14 @@ def reload_bundle_and_rescore(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def training_run_importances(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of the three models relies on, as the training run stored it; the run is made first if need be."""
+    runs = Store(spark, inputs.model_folder(spark, folder, "selected"))
+    if runs.find_latest() is None:
+        train_and_select_model(spark, folder)
+    return runs.latest().table("importances")
+
+
 def train_without_encoder(spark: SparkSession, folder: str) -> DataFrame:
     """The test pairs scored from a stored nine-feature logistic bundle, for when there is no title encoder."""
     output = scratch_path(spark, "model")
@@ -112,6 +122,22 @@ def score_new_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("request_id", "word_overlap", "tfidf_cos", "emb_cos", "price_ratio", *_DECISION)
 
 
+def score_with_stored_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request scored with a cache that starts with the retail pairs' titles, and what that saved encoding."""
+    tables, cache = Tables(spark, folder), scratch_path(spark, "title-vectors")
+    encoder = inputs.retail_bundle(spark, folder, Logistic()).featurizer.encoder
+    VectorCache(spark, cache, encoder).extend(titles_of(tables.read("retail_pairs", spread=True)))
+    model = inputs.model_folder(spark, folder, Logistic.kind)
+    scored = scoring.score_with_cache(spark, model, tables.read("pair_requests"), cache, scratch_path(spark, "scores"))
+    return scored.select("request_id", "a_cached", "b_cached", "encoded_titles", "cache_titles", "emb_cos", *_DECISION)
+
+
+def match_errors_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """The logistic model's test outcomes by how brands, categories, model numbers and prices compare."""
+    bundle = inputs.retail_bundle(spark, folder, Logistic())
+    return scoring.review_errors(bundle, _raw_test_pairs(spark, folder), scratch_path(spark, "errors"))
+
+
 def _match_scores(spark: SparkSession, folder: str, learner: Learner) -> DataFrame:
     matrix = inputs.stored_matrix(spark, folder)
     return training.held_out_decisions(matrix, learner.fit(in_split(matrix, TRAIN), MODEL_FEATURES))
