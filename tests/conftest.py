@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import multiprocessing
 from collections.abc import Iterator
+from multiprocessing.pool import AsyncResult
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tests import tables
+from tests import tables, tree_runs
 from tests.support import data_folder
 from twinshelf.session import build_session, session_settings
 
@@ -39,3 +41,16 @@ def awkward(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def barren(tmp_path_factory) -> str:
     return tables.write(tables.barren_tables(), tmp_path_factory.mktemp("barren"))
+
+
+@pytest.fixture(scope="session")
+def tree_run(small, tmp_path_factory) -> Iterator[AsyncResult]:
+    with multiprocessing.get_context("spawn").Pool(1) as pool:
+        yield pool.apply_async(tree_runs.run_all, (small, str(tmp_path_factory.mktemp("trees"))))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_trees_early(request) -> None:
+    """The full-size ensembles are thousands of short jobs in a row, so they grow while the other tests run."""
+    if any("tree_run" in item.fixturenames for item in request.session.items):
+        request.getfixturevalue("tree_run")

@@ -2,50 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-from threading import Lock
-
 import pandas as pd
 import pytest
 
 from tests import brute_force
-from tests.support import rows_of, sql_rows
-from twinshelf.models.classifiers import Boosted, Forest
-from twinshelf.queries import features_sql, modelling
-from twinshelf.session import run_together
-
-CHAINS = [
-    ["train_and_select_model", "reload_bundle_and_rescore", "training_run_importances"],
-    ["boosted_match_scores", "boosted_feature_importance"],
-    ["feature_ablation"],
-    ["tune_boosted_model"],
-    ["forest_match_scores"],
-]
-
-
-def shared(fit):
-    """The queries all train on the same pairs, so one fit serves all that use the same settings and features."""
-    fitted, locks = {}, {}
-
-    def fit_once(learner, train, features):
-        with locks.setdefault(key := (learner, *features), Lock()):
-            if key not in fitted:
-                fitted[key] = fit(learner, train, features)
-        return fitted[key]
-
-    return fit_once
+from tests.support import sql_rows
+from twinshelf.queries import features_sql
 
 
 @pytest.fixture(scope="module")
-def results(spark, small) -> dict[str, pd.DataFrame]:
-    def run(chain: list[str]) -> dict[str, pd.DataFrame]:
-        return {name: pd.DataFrame(rows_of(getattr(modelling, name)(spark, small))) for name in chain}
-
-    with pytest.MonkeyPatch.context() as patch:
-        for learner in (Forest, Boosted):
-            patch.setattr(learner, "fit", shared(learner.fit))
-        finished = run_together(spark, [partial(run, chain) for chain in CHAINS])
-    return {name: rows for chain in finished for name, rows in chain.items()}
+def results(tree_run) -> dict[str, pd.DataFrame]:
+    return {name: pd.DataFrame(rows) for name, rows in tree_run.get(timeout=1_800).items()}
 
 
 @pytest.fixture(scope="module")
@@ -79,14 +46,14 @@ def test_importance(results):
     assert first in ("word_overlap", "tfidf_cos", "emb_cos", "modelno_match")
 
 
-def test_the_training_run_stores_the_importances_of_all_its_models(results, spark, small):
+def test_the_training_run_stores_the_importances_of_all_its_models(results):
     stored = results["training_run_importances"].sort_values(["model", "feature_no"])
     winner = results["train_and_select_model"].query("is_best").model.item()
     assert len(stored) == 30 and stored.is_best.equals(stored.model == winner)
     assert stored.rank_no.tolist() == stored.groupby("model").importance.rank("first", ascending=False).tolist()
     by_model = stored.groupby("model").importance.agg(list)
     assert by_model.boosted == results["boosted_feature_importance"].sort_values("feature_no").importance.tolist()
-    coefficients = [abs(row.coefficient) for row in modelling.logistic_coefficients(spark, small).take(10)]
+    coefficients = results["logistic_coefficients"].coefficient[:10].abs().tolist()
     assert by_model.logistic == pytest.approx(coefficients) and sum(by_model.forest) == pytest.approx(1)
 
 

@@ -81,7 +81,8 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     spark = reader or rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.mode("errorifexists").parquet(path)
+    # Nobody else looks at this folder, so a marker of success would only cost a round trip to the storage.
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     system, table = files.resolve(spark, path)
     system.deleteOnExit(table)
     if (made := _made_in_scope.get()) is not None:
