@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import by_id, components, documents, prose, with_odd_rows
-from tests.support import assert_same_rows, rows_of
-from twinshelf.llm import jaccard_join, queries
+from tests.support import assert_same_rows, rows_of, sql_rows
+from twinshelf.llm import jaccard_join, queries, queries_sql
 from twinshelf.llm.jaccard_join import PartEnum, near_duplicate_classes
 
 
@@ -78,4 +78,6 @@ def test_an_empty_table(spark):
 
 
 def test_the_classes_of_a_table(spark, tiny, tiny_texts):
-    assert_same_rows(rows_of(queries.jaccard_classes(spark, tiny)), brute_force(tiny_texts))
+    found = rows_of(queries.jaccard_classes(spark, tiny))
+    assert_same_rows(found, brute_force(tiny_texts))
+    assert_same_rows(found, sql_rows(tiny, queries_sql.JACCARD_CLASSES))

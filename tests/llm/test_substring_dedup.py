@@ -14,8 +14,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, documents, prose, with_odd_rows
-from tests.support import assert_same_rows, rows_of
-from twinshelf.llm import queries, substring_dedup
+from tests.support import assert_same_rows, rows_of, sql_rows
+from twinshelf.llm import queries, queries_sql, substring_dedup
 from twinshelf.llm.kernels.suffixes import permuted_common_prefixes, suffix_array
 from twinshelf.llm.substring_dedup import remove_repeated_passages
 
@@ -100,4 +100,6 @@ def test_the_digests_of_a_table(spark, tiny, tiny_texts):
         }
         for row in brute_force(tiny_texts, 100)
     ]
-    assert_same_rows(rows_of(queries.repeated_passages(spark, tiny)), expected)
+    found = rows_of(queries.repeated_passages(spark, tiny))
+    assert_same_rows(found, expected)
+    assert_same_rows(found, sql_rows(tiny, queries_sql.REPEATED_PASSAGES))
