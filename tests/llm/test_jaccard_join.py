@@ -12,17 +12,27 @@ import pytest
 from tests.llm.corpus import by_id, components, documents, prose, with_odd_rows
 from tests.support import assert_same_rows, rows_of, sql_rows
 from twinshelf.llm import jaccard_join, queries, queries_sql
-from twinshelf.llm.jaccard_join import PartEnum, near_duplicate_classes
+from twinshelf.llm.batches import id_filter
+from twinshelf.llm.jaccard_join import PartEnum, near_duplicate_classes, similar_pairs
 
 
-def brute_force(texts: dict, width: int = 5, threshold: Fraction = Fraction(4, 5)) -> list[dict]:
+def shingle_sets(texts: dict, width: int = 5) -> dict[int, frozenset]:
     sets = {}
     for doc_id, text in texts.items():
         words = (text or "").encode().lower().split()
-        sets[doc_id] = {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
-    shared = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sets, 2)}
-    links = [(a, b) for (a, b), both in shared.items() if both and both >= threshold * len(sets[a] | sets[b])]
-    classes = components(sets, links)
+        starts = range(max(len(words) - width + 1, bool(words)))
+        sets[doc_id] = frozenset(tuple(words[start : start + width]) for start in starts)
+    return sets
+
+
+def all_links(sets: dict[int, frozenset], threshold: Fraction = Fraction(4, 5)) -> list[tuple[int, int]]:
+    shared = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sorted(sets), 2)}
+    return [(a, b) for (a, b), both in shared.items() if both and both >= threshold * len(sets[a] | sets[b])]
+
+
+def brute_force(texts: dict, width: int = 5, threshold: Fraction = Fraction(4, 5)) -> list[dict]:
+    sets = shingle_sets(texts, width)
+    classes = components(sets, all_links(sets, threshold))
     return [{"doc_id": n, "n_shingles": len(shingles), "component_id": classes[n]} for n, shingles in sets.items()]
 
 
@@ -53,6 +63,25 @@ def test_no_link_between_classes_is_missed_or_invented(spark, words, scheme):
     assert_same_rows(rows_of(found), brute_force(by_id(rows), words, scheme.threshold))
 
 
+def test_every_link_between_different_sets_can_be_listed(spark):
+    rows = with_odd_rows(tangled_texts(random.Random(3)))
+    sets = shingle_sets(by_id(rows))
+    first_with = {shingles: doc_id for doc_id, shingles in reversed(sets.items()) if shingles}
+    expected = [
+        {"u": u, "v": v, "jaccard": len(sets[u] & sets[v]) / len(sets[u] | sets[v])}
+        for u, v in all_links({doc_id: shingles for shingles, doc_id in first_with.items()})
+    ]
+    links, membership = similar_pairs(documents(spark, rows), block_sets=20)
+    assert_same_rows(rows_of(links), expected)
+    assert dict(membership.collect()) == {n: first_with.get(shingles, n) for n, shingles in sets.items()}
+
+
+def test_the_id_filter_passes_all_its_ids_and_few_others(spark):
+    hashes = spark.range(3_000).selectExpr("xxhash64(id)").toArrow()[0]
+    passed = id_filter(spark.range(1_000))(hashes)
+    assert passed[:1_000].all() and passed[1_000:].mean() < 0.06
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(4, 5), Fraction(99, 100), Fraction(1)])
 def test_similar_sizes_are_at_most_one_band_apart(threshold):
     tops, sizes = PartEnum(threshold).band_tops(), np.arange(1, 50_000)

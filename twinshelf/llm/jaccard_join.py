@@ -84,15 +84,43 @@ def near_duplicate_classes(
     A null, empty or blank text has no shingles and links with nothing. Rows without an id are left out, and of rows
     that share one only that with the smallest text counts. Other columns are ignored.
     """
-    texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id", "text").toDF("node", "text")
     with working_space(docs.sparkSession) as keep:
-        membership, suspects = _survey(texts, words, scheme)
-        sets = _whole_sets(texts, suspects, words, scheme)
-        classes = _connect(sets, materialize(_circles(sets, scheme)), scheme, block_sets)
+        membership, sets, circles = _candidates(docs, words, scheme)
+        classes = _connect(sets, circles, scheme, block_sets)
         labelled = membership.join(classes, "node", "left")
         return keep(labelled.selectExpr("doc_id", "size AS n_shingles", "coalesce(component, node) AS component_id"))
 
 
+def similar_pairs(
+    docs: DataFrame, words: int = 5, scheme: PartEnum = PartEnum(), block_sets: int = BLOCK_SETS
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of :func:`near_duplicate_classes` between different sets, and each ``doc_id`` with its ``node``.
+
+    A node is the first document with a set. A link has the nodes ``u`` and ``v``, the smaller first, and their
+    ``jaccard`` similarity. Links grow with the square of a crowd of near copies, so prefer the classes if they do.
+    """
+
+    def verify(left: pa.Table, right: pa.Table) -> pa.Table:
+        rows, columns, jaccard = _similar_in_tile(left, right, scheme)
+        return pa.table({"u": left["node"].take(rows), "v": right["node"].take(columns), "jaccard": jaccard})
+
+    with working_space(docs.sparkSession) as keep:
+        membership, sets, circles = _candidates(docs, words, scheme)
+        members, blocks = circles.join(sets, "node"), F.ceil(F.sum(_load(block_sets)))
+        sizes = members.groupBy("leader").agg(blocks.alias("left_blocks"), blocks.alias("right_blocks"))
+        sides = members.join(materialize(sizes), "leader")
+        links = compare_in_tiles(sides, sides, ["leader"], verify, "u bigint, v bigint, jaccard double")
+        return keep(links.where("u < v").distinct()), keep(membership.select("doc_id", "node"))
+
+
+def _candidates(docs: DataFrame, words: int, scheme: PartEnum) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document's node, the sets of the nodes that may have a partner, and their circles."""
+    texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id", "text").toDF("node", "text")
+    membership, suspects = _survey(texts, words, scheme)
+    sets = _whole_sets(texts, suspects, words, scheme)
+    return membership, sets, materialize(_circles(sets, scheme))
+
+
 def _survey(texts: DataFrame, words: int, scheme: PartEnum) -> tuple[DataFrame, DataFrame]:
     """Each document's ``size`` and ``node``, the first with an equal set; and the nodes that may have a partner.
 
@@ -234,7 +262,7 @@ def _links_of_outsiders(members: DataFrame, sets: DataFrame, scheme: PartEnum, b
     hopeful = members.join(circles, "leader").where(scheme.reached(F.col("shared"), F.col("size") + F.col("smallest")))
     hopeful = materialize(hopeful.selectExpr("leader", "node", "component", "size", "component != inside AS outside"))
 
-    load = F.col("size") / BLOCK_SHINGLES + 1 / block_sets
+    load = _load(block_sets)
     unsettled = hopeful.groupBy("leader").agg(
         F.ceil(F.sum(F.when(F.col("outside"), load))).alias("left_blocks"),
         F.ceil(F.sum(load)).alias("right_blocks"),
@@ -244,13 +272,24 @@ def _links_of_outsiders(members: DataFrame, sets: DataFrame, scheme: PartEnum, b
     sides = open_members.join(sets.select("node", "shingles"), "node")
 
     def verify(left: pa.Table, right: pa.Table) -> pa.Table:
-        tile = pa.concat_tables([side.select(["node", "component", "shingles"]) for side in (left, right)])
-        (hashes, bounds), n_left = from_lists(tile["shingles"]), left.num_rows
-        sizes = np.diff(bounds)
-        overlap = shingles.overlaps(hashes, bounds, n_left, np.asarray(tile["node"]))
-        rows, columns = np.nonzero(scheme.reached(overlap, sizes[:n_left, None] + sizes[n_left:]))
-        labels, numbers = np.unique(np.asarray(tile["component"]), return_inverse=True)
-        roots = labels[lowest_connected(numbers[rows], numbers[n_left + columns], len(labels))]
+        rows, columns, _ = _similar_in_tile(left, right, scheme)
+        labels, numbers = np.unique(np.concatenate([left["component"], right["component"]]), return_inverse=True)
+        roots = labels[lowest_connected(numbers[rows], numbers[left.num_rows + columns], len(labels))]
         return pa.table({"u": labels[labels != roots], "v": roots[labels != roots]})
 
     return compare_in_tiles(sides.where("outside"), sides, ["leader"], verify, "u bigint, v bigint").distinct()
+
+
+def _load(block_sets: int) -> Column:
+    """How much of a block a set takes up."""
+    return F.col("size") / BLOCK_SHINGLES + 1 / block_sets
+
+
+def _similar_in_tile(left: pa.Table, right: pa.Table, scheme: PartEnum) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The left and right rows of the similar pairs of a tile, and their exact similarities."""
+    tile, n_left = pa.concat_tables([side.select(["node", "shingles"]) for side in (left, right)]), left.num_rows
+    hashes, bounds = from_lists(tile["shingles"])
+    overlap = shingles.overlaps(hashes, bounds, n_left, np.asarray(tile["node"]))
+    both_sizes = np.add.outer(np.diff(bounds)[:n_left], np.diff(bounds)[n_left:])
+    similar = scheme.reached(overlap, both_sizes)
+    return *np.nonzero(similar), overlap[similar] / (both_sizes - overlap)[similar]
