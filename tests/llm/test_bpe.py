@@ -49,9 +49,10 @@ def test_cutting_texts_into_pieces_changes_no_id(vocabulary, with_special_tokens
 def test_a_full_memory_of_pieces_stays_bounded(library, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_PIECES", 200)
     draw, memory = random.Random(1), {}
-    for text in (prose(draw, 80) for _ in range(30)):
+    for text in (f"{prose(draw, 80)} {'漢' * size}" for size in range(30)):
         ids, _ = tokens.encode(pa.array([text]), library, memory)
         assert ids.tolist() == library.encode(text).ids and len(memory) <= 200
+    assert 0 < max(map(len, memory)) < 30
 
 
 def test_every_row_is_encoded_with_offsets_and_decoded(spark, vocabulary):

@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 from twinshelf.llm.kernels.arrays import as_binaries, bounds_of, from_texts
 from twinshelf.llm.kernels.hashing import is_space
 
-# The pieces whose ids one worker remembers, at about 130 bytes each.
-REMEMBERED_PIECES = 600_000
+# The pieces whose ids one worker remembers, at about 130 bytes each. Longer ones than this seldom come again.
+REMEMBERED_PIECES, _LONGEST_REMEMBERED = 600_000, 24
 
 # Latin letters after one blank at most are a single match of the split pattern.
 _PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
@@ -50,9 +50,7 @@ def encode(texts: pa.Array, tokenizer: Tokenizer, memory: dict[bytes, bytes]) ->
     learnt = _encode_pieces([spellings[place] for place in gaps], tokenizer, bool(specials))
     for place, ids in zip(gaps, learnt.values()):
         packed[place] = ids
-    if len(memory) + len(learnt) > REMEMBERED_PIECES:
-        _forget_later_half(memory)
-    memory.update(learnt)
+    _remember(learnt, memory)
 
     ids, id_bounds = from_texts(pa.array(packed, pa.binary()).take(pieces.indices))
     return ids.view(np.int32), id_bounds[np.searchsorted(edges, bounds)] // 4
@@ -100,8 +98,12 @@ def _encode_pieces(pieces: list[bytes], tokenizer: Tokenizer, has_specials: bool
     return packed
 
 
-def _forget_later_half(memory: dict[bytes, bytes]) -> None:
-    """Common pieces are met early, so the early ones stay."""
-    early = list(islice(memory.items(), REMEMBERED_PIECES // 2))
-    memory.clear()
-    memory.update(early)
+def _remember(learnt: dict[bytes, bytes], memory: dict[bytes, bytes]) -> None:
+    """A full memory keeps its earlier half, because common pieces are met early."""
+    half = REMEMBERED_PIECES // 2
+    short = [(piece, ids) for piece, ids in learnt.items() if len(piece) <= _LONGEST_REMEMBERED][:half]
+    if len(memory) + len(short) > REMEMBERED_PIECES:
+        early = list(islice(memory.items(), half))
+        memory.clear()
+        memory.update(early)
+    memory.update(short)
