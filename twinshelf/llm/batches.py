@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from twinshelf.llm.kernels.arrays import SLICE_BYTES, slices
-from twinshelf.llm.rows import quoted
+from twinshelf.llm.rows import limit_batches, quoted
 from twinshelf.operators.joins import MAX_BROADCAST_BYTES
 
 _BITS_PER_ID = 32
@@ -34,6 +34,7 @@ def derive(
 
     A computed column replaces a kept one of the same name. Nothing is shuffled.
     """
+    limit_batches(rows.sparkSession)
     computed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     kept = [name for name in keep if name.lower() not in computed.names]
     names = [*kept, *computed.names]

@@ -23,6 +23,9 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
             stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)
             yield batch.slice(start, stop - start)
             start = stop
+    # The worker outlives the task, and would otherwise keep all that the task has freed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

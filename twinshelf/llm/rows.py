@@ -12,6 +12,17 @@ from twinshelf.operators.sampling import SEED, shuffled
 from twinshelf.session import session_settings
 from twinshelf.sources.workspace import materialize_counted, scratch_scope
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches small, unless it has a limit of its own.
+
+    Spark's default lets a batch of documents reach 64 MB, of which the JVM and the worker each hold several copies.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 @contextmanager
 def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
@@ -19,6 +30,7 @@ def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
 
     The block gets a function with which to store the result that is to outlast it.
     """
+    limit_batches(spark)
     with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         with scratch_scope(spark) as keep:
             yield keep
