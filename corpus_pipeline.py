@@ -3,10 +3,14 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
 return the columns they were given. Null texts count as empty, and an empty table stays empty. From the second stage
 on, rows without a ``doc_id`` are left out, and of rows that share one a single row stays.
+
+Run it as ``spark-submit corpus_pipeline.py --tables FOLDER --output FOLDER``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +21,10 @@ from twinshelf.llm.queries import vocabulary_path
 from twinshelf.llm.rows import one_row_per_id
 from twinshelf.llm.substring_dedup import remove_repeated_passages
 from twinshelf.llm.toxicity import fit_toxicity
+from twinshelf.session import build_session
+from twinshelf.sources.store import Store
 from twinshelf.sources.tables import Tables
-from twinshelf.sources.workspace import materialize
+from twinshelf.sources.workspace import materialize, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,6 +81,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Publish the result as the table ``tokens``. The stages' own tables are removed when it is written."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--tables", required=True, help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder to publish in")
+    args = parser.parse_args()
+    spark = SparkSession.getActiveSession() or build_session()
+    with scratch_scope(spark), Store(spark, args.output).publish() as draft:
+        draft.write_table("tokens", run(spark, args.tables))
+
+
 def _packed(docs: DataFrame, *columns: str) -> DataFrame:
     """Some columns beside the whole ``row``, in which no other column can clash with an operator's results."""
     return docs.select(*columns, F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
