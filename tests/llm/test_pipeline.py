@@ -10,6 +10,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rank_encoding
 from twinshelf.operators.frames import local_table
+from twinshelf.sources.store import Store
 from twinshelf.sources.workspace import materialize
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -55,6 +56,8 @@ def test_every_stage_takes_effect(spark, folder):
     assert decoded == {row.doc_id: row.text or "" for row in mixed}
 
 
-def test_an_empty_table_stays_empty(spark, folder):
+def test_an_empty_table_stays_empty(spark, folder, tmp_path, monkeypatch):
     documents(spark, [], COLUMNS).write.parquet(f"{folder}/documents.parquet")
-    assert corpus_pipeline.run(spark, folder).count() == 0
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", "--tables", folder, "--output", str(tmp_path)])
+    corpus_pipeline.main()
+    assert Store(spark, str(tmp_path)).latest().table("tokens").count() == 0
