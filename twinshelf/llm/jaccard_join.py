@@ -116,12 +116,12 @@ def similar_pairs(
 def _candidates(docs: DataFrame, words: int, scheme: PartEnum) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each document's node, the sets of the nodes that may have a partner, and their circles."""
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id", "text").toDF("node", "text")
-    membership, suspects = _survey(texts, words, scheme)
+    membership, suspects = _screen(texts, words, scheme)
     sets = _whole_sets(texts, suspects, words, scheme)
     return membership, sets, materialize(_circles(sets, scheme))
 
 
-def _survey(texts: DataFrame, words: int, scheme: PartEnum) -> tuple[DataFrame, DataFrame]:
+def _screen(texts: DataFrame, words: int, scheme: PartEnum) -> tuple[DataFrame, DataFrame]:
     """Each document's ``size`` and ``node``, the first with an equal set; and the nodes that may have a partner.
 
     Counting a fixed part of the domain over all documents is enough to prove that most sets have none.
