@@ -8,10 +8,10 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, sql_rows
-from twinshelf.operators import metrics, thresholds
+from twinshelf.operators import bootstrap, metrics, thresholds
 from twinshelf.operators.features import PAIR_FEATURES
 from twinshelf.operators.frames import local_table
-from twinshelf.operators.sampling import sample_rows
+from twinshelf.operators.sampling import SEED, sample_rows, shuffled
 from twinshelf.queries import analysis, evaluation, evaluation_sql, features_sql
 
 
@@ -73,6 +73,37 @@ def test_bootstrap_intervals_agree_with_resampling_rows(spark, small):
             assert (row["ci_low"], row["ci_high"]) == pytest.approx((low, high), abs=0.15 * (high - low))
 
 
+def test_resamples_of_many_blocks_equal_brute_force_on_the_same_draws(spark, monkeypatch, like_a_cluster):
+    resamples, scores_per_block, random = 20, 70, np.random.default_rng(2)
+    monkeypatch.setattr(bootstrap, "DRAWS_PER_BLOCK", resamples * scores_per_block)
+    labels = (random.random(900) < 0.3).astype(int)
+    scores = (0.3 * labels + 0.7 * random.random(900)).round(3)
+    pairs = spark.createDataFrame(pd.DataFrame({"model": "only", "label": labels, "score": scores}))
+    counts = metrics.score_counts(pairs, ["model"], "score")
+    found = bootstrap.resampled_metrics(counts, ["model"], 0.5, resamples).orderBy("resample").collect()
+
+    ordered, drawn = counts.orderBy("score", ascending=False).toArrow(), []
+    blocks = spark.range(-(-len(ordered) // scores_per_block)).selectExpr("'only' AS model", "id AS block")
+    for number, seed in blocks.select("block", shuffled(["model", "block"], SEED)).collect():
+        block = ordered.slice(number * scores_per_block, scores_per_block)
+        drawn.append(bootstrap._draw(block.append_column("seed", [[seed] * len(block)]), resamples))
+
+    assert len(drawn) > 5 and found[0].roc_auc == pytest.approx(brute_force.roc_auc(labels, scores))
+    for row, times in zip(found, np.concatenate(drawn, axis=2).swapaxes(0, 1), strict=True):
+        y, p = np.repeat([1, 0], times.sum(axis=1)), np.tile(np.asarray(ordered["score"]), 2).repeat(times.ravel())
+        expected = brute_force.f1(y, p >= 0.5), brute_force.roc_auc(y, p), brute_force.average_precision(y, p)
+        assert (row.f1, row.roc_auc, row.pr_auc) == pytest.approx(expected)
+
+
+def test_bootstrap_estimates_treat_null_scores_like_the_plain_metrics(spark):
+    rows = [("some", 1, 0.9), ("some", 0, 0.6), ("some", 1, None), ("none", 1, None), ("none", 0, None)]
+    pairs = local_table(spark, rows, "model string, label int, score double")
+    counts = metrics.score_counts(pairs, ["model"], "score")
+    plain = metrics.all_metrics(counts.selectExpr("*", "0.5D AS threshold"), ["model"])
+    estimates = bootstrap.resampled_metrics(counts, ["model"], 0.5, 3).where("resample = 0").drop("resample")
+    assert_same_rows(rows_of(estimates), rows_of(plain.select(estimates.columns)))
+
+
 def test_bootstrap_intervals_do_not_depend_on_partitioning(spark, awkward, request):
     together = rows_of(evaluation.bootstrap_metric_intervals(spark, awkward))
     request.getfixturevalue("like_a_cluster")

@@ -1,56 +1,39 @@
 """Bootstrap intervals for the test metrics.
 
 In a resample, each row appears a Poisson(1) number of times. Rows that share a score and a label are
-interchangeable, so one Poisson draw stands for all of them and the cost depends only on the distinct scores.
+interchangeable, so one Poisson draw stands for all of them. The distinct scores are cut into blocks from the top down,
+and each block draws from a seed of its own. Draws are never stored or shuffled: a block makes them once to tell the
+blocks below it its totals, and once more to sum up its part of every metric.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinshelf.operators import metrics
+from twinshelf.operators.joins import spread_by
 from twinshelf.operators.sampling import SEED, shuffled
 
 METRICS = (*metrics.DECISION_METRICS, *metrics.RANKING_METRICS)
 
-_ROWS_PER_BATCH = 100_000
+# Scores times resamples that a task holds at once.
+DRAWS_PER_BLOCK = 2_000_000
 
-
-def resample_counts(counts: DataFrame, keys: Sequence[str], resamples: int, seed: int = SEED) -> DataFrame:
-    """Score counts for each ``resample`` from 1, and the original ones as resample 0."""
-    seeded = counts.withColumn("resample", shuffled([*keys, "score"], seed))
-    scores_per_batch = max(_ROWS_PER_BATCH // resamples, 1)
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), scores_per_batch):
-                part = batch.slice(start, scores_per_batch)
-                observed = np.column_stack([part["matches"], part["non_matches"]])
-                generators = map(np.random.default_rng, np.asarray(part["resample"]).view(np.uint64))
-                drawn = np.vstack(
-                    [np.vstack([row, random.poisson(row, (resamples, 2))]) for row, random in zip(observed, generators)]
-                )
-                scores, numbers = np.divmod(np.arange(len(drawn)), resamples + 1)
-                columns = dict(zip(part.column_names, part.take(scores).columns))
-                columns.update(matches=drawn[:, 0], non_matches=drawn[:, 1], resample=numbers)
-                yield pa.record_batch(columns)
-
-    return seeded.mapInArrow(draw, seeded.schema)
+_CLASSES = ("matches", "non_matches")
 
 
 def metric_intervals(
     counts: DataFrame, keys: Sequence[str], threshold: float, resamples: int = 1_000, confidence: float = 0.95
 ) -> DataFrame:
     """Per key and ``metric``: the ``estimate`` on the rows themselves, and its percentile interval."""
-    resampled = resample_counts(counts, keys, resamples).withColumn("threshold", F.lit(threshold))
     tail = (1 - confidence) / 2
     return (
-        metrics.all_metrics(resampled, [*keys, "resample"])
+        resampled_metrics(counts, keys, threshold, resamples)
         .unpivot([*keys, "resample"], list(METRICS), "metric", "value")
         .groupBy(*keys, "metric")
         .agg(
@@ -60,3 +43,79 @@ def metric_intervals(
             F.expr(f"percentile(value, {1 - tail}) FILTER (WHERE resample > 0) AS ci_high"),
         )
     )
+
+
+def resampled_metrics(
+    counts: DataFrame, keys: Sequence[str], threshold: float, resamples: int, seed: int = SEED
+) -> DataFrame:
+    """The metrics of score counts per key and ``resample`` from 1; resample 0 is the counts themselves."""
+    block = [*keys, "block"]
+    scores = metrics.cumulate(counts, keys).select(
+        *keys,
+        *_CLASSES,
+        F.expr(f"(running_scores - 1) DIV {max(DRAWS_PER_BLOCK // resamples, 1)} AS block"),
+        F.expr("running_scores AS place"),
+        F.expr("score IS NOT NULL AS scored"),
+        F.coalesce(F.col("score") >= threshold, F.lit(False)).alias("predicted"),
+    )
+    scores = spread_by(scores.withColumn("seed", shuffled(block, seed)), block)
+
+    def per_resample(rows: pa.Table, **sums: np.ndarray | pa.Array) -> pa.Table:
+        names = {name: pa.repeat(rows[name][0], resamples + 1) for name in block}
+        return pa.table({**names, "resample": np.arange(resamples + 1), **sums})
+
+    def total(rows: pa.Table) -> pa.Table:
+        matches, non_matches = _draw(rows.sort_by("place"), resamples).sum(axis=2)
+        return per_resample(rows, matches=matches, non_matches=non_matches)
+
+    def measure(rows: pa.Table, higher: pa.Table) -> pa.Table:
+        return per_resample(rows, **_block_sums(rows.sort_by("place"), higher.sort_by("resample")))
+
+    schema = f"{scores.select(block).schema.toNullable().toDDL()}, resample bigint, matches bigint, non_matches bigint"
+    downwards = Window.partitionBy(*keys, "resample").orderBy("block")
+    in_higher_blocks = [(F.sum(name).over(downwards) - F.col(name)).alias(name) for name in _CLASSES]
+    above = scores.groupBy(*block).applyInArrow(total, schema).select(*block, "resample", *in_higher_blocks)
+
+    # Fresh aliases let Spark tell the two sides apart, as they come from the same table.
+    sides = scores.toDF(*scores.columns).groupBy(*block).cogroup(above.groupBy(*block))
+    parts = sides.applyInArrow(measure, f"{schema}, tp bigint, fp bigint, outranked double, precisions double")
+    sums = [F.sum(name).alias(name) for name in parts.columns if name not in (*block, "resample")]
+    return (
+        parts.groupBy(*keys, "resample")
+        .agg(*sums)
+        .withColumn("fn", F.expr("matches - tp"))
+        .selectExpr(
+            *keys,
+            "resample",
+            *metrics.decision_metrics(),
+            "try_divide(outranked, double(matches) * non_matches) AS roc_auc",
+            "try_divide(precisions, matches) AS pr_auc",
+        )
+    )
+
+
+def _draw(block: pa.Table, resamples: int) -> np.ndarray:
+    """A sorted block's counts by class, resample and score. The same block always gives the same."""
+    observed = np.stack([block[name] for name in _CLASSES])[:, None, :]
+    random = np.random.default_rng(block["seed"][0].as_py() % 2**64)
+    return np.concatenate([observed, random.poisson(observed, (len(_CLASSES), resamples, len(block)))], axis=1)
+
+
+def _block_sums(block: pa.Table, higher: pa.Table) -> dict[str, np.ndarray | pa.Array]:
+    """A block's part of the sums behind the metrics, given each resample's counts in the ``higher`` blocks."""
+    matches, non_matches = _draw(block, len(higher) - 1)
+    predicted, scored = np.asarray(block["predicted"]), np.asarray(block["scored"])
+    found = np.asarray(higher["matches"])[:, None] + matches.cumsum(axis=1)
+    selected = found + np.asarray(higher["non_matches"])[:, None] + non_matches.cumsum(axis=1)
+
+    def area(terms: np.ndarray) -> np.ndarray | pa.Array:
+        return terms.sum(axis=1, where=scored) if scored.any() else pa.nulls(len(terms), pa.float64())
+
+    return {
+        "matches": matches.sum(axis=1),
+        "non_matches": non_matches.sum(axis=1),
+        "tp": matches.sum(axis=1, where=predicted),
+        "fp": non_matches.sum(axis=1, where=predicted),
+        "outranked": area(non_matches * (found - matches / 2)),
+        "precisions": area(matches * (found / np.maximum(selected, 1))),
+    }

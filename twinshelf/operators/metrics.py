@@ -45,8 +45,12 @@ def outcome_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def all_metrics(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sizes, outcomes, decision metrics and ranking areas of score counts that have a ``threshold`` column."""
     summed = cumulate(counts, keys).groupBy(*keys, "threshold").agg(*_sizes(), *_outcomes(), *_areas())
-    decision = [f"{formula} AS {name}" for name, formula in _class_metrics("tp", "fp", "fn").items()]
-    return summed.selectExpr(*keys, "pairs", "matches", "threshold", *OUTCOMES, *decision, *RANKING_METRICS)
+    return summed.selectExpr(*keys, "pairs", "matches", "threshold", *OUTCOMES, *decision_metrics(), *RANKING_METRICS)
+
+
+def decision_metrics() -> list[str]:
+    """SQL for the precision, recall and F1 of the matches, from the columns ``tp``, ``fp`` and ``fn``."""
+    return [f"{formula} AS {name}" for name, formula in _class_metrics("tp", "fp", "fn").items()]
 
 
 def confusion_cells(outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:
