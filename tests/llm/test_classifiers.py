@@ -14,7 +14,7 @@ from tests import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_odd_rows
 from tests.support import data_folder, rows_of, sql_rows
 from twinshelf.llm import queries
-from twinshelf.llm.kernels.text_features import character_ngrams, measure, word_features
+from twinshelf.llm.kernels.text_features import BucketSet, character_ngrams, measure, word_features
 from twinshelf.llm.quality import GOOD, SILENT, LabelModel, fit_quality
 from twinshelf.llm.toxicity import fit_toxicity
 from twinshelf.operators.frames import local_table
@@ -39,6 +39,18 @@ def test_ngrams_are_the_distinct_ones_within_padded_words():
         assert count == len(grams) + len(words)
 
 
+@pytest.mark.parametrize("bits", [10, 24])
+@pytest.mark.parametrize("share", [0, 0.1, 1])
+def test_asking_for_some_buckets_equals_filtering_all(bits, share):
+    texts = pa.array([prose(random.Random(4), 3_000), *ODD_TEXTS])
+    buckets, bounds = character_ngrams(texts, range(3, 9), bits)
+    wanted = np.flatnonzero(np.random.default_rng(0).random(1 << bits) < share)
+    found, found_bounds = character_ngrams(texts, range(3, 9), bits, BucketSet(wanted, bits))
+    kept = np.isin(buckets, wanted)
+    assert found.tolist() == buckets[kept].tolist()
+    assert found_bounds.tolist() == [kept[:bound].sum() for bound in bounds]
+
+
 def test_an_insult_is_found_at_the_end_of_a_very_long_text(spark):
     draw = random.Random(1)
     texts = [f"{prose(draw, 40)} {draw.choice(INSULTS) * (n % 5 == 0)} {prose(draw, 9)}" for n in range(400)]

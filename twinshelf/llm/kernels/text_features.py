@@ -25,6 +25,7 @@ from twinshelf.llm.kernels.hashing import GOLDEN, chain, hash_ranges, mix, words
 _SPACE, _LOWER, _UPPER, _DIGIT, _PUNCTUATION, _SYMBOL = range(6)
 # The marks that ordinary sentences use; other ASCII signs count as symbols.
 _SENTENCE_MARKS = ".,;:'\"()-?"
+_COARSE_BITS = 18
 
 
 def _kind_of(character: str) -> int:
@@ -52,13 +53,30 @@ class Measurements(NamedTuple):
     repeated_phrase_share: np.ndarray
 
 
+class BucketSet:
+    """Some hash buckets. A coarse table, small enough for the processor's cache, turns most hashes away."""
+
+    def __init__(self, buckets: np.ndarray, bits: int) -> None:
+        self._tables = {width: np.zeros(1 << width, bool) for width in (min(bits, _COARSE_BITS), bits)}
+        for width, table in self._tables.items():
+            table[buckets >> (bits - width)] = True
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The places of the hashes that fall into one of the buckets."""
+        likely = np.flatnonzero(self._look_up(hashes, min(self._tables)))
+        return likely[self._look_up(hashes[likely], max(self._tables))]
+
+    def _look_up(self, hashes: np.ndarray, width: int) -> np.ndarray:
+        return self._tables[width].take((hashes >> (64 - width)).view(np.int64))
+
+
 def character_ngrams(
-    texts: pa.Array, sizes: Sequence[int], bits: int, wanted: np.ndarray | None = None
+    texts: pa.Array, sizes: Sequence[int], bits: int, wanted: BucketSet | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hash buckets of each text's n-grams, ascending, and their bounds.
 
     N-grams lie within a lower-cased word that has a blank at either end, and the whole word is one too. ASCII signs
-    separate words. ``wanted`` tells for each bucket whether to report it.
+    separate words. With ``wanted``, only those buckets are reported.
     """
     data, bounds = from_texts(pc.utf8_lower(texts))
     data = np.frombuffer(data.tobytes().translate(_SIGNS_AS_BLANKS), np.uint8)
@@ -70,12 +88,11 @@ def character_ngrams(
     lengths = (ends - starts)[example]
     spellings = as_binaries(data[ranges(starts[example], lengths)], bounds_of(lengths)).cast(pa.string())
 
-    found, whole_words = [], (np.arange(len(example)), np.asarray(coded.dictionary))
-    for owners, hashes in itertools.chain([whole_words], _ngrams(spellings, sizes)):
-        buckets = (hashes >> (64 - bits)).view(np.int64)
-        keys = owners << bits | buckets
-        found.append(keys if wanted is None else keys.compress(wanted[buckets]))
-    keys = distinct(np.concatenate(found))
+    word_hashes = np.asarray(coded.dictionary)
+    whole_words = np.arange(len(example)) if wanted is None else wanted.find(word_hashes)
+    found = itertools.chain([(whole_words, word_hashes[whole_words])], _ngrams(spellings, sizes, wanted))
+    keys = [owners << bits | (hashes >> (64 - bits)).view(np.int64) for owners, hashes in found]
+    keys = distinct(np.concatenate(keys))
     key_bounds = bounds_of(np.bincount(keys >> bits, minlength=len(example)))
 
     held, _, held_bounds = distinct_per_row(numbers, word_bounds)
@@ -121,16 +138,21 @@ def measure(texts: pa.Array) -> Measurements:
     )
 
 
-def _ngrams(spellings: pa.Array, sizes: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each size, the word and the hash of every n-gram of some words that get a blank at either end."""
+def _ngrams(
+    spellings: pa.Array, sizes: Sequence[int], wanted: BucketSet | None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size, the word and the hash of every wanted n-gram of some words that get a blank at either end."""
     padded = pc.binary_join_element_wise(" ", spellings, " ", "")
     codes = np.frombuffer(from_texts(padded)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
     owners = np.repeat(np.arange(len(spellings)), np.asarray(pc.utf8_length(padded)))
     hashes = np.zeros(len(codes) + 1, np.uint64)
     for size in range(1, min(max(sizes), len(codes)) + 1):
-        hashes = (hashes[:-1] ^ codes[size - 1 :]) * GOLDEN
+        hashes = hashes[:-1]
+        hashes ^= codes[size - 1 :]
+        hashes *= GOLDEN
         if size in sizes:
-            inside = np.flatnonzero(owners[: len(hashes)] == owners[size - 1 :])
+            starts = np.arange(len(hashes)) if wanted is None else wanted.find(hashes)
+            inside = starts[owners[starts] == owners[size - 1 :][starts]]
             yield owners[inside], hashes[inside]
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from twinshelf.llm.batches import derive, readable_text
 from twinshelf.llm.kernels.arrays import row_sums, slices
-from twinshelf.llm.kernels.text_features import character_ngrams
+from twinshelf.llm.kernels.text_features import BucketSet, character_ngrams
 from twinshelf.llm.linear import fit_logistic, sigmoid
 from twinshelf.llm.rows import working_space
 from twinshelf.operators.sampling import chance
@@ -94,7 +94,7 @@ class _Finder:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self.wanted is None:
-            self.wanted = _as_table(self.buckets)
+            self.wanted = BucketSet(self.buckets, HASH_BITS)
         found, bounds = character_ngrams(texts, NGRAM_SIZES, HASH_BITS, self.wanted)
         return np.searchsorted(self.buckets, found), bounds
 
@@ -124,7 +124,7 @@ def _holders(examples: DataFrame, name: str, among: np.ndarray | None = None) ->
     """How many examples hold each ``bucket``, or each of some. A task sends one row per bucket."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, wanted = np.zeros(1 << HASH_BITS, np.int32), None if among is None else _as_table(among)
+        counts, wanted = np.zeros(1 << HASH_BITS, np.int32), None if among is None else BucketSet(among, HASH_BITS)
         for part in slices(batches, "text", _SLICE_BYTES):
             np.add.at(counts, character_ngrams(part["text"], NGRAM_SIZES, HASH_BITS, wanted)[0], np.int32(1))
         seen = np.flatnonzero(counts > 0)
@@ -134,11 +134,5 @@ def _holders(examples: DataFrame, name: str, among: np.ndarray | None = None) ->
     return partial.groupBy("bucket").agg(F.sum(name).alias(name))
 
 
-def _as_table(buckets: np.ndarray) -> np.ndarray:
-    table = np.zeros(1 << HASH_BITS, bool)
-    table[buckets] = True
-    return table
-
-
 def _log_likelihood(hits: Column, trials: int) -> Column:
     return sum(F.when(part > 0, part * F.log(part / trials)).otherwise(0.0) for part in (hits, trials - hits))
