@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from twinshelf.datasets import TEST, TRAIN, VALID, in_split
 from twinshelf.models.bundle import Bundle
-from twinshelf.models.classifiers import LEARNERS, Classifier, Learner
+from twinshelf.models.classifiers import LEARNERS, Classifier, Learner, LogisticClassifier
 from twinshelf.models.encoders import TitleEncoder
 from twinshelf.models.featurizer import LABELLED, Featurizer
 from twinshelf.models.vector_cache import VectorCache
@@ -74,11 +74,15 @@ def fit_all(train: DataFrame, entries: Mapping[str, tuple[Learner, Sequence[str]
 
 
 def score_held_out(matrix: DataFrame, classifiers: Mapping[str, Scorer]) -> DataFrame:
-    """The valid and test pairs, stored, with a column of probabilities named after each classifier."""
+    """The valid and test pairs of a stored matrix, with a column of probabilities named after each classifier.
+
+    They are cheap to read again: logistic probabilities are arithmetic on the matrix, and any others are stored.
+    """
     rows = in_split(matrix, VALID, TEST)
     for name, classifier in classifiers.items():
         rows = classifier.score(rows, name)
-    return materialize(rows.select(*LABELLED, *classifiers))
+    scored = rows.select(*LABELLED, *classifiers)
+    return scored if all(isinstance(fit, LogisticClassifier) for fit in classifiers.values()) else materialize(scored)
 
 
 def held_out_decisions(matrix: DataFrame, classifier: Scorer) -> DataFrame:
