@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from hashlib import sha256
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -46,13 +47,30 @@ def test_cutting_texts_into_pieces_changes_no_id(vocabulary, with_special_tokens
     assert as_lists(*with_special_tokens.encode(pa.array(texts))).to_pylist() == whole
 
 
-def test_a_full_memory_of_pieces_stays_bounded(library, monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED_PIECES", 200)
-    draw, memory = random.Random(1), {}
+@pytest.mark.parametrize("capacity", [1, 2, 200])
+def test_a_full_memory_of_pieces_stays_bounded(library, capacity):
+    draw, memory = random.Random(1), tokens.PieceMemory(capacity)
     for text in (f"{prose(draw, 80)} {'漢' * size}" for size in range(30)):
         ids, _ = tokens.encode(pa.array([text]), library, memory)
-        assert ids.tolist() == library.encode(text).ids and len(memory) <= 200
-    assert 0 < max(map(len, memory)) < 30
+        assert ids.tolist() == library.encode(text).ids and len(memory) <= capacity
+
+
+def test_only_new_and_long_pieces_are_encoded_again():
+    memory, asked = tokens.PieceMemory(), []
+
+    def learn(pieces: pa.Array) -> pa.Array:
+        asked.append(pieces.to_pylist())
+        return pa.array([piece.upper() for piece in asked[-1]], pa.binary())
+
+    for pieces in ([b"a", b" bc", b"d" * 30], [b"d" * 30, b"e", b" bc", b"a"], [b"e"]):
+        assert memory.ids_of(pa.array(pieces), learn).to_pylist() == [piece.upper() for piece in pieces]
+    assert asked[1:] == [[b"d" * 30, b"e"], []]
+
+
+def test_every_short_mixture_of_white_space_and_other_characters(vocabulary):
+    texts = ["".join(characters) for size in range(6) for characters in product(" \n\xa0\u3000sé'1", repeat=size)]
+    expected = [rank_encoding().encode_ordinary(text) for text in texts]
+    assert as_lists(*vocabulary.encode(pa.array(texts))).to_pylist() == expected
 
 
 def test_every_row_is_encoded_with_offsets_and_decoded(spark, vocabulary):

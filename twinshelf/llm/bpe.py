@@ -30,8 +30,8 @@ class ByteBpe:
             raise ValueError("the tokenizer must split by the byte-level pattern and add no leading space")
         if tokenizer.normalizer or tokenizer.truncation or tokenizer.padding:
             raise ValueError("the tokenizer must not normalize, truncate or pad")
-        # The empty dictionary becomes each worker's memory of the pieces that it has encoded.
-        self._shared = spark.sparkContext.broadcast((tokenizer, _token_bytes(tokenizer), {}))
+        # Each worker puts its memory of encoded pieces into the empty list, where it lasts from task to task.
+        self._shared = spark.sparkContext.broadcast((tokenizer, _token_bytes(tokenizer), []))
 
     @classmethod
     def from_json(cls, spark: SparkSession, path: str) -> ByteBpe:
@@ -47,8 +47,10 @@ class ByteBpe:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, and the bounds of each text's."""
-        tokenizer, _, memory = self._shared.value
-        return tokens.encode(texts, tokenizer, memory)
+        tokenizer, _, memories = self._shared.value
+        if not memories:
+            memories.append(tokens.PieceMemory())
+        return tokens.encode(texts, tokenizer, memories[0])
 
     @property
     def token_bytes(self) -> pa.Array:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import re
 from array import array
-from itertools import islice
+from collections.abc import Callable
+from itertools import pairwise
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +13,65 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from twinshelf.llm.kernels.arrays import as_binaries, bounds_of, from_texts
-from twinshelf.llm.kernels.hashing import is_space
+from twinshelf.llm.kernels.hashing import hash_ranges, is_space
 
-# The pieces whose ids one worker remembers, at about 130 bytes each. Longer ones than this seldom come again.
-REMEMBERED_PIECES, _LONGEST_REMEMBERED = 600_000, 24
+# The pieces whose ids one worker remembers, in 56 MB at most.
+REMEMBERED_PIECES = 1_000_000
 
+# The room for a piece and its ids on average, and the length beyond which a piece seldom comes again.
+_BYTES_PER_PIECE, _LONGEST_REMEMBERED = 32, 24
 # Latin letters after one blank at most are a single match of the split pattern.
-_PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
-# The last UTF-8 byte of each white-space character; the ideographic space is the highest of them.
-_MAY_END_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
+_PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+# The first and the last UTF-8 bytes of the white-space characters; the ideographic space is the highest of them.
+_SPACES = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()]
+_MAY_BEGIN_SPACE, _MAY_END_SPACE = (np.isin(np.arange(256), [space[end] for space in _SPACES]) for end in (0, -1))
+
+
+class PieceMemory:
+    """The ids of the pieces that a worker has met, in arrays of a fixed size.
+
+    Rows hold a piece and its ids in turn, beginning with the empty piece. A piece's hash picks a slot that names its
+    row, and the bytes there are compared, so pieces that share a slot cost time but never get wrong ids.
+    """
+
+    def __init__(self, capacity: int = REMEMBERED_PIECES) -> None:
+        self._slots = np.zeros(4 * capacity, np.int32)
+        self._data = np.zeros(_BYTES_PER_PIECE * capacity, np.uint8)
+        self._bounds = np.zeros(2 * capacity + 1, np.int32)
+        self._count = 1
+
+    def __len__(self) -> int:
+        return self._count
+
+    def ids_of(self, pieces: pa.Array, learn: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """Each piece's packed ids. Only the pieces that are not remembered go to ``learn``."""
+        data, bounds = from_texts(pieces)
+        slots = (hash_ranges(data, bounds[:-1], bounds[1:]) % len(self._slots)).view(np.int64)
+        rows, stored = self._slots[slots], as_binaries(self._data, self._bounds[: 2 * self._count + 1])
+        unknown = pc.not_equal(stored.take(rows), pieces)
+        ids = pc.replace_with_mask(stored.take(rows + 1), unknown, learn(pieces.filter(unknown)))
+        new = np.flatnonzero(np.asarray(unknown) & (np.diff(bounds) <= _LONGEST_REMEMBERED))
+        self._add(slots[new], pieces.take(new), ids.take(new))
+        return ids
+
+    def _add(self, slots: np.ndarray, pieces: pa.Array, ids: pa.Array) -> None:
+        """A full memory keeps its earlier half, because common pieces are met early."""
+        in_turn = np.arange(2 * len(pieces)).reshape(2, len(pieces)).T.ravel()
+        data, bounds = from_texts(pa.concat_arrays([pieces, ids]).take(in_turn))
+        if self._room_for(bounds) < len(pieces):
+            self._count = (self._count + 1) // 2
+            self._slots[self._slots >= 2 * self._count] = 0
+        added, row = self._room_for(bounds), 2 * self._count
+        start, size = self._bounds[row], bounds[2 * added]
+        self._data[start : start + size] = data[:size]
+        self._bounds[row : row + 2 * added + 1] = start + bounds[: 2 * added + 1]
+        self._slots[slots[:added]] = row + 2 * np.arange(added)
+        self._count += added
+
+    def _room_for(self, bounds: np.ndarray) -> int:
+        """How many of the pieces whose rows have these bounds still fit."""
+        by_bytes = np.searchsorted(bounds[2::2], len(self._data) - self._bounds[2 * self._count], "right")
+        return min(int(by_bytes), len(self._bounds) // 2 - self._count)
 
 
 def byte_characters() -> list[str]:
@@ -29,13 +80,13 @@ def byte_characters() -> list[str]:
     return [own if own.isprintable() and own != " " else next(substitutes) for own in map(chr, range(0x100))]
 
 
-def encode(texts: pa.Array, tokenizer: Tokenizer, memory: dict[bytes, bytes]) -> tuple[np.ndarray, np.ndarray]:
+def encode(texts: pa.Array, tokenizer: Tokenizer, memory: PieceMemory) -> tuple[np.ndarray, np.ndarray]:
     """The ids of the texts and their bounds, exactly as if the tokenizer had been given each text whole.
 
     Texts are cut where the split pattern is certain to cut them, and the tokenizer sees each distinct piece once.
     """
     data, bounds = from_texts(texts)
-    cuts = _certain_cuts(data)
+    cuts = _certain_cuts(data, bounds)
     specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     specials = [special for special in specials if special.encode() in data.tobytes()]
     for special in specials:
@@ -44,15 +95,8 @@ def encode(texts: pa.Array, tokenizer: Tokenizer, memory: dict[bytes, bytes]) ->
     edges = np.flatnonzero(cuts)
     pieces = as_binaries(data, edges).dictionary_encode()
 
-    spellings = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-    packed = list(map(memory.get, spellings))
-    gaps = [place for place, ids in enumerate(packed) if ids is None]
-    learnt = _encode_pieces([spellings[place] for place in gaps], tokenizer, bool(specials))
-    for place, ids in zip(gaps, learnt.values()):
-        packed[place] = ids
-    _remember(learnt, memory)
-
-    ids, id_bounds = from_texts(pa.array(packed, pa.binary()).take(pieces.indices))
+    packed = memory.ids_of(pieces.dictionary, lambda unknown: _encode_pieces(unknown, tokenizer, bool(specials)))
+    ids, id_bounds = from_texts(packed.take(pieces.indices))
     return ids.view(np.int32), id_bounds[np.searchsorted(edges, bounds)] // 4
 
 
@@ -75,35 +119,34 @@ def decode(ids: pa.Array, token_bytes: pa.Array) -> pa.Array:
     return as_binaries(data, bounds[bounds_of(np.asarray(pc.list_value_length(ids).fill_null(0)))])
 
 
-def _certain_cuts(data: np.ndarray) -> np.ndarray:
-    """No match goes on from other characters into white space, or from a letter or digit into ASCII punctuation."""
+def _certain_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """No match goes on from other characters into white space, or from a letter or digit into ASCII punctuation.
+
+    The last white space before another character begins a match, and unless it is a blank it ends that match too.
+    """
     folded = data | 0x20
     alphanumeric = ((folded >= ord("a")) & (folded <= ord("z"))) | ((data >= ord("0")) & (data <= ord("9")))
     cuts = np.ones(len(data) + 1, bool)
     cuts[1:-1] = alphanumeric[:-1] & ~alphanumeric[1:] & (data[1:] < 0x80)
-    other_spaces = np.flatnonzero(is_space(data) & ~cuts[:-1])
-    cuts[other_spaces] = ~_MAY_END_SPACE[data[other_spaces - 1]]
+    spaces = np.flatnonzero(is_space(data) & ~(cuts[:-1] & (data == 0x20)))
+    cuts[spaces] = ~_MAY_END_SPACE[data[spaces - 1]]
+    inner = spaces[~np.isin(spaces + 1, bounds, kind="table")]
+    last = inner[~_MAY_BEGIN_SPACE[data[inner + 1]]]
+    cuts[last] = cuts[last[data[last] != 0x20] + 1] = True
     return cuts
 
 
-def _encode_pieces(pieces: list[bytes], tokenizer: Tokenizer, has_specials: bool) -> dict[bytes, bytes]:
+def _encode_pieces(pieces: pa.Array, tokenizer: Tokenizer, has_specials: bool) -> pa.Array:
     """Each piece's ids, packed. A plain word needs no splitting, and goes to the merges as its bytes' characters."""
-    characters, merge, packed = byte_characters(), tokenizer.model.tokenize, {}
-    for piece in pieces:
-        if _PLAIN_WORD.fullmatch(text := piece.decode()) and not has_specials:
-            ids = [token.id for token in merge(piece.decode("latin-1").translate(characters))]
+    data, bounds = from_texts(pieces)
+    plain = np.asarray(pc.match_substring_regex(pieces.cast(pa.string()), _PLAIN_WORD)) & (not has_specials)
+    raw, merge, id_of = data.tobytes(), tokenizer.model.tokenize, attrgetter("id")
+    characters = np.array(byte_characters(), "<U1")[data].tobytes().decode("utf-32-le")
+    ids, id_bounds = array("i"), [0]
+    for (start, stop), is_plain in zip(pairwise(bounds.tolist()), plain.tolist()):
+        if is_plain:
+            ids.extend(map(id_of, merge(characters[start:stop])))
         else:
-            ids = tokenizer.encode(text, add_special_tokens=False).ids
-        packed[piece] = array("i", ids).tobytes()
-    return packed
-
-
-def _remember(learnt: dict[bytes, bytes], memory: dict[bytes, bytes]) -> None:
-    """A full memory keeps its earlier half, because common pieces are met early."""
-    half = REMEMBERED_PIECES // 2
-    short = [(piece, ids) for piece, ids in learnt.items() if len(piece) <= _LONGEST_REMEMBERED][:half]
-    if len(memory) + len(short) > REMEMBERED_PIECES:
-        early = list(islice(memory.items(), half))
-        memory.clear()
-        memory.update(early)
-    memory.update(short)
+            ids.extend(tokenizer.encode(raw[start:stop].decode(), add_special_tokens=False).ids)
+        id_bounds.append(len(ids))
+    return as_binaries(np.array(ids, np.int32), 4 * np.array(id_bounds))
