@@ -18,7 +18,7 @@ from twinshelf.llm import bpe
 from twinshelf.llm.jaccard_join import near_duplicate_classes
 from twinshelf.llm.mixing import mix_sources, tempered_shares
 from twinshelf.llm.queries import vocabulary_path
-from twinshelf.llm.rows import one_row_per_id
+from twinshelf.llm.rows import one_row_per_id, with_stored_position
 from twinshelf.llm.substring_dedup import remove_repeated_passages
 from twinshelf.llm.toxicity import fit_toxicity
 from twinshelf.session import build_session
@@ -58,9 +58,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, ``source``, token ``ids`` and ``n_tokens``."""
+    """Each document's ``doc_id``, ``source``, ``position`` in the stored mixture, token ``ids`` and ``n_tokens``.
+
+    Training reads the documents by ``position``, which is null if they weren't read from a Parquet table.
+    """
     vocabulary = bpe.ByteBpe.from_ranks(spark, vocabulary_path("byte_bpe_50k.tiktoken"))
-    encoded = bpe.encode(docs, vocabulary, with_offsets=False, keep=["doc_id", "source"])
+    placed = with_stored_position(docs.select("doc_id", "source", "text"))
+    encoded = bpe.encode(placed, vocabulary, with_offsets=False, keep=["doc_id", "source", "position"])
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 

@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rank_encoding
+from twinshelf.llm.mixing import mix_sources, tempered_shares
 from twinshelf.operators.frames import local_table
 from twinshelf.sources.store import Store
 from twinshelf.sources.workspace import materialize
@@ -54,6 +55,23 @@ def test_every_stage_takes_effect(spark, folder):
     assert after["hot"] < 0.85 * before["hot"] and after["a"] > 0.75 * before["a"]
     decoded = {row.doc_id: rank_encoding().decode(row.ids) for row in encoded}
     assert decoded == {row.doc_id: row.text or "" for row in mixed}
+    assert sorted(row.position for row in encoded) == list(range(len(mixed)))
+
+
+def test_the_tokens_keep_the_order_of_a_mixture_that_is_stored_in_several_files(spark, folder, like_a_cluster):
+    draw = random.Random(2)
+    rows = [(n, prose(draw, draw.randrange(40)), None, "aaaabbc"[n % 7], None) for n in range(500)]
+    docs = documents(spark, rows, COLUMNS).selectExpr("*", "-1 AS position", "'own' AS _metadata")
+    mixed = materialize(corpus_pipeline.mix(spark, docs, folder))
+    scheduled = mix_sources(docs, tempered_shares(docs)).where("selected").orderBy("slot", "place").collect()
+    encoded = corpus_pipeline.tokenize(spark, mixed, folder).select("position", "doc_id")
+    assert len(mixed.inputFiles()) > 1
+    assert sorted(map(tuple, encoded.collect())) == list(enumerate(row.doc_id for row in scheduled))
+
+
+def test_documents_that_are_not_stored_have_no_position(spark, folder):
+    encoded = corpus_pipeline.tokenize(spark, documents(spark, [(1, "one", None, "a", 3)], COLUMNS), folder)
+    assert [(row.position, row.n_tokens) for row in encoded.collect()] == [(None, 1)]
 
 
 def test_an_empty_table_stays_empty(spark, folder, tmp_path, monkeypatch):

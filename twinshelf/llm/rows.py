@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from twinshelf.operators.joins import broadcast_if_small
+from twinshelf.operators.ordering import running_totals
 from twinshelf.operators.sampling import SEED, shuffled
 from twinshelf.session import session_settings
 from twinshelf.sources.workspace import materialize_counted, scratch_scope
@@ -60,6 +63,24 @@ def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     return identified.join(repeated, key, "left_anti").select(*columns).union(firsts)
 
 
+def with_stored_position(rows: DataFrame) -> DataFrame:
+    """Add ``position``: each row's place, from 0, in the Parquet table that it is read from, as that was written.
+
+    Spark reads a table's files in any order, so this is how the order of a sorted table reaches later steps. Rows
+    that don't come straight from Parquet files have no such place and get null.
+    """
+    try:
+        stored = rows.metadataColumn("_metadata")
+        placed = rows.withColumns({"_file": stored.file_path, "position": stored.row_index})
+    except AnalysisException:
+        return rows.withColumn("position", F.lit(None).cast("bigint"))
+    sizes = placed.groupBy("_file").agg((F.max("position") + 1).alias("rows")).withColumn("table", F.lit(0))
+    # Files are named after their partition's number, which gets more digits from 100,000 on.
+    totals = running_totals(sizes, ["table"], [F.length("_file"), "_file"], ["rows"])
+    starts = broadcast_if_small(totals.selectExpr("_file", "running_rows - rows AS _start"))
+    return placed.join(starts, "_file").withColumn("position", F.expr("_start + position")).drop("_file", "_start")
+
+
 def shuffled_offsets(rows: DataFrame, group: str, key: str, amount: Column, seed: int = SEED) -> DataFrame:
     """Add ``offset``: the sum of ``amount`` over the rows that precede each in a seeded random order of its group.
 
