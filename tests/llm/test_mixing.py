@@ -13,7 +13,7 @@ import pytest
 from tests.llm.corpus import documents
 from tests.support import assert_same_rows, final_plan, rows_of
 from twinshelf.llm import queries
-from twinshelf.llm.mixing import MAX_PERIOD, mix_sources, tempered_shares
+from twinshelf.llm.mixing import mix_sources, tempered_shares
 from twinshelf.operators.frames import local_table
 
 
@@ -78,16 +78,39 @@ def test_a_source_without_documents_ends_the_mixture_at_its_first_slot(spark):
     assert mixed.where("selected").count() == 3
 
 
-def test_tempering_cuts_a_hot_source_and_pools_the_long_tail(spark):
-    docs = sources(spark, {"hot": 1_600, "mid": 100, **{f"tail{number}": 1 for number in range(100)}})
-    assert dict(tempered_shares(docs, period=140).collect()) == {"hot": 120, "mid": 10, None: 10}
+def test_tempering_cuts_a_hot_source_and_weighs_each_of_the_long_tail(spark):
+    tail = {f"tail{number}": 1 for number in range(100)}
+    docs = sources(spark, {"hot": 1_600, "mid": 100, **tail})
+    assert dict(tempered_shares(docs, block_docs=1).collect()) == {"hot": 480, "mid": 100, **tail}
 
 
-def test_an_empty_table_and_an_overlong_period(spark):
+def test_thousands_of_small_sources_are_kept_whole_beside_a_hot_one(spark):
+    docs = sources(spark, {"hot": 10_000, **{f"tail{number}": 9 for number in range(2_000)}})
+    mixed = pd.DataFrame(rows_of(mix_sources(docs, tempered_shares(docs))))
+    hot, tail = mixed[mixed.source == "hot"], mixed[mixed.source != "hot"]
+    hot_blocks = math.ceil(28_000 * 100 / (100 + 2_000 * 3) / 8)
+    assert len(tail) == 18_000 and tail.selected.all() and set(tail.weight) == {2 / (4_000 + hot_blocks)}
+    # The hot source is due first in the next period too, before any other is found to have run out.
+    assert hot.selected.sum() == 8 * (hot_blocks + 1)
+    assert_fair(mixed)
+
+
+def test_a_period_that_is_spread_over_tasks_is_still_earliest_deadline_first(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr("twinshelf.llm.mixing._LOCAL_BITS", 4)
+    draw = random.Random(3)
+    shares = {"heavy": 151, "mid": 64, **{f"light{number}": draw.randint(1, 9) for number in range(40)}}
+    sizes = {name: 2 * share + 1 for name, share in shares.items()}
+    mixed = pd.DataFrame(rows_of(mix_sources(sources(spark, sizes), shares_of(spark, shares.items()), block_docs=1)))
+    assert mixed[mixed.selected].sort_values("slot").source.tolist() == earliest_deadline_first(shares, sizes)
+    assert_fair(mixed)
+
+
+def test_an_empty_table_and_a_long_period(spark):
     empty = sources(spark, {})
     assert mix_sources(empty, tempered_shares(empty)).count() == 0
-    with pytest.raises(ValueError, match="scale them down"):
-        mix_sources(empty, shares_of(spark, [("a", MAX_PERIOD + 1)]))
+    shares = {"a": 20_001, "b": 997, "c": 1}
+    mixed = pd.DataFrame(rows_of(mix_sources(sources(spark, shares), shares_of(spark, shares.items()), block_docs=1)))
+    assert mixed.selected.all() and mixed.sort_values("slot").source.tolist() == earliest_deadline_first(shares, shares)
 
 
 def test_the_mixture_of_a_table_runs_no_python(spark, tiny, tiny_texts):

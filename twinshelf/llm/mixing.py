@@ -4,64 +4,42 @@ A source of weight ``w`` may give its block ``j``, counted from 0, no sooner tha
 have given it before slot ``ceil((j + 1) / w)``. Filling every slot with the released block that is due first meets
 all those windows. After any number ``t`` of slots, each source has then given ``w * t`` blocks to within less than one.
 
-Weights are whole shares of a period, so the schedule repeats. One period is worked out, and every document finds its
-slot by arithmetic and an equi-join. All of it is DataFrame and SQL expressions.
+Weights are whole shares of a period, so the schedule repeats. One period is worked out, by many tasks if it is long,
+and every document finds its slot by arithmetic and an equi-join. All of it is DataFrame and SQL expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinshelf.llm.rows import one_row_per_id, shuffled_offsets
+from twinshelf.llm.rows import one_row_per_id, shuffle_partitions, shuffled_offsets
+from twinshelf.operators.ordering import running_totals
 from twinshelf.operators.sampling import SEED
-from twinshelf.sources.workspace import materialize
-
-MAX_PERIOD = 20_000
-
-# The slots of one period as a list of (stream, turn). In each slot, the stream whose next turn is released and has
-# the earliest deadline is served; ties go to the lower stream.
-_EARLIEST_DEADLINE_FIRST = """
-aggregate(
-    sequence(0, {period} - 1),
-    named_struct(
-        'turns', transform(shares, share -> 0L),
-        'slots', CAST(array() AS ARRAY<STRUCT<stream INT, turn BIGINT>>)
-    ),
-    (done, slot) -> transform(
-        array(array_min(transform(done.turns, (turn, stream) -> if(
-            turn * {period} DIV shares[stream] <= slot,
-            named_struct('deadline', ((turn + 1) * {period} - 1) DIV shares[stream], 'stream', stream, 'turn', turn),
-            NULL
-        )))),
-        due -> named_struct(
-            'turns', transform(done.turns, (turn, stream) -> turn + int(stream = due.stream)),
-            'slots', array_append(done.slots, named_struct('stream', due.stream, 'turn', due.turn))
-        )
-    )[0],
-    done -> done.slots
-)
-"""
+from twinshelf.sources.workspace import materialize, scratch_scope
+
+BLOCK_DOCS = 8
+
+# Groups of up to 2 ** _LOCAL_BITS turns are matched with their slots without further shuffles.
+_LOCAL_BITS = 12
+_IN_TIME = ("time", "is_slot", "rank")
 
 
-def tempered_shares(docs: DataFrame, exponent: float = 0.5, period: int = 1000) -> DataFrame:
-    """A ``share`` of about ``period`` for each ``source``, which cuts large sources down and repeats nothing.
+def tempered_shares(docs: DataFrame, exponent: float = 0.5, *, block_docs: int = BLOCK_DOCS) -> DataFrame:
+    """Each ``source`` with its ``share``: the number of blocks of ``block_docs`` documents that it is allotted.
 
-    A source is allotted documents in proportion to its size raised to ``exponent``, but no more than it has.
-    Sources too small for one slot of the period are pooled under the null source, which bounds the result's size.
+    A source is allotted documents in proportion to its own size raised to ``exponent``, but at least one and no more
+    than it has. That cuts large sources down and repeats nothing. The null source is a source like any other.
+    A mixture with the same ``block_docs`` selects all the allotted blocks.
     """
     sizes = materialize(_sources(docs).groupBy("source").agg(F.count("*").alias("size")))
-    own_name = F.when(F.col("size") * period >= sizes.agg(F.sum("size")).scalar(), F.col("source"))
-    pooled = sizes.select(own_name.alias("source"), "size").groupBy("source").agg(F.sum("size").alias("size"))
-    pooled = materialize(pooled)
     tempered = F.pow("size", exponent)
-    scale = pooled.agg(F.sum("size") / F.sum(tempered)).scalar()
-    allotted = pooled.withColumn("size", F.least("size", tempered * scale))
-    share = F.floor(period * F.col("size") / allotted.agg(F.sum("size")).scalar() + 1e-9)
-    return allotted.select("source", F.greatest(share, F.col("source").isNotNull().cast("bigint")).alias("share"))
+    scale = sizes.agg(F.sum("size") / F.sum(tempered)).scalar()
+    allotted = F.least("size", F.greatest(F.round(tempered * scale), F.lit(1)))
+    return sizes.select("source", F.ceil(allotted / block_docs).alias("share"))
 
 
-def mix_sources(docs: DataFrame, shares: DataFrame, block_docs: int = 8, seed: int = SEED) -> DataFrame:
+def mix_sources(docs: DataFrame, shares: DataFrame, block_docs: int = BLOCK_DOCS, seed: int = SEED) -> DataFrame:
     """Give every document its place in a mixture in which each ``source`` has its whole-number ``share``.
 
     Each source is shuffled by the seed and cut into blocks of ``block_docs`` documents; its last may be shorter.
@@ -73,44 +51,105 @@ def mix_sources(docs: DataFrame, shares: DataFrame, block_docs: int = 8, seed: i
     whose share is absent, null or not positive get no slot and are not selected. A source that is listed twice has
     the sum. Rows without an id are left out, and of rows that share one only that with the smallest source counts.
     Texts and other columns are not read, and equal deadlines are served in the order of the sources' names.
+    The schedule is a table with as many rows as the shares sum to.
     """
     share = F.greatest(F.sum(F.col("share").cast("bigint")), F.lit(0)).alias("share")
-    listed = materialize(shares.groupBy("source").agg(share))
-    period = listed.agg(F.sum("share")).first()[0] or 1
-    if period > MAX_PERIOD:
-        raise ValueError(f"the shares sum to {period}; scale them down to {MAX_PERIOD} at most")
-
-    # These two tables have at most a row per slot of the period, which is what allows broadcasting them.
-    in_order = listed.where("share > 0").agg(F.sort_array(F.collect_list(F.struct("source", "share"))).alias("all"))
-    streams = in_order.select(F.posexplode("all")).selectExpr("pos AS stream", "col.source AS pool", "col.share")
-    slots = F.posexplode(F.expr(_EARLIEST_DEADLINE_FIRST.format(period=period))).alias("phase", "it")
-    timetable = materialize(in_order.selectExpr("all.share AS shares").select(slots).select("phase", "it.*"))
+    streams = materialize(_numbered(shares.groupBy("source").agg(share), ["source"], "stream"))
+    period, null_stream, null_share = streams.selectExpr(
+        "greatest(sum(share), 1)", "max(if(source IS NULL, stream, NULL))", "max(if(source IS NULL, share, NULL))"
+    ).first()
+    served = streams.where("share > 0").select("stream", "share")
+    timetable = _timetable(served, period)
 
     def schedule(blocks: DataFrame) -> DataFrame:
-        turns = blocks.withColumn("turn", F.expr("block % share"))
-        timed = turns.join(F.broadcast(timetable), ["stream", "turn"], "left")
+        timed = blocks.withColumn("turn", F.expr("block % share")).join(timetable, ["stream", "turn"], "left")
         return timed.withColumn("slot", F.expr(f"block DIV share * {period} + phase"))
 
-    named = _sources(docs).join(listed.selectExpr("source", "source AS listed"), "source", "left")
-    members = named.join(F.broadcast(streams), F.col("listed").eqNullSafe(F.col("pool")), "left")
-    members = materialize(members.selectExpr("doc_id", "source", "coalesce(stream, -1) AS stream", "share"))
-    supplies = streams.join(F.broadcast(members.groupBy("stream").count()), "stream", "left")
+    members = _sources(docs).join(streams, "source", "left").select(
+        "doc_id",
+        "source",
+        F.coalesce("stream", F.lit(null_stream), F.lit(-1)).alias("stream"),
+        F.nullif(F.coalesce("share", F.lit(null_share)), F.lit(0)).alias("share"),
+    )
+    members = materialize(members)
+    supplies = served.join(members.groupBy("stream").count(), "stream", "left")
     first_missing = supplies.withColumn("block", F.ceil(F.coalesce("count", F.lit(0)) / block_docs))
     end = schedule(first_missing).agg(F.min("slot")).first()[0] or 0
 
     ranked = shuffled_offsets(members, "stream", "doc_id", F.lit(1), seed)
-    return schedule(ranked.withColumn("block", F.expr(f"if(share > 0, offset DIV {block_docs}, NULL)"))).selectExpr(
+    blocks = ranked.withColumn("block", F.expr(f"if(share > 0, offset DIV {block_docs}, NULL)"))
+    return schedule(blocks).withColumns(_window("block", period)).selectExpr(
         "doc_id",
         "source",
         f"coalesce(share / {period}, 0) AS weight",
         "block",
-        f"block * {period} DIV share AS release",
-        f"((block + 1) * {period} - 1) DIV share + 1 AS deadline",
+        "release",
+        "deadline",
         "slot",
         f"int(offset - block * {block_docs}) AS place",
         f"coalesce(slot < {end}, false) AS selected",
     )
 
 
+def _timetable(streams: DataFrame, period: int) -> DataFrame:
+    """The ``phase``, or slot of the period, in which earliest deadline first serves each ``turn`` of each ``stream``.
+
+    Turns are ranked by deadline and stream, and every slot finds the rank that it serves, from the highest bit down.
+    That gives the schedule of a walk through the slots in a logarithmic number of steps.
+    """
+    spark, piece = streams.sparkSession, 1 << _LOCAL_BITS
+    tasks, bits = min(period // piece + 1, shuffle_partitions(streams)), (period - 1).bit_length()
+    with scratch_scope(spark) as keep:
+        pieces = streams.withColumn("start", F.explode(F.expr(f"sequence(0, share - 1, {piece})"))).repartition(tasks)
+        turns = pieces.withColumn("turn", F.explode(F.expr(f"sequence(start, least(start + {piece}, share) - 1)")))
+        turns = turns.withColumns(_window("turn", period)).drop("start", "share")
+        turns = materialize(_numbered(turns, ["deadline", "stream"], "rank"))
+        slots = spark.range(period, numPartitions=tasks).selectExpr("id AS time", "true AS is_slot", "0L AS rank")
+        events = slots.union(turns.selectExpr("release", "false", "rank"))
+        if bits > _LOCAL_BITS:
+            events = events.repartitionByRange(tasks, *_IN_TIME).withColumn("part", F.spark_partition_id())
+        for bit in reversed(range(_LOCAL_BITS, bits)):
+            events = _decide_bit(materialize(events), bit)
+        events = events.withColumn("part", F.shiftright("rank", _LOCAL_BITS)).repartition(tasks, "part")
+        for bit in reversed(range(min(bits, _LOCAL_BITS))):
+            events = _decide_bit(events, bit)
+        return keep(events.where("is_slot").join(turns, "rank").selectExpr("stream", "turn", "time AS phase"))
+
+
+def _decide_bit(events: DataFrame, bit: int) -> DataFrame:
+    """Set one more bit in the ``rank`` of the slots, given the slots and the releases of the turns as events.
+
+    Turns and slots whose higher bits agree form a group. Its more urgent half of the turns takes every slot at which
+    one of them waits, whichever that is, and leaves the rest to the other half. A slot is left exactly if it takes
+    the balance of urgent releases less slots to a new low. A large group spans several ``part``s, in order of time.
+    """
+    in_time = Window.partitionBy("part", "group").orderBy(*_IN_TIME)
+    step = F.expr(f"if(is_slot, -1, 1 - getbit(rank, {bit}))")
+    walk = events.withColumns({"group": F.shiftright("rank", bit + 1), "step": step})
+    walk = walk.withColumn("balance", F.sum("step").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+    waiting = F.lit(0)
+    if bit >= _LOCAL_BITS:
+        earlier = Window.partitionBy("group").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+        parts = walk.groupBy("part", "group").agg(F.sum("step").alias("change"), F.min("balance").alias("low"))
+        parts = parts.withColumn("opening", F.coalesce(F.sum("change").over(earlier), F.lit(0)))
+        carried = F.col("opening") - F.least(F.min(F.expr("opening + low")).over(earlier), F.lit(0))
+        walk = walk.join(parts.select("part", "group", carried.alias("waiting")), ["part", "group"])
+        waiting = F.col("waiting")
+    low = F.least(F.min("balance").over(in_time.rowsBetween(Window.unboundedPreceding, -1)), -waiting)
+    left_over = (F.col("balance") < low).cast("bigint")
+    return walk.select("part", "time", "is_slot", (F.col("rank") + F.shiftleft(left_over, bit)).alias("rank"))
+
+
+def _window(block: str, period: int) -> dict[str, Column]:
+    """A block's ``release`` and ``deadline``. The products are decimals, as they may outgrow 64 bits."""
+    start = f"CAST({block} AS DECIMAL(19)) * {period}"
+    return {"release": F.expr(f"{start} DIV share"), "deadline": F.expr(f"({start} + {period - 1}) DIV share + 1")}
+
+
+def _numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:
+    counted = running_totals(rows.withColumns({"table": F.lit(0), "rows": F.lit(1)}), ["table"], order, ["rows"])
+    return counted.select(*rows.columns, (F.col("running_rows") - 1).alias(name))
+
+
 def _sources(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select("doc_id", "source"), "doc_id", "source")
