@@ -69,6 +69,18 @@ def test_the_tokens_keep_the_order_of_a_mixture_that_is_stored_in_several_files(
     assert sorted(map(tuple, encoded.collect())) == list(enumerate(row.doc_id for row in scheduled))
 
 
+def test_a_rare_and_a_null_source_below_a_thousandth_of_the_rows_reach_the_tokens(spark, folder):
+    sizes = {"hot": 10_000, **{f"mid{number}": 400 for number in range(20)}, "rare": 4, None: 1}
+    docs = documents(spark, [(n, "word", None, name, 4) for n, name in enumerate(Counter(sizes).elements())], COLUMNS)
+    encoded = corpus_pipeline.tokenize(spark, materialize(corpus_pipeline.mix(spark, docs, folder)), folder)
+    kept = dict(encoded.groupBy("source").count().collect())
+    assert kept == sizes | {"hot": pytest.approx(18_005 * 100 / 503, abs=16)}
+
+    blocks = {"hot": 448, **{f"mid{number}": 50 for number in range(20)}, "rare": 1, None: 1}
+    weights = mix_sources(docs, tempered_shares(docs)).select("source", "weight").distinct()
+    assert dict(weights.collect()) == {name: count / 1_450 for name, count in blocks.items()}
+
+
 def test_documents_that_are_not_stored_have_no_position(spark, folder):
     encoded = corpus_pipeline.tokenize(spark, documents(spark, [(1, "one", None, "a", 3)], COLUMNS), folder)
     assert [(row.position, row.n_tokens) for row in encoded.collect()] == [(None, 1)]
