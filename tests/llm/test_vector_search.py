@@ -11,10 +11,11 @@ import pytest
 from tests.llm.corpus import components, documents
 from tests.support import assert_same_rows, data_folder, rows_of, sql_rows
 from twinshelf.llm import queries
-from twinshelf.llm.embedding_dedup import RangeSearch, near_duplicate_vectors
+from twinshelf.llm.embedding_dedup import RangeSearch, _audit, near_duplicate_vectors
 from twinshelf.llm.graph_index import GraphSettings
 from twinshelf.llm.kernels import proximity_graph
 from twinshelf.llm.neighbours import NeighbourIndex
+from twinshelf.operators.frames import local_table
 
 UNUSABLE = [None, [], [0.0] * 16, [None] + [1.0] * 15, [math.nan] + [1.0] * 15, [math.inf] + [1.0] * 15]
 
@@ -106,7 +107,19 @@ def test_the_audit_widens_a_poor_search_until_all_duplicates_are_found(spark):
 def test_the_duplicates_of_a_table(spark, tiny):
     rows = sql_rows(tiny, "FROM embeddings ORDER BY vec_id")
     expected = duplicates_by_brute_force([row["embedding"] for row in rows], [row["label"] for row in rows], len(rows))
-    assert_same_rows(rows_of(queries.embedding_duplicates(spark, tiny).drop("audited_recall")), expected)
+    found = queries.embedding_duplicates(spark, tiny)
+    assert_same_rows(rows_of(found.drop("audited_recall")), expected)
+    assert {(row.n_links, row.audited_recall) for row in found.collect()} == {(0, None)}
+
+
+def test_the_audit_finds_one_missed_pair_beside_a_crowd(spark):
+    draw = np.random.default_rng(3)
+    spread = draw.normal(size=(600, 64))
+    vectors = np.vstack([spread, spread[[0] * 300 + [1]] + draw.normal(size=(301, 64)) * 0.01])
+    units = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).tolist()
+    rows = [(n, 0, vector, 0 if 600 <= n < 900 else n) for n, vector in enumerate(units)]
+    labelled = local_table(spark, rows, "node bigint, cell bigint, vector array<double>, component bigint")
+    assert _audit(labelled, 0.93, RangeSearch(audit_rows=60)) == pytest.approx(1 / 3)
 
 
 def test_empty_tables(spark):

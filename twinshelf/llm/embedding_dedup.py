@@ -4,12 +4,14 @@
 2. Every shard gets a graph, and each vector's lists of neighbours are united.
 3. Every vector searches its nearest shards from their medoids, widening the search while it finds vectors in range.
    What it finds is verified in double precision.
-4. A sample is compared with all rows. If too many of its links were missed, the search is repeated more widely.
+4. A sample, enlarged until it holds enough links, is compared with all rows. If too many of them were missed, the
+   search is repeated more widely.
 5. The links within each resulting component are counted exactly.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import sqrt
@@ -18,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from twinshelf.functions.similarity import dot, unit_length
@@ -30,6 +32,7 @@ from twinshelf.llm.kernels.proximity_graph import SEARCHES_AT_ONCE, range_search
 from twinshelf.llm.rows import one_row_per_id, working_space
 from twinshelf.operators.cells import fit_levels, nearest_cells
 from twinshelf.operators.graphs import smallest_connected
+from twinshelf.operators.joins import MAX_BROADCAST_BYTES
 from twinshelf.operators.sampling import chance
 from twinshelf.operators.tiles import compare_in_tiles
 from twinshelf.sources.workspace import materialize
@@ -42,7 +45,8 @@ class RangeSearch:
     """How the index is built and searched.
 
     Clusters have up to ``cell_rows`` vectors. A vector is indexed in its ``overlap`` nearest and searches its
-    ``probes`` nearest. About ``audit_rows`` vectors are audited; below ``min_recall``, probes and beam are doubled.
+    ``probes`` nearest. The audit starts with about ``audit_rows`` vectors and draws more until it has linked ones
+    from ``audit_components`` components, or all vectors. Below ``min_recall``, probes and beam are doubled.
     """
 
     cell_rows: int = 2_048
@@ -52,6 +56,7 @@ class RangeSearch:
     audit_rows: int = 2_000
     min_recall: float = 0.98
     graph: GraphSettings = GraphSettings(shard_rows=6_000, degree=24, build_beam=32)
+    audit_components: int = 200
 
 
 def near_duplicate_vectors(
@@ -60,7 +65,7 @@ def near_duplicate_vectors(
     """Link vectors (``vec_id``, ``embedding``, ``label``) of one label whose cosine is at least ``min_cosine``.
 
     Returns per vector ``vec_id``, ``n_links`` to others, ``component_id``: the smallest id that links lead to,
-    ``kept``: whether that is its own, and the run's ``audited_recall``.
+    ``kept``: whether that is its own, and the run's ``audited_recall``, which is null if no distinct vectors link.
 
     A vector links with nothing if its label is null, or it is null, empty or zero, or holds a null or non-finite
     component; nor does it link with vectors of another length. Equal vectors all link. Rows without an id are left
@@ -82,12 +87,12 @@ def near_duplicate_vectors(
                 F.coalesce("n_links", F.lit(0)).alias("n_links"),
                 component.alias("component_id"),
                 (component == F.col("vec_id")).alias("kept"),
-                F.lit(recall).alias("audited_recall"),
+                F.lit(recall).cast("double").alias("audited_recall"),
             )
         )
 
 
-def _find_components(points: DataFrame, min_cosine: float, settings: RangeSearch) -> tuple[DataFrame, float]:
+def _find_components(points: DataFrame, min_cosine: float, settings: RangeSearch) -> tuple[DataFrame, float | None]:
     """The points with their ``component``, and the audited recall."""
     probes, beam = max(settings.probes, settings.overlap), settings.beam
     levels = fit_levels(points, settings.cell_rows)
@@ -99,8 +104,8 @@ def _find_components(points: DataFrame, min_cosine: float, settings: RangeSearch
         components = smallest_connected(materialize(_connecting_edges(united, visits, min_cosine, beam)))
         labelled = points.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         labelled = materialize(labelled)
-        recall = _audit(labelled, min_cosine, settings.audit_rows)
-        if recall >= min(settings.min_recall, 1):
+        recall = _audit(labelled, min_cosine, settings)
+        if recall is None or recall >= min(settings.min_recall, 1):
             return labelled, recall
         probes, beam = 2 * probes, 2 * beam
         visits = nearest_cells(points, levels, probes)
@@ -127,25 +132,49 @@ def _connecting_edges(graphs: DataFrame, visits: DataFrame, min_cosine: float, b
     return search_graphs(graphs, visits.select("cell", "node", "vector"), search_shard, "u bigint, v bigint")
 
 
-def _audit(labelled: DataFrame, min_cosine: float, audit_rows: int) -> float:
-    """The share of a sampled vector's true links that lie within its component, on average; 1 if none has any."""
-    drawn = labelled.where(chance("node") * labelled.count() < audit_rows).toArrow()
-    sample = labelled.sparkSession.sparkContext.broadcast(drawn)
+def _audit(labelled: DataFrame, min_cosine: float, settings: RangeSearch) -> float | None:
+    """The share of a sampled vector's true links that lie within its component, on average; None if none has any.
+
+    It is the lower of the averages over vectors and over components, so that a crowd can't outweigh missed pairs.
+    The sample grows by draws that each fit in a broadcast.
+    """
+    total, width = labelled.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
+    place, largest_draw = chance("node") * total, MAX_BROADCAST_BYTES // (8 * (width + 4))
+    drawn, vectors, shares = 0, Counter(), Counter()
+    while drawn < total and (drawn < settings.audit_rows or len(vectors) < settings.audit_components):
+        size = max(min(3 * drawn or settings.audit_rows, largest_draw), 1)
+        draw = labelled.where((place >= drawn) & (place < drawn + size))
+        for component, n_vectors, share in _found_shares(draw, labelled, min_cosine):
+            vectors[component] += n_vectors
+            shares[component] += share
+        drawn += size
+    if not vectors:
+        return None
+    return min(shares.total() / vectors.total(), sum(shares[key] / vectors[key] for key in vectors) / len(vectors))
+
+
+def _found_shares(draw: DataFrame, labelled: DataFrame, min_cosine: float) -> list[Row]:
+    """Per component, the number of drawn vectors that have links, and the sum of the shares that lie within it."""
+    sample = labelled.sparkSession.sparkContext.broadcast(draw.toArrow().combine_chunks())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampled_cells = np.asarray(sample.value["cell"])
         for part in slices(batches, "vector"):
             cells = np.asarray(part["cell"])
             for cell in np.intersect1d(cells, sampled_cells):
-                asked, others = sample.value.filter(sampled_cells == cell), part.filter(cells == cell)
-                same = {name: np.equal.outer(asked[name], others[name]) for name in ("node", "component")}
-                linked = (vectors_of(asked) @ vectors_of(others).T >= min_cosine + 1e-12) & ~same["node"]
-                counts = {"links": linked.sum(axis=1), "found": (linked & same["component"]).sum(axis=1)}
-                yield pa.record_batch({"node": np.asarray(asked["node"]), **counts}).filter(counts["links"] > 0)
-
-    counts = labelled.mapInArrow(compare, "node bigint, links bigint, found bigint")
-    shares = counts.groupBy("node").agg((F.sum("found") / F.sum("links")).alias("share"))
-    return shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
+                others = part.filter(cells == cell)
+                for asked in sample.value.filter(sampled_cells == cell).to_batches(_ROWS_PER_BLOCK):
+                    keys = {name: np.asarray(asked[name]) for name in ("node", "component")}
+                    same = {name: np.equal.outer(keys[name], others[name]) for name in keys}
+                    linked = (vectors_of(asked) @ vectors_of(others).T >= min_cosine + 1e-12) & ~same["node"]
+                    counts = {"links": linked.sum(axis=1), "found": (linked & same["component"]).sum(axis=1)}
+                    yield pa.record_batch(keys | counts).filter(counts["links"] > 0)
+
+    counts = labelled.mapInArrow(compare, "node bigint, component bigint, links bigint, found bigint")
+    shares = counts.groupBy("node", "component").agg((F.sum("found") / F.sum("links")).alias("share"))
+    sums = shares.groupBy("component").agg(F.count("*"), F.sum("share")).collect()
+    sample.destroy()
+    return sorted(sums)
 
 
 def _count_links(labelled: DataFrame, min_cosine: float) -> DataFrame:
