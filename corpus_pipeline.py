@@ -60,11 +60,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``doc_id``, ``source``, ``position`` in the stored mixture, token ``ids`` and ``n_tokens``.
 
+    ``starts`` and ``ends`` are the tokens' offsets, in characters of the text that this stage is given.
     Training reads the documents by ``position``, which is null if they weren't read from a Parquet table.
     """
     vocabulary = bpe.ByteBpe.from_ranks(spark, vocabulary_path("byte_bpe_50k.tiktoken"))
     placed = with_stored_position(docs.select("doc_id", "source", "text"))
-    encoded = bpe.encode(placed, vocabulary, with_offsets=False, keep=["doc_id", "source", "position"])
+    encoded = bpe.encode(placed, vocabulary, keep=["doc_id", "source", "position"])
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 

@@ -108,12 +108,16 @@ def test_a_tokenizer_that_loses_bytes_is_refused(spark):
 
 def test_the_digests_of_a_table(spark, tiny, tiny_texts):
     ids = {doc_id: rank_encoding().encode_ordinary(text) for doc_id, text in tiny_texts.items()}
+    plain = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
+    plain.encode_special_tokens = True
+    offsets = {doc_id: sum(zip(*plain.encode(text).offsets), ()) for doc_id, text in tiny_texts.items()}
     expected = [
         {
             "doc_id": doc_id,
             "n_tokens": len(ids[doc_id]),
             "ids_sha256": sha256(" ".join(map(str, ids[doc_id])).encode()).hexdigest(),
             "decoded_sha256": sha256(text.encode()).hexdigest(),
+            "offsets_sha256": sha256(" ".join(map(str, offsets[doc_id])).encode()).hexdigest(),
         }
         for doc_id, text in tiny_texts.items()
     ]

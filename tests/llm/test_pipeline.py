@@ -86,6 +86,11 @@ def test_documents_that_are_not_stored_have_no_position(spark, folder):
     assert [(row.position, row.n_tokens) for row in encoded.collect()] == [(None, 1)]
 
 
+def test_the_tokens_come_with_their_offsets(spark, folder):
+    encoded = corpus_pipeline.tokenize(spark, documents(spark, [(1, "one two", None, "a", 7)], COLUMNS), folder)
+    assert [(row.starts, row.ends) for row in encoded.collect()] == [([0, 3], [3, 7])]
+
+
 def test_an_empty_table_stays_empty(spark, folder, tmp_path, monkeypatch):
     documents(spark, [], COLUMNS).write.parquet(f"{folder}/documents.parquet")
     monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", "--tables", folder, "--output", str(tmp_path)])

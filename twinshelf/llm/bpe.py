@@ -93,13 +93,16 @@ def decode(rows: DataFrame, vocabulary: ByteBpe, keep: Sequence[str] = ("doc_id"
 
 
 def round_trip(docs: DataFrame, vocabulary: ByteBpe, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The ``ids`` of :func:`encode` and the bytes they are ``decoded`` to, in one pass and under the same rules."""
+    """The ``ids``, ``starts`` and ``ends`` of :func:`encode` and the bytes they are ``decoded`` to, in one pass."""
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        ids = as_lists(*vocabulary.encode(texts))
-        return [ids, tokens.decode(ids, vocabulary.token_bytes)]
+        ids, bounds = vocabulary.encode(texts)
+        offsets = tokens.character_offsets(texts, ids, bounds, vocabulary.token_bytes)
+        lists = [as_lists(values, bounds) for values in (ids, *offsets)]
+        return [*lists, tokens.decode(lists[0], vocabulary.token_bytes)]
 
-    return derive(docs, readable_text(), compute, "ids array<int>, decoded binary", keep, ENCODED_AT_ONCE)
+    schema = "ids array<int>, starts array<int>, ends array<int>, decoded binary"
+    return derive(docs, readable_text(), compute, schema, keep, ENCODED_AT_ONCE)
 
 
 def _tokenizer_of(ranks: Mapping[bytes, int]) -> Tokenizer:

@@ -74,13 +74,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode and decode every document, and report digests of its ids and of what they decode to."""
+    """Encode and decode every document, and report digests of its ids, of what they decode to and of their offsets."""
     vocabulary = bpe.ByteBpe.from_ranks(spark, vocabulary_path("byte_bpe_50k.tiktoken"))
     return bpe.round_trip(Tables(spark, folder).read("documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        _digest(F.col("ids")).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        _digest(F.concat("starts", "ends")).alias("offsets_sha256"),
     )
 
 
@@ -115,3 +116,7 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest other rows, among all embeddings, of each row whose id is divisible by 100."""
     embeddings = Tables(spark, folder).read("embeddings")
     return NeighbourIndex.build(embeddings).search(embeddings.where("vec_id % 100 = 0"), k=10)
+
+
+def _digest(numbers: Column) -> Column:
+    return F.sha2(F.array_join(numbers.cast("array<string>"), " "), 256)
