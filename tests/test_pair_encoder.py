@@ -36,18 +36,36 @@ def test_the_gradient_summed_over_tasks_is_the_slope_of_the_loss(spark):
 
 
 def test_words_beyond_the_trained_ones_count_with_their_pretrained_vectors(spark):
-    """Only "hub" is trained. Every other word is used once, and tells the label by the sign of its vector."""
+    """Only "hub" is broadcast. Every other word is used once, and tells the label by the sign of its vector."""
     titles = spark.range(400).selectExpr("id AS pair_id", "int(id % 2) AS label", "'hub w' || id AS a_title")
     aligned = align_titles(normalize_pairs(titles.selectExpr("*", "'hub' AS b_title")), ["pair_id", "label"])
     vectors = spark.range(-1, 50_000).selectExpr(
         "if(id < 0, 'hub', 'w' || id) AS word", "array(float(id % 2 * 2 - 1), 1F) AS vec"
     )
-    encoder = PairEncoder.fine_tune(aligned.where("pair_id < 300"), vectors, 3, 1, max_trained_words=1)
+    encoder = PairEncoder.fine_tune(aligned.where("pair_id < 300"), vectors, 3, 1, max_broadcast_words=1)
     assert list(encoder.known) == ["hub"]
     scored = pd.DataFrame(rows_of(encoder.score(aligned.where("pair_id >= 300"))))
     assert brute_force.roc_auc(scored.label.to_numpy(), scored.probability.to_numpy()) == 1
 
 
+def test_words_beyond_the_broadcast_ones_are_trained_just_the_same(spark):
+    titles = spark.range(60).selectExpr(
+        "id AS pair_id",
+        "int(id % 3 = 0) AS label",
+        "concat('w0 w', id % 7, ' w', id) AS a_title",
+        "concat('w0 other w', id % 5) AS b_title",
+    )
+    aligned = align_titles(normalize_pairs(titles), ["pair_id", "label"])
+    vectors = spark.range(70).selectExpr("'w' || id AS word", "array(float(sin(id)), float(cos(id))) AS vec")
+    whole, split = (PairEncoder.fine_tune(aligned, vectors, 2, 2, 0.04, broadcast) for broadcast in (70, 1))
+
+    pretrained, joined = dict(vectors.collect()), dict(split.frozen.collect())
+    expected = pretrained | dict(zip(whole.known, whole.weights.tolist()))
+    assert joined == {word: pytest.approx(vec, abs=1e-9) for word, vec in expected.items() if word != "w0"}
+    assert joined["w3"] != pytest.approx(pretrained["w3"], abs=1e-3)
+    assert split.weights[1:] == pytest.approx(whole.weights[len(whole.known) :], abs=1e-9)
+
+
 def test_fine_tuning_ranks_test_pairs_better_than_the_word_overlap(spark, small):
     pairs = pd.DataFrame(sql_rows(small, features_sql.PAIR_FEATURES)).query("dataset == 'retail' and split != 'train'")
     scored = pd.DataFrame(rows_of(modelling.fine_tune_pair_encoder(spark, small)))

@@ -35,14 +35,20 @@ class PairNetwork:
     def gradient(self, labels: np.ndarray) -> np.ndarray:
         """The gradient of the batch's summed log loss with respect to the weights."""
         errors = (self.probabilities - labels)[:, None]
-        of_shared, of_rest, of_agreement, _ = self._weights[-self.HEAD_ROWS :]
-        slopes = (of_shared, of_rest + of_agreement * self._only_b, of_rest + of_agreement * self._only_a)
         gradient = np.zeros_like(self._weights)
-        for (rows, words), slope, state in zip(self._members, slopes, (self._shared, self._only_a, self._only_b)):
-            gradient += sum_rows(errors * slope * (1 - state**2) / 2, rows, words, len(gradient))
+        for (rows, words), slope in zip(self._members, self.word_slopes(labels)):
+            gradient += sum_rows(slope, rows, words, len(gradient))
         gradient[-self.HEAD_ROWS :] = (errors[:, :, None] * self._signals).sum(axis=0)
         return gradient
 
+    def word_slopes(self, labels: np.ndarray) -> list[np.ndarray]:
+        """For each group, the gradient of every pair's log loss with respect to the vector of any word in it."""
+        errors = (self.probabilities - labels)[:, None]
+        of_shared, of_rest, of_agreement, _ = self._weights[-self.HEAD_ROWS :]
+        slopes = (of_shared, of_rest + of_agreement * self._only_b, of_rest + of_agreement * self._only_a)
+        states = (self._shared, self._only_a, self._only_b)
+        return [errors * slope * (1 - state**2) / 2 for slope, state in zip(slopes, states)]
+
     @staticmethod
     def _look_up(group: pa.Array, known: pd.Index) -> tuple[np.ndarray, np.ndarray]:
         words = pc.list_flatten(group)

@@ -4,8 +4,9 @@ A cosine of two separately encoded titles can't tell which words differ. This mo
 the shared words and each side's leftovers apart, and so learns which differences matter: a synonym doesn't, a
 model number does. Training is data-parallel: tasks compute gradients, and Spark sums them by word.
 
-The pretrained table may be of any size. Only the vectors of the commonest words of the training pairs are trained and
-broadcast. All others stay as they are and reach their pairs through a join.
+The pretrained table may be of any size, and every word of it that the training pairs use is trained. The commonest are
+broadcast. The rarer ones stay in a table with their optimizer state, and like the untrained words reach their pairs
+through a join.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinshelf.datasets import title_columns
@@ -26,7 +28,7 @@ from twinshelf.kernels.pair_network import PairNetwork
 from twinshelf.operators.frames import named
 from twinshelf.operators.joins import as_lookup
 from twinshelf.operators.sampling import fold_of
-from twinshelf.sources.workspace import materialize, materialize_counted
+from twinshelf.sources.workspace import materialize, materialize_counted, scratch_scope
 
 _GROUPS = ("shared", "only_a", "only_b")
 _FROZEN = tuple(f"frozen_{group}" for group in _GROUPS)
@@ -45,7 +47,7 @@ def align_titles(pairs: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class PairEncoder:
-    """The trained ``weights`` of the ``known`` words and the output layer, and the table of the ``frozen`` words."""
+    """The ``weights`` of the ``known`` words and the output layer, and the ``frozen`` table of all other words."""
 
     known: pd.Index
     weights: np.ndarray
@@ -59,29 +61,42 @@ class PairEncoder:
         epochs: int = 6,
         batches: int = 6,
         learning_rate: float = 0.04,
-        max_trained_words: int = 20_000,
+        max_broadcast_words: int = 20_000,
     ) -> PairEncoder:
         """Adjust word vectors and a new output layer to aligned, labelled pairs; each epoch sees every pair."""
         if (example := word_vectors.first()) is None:
             raise ValueError("fine-tuning needs word vectors")
-        uses = _words_of(train).groupBy("word").count().join(word_vectors, "word")
-        trained = materialize(uses.orderBy(F.desc("count"), "word").limit(max_trained_words))
-        frozen = materialize(word_vectors.join(F.broadcast(trained.select("word")), "word", "left_anti"))
-        rows = trained.toArrow().sort_by("word")
+        uses = materialize(_words_of(train).groupBy("word").count().join(word_vectors, "word"))
+        common = materialize(uses.orderBy(F.desc("count"), "word").limit(max_broadcast_words))
+        zeros = f"array_repeat(0D, {len(example.vec)})"
+        rare = uses.join(F.broadcast(common.select("word")), "word", "left_anti")
+        rare = rare.selectExpr("word", "CAST(vec AS ARRAY<DOUBLE>) AS vec", f"{zeros} AS mean", f"{zeros} AS square")
+        rare, n_rare = materialize_counted(rare)
+        rows = common.toArrow().sort_by("word")
         known, vectors = pd.Index(rows["word"].to_numpy()), to_matrix(rows["vec"]).reshape(-1, len(example.vec))
         weights = np.pad(vectors.astype(np.float64), ((0, PairNetwork.UNKNOWN_ROWS + PairNetwork.HEAD_ROWS), (0, 0)))
-        dealt = with_frozen_vectors(train, frozen).withColumn("batch", fold_of(["pair_id"], batches))
+        dealt = train.withColumn("batch", fold_of(["pair_id"], batches))
         dealt, pairs = materialize_counted(dealt.sortWithinPartitions("batch"))
 
         mean, square = np.zeros_like(weights), np.zeros_like(weights)
-        for step in range(1, epochs * batches + 1):
-            batch = dealt.where(F.col("batch") == step % batches + 1)
-            gradient = cls(known, weights, frozen).gradient(batch) * batches / max(pairs, 1)
-            mean += (1 - _MEAN_DECAY) * (gradient - mean)
-            square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
-            size = np.sqrt(square / (1 - _SQUARE_DECAY**step)) + _SMALL_GRADIENT
-            weights = weights - learning_rate * mean / (1 - _MEAN_DECAY**step) / size
-        return cls(known, weights, frozen)
+        for epoch in range(epochs):
+            with scratch_scope(train.sparkSession) as keep:
+                for step in range(epoch * batches + 1, (epoch + 1) * batches + 1):
+                    encoder, batch = cls(known, weights, rare), dealt.where(F.col("batch") == step % batches + 1)
+                    if n_rare:
+                        batch = materialize(with_frozen_vectors(batch.withColumn("words", F.struct(*_GROUPS)), rare))
+                        slopes = rare.join(encoder.joined_gradient(batch), "word", "left")
+                        store = materialize if step % batches else keep
+                        rare = store(_adam_step(slopes, batches / max(pairs, 1), step, learning_rate))
+                    else:
+                        batch = batch.withColumns(dict.fromkeys(_FROZEN, F.array().cast("array<array<double>>")))
+                    gradient = encoder.gradient(batch) * batches / max(pairs, 1)
+                    mean += (1 - _MEAN_DECAY) * (gradient - mean)
+                    square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
+                    size = np.sqrt(square / (1 - _SQUARE_DECAY**step)) + _SMALL_GRADIENT
+                    weights = weights - learning_rate * mean / (1 - _MEAN_DECAY**step) / size
+        unused = word_vectors.select("word", "vec").join(uses.select("word"), "word", "left_anti")
+        return cls(known, weights, materialize(unused.union(rare.select("word", "vec"))))
 
     def gradient(self, aligned: DataFrame) -> np.ndarray:
         """The gradient of the summed log loss of labelled pairs that have their frozen vectors."""
@@ -94,15 +109,31 @@ class PairEncoder:
             touched = np.flatnonzero(total.any(axis=1))
             yield pa.record_batch({"row": touched, "slope": to_lists(total[touched])})
 
-        totals = ", ".join(f"sum(slope[{index}])" for index in range(self.weights.shape[1]))
         inputs = aligned.select("label", *_GROUPS, *_FROZEN)
         slopes = inputs.mapInArrow(task_gradient, "row bigint, slope array<double>")
-        summed = slopes.groupBy("row").agg(F.expr(f"array({totals}) AS slope")).toArrow()
+        summed = _summed(slopes, "row", self.weights.shape[1]).toArrow()
         model.destroy()
         gradient = np.zeros_like(self.weights)
         gradient[np.asarray(summed["row"])] = to_matrix(summed["slope"]).reshape(-1, gradient.shape[1])
         return gradient
 
+    def joined_gradient(self, aligned: DataFrame) -> DataFrame:
+        """The same loss's ``slope`` for each joined ``word``. The column ``words`` has the groups before the join."""
+        model = aligned.sparkSession.sparkContext.broadcast((self.known, self.weights))
+
+        def task_slopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                network = PairNetwork(batch.select([*_GROUPS, *_FROZEN]).columns, *model.value)
+                for group, slopes in zip(_GROUPS, network.word_slopes(np.asarray(batch["label"]))):
+                    joined = batch[f"joined_{group}"]
+                    owners = np.asarray(pc.list_parent_indices(joined))
+                    yield pa.record_batch({"word": pc.list_flatten(joined), "slope": to_lists(slopes[owners])})
+
+        taken = [F.array_except(f"words.{group}", group).alias(f"joined_{group}") for group in _GROUPS]
+        inputs = aligned.select("label", *_GROUPS, *_FROZEN, *taken)
+        slopes = inputs.mapInArrow(task_slopes, "word string, slope array<double>")
+        return _summed(slopes, "word", self.weights.shape[1])
+
     def score(self, aligned: DataFrame, output: str = "probability") -> DataFrame:
         model = aligned.sparkSession.sparkContext.broadcast((self.known, self.weights))
 
@@ -125,5 +156,26 @@ def with_frozen_vectors(aligned: DataFrame, frozen: DataFrame) -> DataFrame:
     return aligned.join(found, "pair_id", "left").withColumns(columns).drop("entries")
 
 
+def _summed(slopes: DataFrame, key: str, width: int) -> DataFrame:
+    totals = ", ".join(f"sum(slope[{index}])" for index in range(width))
+    return slopes.groupBy(key).agg(F.expr(f"array({totals}) AS slope"))
+
+
+def _adam_step(state: DataFrame, scale: float, step: int, learning_rate: float) -> DataFrame:
+    """Each word's ``vec``, ``mean`` and ``square`` after a step along ``scale`` times its ``slope``; null is zero."""
+
+    def move(mean: Column, square: Column) -> Column:
+        size = F.sqrt(square / (1 - _SQUARE_DECAY**step)) + _SMALL_GRADIENT
+        return learning_rate * mean / (1 - _MEAN_DECAY**step) / size
+
+    gradient = F.transform(F.coalesce("slope", F.array_repeat(F.lit(0.0), F.size("vec"))), lambda slope: slope * scale)
+    moments = {
+        "mean": F.zip_with("mean", gradient, lambda old, new: old + (1 - _MEAN_DECAY) * (new - old)),
+        "square": F.zip_with("square", gradient, lambda old, new: old + (1 - _SQUARE_DECAY) * (new * new - old)),
+    }
+    moved = F.zip_with("vec", F.zip_with("mean", "square", move), lambda value, change: value - change)
+    return state.withColumns(moments).select("word", moved.alias("vec"), "mean", "square")
+
+
 def _words_of(aligned: DataFrame) -> DataFrame:
     return aligned.select("pair_id", F.explode(F.concat(*_GROUPS)).alias("word"))
