@@ -116,6 +116,14 @@ def test_trees_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
     assert_same_rows(*found, tolerance=0)
 
 
+@pytest.mark.parametrize("learner", [Forest(), Boosted()], ids=lambda learner: learner.kind)
+def test_nine_times_the_rows_grow_trees_in_three_times_the_tasks(spark, learner):
+    for size, tasks in ((50_000, 2), (100_000, 2), (900_000, 6)):
+        train = spark.range(size).selectExpr("id AS pair_id", "int(id % 10 = 0) AS label", "0D AS x")
+        examples, _ = learner.examples(train, ["x"], "balanced_weight")
+        assert (examples.count(), examples.rdd.getNumPartitions()) == (size, tasks)
+
+
 def test_training_can_be_bounded_to_a_balanced_sample(spark):
     train = spark.range(20_000).selectExpr("id AS pair_id", "int(id % 10 = 0) AS label", "0D AS x")
     for learner, size in ((Forest(), 20_000), (Forest(max_train_rows=2_000), 2_000)):

@@ -147,6 +147,9 @@ class TrainingRows:
     rows_per_task: int = 25_000
     max_train_rows: int | None = None
 
+    def tasks(self, rows: int) -> int:
+        return math.ceil(rows / self.rows_per_task)
+
     def examples(self, train: DataFrame, features: Sequence[str], weighting: str) -> tuple[DataFrame, float]:
         """Weighted training rows for Spark ML, and their total weight.
 
@@ -161,7 +164,7 @@ class TrainingRows:
         weights = {row.label: row[weighting] or 1.0 for row in classes}
         weight = F.when(F.col("label") == 1, weights.get(1)).otherwise(weights.get(0))
         examples = (
-            train.repartition(math.ceil(sum(row.pairs for row in classes) / self.rows_per_task), "pair_id")
+            train.repartition(self.tasks(sum(row.pairs for row in classes)), "pair_id")
             .sortWithinPartitions("pair_id", "label", *features)
             .select(F.col("label").cast("double"), weight.alias("weight"), *features)
         )
@@ -190,8 +193,19 @@ class Logistic(TrainingRows):
         return LogisticClassifier(scaler, dict(zip(features, model.coefficients.toArray().tolist())), model.intercept)
 
 
+class TreeRows(TrainingRows):
+    """Training rows for trees: a fit in ``n`` tasks gives each of them up to ``n`` times ``rows_per_task`` rows.
+
+    At every level of every tree, each task sends histograms to all the others, however few rows it has. So the number
+    of tasks grows as the square root of the rows, which keeps that exchange in proportion to them.
+    """
+
+    def tasks(self, rows: int) -> int:
+        return math.ceil(math.sqrt(rows / self.rows_per_task))
+
+
 @dataclass(frozen=True)
-class Forest(TrainingRows):
+class Forest(TreeRows):
     """A class-balanced random forest. Depth 30 is the most that Spark ML grows.
 
     Spark ML sends all unfinished trees to every task at every level. The trees are independent, so they are
@@ -227,7 +241,7 @@ class Forest(TrainingRows):
 
 
 @dataclass(frozen=True)
-class Boosted(TrainingRows):
+class Boosted(TreeRows):
     """Gradient-boosted trees under log loss, with matches weighted up to the total of the non-matches."""
 
     kind: ClassVar[str] = "boosted"
