@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def data_folder(scale: str) -> str:
@@ -51,3 +53,18 @@ def final_plan(frame: DataFrame) -> str:
     """Run the frame and return the physical plan that adaptive execution settled on."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_and_shuffled(spark: SparkSession, build: Callable[[], DataFrame]) -> tuple[list[dict], int]:
+    """The rows of the frame that ``build`` makes, and the most rows that any one stage shuffled on the way."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        rows = rows_of(build())
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    ran = [stage for stage in stages if tracker.getStageInfo(stage)]
+    return rows, max(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in ran)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from twinshelf.functions.similarity import sparse_dot
 from twinshelf.functions.text import text_key
 from twinshelf.functions.values import round_half_even
-from twinshelf.linking.records import distinct_vectors, keys_that_meet, one_side, rank_records, record_titles
+from twinshelf.linking.records import distinct_vectors, keys_that_meet, one_side, rank_records, record_titles, vector_key
 from twinshelf.operators import tfidf
 from twinshelf.operators.frames import union_all
 from twinshelf.operators.joins import ROWS_PER_TILE
@@ -38,10 +38,9 @@ def tfidf_neighbours(
     titles = materialize(record_titles(a, b))
     vocabulary = materialize(tfidf.fit_vocabulary(titles, ["title_norm"]))
     by_title = materialize(tfidf.text_vectors(titles, ["title_norm"], vocabulary))
-    records, vectors = distinct_vectors(
-        titles.withColumn("key", text_key("title_norm")).join(by_title.withColumnRenamed("weights", "vector"), "key"),
-        F.map_entries("vector"),
-    )
+    distinct = titles.select("title_norm").distinct().withColumn("key", text_key("title_norm"))
+    by_title = distinct.join(by_title, "key").selectExpr("title_norm", "weights AS vector", "map_entries(weights) AS key")
+    records, vectors = distinct_vectors(titles, by_title.withColumn("key", vector_key("key")))
 
     from_here_on = Window.partitionBy("side", "key").orderBy(F.desc("place"))
     entries = materialize(
