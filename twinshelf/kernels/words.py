@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -18,12 +16,10 @@ def look_up(words: pa.Array, known: pd.Index) -> np.ndarray:
     return known.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False))[np.asarray(coded.indices)]
 
 
-def split_words(texts: pa.Array, known: pd.Index, min_length: int = 1) -> tuple[np.ndarray, np.ndarray]:
+def split_words(texts: pa.Array, known: pd.Index) -> tuple[np.ndarray, np.ndarray]:
     """For each word of normalized texts, in order: the index of its text, and its :func:`look_up` position."""
     lists = pc.split_pattern(texts.fill_null(""), " ")
-    words = pc.list_flatten(lists)
-    kept = pc.greater_equal(pc.binary_length(words), min_length)
-    return np.asarray(pc.list_parent_indices(lists).filter(kept)), look_up(words.filter(kept), known)
+    return np.asarray(pc.list_parent_indices(lists)), look_up(pc.list_flatten(lists), known)
 
 
 def sum_word_vectors(texts: pa.Array, known: pd.Index, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -32,43 +28,3 @@ def sum_word_vectors(texts: pa.Array, known: pd.Index, weights: np.ndarray) -> t
     rows, words = rows[words >= 0], words[words >= 0]
     counts = np.bincount(rows, minlength=len(texts)).astype(np.int32)
     return unit_rows(sum_rows(weights, words, rows, len(texts))), counts
-
-
-class TermIndex(NamedTuple):
-    """A TF-IDF vocabulary in which a term is one integer, made of the positions of its one or two words."""
-
-    words: pd.Index
-    codes: pd.Index
-    idf: np.ndarray
-
-    @classmethod
-    def of(cls, terms: pa.Array, idf: np.ndarray) -> TermIndex:
-        words = pd.Index(pc.unique(pc.list_flatten(pc.split_pattern(terms, " "))).to_numpy(zero_copy_only=False))
-        rows, codes = _term_codes(*split_words(terms, words), len(words))
-        own_codes = np.zeros(len(terms), dtype=np.int64)
-        np.maximum.at(own_codes, rows, codes)
-        return cls(words, pd.Index(own_codes), idf)
-
-    def compare(self, a: pa.Array, b: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Row by row, the cosine of two arrays of normalized texts and their number of common terms."""
-        (a_cells, a_weights), (b_cells, b_weights) = self._unit_weights(a), self._unit_weights(b)
-        common, in_a, in_b = np.intersect1d(a_cells, b_cells, assume_unique=True, return_indices=True)
-        rows = common // len(self.idf)
-        return np.bincount(rows, a_weights[in_a] * b_weights[in_b], len(a)), np.bincount(rows, minlength=len(a))
-
-    def _unit_weights(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The filled cells of the matrix of texts by terms, numbered row by row, and their weights."""
-        rows, codes = _term_codes(*split_words(texts, self.words, min_length=2), len(self.words))
-        terms = self.codes.get_indexer(codes)
-        cells, counts = np.unique((rows * len(self.idf) + terms)[terms >= 0], return_counts=True)
-        rows, terms = np.divmod(cells, len(self.idf))
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        return cells, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
-
-
-def _term_codes(rows: np.ndarray, words: np.ndarray, known: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and codes of known words and of neighbouring known words. A pair's code exceeds any word's."""
-    single = words >= 0
-    double = single[:-1] & single[1:] & (rows[:-1] == rows[1:])
-    pair_codes = (words[:-1][double] + 1) * known + words[1:][double]
-    return np.concatenate([rows[single], rows[1:][double]]), np.concatenate([words[single], pair_codes])

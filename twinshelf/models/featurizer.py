@@ -62,9 +62,10 @@ class Featurizer:
         return self._matrix(inputs if one_pass else materialize(inputs), keep)
 
     def _matrix(self, inputs: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-        rows = self.vocabulary.add_cosine(inputs, _TITLES, "tfidf_cos")
-        if self.encoder:
-            rows = self.encoder.add_cosine(rows, _TITLES, "emb_cos")
+        rows, models = inputs, {"tfidf_cos": self.vocabulary} | ({"emb_cos": self.encoder} if self.encoder else {})
+        # What works in place comes first, so that the titles need not be carried through the other's joins.
+        for name in sorted(models, key=lambda name: not models[name].works_in_place):
+            rows = models[name].add_cosine(rows, _TITLES, name)
         rows = self.imputation.transform(rows)
         return rows.selectExpr(*keep, *[f"double({name}) AS {name}" for name in self.features])
 

@@ -4,15 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from twinshelf.functions.similarity import clamp_cosine
-from twinshelf.kernels.words import TermIndex
 from twinshelf.operators import tfidf
-from twinshelf.operators.joins import MAX_BROADCAST_BYTES, fetch_if_small
+from twinshelf.operators.joins import MAX_BROADCAST_BYTES
 from twinshelf.sources.workspace import materialize
 
 
@@ -20,16 +15,13 @@ class Vocabulary:
     """A stored table of ``term``, ``doc_count`` and ``idf``.
 
     It grows with the labelled pairs and not with the pairs that are scored. If it measures no more than
-    ``max_broadcast_bytes``, pairs are compared where they lie, without any shuffle; beyond that, through joins.
+    ``max_broadcast_bytes``, at 12 bytes a term, pairs are compared where they lie, without any shuffle. Beyond that
+    the same holds for the commonest terms, and the others are added through joins.
     """
 
     def __init__(self, terms: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
-        self.terms, self._index = terms, None
-        small = fetch_if_small(terms.select("term", "idf"), F.expr("octet_length(term) + 16"), max_broadcast_bytes)
-        if small is not None:
-            small = small.sort_by("term")
-            index = TermIndex.of(small["term"].combine_chunks(), np.asarray(small["idf"]))
-            self._index = terms.sparkSession.sparkContext.broadcast(tuple(index))
+        self.terms = terms
+        self._common, self._rare = tfidf.split_vocabulary(terms, max_broadcast_bytes)
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Vocabulary:
@@ -37,20 +29,8 @@ class Vocabulary:
 
     @property
     def works_in_place(self) -> bool:
-        return self._index is not None
+        return self._rare is None
 
     def add_cosine(self, pairs: DataFrame, columns: Sequence[str], output: str, shared: str | None = None) -> DataFrame:
         """Add the cosine of two normalized text columns and, if ``shared`` names it, their number of common terms."""
-        index = self._index
-        if index is None:
-            return tfidf.add_cosine(pairs, columns, self.terms, output, shared)
-
-        @F.arrow_udf("struct<cosine: double, shared: int>")
-        def compare(a: pa.Array, b: pa.Array) -> pa.Array:
-            cosines, counts = TermIndex(*index.value).compare(a, b)
-            fields = [cosines.astype(np.float64), counts.astype(np.int32)]
-            return pa.StructArray.from_arrays(fields, ["cosine", "shared"])
-
-        counted = [F.col("_compared.shared").alias(shared)] if shared else []
-        cosine = clamp_cosine(F.col("_compared.cosine")).alias(output)
-        return pairs.withColumn("_compared", compare(*columns)).select(*pairs.columns, *counted, cosine)
+        return tfidf.add_cosine(pairs, columns, self._rare, output, shared, self._common)
