@@ -36,3 +36,10 @@ def test_only_the_rare_terms_of_a_large_vocabulary_are_shuffled(spark, pairs, te
     found, shuffled = rows_and_shuffled(spark, lambda: split.add_cosine(pairs, TITLES, "cosine", "shared"))
     assert_same_rows(found, rows_of(Vocabulary(terms).add_cosine(pairs, TITLES, "cosine", "shared")))
     assert not split.works_in_place and shuffled <= 2 * PAIRS
+
+
+def test_the_terms_of_titles_are_weighted_without_shuffling_them(spark, pairs, terms, like_a_cluster):
+    found, shuffled = rows_and_shuffled(spark, lambda: tfidf.term_weights(pairs, TITLES, terms))
+    assert len(found) == 500 * 61 and shuffled <= 2 * PAIRS
+    for limit in (0, 1_000):
+        assert_same_rows(rows_of(tfidf.term_weights(pairs, TITLES, terms, limit)), found, tolerance=0)

@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinshelf.datasets import SIDES
@@ -70,11 +70,13 @@ def split_vocabulary(vocabulary: DataFrame, max_broadcast_bytes: int) -> tuple[B
     return vocabulary.sparkSession.sparkContext.broadcast(index), rare
 
 
-def term_weights(rows: DataFrame, columns: Sequence[str], vocabulary: DataFrame) -> DataFrame:
+def term_weights(
+    rows: DataFrame, columns: Sequence[str], vocabulary: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """A row per distinct ``text`` and known ``term`` of it, with ``term_count`` and unit-length ``weight``."""
-    length = F.sqrt(F.sum(F.expr("weight * weight")).over(Window.partitionBy("text")))
-    weights = _raw_weights(texts_of(rows, columns).distinct(), "text", vocabulary)
-    return weights.withColumn("weight", F.col("weight") / length)
+    weighted = _weigh(texts_of(rows, columns), *split_vocabulary(vocabulary, max_broadcast_bytes), spelled=True)
+    terms = weighted.selectExpr("text", "length", "inline(arrays_zip(terms, counts, weights))")
+    return terms.selectExpr("text", "terms AS term", "counts AS term_count", "weights / length AS weight")
 
 
 def text_vectors(rows: DataFrame, columns: Sequence[str], vocabulary: DataFrame) -> DataFrame:
@@ -162,6 +164,23 @@ def _rare_terms(texts: DataFrame, common: Broadcast, rare: DataFrame) -> DataFra
     )
 
 
+def _weigh(texts: DataFrame, common: Broadcast, rare: DataFrame | None, spelled: bool) -> DataFrame:
+    """Each distinct ``text`` that has known ``terms``: those, spelled or as keys, their counts and their weights."""
+    if rare is None:
+        texts = texts.distinct().selectExpr("text", "NULL::ARRAY<BIGINT> AS terms", "NULL::ARRAY<DOUBLE> AS idfs")
+    else:
+        texts = materialize(texts.distinct())
+        texts = texts.withColumn("key", text_key("text")).join(_rare_terms(texts, common, rare), "key", "left")
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield TermIndex(*common.value).weigh(*batch.columns, spelled)
+
+    terms = f"terms array<{'string' if spelled else 'bigint'}>"
+    schema = f"text string, {terms}, counts array<int>, weights array<double>, length double"
+    return texts.select("text", "terms", "idfs").mapInArrow(weigh, schema)
+
+
 def _raw_weights(texts: DataFrame, text_id: str, vocabulary: DataFrame) -> DataFrame:
     return (
         texts.withColumn("words", long_words("text"))
