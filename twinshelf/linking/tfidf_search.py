@@ -2,84 +2,117 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinshelf.functions.similarity import sparse_dot
-from twinshelf.functions.text import text_key
-from twinshelf.functions.values import round_half_even
-from twinshelf.linking.records import distinct_vectors, keys_that_meet, one_side, rank_records, record_titles, vector_key
+from twinshelf.kernels.sparse import best_partners, remaining_lengths
+from twinshelf.linking.records import distinct_vectors, rank_records, record_titles, vector_key
 from twinshelf.operators import tfidf
 from twinshelf.operators.frames import union_all
-from twinshelf.operators.joins import ROWS_PER_TILE
+from twinshelf.operators.joins import tile_sides
+from twinshelf.operators.ordering import top_per_key
+from twinshelf.operators.sampling import chance
 from twinshelf.sources.workspace import materialize
 
 COSINE_DECIMALS = 6
 
-_LEVELS = 4
 _ROUNDING = 10.0**-COSINE_DECIMALS
 # The cosines at which the search is tried before it goes down to the lowest one that counts.
 _EARLY_SEARCHES = (0.9, 0.7)
+# Those searches shuffle the vectors again, which pays only where the average vector would meet this many others.
+_CROWDED = 2_000
+_ENTRIES_PER_TASK = 150_000
+_VECTORS_TO_PLAN_ON = 100_000
 
 
 def tfidf_neighbours(
-    a: DataFrame, b: DataFrame, k: int = 5, min_cosine: float = 0.5, rows_per_tile: int = ROWS_PER_TILE
+    a: DataFrame, b: DataFrame, k: int = 5, min_cosine: float = 0.5, rows_per_tile: int = 20_000
 ) -> DataFrame:
     """Exactly each record's ``k`` best neighbours among those whose rounded TF-IDF cosine reaches ``min_cosine``.
 
     Terms run from rare to common. From the first term that two vectors share on, the product of their remaining
-    lengths bounds their cosine, so they need to meet only under terms where that product is large enough.
+    lengths bounds their cosine, so they need to meet only under terms where that product is large enough. They are
+    compared where they meet, and only each one's best partners are passed on.
 
-    The search starts at a high cosine, where few vectors meet. A record that has ``k`` neighbours there is done, and
-    any other goes on only for what could beat the ``k``-th best that it has seen.
+    Among crowds of similar titles the search starts at a high cosine, where few vectors meet. A record that has ``k``
+    neighbours there is done, and any other goes on only for what could beat the ``k``-th best that it has seen.
     """
     if not _ROUNDING < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1")
     titles = materialize(record_titles(a, b))
     vocabulary = materialize(tfidf.fit_vocabulary(titles, ["title_norm"]))
-    by_title = materialize(tfidf.text_vectors(titles, ["title_norm"], vocabulary))
-    distinct = titles.select("title_norm").distinct().withColumn("key", text_key("title_norm"))
-    by_title = distinct.join(by_title, "key").selectExpr("title_norm", "weights AS vector", "map_entries(weights) AS key")
-    records, vectors = distinct_vectors(titles, by_title.withColumn("key", vector_key("key")))
-
-    from_here_on = Window.partitionBy("side", "key").orderBy(F.desc("place"))
-    entries = materialize(
-        vectors.selectExpr("side", "key", "posexplode(vector) AS (place, signature, weight)")
-        .select("side", "key", "signature", F.sqrt(F.sum(F.expr("weight * weight")).over(from_here_on)).alias("rest"))
-        .where(F.col("rest") > min_cosine - _ROUNDING)
-    )
-    searching = one_side(vectors, "a", "key").withColumn("floor", F.lit(min_cosine))
+    by_title = tfidf.text_vectors(titles, ["title_norm"], vocabulary).withColumnRenamed("text", "title_norm")
+    records, vectors = distinct_vectors(titles, by_title.withColumn("key", vector_key("vector")))
+
+    tasks, crowded = _plan(vectors, min_cosine)
+    searching, targets = vectors.where("side = 'a'").withColumn("floor", F.lit(min_cosine)), vectors.where("side = 'b'")
     settled = []
-    for cosine in (cosine for cosine in _EARLY_SEARCHES if cosine > min_cosine):
-        seen = materialize(_best_seen(entries, vectors, searching, cosine, k, rows_per_tile))
-        floors = seen.groupBy("a_key").agg(F.when(F.count("*") >= k, F.min("cosine")).alias("reached"))
-        raised = searching.join(floors, "a_key", "left").selectExpr("a_key", "greatest(floor, reached) AS floor")
+    for cosine in (cosine for cosine in _EARLY_SEARCHES if crowded and cosine > min_cosine):
+        seen = materialize(_best(keys_that_meet(searching, targets, cosine, k, rows_per_tile, tasks), k))
+        floors = seen.groupBy(F.col("a_key").alias("key")).agg(F.when(F.count("*") >= k, F.min("cosine")).alias("kth"))
+        raised = searching.join(floors, "key", "left").withColumn("floor", F.greatest("floor", "kth")).drop("kth")
         searching = materialize(raised.where(F.col("floor") < cosine))
-        settled.append(seen.join(searching, "a_key", "left_anti"))
-    similar = union_all([*settled, _best_seen(entries, vectors, searching, min_cosine, k, rows_per_tile)])
+        settled.append(seen.join(searching, F.expr("a_key = key"), "left_anti"))
+    similar = union_all([*settled, _best(keys_that_meet(searching, targets, min_cosine, k, rows_per_tile, tasks), k)])
     return rank_records(similar, records, k).withColumnRenamed("cosine", "tfidf_cos")
 
 
-def _best_seen(
-    entries: DataFrame, vectors: DataFrame, searching: DataFrame, cosine: float, k: int, rows_per_tile: int
+def keys_that_meet(
+    searching: DataFrame, targets: DataFrame, cosine: float, k: int, rows_per_tile: int, tasks: int
 ) -> DataFrame:
-    """Each searching vector's ``k`` best partners, ties included, among those that might reach the cosine."""
-    bound = cosine - _ROUNDING
-    floors = searching.selectExpr("'a' AS side", "a_key AS key", "floor")
-    taking_part = (
-        entries.where(F.col("rest") > bound)
-        .join(floors, ["side", "key"], "left")
-        .where("side = 'b' OR floor IS NOT NULL")
-        .withColumn("level", F.expr(f"least(int({_LEVELS} * log({bound}, rest)), {_LEVELS - 1})"))
-    )
-    could_rank = F.expr("a_rest * b_rest") > F.greatest("a_floor", F.lit(cosine)) - _ROUNDING
+    """Under each term, each searching vector's ``k`` best partners among those that might reach the cosine.
+
+    A vector brings along only its terms from that one on. So a pair's ``cosine`` is whole under the first term that
+    it shares, and less under any later one, where it can't displace a better partner.
+    """
+    needs = (F.greatest("floor", F.lit(cosine)) - _ROUNDING) / F.col("rest")
+    left = _entries(searching.drop("id"), cosine).withColumn("needs", needs).where("needs < 1").drop("rest")
+    left, right, tile = tile_sides(left, _entries(targets, cosine), "signature", ["key", "key"], rows_per_tile)
+    entries = union_all([left, right]).withColumn("tile", F.xxhash64(*tile)).drop(*tile)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        halves = [[batch.filter(pc.equal(batch["side"], side)) for side in "ab"] for batch in batches]
+        if halves:
+            yield from best_partners(*map(pa.Table.from_batches, zip(*halves)), k, COSINE_DECIMALS).to_batches()
+
+    schema = f"a_key binary, b_key binary, id {targets.schema['id'].dataType.simpleString()}, cosine double"
+    return entries.repartition(tasks, "tile").mapInArrow(compare, schema)
+
+
+def _entries(vectors: DataFrame, cosine: float) -> DataFrame:
+    """Each vector from each term (``signature``) on, as long as the ``rest`` of its unit length reaches the cosine."""
+
+    @F.arrow_udf("array<double>")
+    def remaining(weights: pa.Array) -> pa.Array:
+        return remaining_lengths(weights)
+
+    tails = [f"slice(vector.{name}, place + 1, size(vector.{name})) AS {name}" for name in ("terms", "weights")]
     return (
-        keys_that_meet(materialize(taking_part), _LEVELS, could_rank, rows_per_tile)
-        .join(one_side(vectors, "b", "key", "vector"), "b_key")
-        .join(materialize(one_side(vectors, "a", "key", "vector").join(searching, "a_key")), "a_key")
-        .withColumn("cosine", round_half_even(sparse_dot("a_vector", "b_vector"), COSINE_DECIMALS))
-        .where("cosine >= floor")
-        .withColumn("place", F.rank().over(Window.partitionBy("a_key").orderBy(F.desc("cosine"))))
-        .where(F.col("place") <= k)
-        .select("a_key", "b_key", "cosine")
+        vectors.select("*", F.posexplode_outer(remaining("vector.weights")).alias("place", "rest"))
+        .withColumn("rest", F.expr("rest / vector.length"))
+        .where(F.col("rest") > cosine - _ROUNDING)
+        .selectExpr("* EXCEPT (title_norm, vector, place)", "vector.terms[place] AS signature", "vector.length", *tails)
     )
+
+
+def _plan(vectors: DataFrame, cosine: float) -> tuple[int, bool]:
+    """How many tasks a search needs, and whether it is crowded. Neither changes its result, so a sample tells."""
+    count = vectors.count()
+    share = min(_VECTORS_TO_PLAN_ON / max(count, 1), 1)
+    meets_its_like = F.expr("rest * rest") > cosine
+    a, b = (F.count_if(meets_its_like & (F.col("side") == side)) for side in "ab")
+    sample = _entries(vectors.where(chance("side", "key") < share), cosine)
+    terms = sample.groupBy("signature").agg(F.count("*").alias("entries"), (a * b).alias("meetings"))
+    entries, meetings = terms.selectExpr("coalesce(sum(entries), 0)", "coalesce(sum(meetings), 0)").first()
+    tasks = max(math.ceil(entries / share / _ENTRIES_PER_TASK), vectors.sparkSession.sparkContext.defaultParallelism)
+    return tasks, meetings / share**2 > _CROWDED * count
+
+
+def _best(met: DataFrame, k: int) -> DataFrame:
+    pairs = met.repartition("a_key").groupBy("a_key", "b_key", "id").agg(F.max("cosine").alias("cosine"))
+    return top_per_key(pairs, ["a_key"], [F.desc("cosine"), "id"], k, "place").select("a_key", "b_key", "cosine")

@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinshelf.datasets import SIDES
-from twinshelf.functions.similarity import clamp_cosine, dot, sparse_dot, unit_length
+from twinshelf.functions.similarity import clamp_cosine, dot, sparse_dot
 from twinshelf.functions.text import long_words, or_empty, text_key, with_neighbour_pairs
 from twinshelf.functions.values import ratio_or_zero
 from twinshelf.kernels.terms import TermIndex, term_keys
 from twinshelf.operators.frames import named
-from twinshelf.operators.joins import MAX_BROADCAST_BYTES, as_lookup
+from twinshelf.operators.joins import MAX_BROADCAST_BYTES
 from twinshelf.sources.workspace import materialize
 
 MIN_DOCUMENTS = 2
@@ -79,16 +79,16 @@ def term_weights(
     return terms.selectExpr("text", "terms AS term", "counts AS term_count", "weights / length AS weight")
 
 
-def text_vectors(rows: DataFrame, columns: Sequence[str], vocabulary: DataFrame) -> DataFrame:
-    """The unit vector of each distinct text that has a known term, under the text's ``key``.
+def text_vectors(
+    rows: DataFrame, columns: Sequence[str], vocabulary: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """The ``vector`` of each distinct ``text`` that has a known term: ``terms``, their ``weights`` and its ``length``.
 
-    ``weights`` maps a 64-bit hash of each term to its weight. Its entries run from the rarest term to the most
-    common, which makes sums over them repeatable and is the order that a similarity search needs.
+    A term is a 64-bit hash. They run from the rarest to the most common, which makes sums over them repeatable and
+    is the order that a similarity search needs. The weights are not scaled, because so they compress well.
     """
-    texts = texts_of(rows, columns).groupBy(text_key("text").alias("key")).agg(F.any_value("text").alias("text"))
-    entries = F.expr("sort_array(collect_list(struct(doc_count, xxhash64(term) AS term, weight))) AS entries")
-    weights = F.map_from_arrays("entries.term", unit_length(F.col("entries.weight")))
-    return _raw_weights(texts, "key", vocabulary).groupBy("key").agg(entries).select("key", weights.alias("weights"))
+    weighted = _weigh(texts_of(rows, columns), *split_vocabulary(vocabulary, max_broadcast_bytes), spelled=False)
+    return weighted.selectExpr("text", "struct(terms, weights, length) AS vector")
 
 
 def add_cosine(
@@ -179,14 +179,3 @@ def _weigh(texts: DataFrame, common: Broadcast, rare: DataFrame | None, spelled:
     terms = f"terms array<{'string' if spelled else 'bigint'}>"
     schema = f"text string, {terms}, counts array<int>, weights array<double>, length double"
     return texts.select("text", "terms", "idfs").mapInArrow(weigh, schema)
-
-
-def _raw_weights(texts: DataFrame, text_id: str, vocabulary: DataFrame) -> DataFrame:
-    return (
-        texts.withColumn("words", long_words("text"))
-        .select(text_id, F.explode(with_neighbour_pairs("words")).alias("term"))
-        .groupBy(text_id, "term")
-        .agg(F.expr("int(count(*)) AS term_count"))
-        .join(as_lookup(vocabulary), "term")
-        .selectExpr(text_id, "term", "doc_count", "term_count", "(1 + ln(term_count)) * idf AS weight")
-    )
