@@ -26,6 +26,8 @@ _ROUNDING = 10.0**-COSINE_DECIMALS
 _EARLY_SEARCHES = (0.9, 0.7)
 # Those searches shuffle the vectors again, which pays only where the average vector would meet this many others.
 _CROWDED = 2_000
+# A vector with more terms is too large to send to each of them. It is sent whole, to meet all of the other side.
+_LONG = 500
 _ENTRIES_PER_TASK = 150_000
 _VECTORS_TO_PLAN_ON = 100_000
 
@@ -71,8 +73,14 @@ def keys_that_meet(
     it shares, and less under any later one, where it can't displace a better partner.
     """
     needs = (F.greatest("floor", F.lit(cosine)) - _ROUNDING) / F.col("rest")
-    left = _entries(searching.drop("id"), cosine).withColumn("needs", needs).where("needs < 1").drop("rest")
-    left, right, tile = tile_sides(left, _entries(targets, cosine), "signature", ["key", "key"], rows_per_tile)
+    left, right, long = _entries(searching, cosine), _entries(targets, cosine), F.size("vector.terms") > _LONG
+    with_long = [(searching.where(long), targets), (searching.where(~long), targets.where(long))]
+    for signature, (a, b) in enumerate(with_long):
+        if not a.isEmpty() and not b.isEmpty():
+            whole = ["* EXCEPT (title_norm, vector)", "vector.*", "1D AS rest", f"{signature}L AS signature"]
+            left, right = left.unionByName(a.selectExpr(*whole)), right.unionByName(b.selectExpr(*whole))
+    left = left.withColumn("needs", needs).where("needs < 1").drop("id", "rest")
+    left, right, tile = tile_sides(left, right, "signature", ["key", "key"], rows_per_tile)
     entries = union_all([left, right]).withColumn("tile", F.xxhash64(*tile)).drop(*tile)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +93,7 @@ def keys_that_meet(
 
 
 def _entries(vectors: DataFrame, cosine: float) -> DataFrame:
-    """Each vector from each term (``signature``) on, as long as the ``rest`` of its unit length reaches the cosine."""
+    """Each short vector from each term (``signature``) on, while the ``rest`` of its unit length reaches the cosine."""
 
     @F.arrow_udf("array<double>")
     def remaining(weights: pa.Array) -> pa.Array:
@@ -93,7 +101,8 @@ def _entries(vectors: DataFrame, cosine: float) -> DataFrame:
 
     tails = [f"slice(vector.{name}, place + 1, size(vector.{name})) AS {name}" for name in ("terms", "weights")]
     return (
-        vectors.select("*", F.posexplode_outer(remaining("vector.weights")).alias("place", "rest"))
+        vectors.where(F.size("vector.terms") <= _LONG)
+        .select("*", F.posexplode_outer(remaining("vector.weights")).alias("place", "rest"))
         .withColumn("rest", F.expr("rest / vector.length"))
         .where(F.col("rest") > cosine - _ROUNDING)
         .selectExpr("* EXCEPT (title_norm, vector, place)", "vector.terms[place] AS signature", "vector.length", *tails)
