@@ -1,6 +1,7 @@
-"""The three pair classifiers, fitted with Spark ML and weighted to offset how rare matches are.
+"""The three pair classifiers, weighted to offset how rare matches are.
 
 A learner holds settings; its ``fit`` returns a classifier, whose ``score`` adds the probability of a match.
+Spark ML does the fitting, except for trees on large training sets, which grow on binned rows.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinshelf.functions.similarity import weighted_sum
+from twinshelf.kernels.trees import BINS
+from twinshelf.models.binning import binned
+from twinshelf.models.boosting import BoostedTrees, boost
 from twinshelf.operators.frames import local_table
 from twinshelf.operators.sampling import SEED, chance
 from twinshelf.operators.scaling import Scaler
@@ -114,14 +118,39 @@ class TreeClassifier:
         return sum(part.getNumTrees for part in self.parts)
 
 
+@dataclass(frozen=True)
+class BinnedClassifier:
+    """Trees that were grown on binned rows, with the ``gains`` of their splits by feature."""
+
+    kind: str
+    features: list[str]
+    model: BoostedTrees
+    gains: list[float]
+    settings: dict[str, Any]
+
+    def score(self, matrix: DataFrame, output: str = "probability") -> DataFrame:
+        return self.model.score(matrix, self.features, output)
+
+    def importances(self, spark: SparkSession) -> DataFrame:
+        """Each feature's share of the gain of all splits, ranked from the largest."""
+        return _ranked(spark, self.features, [gain / (sum(self.gains) or 1) for gain in self.gains])
+
+    def save(self, spark: SparkSession, folder: str) -> dict[str, Any]:
+        self.model.table(spark).write.parquet(f"{folder}/trees")
+        fitted = {"edges": self.model.edges, "gains": self.gains}
+        return {"kind": self.kind, "features": self.features, **fitted, "settings": self.settings}
+
+
 @dataclass(frozen=True)
 class FirstRounds:
     """The model that boosting had reached after some of its rounds, which is what fitting only those would give."""
 
-    boosted: TreeClassifier
+    boosted: TreeClassifier | BinnedClassifier
     rounds: int
 
     def score(self, matrix: DataFrame, output: str = "probability") -> DataFrame:
+        if isinstance(self.boosted, BinnedClassifier):
+            return self.boosted.model.first(self.rounds).score(matrix, self.boosted.features, output)
         (model,) = self.boosted.parts
         if self.rounds >= model.getNumTrees:
             return self.boosted.score(matrix, output)
@@ -132,7 +161,7 @@ class FirstRounds:
         return rows.select(*matrix.columns, (1 / (1 + F.exp(-2 * weighted_sum(weights)))).alias(output))
 
 
-Classifier = LogisticClassifier | TreeClassifier
+Classifier = LogisticClassifier | TreeClassifier | BinnedClassifier
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -193,13 +222,22 @@ class Logistic(TrainingRows):
         return LogisticClassifier(scaler, dict(zip(features, model.coefficients.toArray().tolist())), model.intercept)
 
 
+@dataclass(frozen=True, kw_only=True)
 class TreeRows(TrainingRows):
     """Training rows for trees: a fit in ``n`` tasks gives each of them up to ``n`` times ``rows_per_task`` rows.
 
     At every level of every tree, each task sends histograms to all the others, however few rows it has. So the number
     of tasks grows as the square root of the rows, which keeps that exchange in proportion to them.
+
+    Spark ML keeps several objects per row and visits them at every level. Beyond ``max_unbinned_rows`` the same kind
+    of model, with the same settings, is grown on blocks of bytes instead; a seed draws other samples there.
     """
 
+    max_unbinned_rows: int = 100_000
+
+    def grows_binned(self, examples: DataFrame, max_bins: int) -> bool:
+        return max_bins <= BINS and examples.count() > self.max_unbinned_rows
+
     def tasks(self, rows: int) -> int:
         return math.ceil(math.sqrt(rows / self.rows_per_task))
 
@@ -254,8 +292,12 @@ class Boosted(TreeRows):
     max_bins: int = 256
     seed: int = SEED
 
-    def fit(self, train: DataFrame, features: Sequence[str]) -> TreeClassifier:
+    def fit(self, train: DataFrame, features: Sequence[str]) -> TreeClassifier | BinnedClassifier:
         examples, total_weight = self.examples(train, features, "boost_weight")
+        if self.grows_binned(examples, self.max_bins):
+            with binned(examples, features, self.max_bins, self.seed) as blocks:
+                trees, gains = boost(blocks, self)
+            return BinnedClassifier(self.kind, list(features), trees, gains.tolist(), asdict(self))
         model = GBTClassifier(
             weightCol="weight",
             maxIter=self.rounds,
@@ -279,6 +321,9 @@ def load_classifier(spark: SparkSession, folder: str, saved: dict[str, Any]) ->
     """Restore a classifier from its folder and the description that its ``save`` returned."""
     if saved["kind"] == Logistic.kind:
         return LogisticClassifier(Scaler(**saved["scaler"]), saved["coefficients"], saved["intercept"])
+    if "edges" in saved:
+        trees = BoostedTrees.from_table(saved["edges"], spark.read.parquet(f"{folder}/trees"))
+        return BinnedClassifier(saved["kind"], saved["features"], trees, saved["gains"], saved["settings"])
     model = RandomForestClassificationModel if saved["kind"] == Forest.kind else GBTClassificationModel
     parts = run_together(spark, [partial(model.load, f"{folder}/{index}") for index in range(saved["parts"])])
     return TreeClassifier(saved["kind"], saved["features"], parts, saved["settings"])
