@@ -11,6 +11,7 @@ from tests.binned_rows import FEATURES, noisy_rows, reloaded, scores, stages_of
 from tests.support import assert_same_rows, rows_of
 from twinshelf.models import boosting
 from twinshelf.models.classifiers import Boosted, FirstRounds
+from twinshelf.plans.training import fit_all
 
 
 def test_without_sampling_the_trees_are_those_of_spark_ml(spark, monkeypatch):
@@ -33,3 +34,16 @@ def test_the_first_trees_of_a_stored_fit_are_the_shorter_fit_in_any_number_of_ta
     monkeypatch.setattr(boosting, "_ROWS_WORTH_A_TASK", 1_000)
     longer = reloaded(spark, replace(learner, rounds=3).fit(train.repartition(3), FEATURES), str(tmp_path))
     assert scores(FirstRounds(longer, 2), train).tolist() == shorter.tolist() != scores(longer, train).tolist()
+
+
+def test_several_fits_share_their_stages_and_equal_separate_fits(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_TREES_PER_UPDATE", 2)
+    train, deep, together = noisy_rows(spark, 3_000), Boosted(rounds=3, max_depth=3, max_unbinned_rows=0), {}
+    entries = {"shallow": (replace(deep, max_depth=2, row_share=0.5), ["constant", "y"]), "deep": (deep, FEATURES)}
+    shorter = {name: (replace(own, rounds=own.max_depth - 1), features) for name, (own, features) in entries.items()}
+    stages = stages_of(spark, "longer fits", lambda: together.update(fit_all(train, entries)))
+    assert stages - stages_of(spark, "shorter fits", partial(fit_all, train, shorter)) == deep.max_depth
+    for name, (learner, features) in entries.items():
+        alone = learner.fit(train, features)
+        assert scores(together[name], train).tolist() == scores(alone, train).tolist()
+        assert together[name].gains == alone.gains
