@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import cProfile
+import pstats
 from functools import partial
 
 import numpy as np
@@ -69,3 +71,13 @@ def test_importances_sum_to_one_and_a_constant_has_none(spark, forest):
     shares = {row.feature: row.importance for row in forest.importances(spark).collect()}
     assert shares["x"] + shares["y"] == pytest.approx(1) and shares["constant"] == 0
     assert shares["x"] == pytest.approx(shares["y"], abs=0.2)
+
+
+def test_a_subtree_grows_without_sorting_its_rows():
+    # Bins made up for the test; each row is drawn once, and is a match if its first bin is above 99.
+    bins = np.random.default_rng(0).integers(256, size=(2, 5_000), dtype=np.uint8)
+    coded = np.vstack([bins, np.where(bins[0] > 99, 17, 1).astype(np.uint8)])
+    with cProfile.Profile() as profile:
+        _, (_, nodes, _) = Grower(2, np.ones(2), 30, 2, 5_000, 42).grow(((0, 0, 0), [coded]))
+    assert nodes[["left", "feature", "cut"]][0].tolist() == (1, 0, 99) and nodes["value"][1:].tolist() == [0, 1]
+    assert not [name for name in pstats.Stats(profile).get_stats_profile().func_profiles if "'sort'" in name]

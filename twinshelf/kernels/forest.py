@@ -14,7 +14,6 @@ import numpy as np
 from twinshelf.kernels.trees import BINS, find_leaves, new_leaves, split_gains, split_leaf
 
 _MATCH = 16
-_CODES = 2 * _MATCH
 _TICKETS = 2**16
 # How many of the tickets stand for no draw, one draw and so on: a Poisson distribution with a mean of 1.
 _TICKETS_PER_COUNT = np.diff(
@@ -105,20 +104,19 @@ class Grower(NamedTuple):
     def _best_splits(
         self, coded: np.ndarray, rows: np.ndarray, at: np.ndarray, totals: np.ndarray, random: np.random.Generator
     ) -> list[np.ndarray]:
-        """The gain, feature, cut and left draws of each node's best split. Most bins are empty, so rows are sorted."""
+        """The gain, feature, cut and left draws of each node's best split. Only bins that hold rows are tried."""
         nodes = len(totals)
         best = [np.zeros(nodes, dtype=kind) for kind in (np.float64, np.intp, np.uint8, np.int64)]
-        kind = np.uint32 if nodes * BINS * _CODES <= 2**32 else np.int64
-        base = at.astype(kind) * (BINS * _CODES) + coded[-1].take(rows)
+        # An unpickled array has a copy of its type, with which ``add.at`` is twenty times slower than with this view.
+        starts, draws = at * BINS, _PACKED_DRAWS.view(np.int64).take(coded[-1].take(rows))
         before, wholes = totals.cumsum() - totals, self._sums(*_unpack(totals))
+        counts = np.zeros(nodes * BINS, dtype=np.int64)
         for features in self._tried(random, nodes).T:
-            keys = base + coded.take((features * coded.shape[1]).take(at) + rows).astype(kind) * _CODES
-            keys.sort()
-            cells = keys // _CODES
-            ends = np.flatnonzero(np.append(cells[1:] != cells[:-1], True))
-            cells = cells.take(ends)
-            owners = (cells // BINS).astype(np.intp)
-            lefts = _PACKED_DRAWS.take(keys & (_CODES - 1)).cumsum().take(ends) - before.take(owners)
+            np.add.at(counts, starts + coded.take((features * coded.shape[1]).take(at) + rows), draws)
+            cells = np.flatnonzero(counts > 0)
+            owners = cells // BINS
+            lefts = counts.take(cells).cumsum() - before.take(owners)
+            counts[cells] = 0
             gains = split_gains(self._sums(*_unpack(lefts)), wholes.take(owners, axis=1), self.min_leaf_rows)
             highest = best[0].copy()
             np.maximum.at(highest, owners, gains)
