@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -45,15 +46,20 @@ class Featurizer:
         return [name for name in MODEL_FEATURES if name != "emb_cos" or self.encoder]
 
     @classmethod
-    def fit_transform(cls, pairs: DataFrame, encoder: TitleEncoder | None) -> tuple[Featurizer, DataFrame]:
-        """Fit on the train split of pairs with structural features; return the feature matrix of all splits too."""
-        inputs = materialize(_inputs(pairs, LABELLED))
+    def fit_transform(
+        cls, pairs: DataFrame, encoder: TitleEncoder | None, splits: Sequence[str] = ()
+    ) -> tuple[Featurizer, DataFrame]:
+        """Fit on the train split of pairs with structural features; return the matrix of ``splits``, or of all, too.
+
+        Filtering the matrix afterwards would be too late to keep the other splits' titles out of the joins.
+        """
+        inputs = materialize(_inputs(in_split(pairs, TRAIN, *splits) if splits else pairs, LABELLED))
         train = in_split(inputs, TRAIN)
         imputation, vocabulary = run_together(
             pairs.sparkSession, [lambda: Imputation.fit(train), lambda: Vocabulary.fit(train, _TITLES)]
         )
         featurizer = cls(imputation, vocabulary, encoder)
-        return featurizer, featurizer._matrix(inputs, LABELLED)
+        return featurizer, featurizer._matrix(in_split(inputs, *splits) if splits else inputs, LABELLED)
 
     def transform(self, pairs: DataFrame, keep: tuple[str, ...]) -> DataFrame:
         """The ``keep`` columns and the model inputs, all doubles and none null, of pairs with structural features."""

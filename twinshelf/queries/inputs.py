@@ -35,13 +35,14 @@ def retail_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return featured_pairs(Tables(spark, folder).dataset(RETAIL, spread=True))
 
 
-def retail_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return Featurizer.fit_transform(retail_pairs(spark, folder), word_vectors(spark, folder))[1]
+def retail_matrix(spark: SparkSession, folder: str, *splits: str) -> DataFrame:
+    """The model inputs of the retail pairs, optionally for some splits only."""
+    return Featurizer.fit_transform(retail_pairs(spark, folder), word_vectors(spark, folder), splits)[1]
 
 
-def stored_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def stored_matrix(spark: SparkSession, folder: str, *splits: str) -> DataFrame:
     """The retail feature matrix, stored for queries that read it several times."""
-    return materialize(retail_matrix(spark, folder))
+    return materialize(retail_matrix(spark, folder, *splits))
 
 
 def model_folder(spark: SparkSession, folder: str, name: str) -> str:

@@ -40,7 +40,7 @@ def boosted_match_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """The logistic model as a weight per standardized feature."""
-    return Logistic().fit(in_split(inputs.stored_matrix(spark, folder), TRAIN), MODEL_FEATURES).terms(spark)
+    return Logistic().fit(inputs.stored_matrix(spark, folder, TRAIN), MODEL_FEATURES).terms(spark)
 
 
 def boosted_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
