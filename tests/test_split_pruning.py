@@ -7,7 +7,7 @@ import pytest
 from tests.support import assert_same_rows, rows_of
 from twinshelf.datasets import TRAIN, in_split
 from twinshelf.models.vocabulary import Vocabulary
-from twinshelf.queries import inputs, modelling
+from twinshelf.queries import analysis, inputs, modelling
 
 
 @pytest.fixture
@@ -33,3 +33,8 @@ def test_the_matrix_of_one_split_is_that_part_of_the_whole_matrix(spark, awkward
 def test_coefficients_need_only_the_training_titles(spark, awkward, splits):
     modelling.logistic_coefficients(spark, awkward)
     assert splits == {"compared": {TRAIN}, "stored": {TRAIN}}
+
+
+def test_correlations_need_only_the_training_titles(spark, awkward, splits):
+    analysis.model_feature_correlations(spark, awkward)
+    assert splits == {"compared": {TRAIN}, "stored": {TRAIN}}

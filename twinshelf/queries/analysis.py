@@ -31,7 +31,7 @@ def feature_label_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """The correlations of the model inputs with each other and with the label."""
-    train = materialize(in_split(retail_matrix(spark, folder), TRAIN))
+    train = materialize(retail_matrix(spark, folder, TRAIN))
     return correlation.pairwise_correlations(train, [*MODEL_FEATURES, "label"])
 
 
