@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -29,3 +30,13 @@ def lowest_connected(u: np.ndarray, v: np.ndarray, nodes: int) -> np.ndarray:
         while (root != root[root]).any():
             root = root[root]
     return root
+
+
+def in_order_of(ranking: pd.Index, sets: pa.ListArray) -> pa.ListArray:
+    """Each set's members that are in the ranking, in its order."""
+    members = np.asarray(sets.flatten())
+    owners, places = np.repeat(np.arange(len(sets)), np.asarray(sets.value_lengths())), ranking.get_indexer(members)
+    kept = np.flatnonzero(places >= 0)
+    kept = kept[np.argsort((owners * len(ranking) + places)[kept])]
+    offsets = np.searchsorted(owners[kept], np.arange(len(sets) + 1))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), members[kept])

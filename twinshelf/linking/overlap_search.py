@@ -6,16 +6,17 @@ import math
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinshelf.datasets import SIDES
 from twinshelf.functions.text import text_key, words
-from twinshelf.kernels.sets import minhash_bands
+from twinshelf.kernels.sets import in_order_of, minhash_bands
 from twinshelf.linking.records import PAIR_IDS, keys_that_meet, one_side, record_titles
 from twinshelf.operators.frames import named, union_all
-from twinshelf.operators.joins import ROWS_PER_TILE, as_lookup, tiled_join
+from twinshelf.operators.joins import MAX_BROADCAST_BYTES, ROWS_PER_TILE, as_lookup, tiled_join
 from twinshelf.operators.sampling import SEED
 from twinshelf.sources.workspace import materialize, materialize_counted
 
@@ -24,6 +25,7 @@ MIN_OVERLAP = 0.6
 # Up to this many words a title is indexed by pairs of its words; their number grows with its square.
 _MAX_WORDS_FOR_PAIRS = 32
 _LEVELS = 2
+_BYTES_PER_WORD = 8
 _SET = ("side", "key", "size", "bits")
 
 
@@ -105,14 +107,27 @@ def _word_sets(a: DataFrame, b: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _shareable_words_by_rarity(sets: DataFrame) -> DataFrame:
-    """Keep the words that both catalogs use, ordered by how many pairs of titles they would bring together."""
+    """Keep the words that both catalogs use, ordered by how many pairs of titles they would bring together.
+
+    While the ranking of those words fits a broadcast, the sets are ordered where they lie; beyond that, by a join.
+    """
     members = sets.selectExpr(*_SET, "explode(words) AS word")
     meetings = members.groupBy("word").agg(F.expr("double(count_if(side = 'a')) * count_if(side = 'b') AS meetings"))
-    return (
-        members.join(as_lookup(materialize(meetings.where("meetings > 0"))), "word")
-        .groupBy(*_SET)
-        .agg(F.expr("sort_array(collect_list(struct(meetings, word))).word AS words"))
-    )
+    shareable, n_shareable = materialize_counted(meetings.where("meetings > 0"))
+    if n_shareable * _BYTES_PER_WORD > MAX_BROADCAST_BYTES:
+        return (
+            members.join(as_lookup(shareable), "word")
+            .groupBy(*_SET)
+            .agg(F.expr("sort_array(collect_list(struct(meetings, word))).word AS words"))
+        )
+    ranked = shareable.orderBy("meetings", "word").select("word").toArrow()["word"]
+    ranking = sets.sparkSession.sparkContext.broadcast(pd.Index(np.asarray(ranked)))
+
+    @F.arrow_udf("array<bigint>")
+    def by_rarity(word_hashes: pa.Array) -> pa.Array:
+        return in_order_of(ranking.value, word_hashes)
+
+    return sets.select(*_SET, by_rarity("words").alias("words"))
 
 
 def _rare_word_signatures(sets: DataFrame, min_overlap: float) -> DataFrame:
