@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tests.support import assert_same_rows, rows_of
-from twinshelf.datasets import TRAIN, in_split
+from twinshelf.datasets import TEST, TRAIN, VALID, in_split
 from twinshelf.models.vocabulary import Vocabulary
-from twinshelf.queries import analysis, inputs, modelling
+from twinshelf.queries import analysis, evaluation, inputs, modelling
 
 
 @pytest.fixture
@@ -38,3 +38,8 @@ def test_coefficients_need_only_the_training_titles(spark, awkward, splits):
 def test_correlations_need_only_the_training_titles(spark, awkward, splits):
     analysis.model_feature_correlations(spark, awkward)
     assert splits == {"compared": {TRAIN}, "stored": {TRAIN}}
+
+
+def test_baselines_compare_only_the_held_out_titles(spark, awkward, splits):
+    evaluation.similarity_baseline_comparison(spark, awkward)
+    assert splits["compared"] == {VALID, TEST}
