@@ -43,3 +43,8 @@ def test_correlations_need_only_the_training_titles(spark, awkward, splits):
 def test_baselines_compare_only_the_held_out_titles(spark, awkward, splits):
     evaluation.similarity_baseline_comparison(spark, awkward)
     assert splits["compared"] == {VALID, TEST}
+
+
+def test_thresholds_by_metric_compare_only_the_held_out_titles(spark, awkward, splits):
+    evaluation.threshold_by_metric(spark, awkward)
+    assert splits["compared"] == {VALID, TEST}

@@ -62,10 +62,10 @@ def tfidf_title_weights(spark: SparkSession, folder: str) -> DataFrame:
     return weights.selectExpr("text AS title_norm", "term", "term_count", "weight")
 
 
-def tfidf_pair_cosine(spark: SparkSession, folder: str, split: str | None = None) -> DataFrame:
-    """The TF-IDF cosine of each cleaned retail pair's titles, optionally for one split only."""
+def tfidf_pair_cosine(spark: SparkSession, folder: str, *splits: str) -> DataFrame:
+    """The TF-IDF cosine of each cleaned retail pair's titles, optionally for some splits only."""
     titles = materialize(_texts(spark, folder, RETAIL, "title"))
-    wanted = in_split(titles, split) if split else titles
+    wanted = in_split(titles, *splits) if splits else titles
     return Vocabulary.fit(in_split(titles, TRAIN), _TEXTS).add_cosine(wanted, _TEXTS, "tfidf_cos").drop(*_TEXTS)
 
 
