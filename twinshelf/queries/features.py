@@ -64,7 +64,8 @@ def tfidf_title_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def tfidf_pair_cosine(spark: SparkSession, folder: str, *splits: str) -> DataFrame:
     """The TF-IDF cosine of each cleaned retail pair's titles, optionally for some splits only."""
-    titles = materialize(_texts(spark, folder, RETAIL, "title"))
+    titles = _texts(spark, folder, RETAIL, "title")
+    titles = materialize(in_split(titles, TRAIN, *splits) if splits else titles)
     wanted = in_split(titles, *splits) if splits else titles
     return Vocabulary.fit(in_split(titles, TRAIN), _TEXTS).add_cosine(wanted, _TEXTS, "tfidf_cos").drop(*_TEXTS)
 
