@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -47,11 +48,36 @@ def residual_histograms(
     bins, labels = bins.take(rows, axis=1), labels.take(rows)
     signs, weights = 2.0 * labels - 1, class_weights.take(labels)
     residuals = 2 * (signs - np.tanh(margins.take(rows) + margins_of(recent, bins)))
-    values = [np.rint(residuals * weights / _GRAIN) * _GRAIN, np.ceil(weights / _GRAIN) * _GRAIN]
-    starts = np.repeat(np.arange(len(leaves)) * BINS, [len(own) for own in members])
-    histograms = np.zeros((len(leaves), len(values), len(bins), BINS))
-    for feature, line in enumerate(bins):
-        cells = starts + line
-        for index, own in enumerate(values):
-            histograms[:, index, feature] = np.bincount(cells, own, len(leaves) * BINS).reshape(-1, BINS)
-    return histograms
+    # As the two parts of a complex number, both sums are taken in one pass.
+    values = np.empty(len(rows), dtype=np.complex128)
+    values.real = np.rint(residuals * weights / _GRAIN) * _GRAIN
+    values.imag = (np.ceil(class_weights / _GRAIN) * _GRAIN).take(labels)
+    owners = np.repeat(np.arange(len(leaves), dtype=np.uint32), [len(own) for own in members])
+    sums = _sums_by_bin(owners, len(leaves), bins, values)
+    return np.stack([sums.real, sums.imag], axis=1)
+
+
+def joint_features(widths: Sequence[int], max_cells: int) -> list[list[int]]:
+    """Features in groups whose numbers of bins multiply to at most ``max_cells``; a wider feature stands alone."""
+    groups = []
+    for feature in sorted(range(len(widths)), key=lambda feature: widths[feature]):
+        if groups and math.prod(widths[member] for member in (*groups[-1], feature)) <= max_cells:
+            groups[-1].append(feature)
+        else:
+            groups.append([feature])
+    return groups
+
+
+def _sums_by_bin(owners: np.ndarray, leaves: int, bins: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The values by leaf, feature and bin. Features with few bins, such as flags, share one pass over the rows."""
+    widths = [highest + 1 for highest in bins.max(axis=1, initial=1).tolist()]
+    sums = np.zeros((leaves, len(bins), BINS), dtype=np.complex128)
+    for group in joint_features(widths, BINS):
+        cells, joint = owners, np.zeros((leaves, *[widths[feature] for feature in group]), dtype=np.complex128)
+        for feature in group:
+            cells = cells * widths[feature] + bins[feature]
+        np.add.at(joint.reshape(-1), cells.astype(np.intp), values)
+        for feature in group:
+            others = tuple(axis for axis, member in enumerate(group, start=1) if member != feature)
+            sums[:, feature, : widths[feature]] = joint.sum(axis=others)
+    return sums
