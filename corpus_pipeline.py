@@ -26,6 +26,9 @@ from twinshelf.sources.store import Store
 from twinshelf.sources.tables import Tables
 from twinshelf.sources.workspace import materialize, scratch_scope
 
+# The stages before the encoder have filled the executors' heaps, which leaves its workers little room.
+_REMEMBERED_PIECES = 250_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model trained on the folder's ``labels`` takes for toxic."""
@@ -63,7 +66,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     ``starts`` and ``ends`` are the tokens' offsets, in characters of the text that this stage is given.
     Training reads the documents by ``position``, which is null if they weren't read from a Parquet table.
     """
-    vocabulary = bpe.ByteBpe.from_ranks(spark, vocabulary_path("byte_bpe_50k.tiktoken"))
+    vocabulary = bpe.ByteBpe.from_ranks(spark, vocabulary_path("byte_bpe_50k.tiktoken"), _REMEMBERED_PIECES)
     placed = with_stored_position(docs.select("doc_id", "source", "text"))
     encoded = bpe.encode(placed, vocabulary, keep=["doc_id", "source", "position"])
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))

@@ -13,18 +13,23 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from twinshelf.llm.batches import derive, readable_text
 from twinshelf.llm.kernels import tokens
-from twinshelf.llm.kernels.arrays import as_lists
+from twinshelf.llm.kernels.arrays import as_lists, release_freed_memory
 
 # The more text is encoded at once, the fewer of its pieces are distinct.
 ENCODED_AT_ONCE = 2 * 1024 * 1024
 
+# Ids with their offsets need some 60 bytes of working memory for each byte of text.
+_LISTED_AT_ONCE = 256 * 1024
 _DECODED_AT_ONCE = 256 * 1024
 
 
 class ByteBpe:
-    """A byte-level vocabulary of the ``tokenizers`` library, sent once to each Python worker."""
+    """A byte-level vocabulary of the ``tokenizers`` library, sent once to each Python worker.
 
-    def __init__(self, spark: SparkSession, tokenizer: Tokenizer) -> None:
+    A worker keeps the ids of ``remembered`` pieces of text, at 56 bytes each. Fewer cost time and change no id.
+    """
+
+    def __init__(self, spark: SparkSession, tokenizer: Tokenizer, remembered: int = tokens.REMEMBERED_PIECES) -> None:
         splitter = tokenizer.pre_tokenizer
         if not isinstance(splitter, pre_tokenizers.ByteLevel) or splitter.add_prefix_space or not splitter.use_regex:
             raise ValueError("the tokenizer must split by the byte-level pattern and add no leading space")
@@ -32,24 +37,27 @@ class ByteBpe:
             raise ValueError("the tokenizer must not normalize, truncate or pad")
         # Each worker puts its memory of encoded pieces into the empty list, where it lasts from task to task.
         self._shared = spark.sparkContext.broadcast((tokenizer, _token_bytes(tokenizer), []))
+        self._remembered = remembered
 
     @classmethod
-    def from_json(cls, spark: SparkSession, path: str) -> ByteBpe:
+    def from_json(cls, spark: SparkSession, path: str, remembered: int = tokens.REMEMBERED_PIECES) -> ByteBpe:
         """Load a file of the ``tokenizers`` library. Its special tokens are recognized where a text spells them."""
-        return cls(spark, Tokenizer.from_file(path))
+        return cls(spark, Tokenizer.from_file(path), remembered)
 
     @classmethod
-    def from_ranks(cls, spark: SparkSession, path: str) -> ByteBpe:
+    def from_ranks(cls, spark: SparkSession, path: str, remembered: int = tokens.REMEMBERED_PIECES) -> ByteBpe:
         """Load a ``.tiktoken`` file, each line of which has a token in Base64 and its rank. None is special."""
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in filter(None, map(bytes.split, lines))}
-        return cls(spark, _tokenizer_of(ranks))
+        return cls(spark, _tokenizer_of(ranks), remembered)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, and the bounds of each text's."""
         tokenizer, _, memories = self._shared.value
         if not memories:
-            memories.append(tokens.PieceMemory())
+            # Loading a tokenizer takes three times the memory that it then needs.
+            release_freed_memory()
+            memories.append(tokens.PieceMemory(self._remembered))
         return tokens.encode(texts, tokenizer, memories[0])
 
     @property
@@ -74,7 +82,7 @@ def encode(
         return [as_lists(values, bounds) for values in (ids, *offsets)]
 
     schema = "ids array<int>" + (", starts array<int>, ends array<int>" if with_offsets else "")
-    return derive(docs, readable_text(), compute, schema, keep, ENCODED_AT_ONCE)
+    return derive(docs, readable_text(), compute, schema, keep, _LISTED_AT_ONCE)
 
 
 def decode(rows: DataFrame, vocabulary: ByteBpe, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -102,7 +110,7 @@ def round_trip(docs: DataFrame, vocabulary: ByteBpe, keep: Sequence[str] = ("doc
         return [*lists, tokens.decode(lists[0], vocabulary.token_bytes)]
 
     schema = "ids array<int>, starts array<int>, ends array<int>, decoded binary"
-    return derive(docs, readable_text(), compute, schema, keep, ENCODED_AT_ONCE)
+    return derive(docs, readable_text(), compute, schema, keep, _LISTED_AT_ONCE)
 
 
 def _tokenizer_of(ranks: Mapping[bytes, int]) -> Tokenizer:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -24,8 +26,14 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
             yield batch.slice(start, stop - start)
             start = stop
     # The worker outlives the task, and would otherwise keep all that the task has freed.
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+    release_freed_memory()
+
+
+def release_freed_memory() -> None:
+    """Give the system back what Arrow's pool and the GNU C library, which NumPy allocates from, keep for reuse."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
