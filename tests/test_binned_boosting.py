@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import socket
+from contextlib import suppress
 from dataclasses import replace
 from functools import partial
 
@@ -47,3 +50,23 @@ def test_several_fits_share_their_stages_and_equal_separate_fits(spark, monkeypa
         alone = learner.fit(train, features)
         assert scores(together[name], train).tolist() == scores(alone, train).tolist()
         assert together[name].gains == alone.gains
+
+
+@pytest.mark.skipif(not hasattr(socket, "TCP_QUICKACK"), reason="only Linux can be asked to acknowledge at once")
+def test_a_single_fit_sums_its_blocks_on_a_connection_without_delays(spark, monkeypatch):
+    histograms = boosting.residual_histograms
+
+    def checking(*arguments):
+        prompt = []
+        for descriptor in map(int, os.listdir("/proc/self/fd")):
+            with suppress(OSError):
+                if os.readlink(f"/proc/self/fd/{descriptor}").startswith("socket:"):
+                    with socket.socket(fileno=os.dup(descriptor)) as connection:
+                        prompt.append(connection.getsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY))
+        if not prompt or not all(prompt):
+            raise RuntimeError("the worker's connection holds short messages back")
+        return histograms(*arguments)
+
+    monkeypatch.setattr(boosting, "residual_histograms", checking)
+    fitted = Boosted(rounds=2, max_depth=2, max_unbinned_rows=0).fit(noisy_rows(spark, 500), FEATURES)
+    assert len(fitted.model.trees) == 2
